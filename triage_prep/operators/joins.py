@@ -1,6 +1,8 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,9 +70,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys, ROWS_PER_SALT))
     parts = F.coalesce(F.ceil(F.col("key_rows") / ROWS_PER_SALT), F.lit(1))
-    salted = rows.join(hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("salt")
-    )
+    # A row with a null key matches nothing, so it may go anywhere.
+    has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
+    row_hash = F.xxhash64(*rows.columns)
+    salt = F.when(has_key, F.pmod(row_hash, parts)).otherwise(row_hash)
+    salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("salt"))
     repeated = lookup.join(hot, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("salt")
     )

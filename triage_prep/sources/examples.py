@@ -1,28 +1,43 @@
 """JSON-lines instruction examples."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triage_prep import filesystem
 from triage_prep.functions import strict_json
 from triage_prep.functions.answers import answer_class
 from triage_prep.functions.columns import with_costly_column
 from triage_prep.functions.text import strip
 from triage_prep.operators.sampling import COPY_NO, number_copies
-from triage_prep.schemas import EXAMPLE_FIELDS
+from triage_prep.schemas import EXAMPLE_FIELDS, SPLITS
 from triage_prep.sources.tables import read_table
 
 VALID = "valid"
 
 
 def read_line_files(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """A JSON-lines file or folder as rows of ``example_id``, ``split``, ``file_name``, ``line``.
-
-    Text files carry no ids, so ``example_id`` is a 64-bit hash of the line, its file and its number
-    among the equal lines of that file. It doesn't depend on how Spark cuts the files into tasks.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
+    """A JSON-lines file or folder as rows of ``split``, ``file_name`` and ``line``."""
+    return spark.read.text(path, lineSep="\n").select(
         F.lit(split).alias("split"), "_metadata.file_name", F.col("value").alias("line")
     )
+
+
+def read_split_folders(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The lines of whichever of a data set's train, validation and test folders exist."""
+    present = [split for split in SPLITS if filesystem.any_match(spark, f"{dataset_dir}/{split}")]
+    if not present:
+        raise FileNotFoundError(f"{dataset_dir} has no train, validation or test folder")
+    parts = [read_line_files(spark, f"{dataset_dir}/{split}", split) for split in present]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_example_ids(lines: DataFrame) -> DataFrame:
+    """Give the lines of text files an ``example_id`` that doesn't depend on how they are read.
+
+    It is a 64-bit hash of the line, its file and its number among the equal lines of that file.
+    """
     example_id = F.xxhash64(*lines.columns, COPY_NO)
     return number_copies(lines).select(example_id.alias("example_id"), *lines.columns)
 
