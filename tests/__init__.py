@@ -1,0 +1,5 @@
+import os
+
+# Spark's Python workers do matrix products on one thread. The plain loops that tests compare them
+# with have to as well, or their sums differ in the last digit.
+os.environ["OMP_NUM_THREADS"] = "1"

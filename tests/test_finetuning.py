@@ -1,0 +1,128 @@
+"""Tuning against a plain loop, resuming it, and the held-out accuracy of what it gives."""
+
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.odd_rows import TABLES
+from tests.support import csv_lines, decoded_examples, relaid, rows_of, write_tables
+from triage_prep.functions.hashing import random_long
+from triage_prep.operators import tuning
+from triage_prep.operators.tokenizer import Vocabulary, read_vocabulary
+from triage_prep.plans import evaluation, finetuning
+from triage_prep.plans.finetuning import Epoch
+from triage_prep.sources.examples import read_example_lines, read_lines
+from triage_prep.sources.tables import read_table
+
+
+@pytest.fixture(scope="module")
+def vocabulary(spark, small_dir):
+    return read_vocabulary(read_table(spark, small_dir, "token_pieces")).without_gaps()
+
+
+@pytest.fixture(scope="module")
+def train(spark, small_dir, vocabulary):
+    return finetuning.tokenised_examples(read_lines(spark, small_dir, "train"), vocabulary)
+
+
+@pytest.fixture(scope="module")
+def base(train, vocabulary):
+    return tuning.count_base(train, vocabulary.size)
+
+
+def test_token_ids_decode_to_their_text(spark):
+    vocabulary = Vocabulary([("▁a", 10**12, 1.0), ("é", 7000, 0.0), ("a b", 300, 2.0)]).without_gaps()
+    texts = spark.range(1).select(F.explode(F.lit(["", " a a\né 😀 ", "</s>\x00"])).alias("text"))
+    for text, ids in texts.select("text", vocabulary.token_ids(F.col("text"))).collect():
+        assert vocabulary.decode(ids) == text and max(ids) < vocabulary.size == 261
+
+
+def test_base_knows_each_tokens_most_frequent_followers(train, base):
+    pairs = Counter(pair for row in train.collect() for pair in pairwise(row.prompt))
+    followers = {}
+    for last, token in sorted(pairs, key=lambda pair: (-pairs[pair], pair)):
+        followers.setdefault(last, []).append(token)
+    for last, known in enumerate(base.followers):
+        assert list(known[base.boosts[last] > 0]) == followers.get(last, [])[: tuning.FOLLOWERS]
+
+
+def test_step_averages_what_a_plain_loop_learns_on_each_shard(train, base, monkeypatch):
+    monkeypatch.setattr(tuning, "MAX_SHARD_EXAMPLES", 60)
+    adapter, loss = tuning.tuning_step(base, train, train.count(), learning_rate=0.1, seed=5)
+
+    order = random_long("tuning order", 5, "example_id")
+    rows = train.withColumn("shard", F.pmod(F.hash(order), 3)).orderBy(order).collect()
+    copies = [replace(base, adapter=base.adapter.copy()) for _ in range(3)]
+    losses = [copies[row.shard].loss(row.prompt, row.answer, 0.1) for row in rows]
+    assert np.allclose(adapter, np.mean([copy.adapter for copy in copies], axis=0), atol=1e-6)
+    assert loss == pytest.approx(sum(losses) / sum(len(row.answer) + 1 for row in rows), rel=1e-4)
+
+
+def test_stopped_run_resumes_and_changed_run_starts_afresh(spark, train, base, tmp_path, monkeypatch):
+    real_step, rates = tuning.tuning_step, []
+
+    def step_that_fails_once(model, examples, size, rate, seed):
+        rates.append(rate)
+        if len(rates) == 2:
+            raise InterruptedError
+        return real_step(model, examples, size, rate, seed)
+
+    def run(examples, name):
+        finetuning.finetune(base, examples, train.limit(0), f"{tmp_path}/{name}", Epoch(steps=2))
+        return finetuning.load_model(spark, f"{tmp_path}/{name}").adapter
+
+    undisturbed = run(train, "undisturbed")
+    monkeypatch.setattr(tuning, "tuning_step", step_that_fails_once)
+    with pytest.raises(InterruptedError):
+        run(train, "stopped")
+    assert not (tmp_path / "stopped/adapter.npz").exists()
+    assert np.array_equal(run(train.repartition(3), "stopped"), undisturbed)
+    assert rates == [0.1, 0.05, 0.05]
+    run(train.where("size(prompt) > 200"), "stopped")
+    assert rates[3:] == [0.1, 0.05]
+
+
+def test_one_epoch_sees_every_example_and_lowers_the_validation_loss(spark, small_dir, tmp_path):
+    steps = sorted(finetuning.finetune_triage_model(spark, small_dir, str(tmp_path)).collect())
+    assert sum(step.examples for step in steps) == len(decoded_examples(small_dir, "train"))
+    assert all(a.validation_loss > b.validation_loss for a, b in pairwise(steps))
+    assert len(csv_lines(tmp_path / "training_log")) == len(steps) == 5
+    assert len(list(tmp_path.glob("checkpoints/*/step-*.npz"))) == 4
+
+
+def test_tuned_models_beat_their_base_on_the_test_split(spark, data_dir, tmp_path):
+    responses = finetuning.generate_model_responses(spark, data_dir, str(tmp_path))
+    served = dict(read_table(spark, data_dir, "served_models").select("model", "base_model").collect())
+    pairs = [(model, number) for model in served for number in decoded_examples(data_dir, "test")]
+    assert sorted(map(tuple, responses.select("model", "example_id").collect())) == sorted(pairs)
+
+    log, lines = spark.read.parquet(f"{tmp_path}/responses"), read_example_lines(spark, data_dir)
+    card = evaluation.evaluate(log, lines, f"{tmp_path}/scores").collect()
+    assert len(card) == len(served)
+    for row in card:
+        assert row.accuracy > 0.7 if served[row.model] else row.unparsed == row.scored
+
+
+def test_responses_keep_to_each_models_settings_whatever_the_layout(spark, tmp_path):
+    served = [
+        {"model": "brief", "num_predict": 0, "temperature": float("nan")},
+        {"model": "tiny", "base_model": "brief", "train_examples": 1, "temperature": 1.0},
+        {"model": "endless", "base_model": "brief", "train_examples": -5, "num_predict": -1},
+    ]
+    folder = write_tables(tmp_path / "tables", **{**TABLES, "served_models": served})
+    rows = rows_of(finetuning.generate_model_responses(spark, folder).drop("temperature"))
+    assert Counter(row[0] for row in rows) == {"brief": 4, "tiny": 4, "endless": 4}
+    assert {row[2:] for row in rows if row[0] == "brief"} == {("length", "")}
+
+    scattered = relaid(folder, "example_lines", tmp_path / "scattered")
+    write_tables(scattered, served_models=served[::-1], token_pieces=TABLES["token_pieces"])
+    assert rows_of(finetuning.generate_model_responses(spark, scattered).drop("temperature")) == rows
+
+
+def test_nothing_to_learn_or_to_answer(spark, empty_dir):
+    assert rows_of(finetuning.finetune_triage_model(spark, empty_dir)) == [(0, 0, None, None, None)]
+    assert finetuning.generate_model_responses(spark, empty_dir).isEmpty()

@@ -1,0 +1,64 @@
+"""The small chat model's gradient and sampling, against finite differences and counting."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from triage_prep.operators import language_model
+from triage_prep.operators.language_model import Call, ChatModel, blank_adapter
+
+PROMPT, ANSWER = np.array([1, 5, 6, 5, 7]), np.array([4, 4, 6, 3, 7])
+
+
+def model_with(chances):
+    """A model that gives every position the same chances."""
+    size = len(chances)
+    nothing = np.zeros((size, 1), np.int32)
+    prior = np.log(np.array(chances, np.float32) + 1e-20)
+    return ChatModel(prior, nothing, nothing.astype(np.float32), blank_adapter(size))
+
+
+@pytest.fixture
+def model():
+    base = model_with([1 / 8] * 8)
+    return replace(base, adapter=np.random.default_rng(1).normal(0, 0.1, base.adapter.shape))
+
+
+def test_blank_adapter_leaves_the_base_as_it_is():
+    assert model_with([1 / 8] * 8).loss(PROMPT, ANSWER) == pytest.approx(6 * np.log(8))
+
+
+def test_learning_follows_the_gradient_of_the_loss(model):
+    moved = replace(model, adapter=model.adapter.copy())
+    assert moved.loss(PROMPT, ANSWER, learning_rate=1e-3) == model.loss(PROMPT, ANSWER)
+    gradient = (model.adapter - moved.adapter) / 1e-3
+
+    nudge = np.random.default_rng(2).normal(0, 1e-6, gradient.shape)
+    above, below = (
+        replace(model, adapter=model.adapter + side).loss(PROMPT, ANSWER) for side in (nudge, -nudge)
+    )
+    assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
+
+
+def test_long_answers_and_many_calls_are_the_same_in_pieces(model, monkeypatch):
+    calls = [Call(PROMPT[:size], 3 * size, 1.0, -size) for size in range(6)]
+
+    def results():
+        return model.loss(PROMPT, ANSWER), [list(tokens) for tokens in model.answers(calls, 0.9)]
+
+    loss, answers = results()
+    monkeypatch.setattr(language_model, "POSITIONS_AT_ONCE", 2)
+    assert results() == (pytest.approx(loss), answers)
+
+
+@pytest.mark.parametrize(
+    "temperature, shares",
+    [(1.0, [10 / 19, 6 / 19, 3 / 19, 0]), (0.5, [25 / 34, 9 / 34, 0, 0]), (0.0, [1, 0, 0, 0])],
+)
+def test_sampling_keeps_to_the_likeliest_nine_tenths(temperature, shares):
+    model = model_with([0, 0, 0, 0.5, 0.3, 0.15, 0.05])
+    calls = [Call(PROMPT, 100, temperature, seed) for seed in range(200)]
+    drawn = np.bincount(np.concatenate(list(model.answers(calls, 0.9))), minlength=7)
+    assert drawn.sum() == 20_000 and drawn[6] == 0
+    assert drawn[3:] / 20_000 == pytest.approx(shares, abs=0.02)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import event, in_order, rows_of, stored_rows, usable, write_tables
-from triage_prep.operators import joins
+from triage_prep.operators import components, joins
 from triage_prep.plans import threats
 
 
@@ -67,6 +67,11 @@ def test_host_groups_equal_brute_force(spark, request, tables):
     assert rows_of(threats.affected_host_groups(spark, folder)) == brute_force_groups(folder)
 
 
+def test_host_groups_are_the_same_when_contracted_to_the_last_edge(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr(components, "MAX_REMAINING_EDGES", 0)
+    assert rows_of(threats.affected_host_groups(spark, chain_dir)) == brute_force_groups(chain_dir)
+
+
 def test_host_groups_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)

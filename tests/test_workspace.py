@@ -1,5 +1,6 @@
 """Where intermediate data goes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,17 @@ def test_checkpoints_and_new_folders_lie_in_the_configured_folder(spark):
     assert first.startswith(f"{shared}/job-") and first != second
 
 
+def test_scratch_tables_go_with_their_block_and_leave_the_rest(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with workspace.scratch_tables(spark) as store:
+        stored = store(spark.range(5))
+        assert all(str(shared) in file for file in stored.inputFiles())
+        kept = workspace.checkpoint(stored)
+    assert set(shared.iterdir()) == before
+    assert kept.count() == 5
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ They go through Hadoop's file system API, so they work on every store that Spark
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,26 +27,26 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(store.globStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small marker file, or None if there is none."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly that name."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a marker or a model's weights."""
     store, location = _locate(spark, path)
     if not store.exists(location):
-        return None
-    stream = store.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        raise FileNotFoundError(f"there is no file {path}")
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or overwrite a small marker file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
     store, location = _locate(spark, path)
-    stream = store.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(store.create(location, True)) as stream:
+        stream.write(content)
 
 
 @contextmanager

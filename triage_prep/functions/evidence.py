@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from triage_prep.functions.prompts import EVENT_CAPTIONS
-from triage_prep.functions.text import captioned_value, without_captioned_lines
+from triage_prep.functions.text import captioned_lines, captioned_value, without_captioned_lines
 
+# Time and source port are left out, as they say nothing that carries over to other events.
 CATEGORIES = (
     "Message type",
     "Vendor",
@@ -24,24 +25,27 @@ SCALES = {"Severity": 10, "Label confidence": 1, "Suspicion score": 1}
 SCALE_STEPS = 20
 
 
-def evidence_terms(text: Column) -> Column:
-    """The terms of any text: field values, networks, score levels, rules, words and word pairs.
-
-    Time and source port are left out, as they say nothing that carries over to other events.
-    """
-    values = [_term(caption, F.lower(captioned_value(text, caption))) for caption in CATEGORIES]
-    networks = [
-        _term(f"{caption} network", F.substring_index(captioned_value(text, caption), ".", 2))
-        for caption in ADDRESSES
-    ]
+def field_terms(text: Column) -> Column:
+    """The terms of a text's captioned lines: their values, networks, rules and score levels."""
+    values = F.transform(captioned_lines(text, CATEGORIES), F.lower)
+    networks = F.transform(
+        captioned_lines(text, ADDRESSES), lambda line: F.substring_index(line, ".", 2)
+    )
     rule_names = F.regexp_extract_all(captioned_value(text, "Matched rules"), F.lit(r"\w+"), 0)
-    rules = F.transform(rule_names, lambda name: _term("Rule", name))
-    levels = [_levels_reached(text, caption) for caption in SCALES]
-    return F.concat(F.array(*values, *networks), rules, *levels, _words_and_pairs(text))
+    rules = F.transform(rule_names, lambda name: F.concat(F.lit("Rule="), name))
+    return F.concat(values, networks, rules, *[_levels_reached(text, name) for name in SCALES])
+
+
+def message_words(text: Column) -> Column:
+    """The words of the message and of any uncaptioned lines; numbers keep only their length."""
+    prose = without_captioned_lines(text, [name for name in EVENT_CAPTIONS if name != "Message"])
+    plain = F.regexp_replace(F.lower(prose), "[1-9]", "0")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}_]+|0+"), 0)
 
 
-def _term(kind: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{kind}="), value)
+def word_pairs(words: Column) -> Column:
+    """Each word together with the one before it."""
+    return F.zip_with(F.array_prepend(words, ""), words, lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _levels_reached(text: Column, caption: str) -> Column:
@@ -50,12 +54,3 @@ def _levels_reached(text: Column, caption: str) -> Column:
     reached = F.when(share.between(0, 1), F.floor(share * SCALE_STEPS) + 1).otherwise(0)
     steps = F.lit([f"{caption}>={step}" for step in range(SCALE_STEPS + 1)])
     return F.slice(steps, 1, reached.cast("int"))
-
-
-def _words_and_pairs(text: Column) -> Column:
-    """The words of the message and of any uncaptioned lines; numbers keep only their length."""
-    prose = without_captioned_lines(text, [name for name in EVENT_CAPTIONS if name != "Message"])
-    plain = F.translate(F.lower(prose), "123456789", "000000000")
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}_]+|0+"), 0)
-    pairs = F.zip_with(F.array_prepend(words, ""), words, lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)

@@ -4,6 +4,8 @@ Lines end at line feeds only, and white space means the six ASCII white space ch
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn each run of white space into one space, without trimming."""
-    # A lone space needs no change; not matching those about halves the cost on log text.
-    return F.regexp_replace(text, r"\s(?:\s++|(?<! ))", " ")
+    # Most log text has only lone spaces, which plain searches confirm faster than the pattern does.
+    oddities = [space.replace(" ", "  ") for space in ASCII_WHITESPACE]
+    is_untidy = reduce(or_, [text.contains(oddity) for oddity in oddities])
+    return F.when(is_untidy, F.regexp_replace(text, r"\s(?:\s++|(?<! ))", " ")).otherwise(text)
 
 
 def strip(text: Column) -> Column:
@@ -32,6 +36,11 @@ def captioned_value(text: Column, caption: str) -> Column:
     return F.regexp_extract(_line_fed(text), _line_start([caption]) + r"([^\n]*)", 1)
 
 
+def captioned_lines(text: Column, captions: Sequence[str]) -> Column:
+    """The lines that start with one of ``captions``, each with a line feed before it."""
+    return F.regexp_extract_all(_line_fed(text), F.lit(_line_start(captions) + r"[^\n]*"), 0)
+
+
 def captioned_line_count(text: Column, captions: Sequence[str]) -> Column:
     """The number of lines that start with one of ``captions``."""
     return F.regexp_count(_line_fed(text), F.lit(_line_start(captions)))

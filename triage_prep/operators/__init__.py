@@ -1 +1,8 @@
 """DataFrame transformations that the jobs are assembled from."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ships the few helpers that run inside tasks with the tasks, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,11 +5,8 @@ plus half the squared length of its two coefficients. That penalty keeps the min
 unique even for a group with a single class.
 """
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +17,6 @@ from triage_prep.workspace import checkpoint
 SCORE_BINS = 8192
 MAX_PASSES = 50
 
-# Lets the first guess run on executors that don't have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def fit_curves(rows: DataFrame, group: str, tolerance: float = 1e-6) -> DataFrame:
     """``rows``, ``positives``, ``intercept`` and ``slope`` per non-null string ``group``.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import mapped
-from triage_prep.functions.evidence import evidence_terms
+from triage_prep.functions.evidence import field_terms, message_words, word_pairs
 from triage_prep.operators.distributions import count_each
 from triage_prep.schemas import LABELS
 
@@ -82,5 +82,7 @@ def with_features(rows: DataFrame) -> DataFrame:
     hashing = HashingTF(
         inputCol="terms", outputCol=FEATURES, numFeatures=HASHED_FEATURES, binary=True
     )
-    terms = rows.withColumn("terms", evidence_terms(F.col("input")))
-    return hashing.transform(terms).drop("input", "terms")
+    text, words = F.col("input"), F.col("words")
+    terms = F.concat(field_terms(text), words, word_pairs(words))
+    with_terms = rows.withColumn("words", message_words(text)).withColumn("terms", terms)
+    return hashing.transform(with_terms).drop("input", "words", "terms")

@@ -3,21 +3,27 @@
 In each pass every node merges into whichever of itself and its neighbours ranks first in a fresh
 random order. That removes a constant share of the nodes on average, whatever the graph's shape, so
 the passes are logarithmic in number and each is smaller than the last (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+"In-database connected component analysis", 2020). The last few edges, for which a pass would be
+nothing but overhead, are settled in one go.
 
 Neighbours are only ever aggregated, and joins are broadcast or salted, so a gateway that touches a
 large share of all links doesn't end up in one task.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import as_rows
 from triage_prep.functions.hashing import random_long
 from triage_prep.operators.joins import join_lookup, measure
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import checkpoint, scratch_tables
+
+# Contraction goes on until at most this many edges are left.
+MAX_REMAINING_EDGES = 50_000
 
 
 class _Merges(NamedTuple):
@@ -26,6 +32,10 @@ class _Merges(NamedTuple):
     rows: DataFrame
     size_bytes: int
 
+    @classmethod
+    def of(cls, stored: DataFrame) -> "_Merges":
+        return cls(stored.select("node", "target"), measure(stored))
+
     def apply(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the nodes in ``column``; those whose component was already finished stay."""
         lookup = self.rows.toDF(column, "merged")
@@ -35,23 +45,25 @@ class _Merges(NamedTuple):
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked ``node`` with ``component``, the smallest node it reaches, and ``size``."""
-    edges = checkpoint(_undirected(links.select(left, right).toDF("a", "b").dropna()))
-    passes: list[_Merges] = []
-    while not passes or not edges.isEmpty():
-        merges = _stored(_choose_merges(edges, seed=len(passes)))
-        contracted = merges.apply(merges.apply(edges, "a"), "b")
-        edges = checkpoint(_undirected(contracted.where(F.col("a") != F.col("b"))))
-        passes.append(merges)
-
-    # Going backwards, each join is only as large as its own pass was.
-    roots = passes.pop()
-    while passes:
-        roots = _stored(roots.apply(passes.pop().rows, "target"))
-
-    components = roots.rows.groupBy("target").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_lookup(roots.rows, components, ["target"]).select("node", "component", "size")
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(_undirected(links.select(left, right).toDF("a", "b").dropna()))
+        passes: list[_Merges] = []
+        while not passes or edges.count() > MAX_REMAINING_EDGES:
+            merges = _Merges.of(store(_choose_merges(edges, seed=len(passes))))
+            contracted = merges.apply(merges.apply(edges, "a"), "b")
+            edges = store(_undirected(contracted.where(F.col("a") != F.col("b"))))
+            passes.append(merges)
+
+        settled = edges.coalesce(1).mapInPandas(_union_find, edges.schema)
+        roots = _Merges.of(store(settled.toDF("node", "target")))
+        # Going backwards, each join is only as large as its own pass was.
+        for merges in reversed(passes):
+            roots = _Merges.of(store(roots.apply(merges.rows, "target")))
+
+        components = roots.rows.groupBy("target").agg(
+            F.min("node").alias("component"), F.count("*").alias("size")
+        )
+        return checkpoint(join_lookup(roots.rows, components, ["target"]).drop("target"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -67,6 +79,18 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
-def _stored(merges: DataFrame) -> _Merges:
-    rows = checkpoint(merges.select("node", "target"))
-    return _Merges(rows, measure(rows))
+def _union_find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace edges by one edge from each of their nodes to a root of its component."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for edges in batches:
+        for a, b in zip(edges["a"], edges["b"]):
+            parent[root(a)] = root(b)
+    if parent:
+        yield pd.DataFrame({"a": list(parent), "b": [root(node) for node in parent]})

@@ -1,0 +1,150 @@
+"""The arithmetic that a task does on one example of the small chat model.
+
+The model scores each possible next token as a frozen base score, which depends on the last token,
+plus a low-rank adapter's correction (Hu et al., "LoRA", 2021), which depends on the whole prompt
+and on the answer so far. Neither part grows with the data. Counting, sharding, averaging and
+validating are Spark's work: see ``operators.tuning``.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from triage_prep.operators.tokenizer import END_ID, START_ID
+
+RANK = 16
+
+# The adapter has one row per token, then rows for hashed runs of tokens of these lengths: first
+# for the runs that end the answer so far, then for the runs anywhere in the prompt.
+ANSWER_RUNS, PROMPT_RUNS = (1, 2, 4, 8, 16), (1, 2, 6)
+HASHED_ROWS = 2**13
+
+# A prompt weighs this much against one run of the answer, however long it is.
+PROMPT_WEIGHT = 4.0
+MAX_GRADIENT_NORM = 4.0
+
+# Positions of an answer, or calls, that are scored together; this bounds a task's memory.
+POSITIONS_AT_ONCE = 128
+
+_WINDOW = max(*ANSWER_RUNS, *PROMPT_RUNS)
+_HASH_FACTORS = np.cumprod(np.full(_WINDOW, 0x9E3779B97F4A7C15, np.uint64))
+
+
+class Call(NamedTuple):
+    prompt: np.ndarray
+    max_tokens: int
+    temperature: float
+    seed: int
+
+
+@dataclass(frozen=True)
+class ChatModel:
+    """A base, which is each token's ``prior`` and ``boosts`` of ``followers``, and an adapter."""
+
+    prior: np.ndarray
+    followers: np.ndarray
+    boosts: np.ndarray
+    adapter: np.ndarray
+
+    def loss(self, prompt: np.ndarray, answer: np.ndarray, learning_rate: float = 0.0) -> float:
+        """The summed log loss of an answer and its end mark; a rate also moves the adapter."""
+        prompt_rows, share = self._prompt_rows(prompt)
+        all_windows, all_targets, total = _windows(answer), np.append(answer, END_ID), 0.0
+        cuts = range(POSITIONS_AT_ONCE, len(all_targets), POSITIONS_AT_ONCE)
+        for windows, targets in zip(np.split(all_windows, cuts), np.split(all_targets, cuts)):
+            rows, right = self._answer_rows(windows), (np.arange(len(targets)), targets)
+            context = self._gist(prompt_rows, share) + self.adapter[rows].sum(axis=1)
+            chances = self._chances(windows[:, -1], context)
+            total -= float(np.log(chances[right]).sum())
+            if learning_rate:
+                chances[right] -= 1
+                context_step = learning_rate * _clipped(chances @ self._token_rows)
+                self._token_rows[:] -= learning_rate * _clipped(chances.T @ context)
+                np.subtract.at(self.adapter, rows, context_step[:, None])
+                self.adapter[prompt_rows] -= share * context_step.sum(axis=0)
+        return total
+
+    def answers(self, calls: Sequence[Call], top_p: float) -> Iterator[np.ndarray]:
+        """Sample each call's tokens until the end mark, which is left out, or until its limit."""
+        for start in range(0, len(calls), POSITIONS_AT_ONCE):
+            yield from self._answer_together(calls[start : start + POSITIONS_AT_ONCE], top_p)
+
+    def _answer_together(self, calls: Sequence[Call], top_p: float) -> list[np.ndarray]:
+        prompts, lengths, temperatures, seeds = zip(*calls)
+        lengths, temperatures = np.array(lengths), np.array(temperatures, np.float32)[:, None]
+        luck = np.array([np.random.default_rng(n % 2**64).random(lengths.max()) for n in seeds])
+        gists = np.array([self._gist(*self._prompt_rows(prompt)) for prompt in prompts])
+        tokens, position = np.full((len(calls), _WINDOW + lengths.max()), START_ID), 0
+        while len(going := np.flatnonzero(lengths > position)):
+            windows = tokens[going, position : position + _WINDOW]
+            context = gists[going] + self.adapter[self._answer_rows(windows)].sum(axis=1)
+            chances = self._chances(windows[:, -1], context, temperatures[going])
+            drawn = _nucleus_draw(chances, top_p, luck[going, position])
+            tokens[going, position + _WINDOW] = drawn
+            lengths[going[drawn == END_ID]] = position
+            position += 1
+        return [row[_WINDOW:][:length] for row, length in zip(tokens, lengths)]
+
+    @property
+    def _token_rows(self) -> np.ndarray:
+        return self.adapter[: len(self.prior)]
+
+    def _answer_rows(self, windows: np.ndarray) -> np.ndarray:
+        return len(self.prior) + _hashed_runs(windows, ANSWER_RUNS)
+
+    def _prompt_rows(self, prompt: np.ndarray) -> tuple[np.ndarray, float]:
+        runs = np.unique(_hashed_runs(_windows(prompt), PROMPT_RUNS))
+        return len(self.prior) + HASHED_ROWS + runs, PROMPT_WEIGHT * len(runs) ** -0.5
+
+    def _gist(self, prompt_rows: np.ndarray, share: float) -> np.ndarray:
+        return share * self.adapter[prompt_rows].sum(axis=0)
+
+    def _chances(
+        self, last: np.ndarray, context: np.ndarray, temperatures: np.ndarray | None = None
+    ) -> np.ndarray:
+        scores = context @ self._token_rows.T
+        scores += self.prior
+        scores[np.arange(len(last))[:, None], self.followers[last]] += self.boosts[last]
+        scores -= scores.max(axis=1, keepdims=True)
+        if temperatures is not None:
+            scores /= np.fmax(temperatures, 1e-6)
+        # No chance may reach zero, which would make the loss infinite.
+        weights = np.exp(scores.clip(-30, out=scores), out=scores)
+        return np.divide(weights, weights.sum(axis=1, keepdims=True), out=weights)
+
+
+def blank_adapter(vocabulary_size: int) -> np.ndarray:
+    """An adapter that changes nothing yet, because its rows for the tokens are zero."""
+    adapter = np.zeros((vocabulary_size + 2 * HASHED_ROWS, RANK), np.float32)
+    answer_rows = adapter[vocabulary_size:][:HASHED_ROWS]
+    answer_rows[:] = np.random.default_rng(0).normal(0, RANK**-0.5, answer_rows.shape)
+    return adapter
+
+
+def _windows(tokens: np.ndarray) -> np.ndarray:
+    """The tokens that lead up to each position, and to the end."""
+    padded = np.concatenate([np.full(_WINDOW, START_ID), tokens])
+    return np.lib.stride_tricks.sliding_window_view(padded, _WINDOW)
+
+
+def _hashed_runs(windows: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
+    """Per window, a polynomial hash of its last tokens for each of ``lengths``."""
+    hashes = np.cumsum(windows[:, ::-1].astype(np.uint64) * _HASH_FACTORS, axis=1)
+    return (hashes[:, np.subtract(lengths, 1)] >> 40).astype(np.int64) % HASHED_ROWS
+
+
+def _clipped(gradient: np.ndarray) -> np.ndarray:
+    return gradient / max(1.0, float(np.linalg.norm(gradient)) / MAX_GRADIENT_NORM)
+
+
+def _nucleus_draw(chances: np.ndarray, top_p: float, luck: np.ndarray) -> np.ndarray:
+    """Per row, draw among the likeliest tokens that together have a chance of ``top_p`` < 1."""
+    drawn, is_open = chances.argmax(axis=1), chances.max(axis=1) < top_p
+    ranked = np.argsort(-chances[is_open], axis=1, kind="stable")
+    reached = np.take_along_axis(chances[is_open], ranked, axis=1).cumsum(axis=1)
+    nucleus = reached.min(axis=1, where=reached >= top_p, initial=1.0)
+    places = (reached >= (luck[is_open] * nucleus)[:, None]).argmax(axis=1)
+    drawn[is_open] = ranked[np.arange(len(ranked)), places]
+    return drawn

@@ -132,7 +132,9 @@ def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> D
     if at_most <= MAX_BROADCAST_TICKETS:
         wanted = rows.join(F.broadcast(tickets), key, "left_semi").dropDuplicates([key])
         return wanted.join(F.broadcast(tickets), key)
-    return salted_join(tickets, rows.dropDuplicates([key]), [key], "inner")
+    # Copies are combined before the one shuffle of whole rows, which the first join reuses.
+    wanted = rows.dropDuplicates([key]).join(tickets.select(key).distinct(), key, "left_semi")
+    return salted_join(tickets, wanted, [key], "inner")
 
 
 def draw_rows(

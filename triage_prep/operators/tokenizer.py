@@ -5,14 +5,12 @@ needs no shuffle: the vocabulary is fixed by the model, and goes to every task.
 """
 
 import heapq
-import sys
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +18,15 @@ from triage_prep.sources.tables import collect_settings
 
 # The reserved ids of the vocabulary, its stand-in for a space, and the training sequence limit.
 START_ID = 1
+END_ID = 2
 FIRST_BYTE_ID = 3
+FIRST_PIECE_ID = 259
 SPACE_MARK = "▁"
 MAX_TRAINING_TOKENS = 1024
 
 # Several times the largest vocabularies in use.
 MAX_PIECES = 1_000_000
 
-# Lets the UDF run on executors that don't have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Vocabulary:
     """Pieces with their ids and scores. Internally a space stands for the space mark."""
@@ -48,6 +45,24 @@ class Vocabulary:
             encoded = np.frombuffer(piece.encode(), np.uint8)
             self._spans[encoded[:-1], encoded[1:]] = True
 
+    @property
+    def size(self) -> int:
+        """The number of ids, reserved ones included."""
+        return FIRST_PIECE_ID + len(self.pieces)
+
+    def without_gaps(self) -> "Vocabulary":
+        """The same pieces in the same order, with ids below ``size`` that can index weights."""
+        ordered = enumerate(sorted(self.pieces, key=self.pieces.get), FIRST_PIECE_ID)
+        return Vocabulary(
+            (piece.replace(" ", SPACE_MARK), token_id, self.pieces[piece][1])
+            for token_id, piece in ordered
+        )
+
+    def decode(self, token_ids: Iterable[int]) -> str:
+        """The text that ``token_ids`` was given. Marks are left out and stray bytes replaced."""
+        content = b"".join(self._spellings.get(token_id, b"") for token_id in token_ids)
+        return content.decode(errors="replace").replace(SPACE_MARK, " ").removeprefix(" ")
+
     def token_ids(self, text: Column) -> Column:
         """The start id, then the ids of a space followed by ``text``; null for null."""
 
@@ -66,6 +81,11 @@ class Vocabulary:
 
         return count(F.concat(F.lit(" "), text))
 
+    @cached_property
+    def _spellings(self) -> dict[int, bytes]:
+        single_bytes = {FIRST_BYTE_ID + byte: bytes([byte]) for byte in range(256)}
+        return single_bytes | {known[0]: piece.encode() for piece, known in self.pieces.items()}
+
     def _encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """Encode each distinct stretch of a batch once, and remember common ones for the next."""
         encode_stretch = lru_cache(maxsize=2**16)(self._encode_stretch)

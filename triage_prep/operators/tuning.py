@@ -1,0 +1,150 @@
+"""Count the small chat model's base, tune its adapter across the cluster, and run it in bulk.
+
+Tuning is data-parallel gradient descent with periodic averaging (McDonald, Hall and Mann,
+"Distributed training strategies for the structured perceptron", 2010). In each step, every task
+improves its own copy of the adapter on its own shard of examples, and Spark averages the copies row
+by row. Shards and their order are hashed from the examples' ids, so a task that runs again gives
+the same copy.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from triage_prep.functions.hashing import random_long
+from triage_prep.functions.prompts import example_prompt
+from triage_prep.operators.language_model import RANK, Call, ChatModel, blank_adapter
+from triage_prep.operators.tokenizer import Vocabulary
+
+# The base knows this many likeliest followers of each token; all others go by their prior.
+FOLLOWERS = 32
+
+# A step has this many shards unless that would make them smaller or larger than these sizes.
+USUAL_SHARDS = 8
+MIN_SHARD_EXAMPLES, MAX_SHARD_EXAMPLES = 500, 5_000
+
+# The sampling settings of a model that names none, and the longest answer that any model gives.
+DEFAULT_TEMPERATURE = 0.2
+DEFAULT_ANSWER_TOKENS = 250
+TOP_P = 0.9
+MAX_ANSWER_TOKENS = 2048
+
+_WEIGHTS = [f"weight_{index}" for index in range(RANK)]
+
+
+def with_tokens(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the three fields of examples by the whole token ids of ``prompt`` and ``answer``."""
+    encoded = examples.withColumns(
+        {
+            "prompt": vocabulary.token_ids(example_prompt()),
+            "answer": vocabulary.token_ids(F.col("output")),
+        }
+    )
+    without_start = F.slice("answer", 2, F.size("answer"))
+    return encoded.withColumn("answer", without_start).drop("instruction", "input", "output")
+
+
+def count_base(examples: DataFrame, vocabulary_size: int) -> ChatModel:
+    """A model that has read the examples' prompts, but has never seen how to answer one."""
+    last, follower = (F.slice("prompt", start, F.size("prompt") - 1) for start in (1, 2))
+    pairs = examples.select(F.inline(F.arrays_zip(last.alias("last"), follower.alias("token"))))
+    counts = pairs.groupBy("last", "token").count()
+
+    # A token has at most one count per token of the vocabulary, however much text there is.
+    of_token = Window.partitionBy("last")
+    ranked = counts.select(
+        "*",
+        F.row_number().over(of_token.orderBy(F.desc("count"), "token")).alias("place"),
+        F.sum("count").over(of_token).alias("total"),
+    )
+    kept = ranked.where(F.col("place") <= FOLLOWERS).toArrow().to_pandas()
+
+    frequency = np.ones(vocabulary_size)
+    frequency[kept["last"]] += kept["total"]
+    # Half of the prior is uniform, so that the words of answers don't start out as impossible.
+    prior = (frequency / frequency.sum() + 1 / vocabulary_size) / 2
+    followers = np.zeros((vocabulary_size, FOLLOWERS), np.int32)
+    boosts = np.zeros(followers.shape, np.float32)
+    cells = kept["last"], kept["place"] - 1
+    followers[cells] = kept["token"]
+    boosts[cells] = np.log1p(kept["count"] / kept["total"] / prior[kept["token"]])
+    return ChatModel(np.log(prior, dtype=np.float32), followers, boosts, blank_adapter(len(prior)))
+
+
+def tuning_step(
+    model: ChatModel, examples: DataFrame, size: int, learning_rate: float, seed: int
+) -> tuple[np.ndarray, float]:
+    """The adapter after one pass over ``size`` > 0 examples, and their mean loss per token."""
+
+    def tune_copy(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        copy, loss, tokens = replace(model, adapter=model.adapter.copy()), 0.0, 0
+        for batch in batches:
+            for prompt, answer in zip(batch["prompt"], batch["answer"]):
+                loss += copy.loss(prompt, answer, learning_rate)
+                tokens += len(answer) + 1
+        rows = pd.DataFrame(copy.adapter, columns=_WEIGHTS)
+        yield rows.assign(row=rows.index, loss=loss, tokens=tokens)
+
+    order = random_long("tuning order", seed, "example_id")
+    schema = ", ".join(f"{name} float" for name in _WEIGHTS) + ", row int, loss double, tokens long"
+    averaged = (
+        examples.repartition(shard_count(size), order)
+        .sortWithinPartitions(order)
+        .select("prompt", "answer")
+        .mapInPandas(tune_copy, schema)
+        .groupBy("row")
+        .agg(
+            *[F.avg(name).cast("float").alias(name) for name in _WEIGHTS],
+            (F.sum("loss") / F.sum("tokens")).alias("loss"),
+        )
+    )
+    adapter = averaged.toArrow().to_pandas().sort_values("row")
+    return np.ascontiguousarray(adapter[_WEIGHTS]), float(adapter["loss"].iloc[0])
+
+
+def shard_count(examples: int) -> int:
+    """How many copies of the adapter share a step of that many examples."""
+    preferred = min(USUAL_SHARDS, examples // MIN_SHARD_EXAMPLES)
+    return max(preferred, math.ceil(examples / MAX_SHARD_EXAMPLES))
+
+
+def mean_loss(model: ChatModel, examples: DataFrame) -> float | None:
+    """The model's log loss per token of the examples' answers; None without examples."""
+
+    @F.pandas_udf("double")
+    def loss(prompts: pd.Series, answers: pd.Series) -> pd.Series:
+        return pd.Series(map(model.loss, prompts, answers), dtype=float)
+
+    return examples.agg(F.sum(loss("prompt", "answer")) / F.sum(F.size("answer") + 1)).first()[0]
+
+
+def with_responses(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``response`` and ``done_reason`` to calls that have a tokenised ``prompt``.
+
+    A call's ``temperature`` and ``num_predict`` may be null. Its ``response_id`` seeds the
+    sampling, so the same call always gets the same response.
+    """
+
+    @F.pandas_udf("response string, done_reason string")
+    def reply(settings: pd.DataFrame) -> pd.DataFrame:
+        batch = [Call(*row) for row in settings.itertuples(index=False)]
+        replies = [
+            (vocabulary.decode(tokens), "stop" if len(tokens) < call.max_tokens else "length")
+            for call, tokens in zip(batch, model.answers(batch, TOP_P))
+        ]
+        return pd.DataFrame(replies, columns=["response", "done_reason"])
+
+    resolved = calls.withColumn("temperature", F.coalesce("temperature", F.lit(DEFAULT_TEMPERATURE)))
+    settings = F.struct("prompt", _answer_limit().alias("limit"), "temperature", "response_id")
+    return resolved.withColumn("reply", reply(settings)).select(*resolved.columns, "reply.*")
+
+
+def _answer_limit() -> Column:
+    """As with a model server, a negative ``num_predict`` asks for as much as the model gives."""
+    wanted = F.coalesce("num_predict", F.lit(DEFAULT_ANSWER_TOKENS))
+    return F.when(wanted.between(0, MAX_ANSWER_TOKENS), wanted).otherwise(MAX_ANSWER_TOKENS)

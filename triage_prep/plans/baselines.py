@@ -13,7 +13,8 @@ from triage_prep.operators.sampling import PRIORITY, draw_rows
 from triage_prep.schemas import SPLITS
 from triage_prep.sinks.files import run_together, write_table
 from triage_prep.sources.events import read_events
-from triage_prep.sources.examples import classified, read_examples
+from triage_prep.sources.examples import classified, parse_lines, read_lines, valid_examples
+from triage_prep.sources.tables import on_all_cores
 from triage_prep.workspace import checkpoint, new_folder
 
 TRAINING_SIZES = (1_000, 10_000, 50_000)
@@ -96,7 +97,8 @@ def _featurised_splits(
     spark: SparkSession, data_dir: str, text: Column
 ) -> tuple[DataFrame, DataFrame]:
     """The train and the held-out examples that have a class, with the features of ``text``."""
-    examples = classified(read_examples(spark, data_dir, *SPLITS))
+    lines = on_all_cores(read_lines(spark, data_dir, *SPLITS))
+    examples = classified(valid_examples(parse_lines(lines)))
     texts = examples.select("example_id", "split", "actual", text.alias("input"))
     featurised = checkpoint(with_features(texts))
     is_train = F.col("split") == "train"

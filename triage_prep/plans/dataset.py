@@ -169,12 +169,13 @@ def build_dataset(
 
 def set_status(spark: SparkSession, output_dir: str, status: str) -> None:
     """Tell readers whether the folder's files belong to one finished build."""
-    filesystem.write_text(spark, f"{output_dir}/{STATUS_FILE}", status)
+    filesystem.write_bytes(spark, f"{output_dir}/{STATUS_FILE}", status.encode())
 
 
 def read_dataset(spark: SparkSession, output_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Written examples with their split and the label that their output names."""
-    if filesystem.read_text(spark, f"{output_dir}/{STATUS_FILE}") not in (None, COMPLETE):
+    status = f"{output_dir}/{STATUS_FILE}"
+    if filesystem.exists(spark, status) and filesystem.read_bytes(spark, status) != COMPLETE.encode():
         raise IncompleteDataset(f"the last build into {output_dir} didn't finish; run it again")
     parts = [
         spark.read.json(f"{output_dir}/{split}", EXAMPLE_SCHEMA, mode="FAILFAST").select(

@@ -1,0 +1,213 @@
+"""Fine-tune a small chat model on the examples, and put the test prompts to base and tuned models.
+
+The model is small enough for a cluster without GPUs. It tries out a data set from tokens to
+scorecard before a large model is trained on it; it doesn't stand in for that model.
+"""
+
+import hashlib
+import logging
+from dataclasses import astuple, dataclass, replace
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from triage_prep import filesystem
+from triage_prep.functions.columns import as_rows
+from triage_prep.functions.hashing import random_long
+from triage_prep.functions.times import utc_wall_clock
+from triage_prep.operators import tuning
+from triage_prep.operators.language_model import ChatModel, blank_adapter
+from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.tokenizer import Vocabulary, read_vocabulary
+from triage_prep.plans.training_data import SUBSET_SEED, TRAINING_SPLITS
+from triage_prep.schemas import RESPONSE_SCHEMA, SPLITS
+from triage_prep.sinks.files import run_together, write_summary, write_table
+from triage_prep.sinks.weights import read_arrays, write_arrays
+from triage_prep.sources.examples import parse_lines, read_lines, valid_examples
+from triage_prep.sources.models import collect_models
+from triage_prep.sources.tables import on_all_cores, read_table
+from triage_prep.workspace import checkpoint, new_folder
+
+log = logging.getLogger(__name__)
+
+LOG_SCHEMA = pa.schema(
+    {
+        "step": pa.int32(),
+        "examples": pa.int64(),
+        "learning_rate": pa.float64(),
+        "train_loss": pa.float64(),
+        "validation_loss": pa.float64(),
+    }
+)
+
+# Further digits would depend on the order in which tasks finish.
+LOSS_DIGITS = 6
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """One pass over the examples in ``steps`` parts, with a learning rate that falls linearly."""
+
+    steps: int = 4
+    learning_rate: float = 0.1
+    seed: int = 42
+
+    def step_of_example(self) -> Column:
+        """The step, from 1, that learns from an example."""
+        return F.pmod(random_long("tuning step", self.seed, "example_id"), self.steps) + 1
+
+    def rate_at(self, step: int) -> float:
+        """The learning rate of a step."""
+        return self.learning_rate * (self.steps + 1 - step) / self.steps
+
+
+def finetune(
+    base: ChatModel, train: DataFrame, validation: DataFrame, model_dir: str, epoch: Epoch = Epoch()
+) -> DataFrame:
+    """Tune an adapter on stored, tokenised examples, save the model, and return the training log.
+
+    Every step is validated and checkpointed. Checkpoints are filed under a hash of all that they
+    depend on, so a run that was stopped goes on where it was, and a changed run starts afresh.
+    """
+    spark = train.sparkSession
+    content = F.xxhash64("example_id", "prompt", "answer")
+    steps = train.groupBy(epoch.step_of_example()).agg(F.count("*"), F.bit_xor(content)).collect()
+    run = _run_id(base, epoch, sorted(map(tuple, steps)))
+
+    model, history = base, [(0, 0, None, None, tuning.mean_loss(base, validation))]
+    for step, size, _ in sorted(steps):
+        rate, path = epoch.rate_at(step), f"{model_dir}/checkpoints/{run}/step-{step}.npz"
+        if not filesystem.exists(spark, path):
+            examples = train.where(epoch.step_of_example() == step)
+            adapter, loss = tuning.tuning_step(model, examples, size, rate, epoch.seed)
+            write_arrays(spark, path, adapter=adapter, loss=loss)
+        saved = read_arrays(spark, path)
+        model = replace(model, adapter=saved["adapter"])
+        history.append((step, size, rate, float(saved["loss"]), tuning.mean_loss(model, validation)))
+        log.info("step %d: %d examples at rate %g, loss %s, validation loss %s", *history[-1])
+
+    save_model(spark, model, model_dir)
+    losses = {name: F.round(name, LOSS_DIGITS) for name in ("train_loss", "validation_loss")}
+    table = pa.table([pa.array(column) for column in zip(*history)], schema=LOG_SCHEMA)
+    report = spark.createDataFrame(table).withColumns(losses)
+    write_summary(report, f"{model_dir}/training_log", ["step"])
+    return report
+
+
+def save_model(spark: SparkSession, model: ChatModel, model_dir: str) -> None:
+    """Write the base and the adapter as separate files."""
+    base = {name: weights for name, weights in vars(model).items() if name != "adapter"}
+    write_arrays(spark, f"{model_dir}/base.npz", **base)
+    write_arrays(spark, f"{model_dir}/adapter.npz", adapter=model.adapter)
+
+
+def load_model(spark: SparkSession, model_dir: str, tuned: bool = True) -> ChatModel:
+    """A saved model, or just the base that it was tuned from."""
+    base = read_arrays(spark, f"{model_dir}/base.npz")
+    if tuned:
+        return ChatModel(**base, **read_arrays(spark, f"{model_dir}/adapter.npz"))
+    return ChatModel(**base, adapter=blank_adapter(len(base["prior"])))
+
+
+def tokenised_examples(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The valid ones of unparsed ``lines`` as stored ``prompt`` and ``answer`` token ids."""
+    examples = valid_examples(parse_lines(on_all_cores(lines)))
+    return checkpoint(tuning.with_tokens(examples, vocabulary))
+
+
+def respond(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -> DataFrame:
+    """Answer calls, and return the answers as rows of the log that the evaluation jobs read.
+
+    A call is a tokenised example with a ``model`` name, ``temperature`` and ``num_predict``.
+    """
+    if len(model.prior) != vocabulary.size:
+        raise ValueError("the model was made with another vocabulary")
+    numbered = calls.withColumn("response_id", F.xxhash64("model", "example_id"))
+    now = utc_wall_clock(F.current_timestamp())
+    return tuning.with_responses(numbered, model, vocabulary).select(
+        "response_id",
+        "example_id",
+        F.lit(None).cast("bigint").alias("request_id"),
+        "model",
+        "temperature",
+        now.alias("created_at"),
+        "done_reason",
+        "response",
+        now.alias("received_at"),
+    )
+
+
+def calls_to(examples: DataFrame, *served: Row) -> DataFrame:
+    """Repeat each example for each served model, with that model's name and settings."""
+    settings = [
+        {
+            "model": row["model"],
+            "temperature": F.lit(row["temperature"]).cast("double"),
+            "num_predict": F.lit(row["num_predict"]).cast("int"),
+        }
+        for row in served
+    ]
+    return examples.select("example_id", "prompt", as_rows(settings))
+
+
+def finetune_triage_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tune the small chat model on the train split for one epoch, and return its loss per step."""
+    vocabulary, train, validation = _tokenised_splits(spark, data_dir, *TRAINING_SPLITS)
+    base = tuning.count_base(train, vocabulary.size)
+    return finetune(base, train, validation, output or new_folder(spark, "tuned-model"))
+
+
+def generate_model_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store what a small model of each served model's recipe answers to every test prompt.
+
+    A served base model gets no adapter. A tuned one gets an adapter tuned on its number of training
+    examples, and models with the same number share it.
+    """
+    output = output or new_folder(spark, "generated-responses")
+    vocabulary, train, validation, test = _tokenised_splits(spark, data_dir, *SPLITS)
+    base, available = tuning.count_base(train, vocabulary.size), train.count()
+    by_size: dict[int, list[Row]] = {}
+    for served in collect_models(read_table(spark, data_dir, "served_models")):
+        by_size.setdefault(_training_size(served, available), []).append(served)
+
+    def responses(size: int) -> DataFrame:
+        model, model_dir, subset = base, f"{output}/models/{size}-examples", train
+        if 0 < size < available:
+            drawn = draw_rows(train, "example_id", "split", ["train"], size, SUBSET_SEED, True)
+            subset = checkpoint(drawn)
+        if size:
+            finetune(base, subset, validation, model_dir)
+            model = load_model(spark, model_dir)
+        return respond(calls_to(test, *by_size[size]), model, vocabulary)
+
+    parts = run_together(spark, *[partial(responses, size) for size in by_size])
+    no_rows = spark.createDataFrame([], RESPONSE_SCHEMA).limit(0)
+    stored = write_table(reduce(DataFrame.unionByName, parts, no_rows), f"{output}/responses")
+    return stored.select("model", "example_id", "temperature", "done_reason", "response")
+
+
+def _tokenised_splits(spark: SparkSession, data_dir: str, *splits: str) -> tuple:
+    """The vocabulary, followed by the tokenised examples of each of ``splits``."""
+    vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces")).without_gaps()
+    examples = tokenised_examples(read_lines(spark, data_dir, *splits), vocabulary)
+    return vocabulary, *[examples.where(F.col("split") == split) for split in splits]
+
+
+def _training_size(served: Row, available: int) -> int:
+    if served["base_model"] is None:
+        return 0
+    wanted = served["train_examples"]
+    return available if wanted is None else max(0, min(wanted, available))
+
+
+def _run_id(base: ChatModel, epoch: Epoch, steps: list[tuple]) -> str:
+    digest = hashlib.sha256(repr((astuple(epoch), steps)).encode())
+    for weights in vars(base).values():
+        digest.update(weights.tobytes())
+    return digest.hexdigest()[:16]

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from triage_prep import filesystem
 
+MAX_CONCURRENT_ACTIONS = 8
+
 # RFC 4180 quoting, with values written as they are.
 _CSV_OPTIONS = {
     "header": True,
@@ -58,7 +60,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Waits for all of them, and returns their results in order or raises the first one's error.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -1,0 +1,22 @@
+"""Model weights as NumPy archives, on any store that Spark can write to."""
+
+import io
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from triage_prep import filesystem
+
+
+def write_arrays(spark: SparkSession, path: str, **arrays: np.ndarray | float) -> None:
+    """Write named arrays as one file, which appears only once it is whole."""
+    archive = io.BytesIO()
+    np.savez(archive, **arrays)
+    with filesystem.staging_folder(spark, path.rpartition("/")[0]) as staging:
+        filesystem.write_bytes(spark, f"{staging}/arrays", archive.getvalue())
+        filesystem.publish_file(spark, f"{staging}/arrays", path)
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The arrays that ``write_arrays`` wrote."""
+    return dict(np.load(io.BytesIO(filesystem.read_bytes(spark, path))))

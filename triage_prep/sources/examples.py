@@ -42,10 +42,15 @@ def with_example_ids(lines: DataFrame) -> DataFrame:
     return number_copies(lines).select(example_id.alias("example_id"), *lines.columns)
 
 
+def read_lines(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    """The stored lines of the given splits, or of all, unparsed."""
+    lines = read_table(spark, data_dir, "example_lines")
+    return lines.where(F.col("split").isin(*splits)) if splits else lines
+
+
 def read_example_lines(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The stored lines of the given splits, or of all, parsed as by ``parse_lines``."""
-    lines = read_table(spark, data_dir, "example_lines")
-    return parse_lines(lines.where(F.col("split").isin(*splits)) if splits else lines)
+    return parse_lines(read_lines(spark, data_dir, *splits))
 
 
 def read_examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The list of served models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from triage_prep.sources.tables import collect_settings
@@ -8,8 +8,12 @@ from triage_prep.sources.tables import collect_settings
 MAX_SERVED_MODELS = 10_000
 
 
+def collect_models(served_models: DataFrame) -> list[Row]:
+    """The rows of the model list, after checking that it is short."""
+    return collect_settings(served_models, MAX_SERVED_MODELS, "the model list")
+
+
 def for_each_model(rows: DataFrame, served_models: DataFrame) -> DataFrame:
     """Repeat each row once per served model, as ``model``, within its own task."""
-    models = collect_settings(served_models.select("model"), MAX_SERVED_MODELS, "the model list")
-    names = F.lit([model["model"] for model in models]).cast("array<string>")
-    return rows.select(F.explode(names).alias("model"), "*")
+    names = [row["model"] for row in collect_models(served_models.select("model"))]
+    return rows.select(F.explode(F.lit(names).cast("array<string>")).alias("model"), "*")

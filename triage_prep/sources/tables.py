@@ -13,6 +13,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Share out a scan with fewer splits than there are cores, ahead of costly work on each row.
+
+    A larger scan already keeps the cluster busy, and isn't shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def collect_settings(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a configuration table, such as a vocabulary, after checking that it is small."""
     rows = table.limit(max_rows + 1).collect()

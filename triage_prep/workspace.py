@@ -6,9 +6,14 @@ folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triage_prep import filesystem
+from triage_prep.sinks.files import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured shared folder; only a single-machine session may go without one."""
@@ -34,3 +39,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stores rows as a table in the shared folder until the block ends.
+
+    Loops that join their own results need this instead of ``checkpoint``. A checkpoint inherits its
+    plan's size estimate and joins multiply estimates, so after a dozen passes the numbers have
+    millions of digits and planning takes longer than the work. A table has its true size.
+    """
+    with filesystem.staging_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
