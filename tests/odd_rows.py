@@ -99,7 +99,9 @@ EXAMPLE_LINES = [
     example_line(6, "benign", "Train"),
     example_line(7, "benign", "train", text='é\u2028\x00"\\ ▁😀</s>' + "ab " * 1500),
     example_line(8, "suspicious", "train", text="aaab aaaa  ba"),
-    example_line(9, line=' {"output":"", "extra":{"input":1}, "input":"\\u00e9", "instruction":""} '),
+    example_line(
+        9, line=' {"output":"", "extra":{"input":1}, "input":"\\u00e9", "instruction":""} '
+    ),
     *[example_line(20 + n, split="train", line=line) for n, line in enumerate(BAD_LINES)],
 ]
 
@@ -197,7 +199,8 @@ REPORTS = [
 ]
 
 # Two pieces tie, one holds a real space, and one could only form across a cut.
-PIECES = {"a": 0, "▁": 0, "aa": 5, "ab": 5, "▁a": 1, "▁ab": 9, "aab": 2, "b▁": 99, " a": 99, "é😀": 3}
+PIECES = {"a": 0, "▁": 0, "aa": 5, "ab": 5, "▁a": 1, "▁ab": 9, "aab": 2}
+PIECES |= {"b▁": 99, " a": 99, "é😀": 3}
 
 TABLES = {
     "security_events": SECURITY_EVENTS,

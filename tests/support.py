@@ -118,7 +118,8 @@ def answer(label):
 
 def example_line(example_id, label="benign", split="test", text="Message: made up", **columns):
     line = json.dumps({"instruction": "Sort it.", "input": text, "output": answer(label)})
-    return {"example_id": example_id, "split": split, "file_name": "a.json", "line": line, **columns}
+    row = {"example_id": example_id, "split": split, "file_name": "a.json", "line": line}
+    return row | columns
 
 
 def response(response_id, example_id, text, model="tuned", seconds=0, **columns):
@@ -216,5 +217,7 @@ def assert_matches_sql(result, statement, folder):
     assert result.columns == columns
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        close = [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted]
+        close = [
+            pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in wanted
+        ]
         assert list(got) == close, f"{got} instead of {wanted}"

@@ -82,6 +82,7 @@ def test_the_last_week_is_classified_however_little_there_is_to_learn(spark, tmp
         *[event(2, "BENIGN", received_at=week_ago + timedelta(microseconds=1))] * 2,
         event(3, message="too short", received_at=NOON),
     ]
-    result = baselines.learn_triage_of_new_events(spark, write_tables(tmp_path, security_events=events))
+    folder = write_tables(tmp_path, security_events=events)
+    result = baselines.learn_triage_of_new_events(spark, folder)
     ((event_id, actual, predicted, _),) = rows_of(result)
     assert (event_id, actual) == (2, "benign") and predicted in CLASSES

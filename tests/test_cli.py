@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import CLASSES, json_lines, rows_of
+from tests.support import CLASSES, csv_lines, decoded_examples, json_lines, rows_of
 from triage_prep import cli
 from triage_prep.streaming import scoreboard
 
@@ -38,6 +38,25 @@ def test_from_uploads_to_training_files(command, tmp_path, capsys):
     assert [line["prompt_no"] for line in json_lines(tmp_path / "prompts")] == [1, 2, 3]
 
 
+def test_from_rewritten_splits_to_a_scorecard(spark, command, small_dir, tmp_path):
+    model = f"--model @model --vocabulary {small_dir}/token_pieces.parquet"
+    for line in (
+        f"run drop_label_hints --data-dir {small_dir} --output @data",
+        f"finetune {model} --train @data/split=train --validation @data/split=validation",
+        f"generate {model} --test-file @data/split=test --output @tables/model_responses.parquet",
+        "evaluate --responses @tables/model_responses.parquet --test-file @data/split=test"
+        " --output @by_file",
+        "index-dataset --dataset @data --data-dir @tables",
+        "run evaluate_models --data-dir @tables --output @by_table",
+    ):
+        assert command(line) == 0
+
+    base, tuned = csv_lines(tmp_path / "by_file/scorecard")
+    assert csv_lines(tmp_path / "by_table/scorecard") == [base, tuned]
+    assert base["unparsed"] == tuned["scored"] == str(len(decoded_examples(small_dir, "test")))
+    assert int(tuned["correct"]) > int(base["correct"])
+
+
 def test_table_job_stores_its_result(spark, command, odd_dir, tmp_path):
     assert command(f"run split_label_matrix --data-dir {odd_dir} --result @matrix") == 0
     assert ("test", 1, 0, 1, 2) in rows_of(spark.read.parquet(f"{tmp_path}/matrix"))
@@ -51,7 +70,7 @@ def test_stream_catches_up_and_stops(spark, command, odd_dir, tmp_path):
 
 
 def test_refused_export_fails_with_a_message(command, odd_dir, caplog):
-    line = f"build-dataset --input {odd_dir}/served_models.parquet --output @data --reports @reports"
+    line = f"build-dataset --input {odd_dir}/served_models.parquet --output @data --reports @notes"
     assert command(line) == 1
     assert "lacks label_binary, message_sanitized" in caplog.text
 

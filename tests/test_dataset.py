@@ -94,10 +94,12 @@ def test_capped_build_writes_the_same_files_however_the_input_is_laid_out(
     spark, small_dir, tmp_path
 ):
     scattered = relaid(small_dir, "security_events", tmp_path / "scattered")
-    first = build(spark, f"{small_dir}/security_events.parquet", tmp_path / "a", target_per_class=60)
+    one_file = f"{small_dir}/security_events.parquet"
+    first = build(spark, one_file, tmp_path / "a", target_per_class=60)
     assert build(spark, scattered, tmp_path / "b", target_per_class=60) == first
 
-    sizes = Counter(row["label_binary"] for row in usable(stored_rows(small_dir, "security_events")))
+    events = usable(stored_rows(small_dir, "security_events"))
+    sizes = Counter(row["label_binary"] for row in events)
     written = Counter(class_of(line["output"]) for lines in first.values() for line in lines)
     assert written == {label: min(60, size) for label, size in sizes.items()}
 

@@ -62,7 +62,8 @@ def test_content_keys_and_splits_follow_the_content(spark, request, tables):
 
 
 def test_events_keep_their_split_as_the_data_grows(spark, small_dir, tmp_path):
-    earlier = write_tables(tmp_path, security_events=stored_rows(small_dir, "security_events")[:400])
+    first_events = stored_rows(small_dir, "security_events")[:400]
+    earlier = write_tables(tmp_path, security_events=first_events)
     before, after = (rows_of(draws.assign_stable_splits(spark, d)) for d in (earlier, small_dir))
     assert set(before) < set(after)
 

@@ -69,7 +69,8 @@ def assert_exact_intervals(rows):
 
 def test_interval_is_that_of_the_binomial_distribution(spark):
     cases = [(1, 0), (1, 1), (2, 1), (7, 7), (40, 1), (40, 39), (900, 1), (900, 610)]
-    models = spark.createDataFrame([(f"{n}/{k}", n, k) for n, k in cases], "model string, n int, k int")
+    named = [(f"{n}/{k}", n, k) for n, k in cases]
+    models = spark.createDataFrame(named, "model string, n int, k int")
     scored = models.withColumn("i", F.explode(F.sequence(F.lit(1), "n"))).select(
         "model",
         F.lit("benign").alias("actual"),

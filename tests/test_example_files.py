@@ -32,7 +32,8 @@ def test_bad_lines_get_their_status(spark, odd_dir):
 def test_missing_splits_are_reported(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, example_lines=[example_line(1, split="train")])
     deliveries.verify_dataset_files(spark, folder, f"{tmp_path}/out")
-    assert csv_lines(tmp_path / "out/missing_splits") == [{"split": "test"}, {"split": "validation"}]
+    missing = csv_lines(tmp_path / "out/missing_splits")
+    assert missing == [{"split": "test"}, {"split": "validation"}]
     assert "no file for the validation split" in caplog.text
 
 

@@ -35,7 +35,8 @@ def base(train, vocabulary):
 
 
 def test_token_ids_decode_to_their_text(spark):
-    vocabulary = Vocabulary([("▁a", 10**12, 1.0), ("é", 7000, 0.0), ("a b", 300, 2.0)]).without_gaps()
+    pieces = [("▁a", 10**12, 1.0), ("é", 7000, 0.0), ("a b", 300, 2.0)]
+    vocabulary = Vocabulary(pieces).without_gaps()
     texts = spark.range(1).select(F.explode(F.lit(["", " a a\né 😀 ", "</s>\x00"])).alias("text"))
     for text, ids in texts.select("text", vocabulary.token_ids(F.col("text"))).collect():
         assert vocabulary.decode(ids) == text and max(ids) < vocabulary.size == 261
@@ -62,7 +63,7 @@ def test_step_averages_what_a_plain_loop_learns_on_each_shard(train, base, monke
     assert loss == pytest.approx(sum(losses) / sum(len(row.answer) + 1 for row in rows), rel=1e-4)
 
 
-def test_stopped_run_resumes_and_changed_run_starts_afresh(spark, train, base, tmp_path, monkeypatch):
+def test_stopped_run_resumes_but_changed_run_starts_anew(spark, train, base, tmp_path, monkeypatch):
     real_step, rates = tuning.tuning_step, []
 
     def step_that_fails_once(model, examples, size, rate, seed):
@@ -96,7 +97,8 @@ def test_one_epoch_sees_every_example_and_lowers_the_validation_loss(spark, smal
 
 def test_tuned_models_beat_their_base_on_the_test_split(spark, data_dir, tmp_path):
     responses = finetuning.generate_model_responses(spark, data_dir, str(tmp_path))
-    served = dict(read_table(spark, data_dir, "served_models").select("model", "base_model").collect())
+    models = read_table(spark, data_dir, "served_models")
+    served = dict(models.select("model", "base_model").collect())
     pairs = [(model, number) for model in served for number in decoded_examples(data_dir, "test")]
     assert sorted(map(tuple, responses.select("model", "example_id").collect())) == sorted(pairs)
 
@@ -120,7 +122,8 @@ def test_responses_keep_to_each_models_settings_whatever_the_layout(spark, tmp_p
 
     scattered = relaid(folder, "example_lines", tmp_path / "scattered")
     write_tables(scattered, served_models=served[::-1], token_pieces=TABLES["token_pieces"])
-    assert rows_of(finetuning.generate_model_responses(spark, scattered).drop("temperature")) == rows
+    again = finetuning.generate_model_responses(spark, scattered)
+    assert rows_of(again.drop("temperature")) == rows
 
 
 def test_nothing_to_learn_or_to_answer(spark, empty_dir):

@@ -26,7 +26,7 @@ def csv_uploads(folder):
             yield upload["file_id"], [name.lower() for name in header], records
 
 
-def is_loadable(header):
+def loadable(header):
     return "label_binary" in header and "message_sanitized" in header
 
 
@@ -35,7 +35,7 @@ def test_uploads_land_as_pythons_csv_reader_reads_them(spark, request, tables, t
     folder = request.getfixturevalue(tables)
     accepted, rejected = [], []
     for file_id, header, records in csv_uploads(folder):
-        if not is_loadable(header):
+        if not loadable(header):
             rejected.append((file_id, None, "missing_essential_column" if header else "empty_file"))
             continue
         for number, record in enumerate(records, start=1):
@@ -61,7 +61,7 @@ def test_landing_again_adds_nothing_and_keeps_rejected_text(spark, odd_dir, tmp_
 def test_header_drift(spark, request, tables):
     folder, required = request.getfixturevalue(tables), set(EVENT_COLUMNS)
     expected = [
-        (n, len(names), sorted(required - set(names)), sorted({*names} - required), is_loadable(names))
+        (n, len(names), sorted(required - {*names}), sorted({*names} - required), loadable(names))
         for n, names, _ in csv_uploads(folder)
     ]
     assert rows_of(ingest.upload_schema_drift(spark, folder)) == in_order(expected)

@@ -28,6 +28,13 @@ def test_lookup_join_equals_a_plain_join(facts, names, monkeypatch, how, limit):
     assert rows_of(joined) == rows_of(facts.join(names, "key", how))
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES], ids=["too many", "few"])
+def test_prefilter_keeps_every_row_that_would_match(facts, names, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    kept = joins.prefilter(facts, names.union(names).select("key"))
+    assert rows_of(kept) == rows_of(facts.where("key < 400") if limit else facts)
+
+
 def test_salting_shares_a_hot_key_among_all_tasks(spark, facts, names, monkeypatch, settings):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 30)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")

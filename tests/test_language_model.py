@@ -36,7 +36,8 @@ def test_learning_follows_the_gradient_of_the_loss(model):
 
     nudge = np.random.default_rng(2).normal(0, 1e-6, gradient.shape)
     above, below = (
-        replace(model, adapter=model.adapter + side).loss(PROMPT, ANSWER) for side in (nudge, -nudge)
+        replace(model, adapter=model.adapter + side).loss(PROMPT, ANSWER)
+        for side in (nudge, -nudge)
     )
     assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 

@@ -34,12 +34,16 @@ def test_copies_are_numbered_without_gaps_and_by_several_tasks(tickets):
     assert tickets.count() == 30_030
 
 
-@pytest.mark.parametrize("quota, rankable", [(0, 100), (1, 100), (4321, 100), (4321, 1), (10**6, 1)])
+@pytest.mark.parametrize(
+    "quota, rankable", [(0, 100), (1, 100), (700, 1), (4321, 100), (4321, 1), (10**6, 1)]
+)
 def test_counting_finds_the_same_winners_as_sorting(tickets, monkeypatch, quota, rankable):
     monkeypatch.setattr(sampling, "MAX_RANKED_TICKETS", rankable)
     ordered = sorted(tickets.collect(), key=lambda ticket: ticket.priority)
     expected = [
-        tuple(ticket) for name in STRATA for ticket in [t for t in ordered if t.stratum == name][:quota]
+        tuple(ticket)
+        for name in STRATA
+        for ticket in [t for t in ordered if t.stratum == name][:quota]
     ]
     draw = sampling.lowest_tickets(tickets, "stratum", [*STRATA, "absent"], quota)
     assert rows_of(draw.tickets) == in_order(expected)

@@ -44,7 +44,11 @@ def test_latest_response_wins_in_any_order_of_delivery(spark, tmp_path, order):
     deliveries = [
         [response(1, 1, "first"), response(5, 2, "tie, higher id"), response(6, None, "live")],
         [response(2, 1, "latest", seconds=5)] * 2 + [response(4, 2, "tie, lower id")],
-        [response(3, 1, None, seconds=9), response(7, 1, "late", seconds=1), response(8, 1, "", "b")],
+        [
+            response(3, 1, None, seconds=9),
+            response(7, 1, "late", seconds=1),
+            response(8, 1, "", "b"),
+        ],
     ]
 
     def merge(number):

@@ -49,7 +49,8 @@ def test_random_vocabularies_with_tied_scores(spark, settings, seed):
         for n, piece in enumerate(names)
     ]
     vocabulary = tokenizer.Vocabulary(tuple(piece.values()) for piece in pieces)
-    texts = spark.createDataFrame([(word(40),) for _ in range(300)] + [("",), (None,)], "text string")
+    rows = [(word(40),) for _ in range(300)] + [("",), (None,)]
+    texts = spark.createDataFrame(rows, "text string")
     text, encode = F.col("text"), slow_tokenizer(pieces)
     encoded = texts.select(text, vocabulary.token_ids(text), vocabulary.token_count(text))
     for value, ids, count in encoded.collect():

@@ -15,6 +15,8 @@ from triage_prep.plans import (
     daily_examples,
     dataset,
     deliveries,
+    evaluation,
+    finetuning,
     ingest,
     prompting,
     response_store,
@@ -77,6 +79,11 @@ def audit_dataset(spark: SparkSession, args: Namespace) -> None:
     dataset.audit_dataset(spark, args.dataset, args.reports).orderBy(schemas.LABEL).show()
 
 
+def index_dataset(spark: SparkSession, args: Namespace) -> None:
+    """Store a data set as the table example_lines of a data folder, for the jobs under run."""
+    dataset.index_dataset(spark, args.dataset, args.data_dir)
+
+
 def figure_data(spark: SparkSession, args: Namespace) -> None:
     """Write the bars of the four figures of a build's reports."""
     run_reports.write_run_figures(spark, args.reports, args.output)
@@ -96,20 +103,44 @@ def verify_dataset(spark: SparkSession, args: Namespace) -> None:
 def subsets(spark: SparkSession, args: Namespace) -> None:
     """Cut the fixed-size files of the small and the large training run out of a data set."""
     rows = dataset.read_dataset(spark, args.dataset, training_data.TRAINING_SPLITS)
-    training_data.write_subsets(rows, training_data.SMALL_RUN + training_data.LARGE_RUN, args.output)
+    both_runs = training_data.SMALL_RUN + training_data.LARGE_RUN
+    training_data.write_subsets(rows, both_runs, args.output)
 
 
 def training_texts(spark: SparkSession, args: Namespace) -> None:
     """Format a train and a validation file as the trainer's texts."""
-    train = examples.read_line_files(spark, args.train, "train")
-    lines = train.unionByName(examples.read_line_files(spark, args.validation, "validation"))
-    parsed = examples.parse_lines(examples.with_example_ids(lines))
-    training_data.write_training_texts(parsed, args.output)
+    lines = _numbered_lines(spark, train=args.train, validation=args.validation)
+    training_data.write_training_texts(examples.parse_lines(lines), args.output)
+
+
+def finetune(spark: SparkSession, args: Namespace) -> None:
+    """Tune the small chat model on a train file for one epoch; a stopped run is resumed."""
+    lines = _numbered_lines(spark, train=args.train, validation=args.validation)
+    finetuning.finetune_on_lines(lines, spark.read.parquet(args.vocabulary), args.model).show()
+
+
+def generate(spark: SparkSession, args: Namespace) -> None:
+    """Write what a tuned small chat model and its base answer to every example of a test file."""
+    vocabulary = finetuning.model_vocabulary(spark.read.parquet(args.vocabulary))
+    tests = finetuning.tokenised_examples(_numbered_lines(spark, test=args.test_file), vocabulary)
+
+    def responses(name: str) -> DataFrame:
+        model = finetuning.load_model(spark, args.model, tuned=name == "tuned")
+        return finetuning.respond(tests, model, vocabulary, finetuning.Serving(name))
+
+    write_table(responses("base").unionByName(responses("tuned")), args.output)
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Score a log of responses against the test file whose examples they answer."""
+    lines = examples.parse_lines(_numbered_lines(spark, test=args.test_file))
+    card = evaluation.evaluate(spark.read.parquet(args.responses), lines, args.output)
+    card.orderBy("model").show()
 
 
 def prompt_test(spark: SparkSession, args: Namespace) -> None:
     """Write numbered prompts for a few random examples of a test file."""
-    lines = examples.with_example_ids(examples.read_line_files(spark, args.test_file, "test"))
+    lines = _numbered_lines(spark, test=args.test_file)
     valid = examples.valid_examples(examples.parse_lines(lines))
     prompting.write_prompt_test(valid, args.output, args.num_examples)
 
@@ -148,7 +179,7 @@ def run_table_job(spark: SparkSession, args: Namespace) -> None:
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``triage_prep.plans`` that needs only a session and a data folder."""
+    """Every public function of ``plans`` that needs only a session and a data folder."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(found.name)
@@ -185,11 +216,15 @@ def build_parser() -> argparse.ArgumentParser:
     build.add_argument("--by-content", action="store_true", help="keep equal events in one split")
 
     command("audit-dataset", audit_dataset, "dataset", "reports")
+    command("index-dataset", index_dataset, "dataset", "data-dir")
     command("figure-data", figure_data, "reports", "output")
     command("land-uploads", land_uploads, "input", "output", "quarantine")
     command("verify-dataset", verify_dataset, "dataset", "output")
     command("subsets", subsets, "dataset", "output")
     command("training-texts", training_texts, "train", "validation", "output")
+    command("finetune", finetune, "train", "validation", "vocabulary", "model")
+    command("generate", generate, "model", "vocabulary", "test-file", "output")
+    command("evaluate", evaluate, "responses", "test-file", "output")
     prompts = command("prompt-test", prompt_test, "test-file", "output")
     prompts.add_argument("--num-examples", type=_positive, default=prompting.PROMPT_TEST_SIZE)
     command("load-days", load_days, "input", "table")
@@ -226,6 +261,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _numbered_lines(spark: SparkSession, **paths: str) -> DataFrame:
+    return examples.with_example_ids(examples.read_line_files(spark, **paths))
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
 

@@ -63,7 +63,7 @@ def answer_for(label: Column) -> Column:
 
 
 def risk_for(label: Column) -> Column:
-    """The risk level that goes with a lower-cased label; null for anything but the three classes."""
+    """The risk level of a lower-cased label; null for anything but the three classes."""
     return mapped(label, {answer.classification: answer.risk_level for answer in ANSWERS})
 
 

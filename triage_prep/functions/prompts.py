@@ -53,7 +53,7 @@ def event_text(captions: Iterable[str] = tuple(EVENT_CAPTIONS)) -> Column:
 
 
 def triage_prompt(instruction: Column, event: Column, event_heading: bool = True) -> Column:
-    """The training format up to where the answer starts; the prompt test omits the event heading."""
+    """The training format up to the answer; the prompt test omits the event heading."""
     separator = EVENT_HEADING if event_heading else "\n\n"
     return F.concat(
         F.lit(INSTRUCTION_HEADING), instruction, F.lit(separator), event, F.lit(RESPONSE_HEADING)

@@ -81,11 +81,13 @@ def showcase(
     """
     if size > MAX_SHOWCASE_SIZE:
         raise ValueError(f"a showcase has at most {MAX_SHOWCASE_SIZE} rows; use balance() for more")
-    by_chance = Window.partitionBy(LABEL).orderBy(random_long("showcase", seed, *identity), *identity)
+    chance = random_long("showcase", seed, *identity)
+    by_chance = Window.partitionBy(LABEL).orderBy(chance, *identity)
+    sample_no = F.row_number().over(Window.orderBy("place", LABEL))
     return (
         rows.withColumn("place", F.row_number().over(by_chance))
         .where(F.col("place") <= size)
         .orderBy("place", LABEL)
         .limit(size)
-        .select(F.row_number().over(Window.orderBy("place", LABEL)).alias("sample_no"), *rows.columns)
+        .select(sample_no.alias("sample_no"), *rows.columns)
     )

@@ -61,6 +61,17 @@ def join_lookup(
     return salted_join(rows, lookup, keys, how)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare costly work on rows that a later join with ``keys`` would drop anyway.
+
+    If the distinct keys are too many to broadcast, all rows are passed on rather than shuffled.
+    """
+    wanted = checkpoint(keys.distinct())
+    if measure(wanted) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that cuts each hot key into parts and repeats only those keys' lookup rows.
 

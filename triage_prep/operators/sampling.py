@@ -31,6 +31,9 @@ COPY_BLOCK = 4096
 BUCKET_BITS = 10
 MAX_RANKED_TICKETS = 100_000
 
+# When less than this share is drawn, only the tickets that can still win outlast the first pass.
+SMALL_DRAW_SHARE = 0.05
+
 # Up to this many winning tickets, of a few dozen bytes each, are broadcast to fetch their rows.
 MAX_BROADCAST_TICKETS = 1_000_000
 
@@ -105,6 +108,10 @@ def lowest_tickets(tickets: DataFrame, stratum: str, strata: Sequence[str], quot
     def of_stratum(field: str) -> Column:
         return mapped(F.col(stratum), {name: getattr(cut, field) for name, cut in cuts.items()})
 
+    if sum(drawn.values()) < SMALL_DRAW_SHARE * sum(available.values()):
+        contenders = tickets.where(F.shiftright(PRIORITY, shift) <= of_stratum("bucket"))
+        tickets = checkpoint(contenders.hint("rebalance"))
+
     while shift >= BUCKET_BITS and max(cut.size for cut in cuts.values()) > MAX_RANKED_TICKETS:
         undecided = tickets.where(F.shiftright(PRIORITY, shift) == of_stratum("bucket"))
         shift -= BUCKET_BITS

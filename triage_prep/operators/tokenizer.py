@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from triage_prep.sources.tables import collect_settings
 
-# The reserved ids of the vocabulary, its stand-in for a space, and the training sequence limit.
+# The reserved ids of the vocabulary, and its stand-in for a space.
 START_ID = 1
 END_ID = 2
 FIRST_BYTE_ID = 3
 FIRST_PIECE_ID = 259
 SPACE_MARK = "▁"
-MAX_TRAINING_TOKENS = 1024
 
 # Several times the largest vocabularies in use.
 MAX_PIECES = 1_000_000

@@ -13,7 +13,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triage_prep.functions.hashing import random_long
@@ -28,11 +28,8 @@ FOLLOWERS = 32
 USUAL_SHARDS = 8
 MIN_SHARD_EXAMPLES, MAX_SHARD_EXAMPLES = 500, 5_000
 
-# The sampling settings of a model that names none, and the longest answer that any model gives.
-DEFAULT_TEMPERATURE = 0.2
-DEFAULT_ANSWER_TOKENS = 250
+# Tokens are drawn from the likeliest ones that together have this chance.
 TOP_P = 0.9
-MAX_ANSWER_TOKENS = 2048
 
 _WEIGHTS = [f"weight_{index}" for index in range(RANK)]
 
@@ -124,10 +121,10 @@ def mean_loss(model: ChatModel, examples: DataFrame) -> float | None:
 
 
 def with_responses(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``response`` and ``done_reason`` to calls that have a tokenised ``prompt``.
+    """Add ``response`` and ``done_reason`` to calls of the model, without a shuffle.
 
-    A call's ``temperature`` and ``num_predict`` may be null. Its ``response_id`` seeds the
-    sampling, so the same call always gets the same response.
+    A call has a tokenised ``prompt``, ``max_tokens`` and a ``temperature``. Its ``response_id``
+    seeds the sampling, so the same call always gets the same response.
     """
 
     @F.pandas_udf("response string, done_reason string")
@@ -139,12 +136,5 @@ def with_responses(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -
         ]
         return pd.DataFrame(replies, columns=["response", "done_reason"])
 
-    resolved = calls.withColumn("temperature", F.coalesce("temperature", F.lit(DEFAULT_TEMPERATURE)))
-    settings = F.struct("prompt", _answer_limit().alias("limit"), "temperature", "response_id")
-    return resolved.withColumn("reply", reply(settings)).select(*resolved.columns, "reply.*")
-
-
-def _answer_limit() -> Column:
-    """As with a model server, a negative ``num_predict`` asks for as much as the model gives."""
-    wanted = F.coalesce("num_predict", F.lit(DEFAULT_ANSWER_TOKENS))
-    return F.when(wanted.between(0, MAX_ANSWER_TOKENS), wanted).otherwise(MAX_ANSWER_TOKENS)
+    settings = F.struct("prompt", "max_tokens", "temperature", "response_id")
+    return calls.withColumn("reply", reply(settings)).select(*calls.columns, "reply.*")

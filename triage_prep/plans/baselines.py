@@ -71,17 +71,13 @@ def learn_training_size_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
-def learn_triage_of_new_events(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Learn from earlier labelled events, and classify the last week's, labelled or not."""
-    output = output or new_folder(spark, "event-classifier")
-    events = read_events(spark, data_dir)
-    week_start = F.timestamp_add("DAY", F.lit(-NEW_EVENT_DAYS), F.max("received_at"))
+def classify_new_events(events: DataFrame, output: str, days: int = NEW_EVENT_DAYS) -> DataFrame:
+    """Write a model of the earlier labelled events, and its verdicts on those of the last days."""
+    start = F.timestamp_add("DAY", F.lit(-days), F.max("received_at"))
     texts = cleaning.with_clean_message(events.where(cleaning.has_full_message())).select(
         "event_id",
         F.when(cleaning.has_known_label(), cleaning.normalised_label()).alias("actual"),
-        (F.col("received_at") > events.agg(week_start).scalar()).alias("is_new"),
+        (F.col("received_at") > events.agg(start).scalar()).alias("is_new"),
         event_text(LIVE_CAPTIONS).alias("input"),
     )
     needed = texts.where(F.col("is_new") | F.col("actual").isNotNull())
@@ -93,6 +89,14 @@ def learn_triage_of_new_events(
     return write_table(predictions, f"{output}/predictions")
 
 
+def learn_triage_of_new_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn from earlier labelled events, and classify the last week's, labelled or not."""
+    events = read_events(spark, data_dir)
+    return classify_new_events(events, output or new_folder(spark, "event-classifier"))
+
+
 def _featurised_splits(
     spark: SparkSession, data_dir: str, text: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -32,15 +32,16 @@ from triage_prep.schemas import (
 )
 from triage_prep.sinks import files
 from triage_prep.sources.events import as_text, conform, read_event_files, require_columns
+from triage_prep.sources.examples import read_split_folders, split_folder, with_example_ids
 from triage_prep.sources.reports import read_report
-from triage_prep.sources.tables import table_path
+from triage_prep.sources.tables import local_table, table_path
 from triage_prep.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
 # Says whether the last build into a folder finished. Spark's readers skip names that start with _.
 STATUS_FILE = "_BUILD_STATUS"
-WRITING, COMPLETE = "writing", "complete"
+WRITING, COMPLETE = b"writing", b"complete"
 
 _KEY = "event_key"
 
@@ -76,6 +77,7 @@ class Dataset:
     """The stored results of the two scans: a ticket per usable event, and the drawn examples."""
 
     tickets: DataFrame
+    class_sizes: Mapping[str, int]
     examples: DataFrame
     recipe: Recipe
 
@@ -96,8 +98,10 @@ class Dataset:
 
     def write_reports(self, reports_dir: str) -> None:
         """Write the four CSV reports and the file of sample examples."""
+        spark = self.examples.sparkSession
+        before = local_table(spark, self.class_sizes.items(), f"{LABEL} string, count bigint")
         counts = {
-            "label_distribution_before": self.tickets.groupBy(LABEL).count(),
+            "label_distribution_before": before,
             "label_distribution_after": self.examples.groupBy(LABEL).count(),
             "split_counts": self.split_counts(),
         }
@@ -106,7 +110,7 @@ class Dataset:
         ).select(LABEL, MESSAGE_LENGTH)
         samples = examples.showcase(self.examples, _KEY, COPY_NO).select(*EXAMPLE_FIELDS, LABEL)
         files.run_together(
-            self.examples.sparkSession,
+            spark,
             *[
                 partial(files.write_summary, rows, f"{reports_dir}/{name}", rows.columns[:-1])
                 for name, rows in counts.items()
@@ -136,7 +140,7 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
-    return Dataset(tickets, stored, recipe)
+    return Dataset(tickets, draw.available, stored, recipe)
 
 
 def build_dataset(
@@ -167,25 +171,39 @@ def build_dataset(
     return dataset
 
 
-def set_status(spark: SparkSession, output_dir: str, status: str) -> None:
+def set_status(spark: SparkSession, output_dir: str, status: bytes) -> None:
     """Tell readers whether the folder's files belong to one finished build."""
-    filesystem.write_bytes(spark, f"{output_dir}/{STATUS_FILE}", status.encode())
+    filesystem.write_bytes(spark, f"{output_dir}/{STATUS_FILE}", status)
 
 
-def read_dataset(spark: SparkSession, output_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """Written examples with their split and the label that their output names."""
+def require_complete(spark: SparkSession, output_dir: str) -> None:
+    """Refuse a data set whose last build didn't finish; one from elsewhere has no status."""
     status = f"{output_dir}/{STATUS_FILE}"
-    if filesystem.exists(spark, status) and filesystem.read_bytes(spark, status) != COMPLETE.encode():
+    if filesystem.exists(spark, status) and filesystem.read_bytes(spark, status) != COMPLETE:
         raise IncompleteDataset(f"the last build into {output_dir} didn't finish; run it again")
-    parts = [
-        spark.read.json(f"{output_dir}/{split}", EXAMPLE_SCHEMA, mode="FAILFAST").select(
-            F.lit(split).alias("split"), answer_class(F.col("output")).alias(LABEL), *EXAMPLE_FIELDS
-        )
-        for split in splits
-    ]
+
+
+def read_examples_file(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """A sound JSON-lines file or folder, with its split and the label that each output names."""
+    return spark.read.json(path, EXAMPLE_SCHEMA, mode="FAILFAST").select(
+        F.lit(split).alias("split"), answer_class(F.col("output")).alias(LABEL), *EXAMPLE_FIELDS
+    )
+
+
+def read_dataset(spark: SparkSession, output_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
+    """The examples of a finished build, with their split and label."""
+    require_complete(spark, output_dir)
+    parts = [read_examples_file(spark, split_folder(spark, output_dir, s), s) for s in splits]
     return reduce(DataFrame.unionByName, parts)
 
 
+def index_dataset(spark: SparkSession, output_dir: str, data_dir: str) -> DataFrame:
+    """Store a data set's lines, with ids, as the table that the example and model jobs read."""
+    require_complete(spark, output_dir)
+    lines = with_example_ids(read_split_folders(spark, output_dir))
+    return files.write_table(lines, table_path(data_dir, "example_lines"))
+
+
 def audit_dataset(spark: SparkSession, output_dir: str, reports_dir: str) -> DataFrame:
     """Per label, what the written reports claim beside what the written splits hold."""
     claims = {
@@ -194,7 +212,9 @@ def audit_dataset(spark: SparkSession, output_dir: str, reports_dir: str) -> Dat
         "split_total": read_report(spark, reports_dir, "split_counts"),
         "examples_written": read_dataset(spark, output_dir).withColumn("count", F.lit(1)),
     }
-    parts = [rows.select(LABEL, F.lit(name).alias("claim"), "count") for name, rows in claims.items()]
+    parts = [
+        rows.select(LABEL, F.lit(name).alias("claim"), "count") for name, rows in claims.items()
+    ]
     totals = [
         F.sum(F.when(F.col("claim") == name, F.col("count")).otherwise(0)).alias(name)
         for name in claims
@@ -211,7 +231,7 @@ def _keyed(export: DataFrame, id_column: str | None) -> DataFrame:
 
 
 def build_from_table(spark: SparkSession, data_dir: str, table: str, output: str) -> Dataset:
-    """Build the standard data set of a stored export into ``output/dataset``, ``output/reports``."""
+    """Build a stored export's standard data set into ``output/dataset`` and ``output/reports``."""
     export, recipe = table_path(data_dir, table), Recipe(id_column="event_id")
     return build_dataset(spark, export, f"{output}/dataset", f"{output}/reports", recipe)
 

@@ -54,25 +54,36 @@ def verify_dataset_files(
     return check_files(lines, output or new_folder(spark, "file-checks"))
 
 
+def count_by_split_and_class(examples: DataFrame) -> DataFrame:
+    """One row per split, with a column for each class that an example's output can name."""
+    labelled = examples.withColumn("label", answer_class(F.col("output"), default=UNCLASSIFIED))
+    return labelled.groupBy("split").agg(*count_each("label", (*LABELS, UNCLASSIFIED)))
+
+
 def split_label_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivered examples by split and by the class that their output names."""
-    label = answer_class(F.col("output"), default=UNCLASSIFIED)
-    examples = read_examples(spark, data_dir).withColumn("label", label)
-    return examples.groupBy("split").agg(*count_each("label", (*LABELS, UNCLASSIFIED)))
+    return count_by_split_and_class(read_examples(spark, data_dir))
 
 
-def drop_label_hints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the splits without the three lines of each input that give the label away."""
-    rewritten = (
-        read_examples(spark, data_dir)
-        .withColumn("removed_lines", captioned_line_count(F.col("input"), HINT_CAPTIONS))
-        .withColumn("input", without_captioned_lines(F.col("input"), HINT_CAPTIONS))
+def write_without_hints(examples: DataFrame, output: str) -> DataFrame:
+    """Write examples to ``split=`` folders without their hint lines, and return the new inputs."""
+    text = F.col("input")
+    rewritten = examples.withColumns(
+        {
+            "input": without_captioned_lines(text, HINT_CAPTIONS),
+            "removed_lines": captioned_line_count(text, HINT_CAPTIONS),
+        }
     )
-    output = output or new_folder(spark, "hintless-dataset")
     write_json_lines(rewritten.select("split", *EXAMPLE_FIELDS), output, partition_by=["split"])
     return rewritten.select("example_id", "split", "input", "removed_lines")
 
 
+def drop_label_hints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the splits without the three lines of each input that give the label away."""
+    examples = read_examples(spark, data_dir)
+    return write_without_hints(examples, output or new_folder(spark, "hintless-dataset"))
+
+
 EXAMPLE_FILES_SQL = f"""
 WITH {sql.EXAMPLES}
 SELECT example_id, lines.split,

@@ -4,28 +4,21 @@ A model is scored once per example, on its latest response that didn't fail. A r
 no class counts as wrong. Examples whose own output names no class aren't scored.
 """
 
-from functools import reduce
-from operator import add, and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage_prep.functions.answers import answer_class
-from triage_prep.functions.columns import as_rows
-from triage_prep.functions.text import captioned_value
-from triage_prep.operators import scoring
-from triage_prep.operators.joins import join_lookup, measure
+from triage_prep.operators import error_analysis, scoring
+from triage_prep.operators.error_analysis import SLICE_CAPTIONS
+from triage_prep.operators.joins import join_lookup, measure, prefilter
 from triage_prep.plans import sql_fragments as sql
-from triage_prep.plans.profiling import class_sizes
 from triage_prep.schemas import LABELS
 from triage_prep.sinks.files import run_together, write_summary, write_table
 from triage_prep.sources.events import read_events
-from triage_prep.sources.examples import VALID, classified, read_example_lines, read_examples
+from triage_prep.sources.examples import VALID, classified, parse_lines, read_lines, valid_examples
 from triage_prep.sources.tables import read_table
 from triage_prep.workspace import checkpoint, new_folder
 
-SLICE_CAPTIONS = ("Vendor", "Message type", "Lifecycle stage")
-
 
 def evaluate(responses: DataFrame, parsed_lines: DataFrame, output: str) -> DataFrame:
     """Write the scored examples, the responses that can't be scored, and the scorecard."""
@@ -55,8 +48,7 @@ def evaluate(responses: DataFrame, parsed_lines: DataFrame, output: str) -> Data
 
 def evaluate_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scorecard of every model that answered: accuracy and macro F1 per split."""
-    responses = read_table(spark, data_dir, "model_responses")
-    lines = read_example_lines(spark, data_dir)
+    responses, lines = _responses_and_lines(spark, data_dir)
     return evaluate(responses, lines, output or new_folder(spark, "evaluation"))
 
 
@@ -77,90 +69,41 @@ def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 
 def accuracy_by_event_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's accuracy per vendor, message type and lifecycle stage."""
-    values = F.array(*[captioned_value(F.col("input"), caption) for caption in SLICE_CAPTIONS])
-    examples = classified(read_examples(spark, data_dir)).select(
-        "example_id", "actual", values.alias("values")
-    )
-    slices = as_rows(
-        {"field": caption, "value": F.col("values")[index]}
-        for index, caption in enumerate(SLICE_CAPTIONS)
-    )
-    responses = read_table(spark, data_dir, "model_responses")
-    sliced = scoring.score(responses, examples).select("*", slices)
-    return scoring.accuracy(sliced, ["model", "field", "value"]).drop("unparsed")
+    return error_analysis.accuracy_by_field(*_responses_and_examples(spark, data_dir))
 
 
 def missed_threat_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malicious examples that some model called benign, for an analyst to look at."""
-    missed_by = F.collect_list(F.when(F.col("predicted") == "benign", F.col("model")))
-    called_benign = (
-        scoring.latest_predictions(read_table(spark, data_dir, "model_responses"))
-        .groupBy("example_id")
-        .agg(F.count("*").alias("models_scored"), F.sort_array(missed_by).alias("missed_by"))
-        .where(F.size("missed_by") > 0)
-    )
-    threats = classified(read_examples(spark, data_dir)).where(F.col("actual") == "malicious")
-    return threats.select("example_id", "input").join(called_benign, "example_id")
+    return error_analysis.missed_threats(*_responses_and_examples(spark, data_dir))
 
 
 def base_versus_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare each tuned model with its base on the examples both answered; write both answers."""
-    served = read_table(spark, data_dir, "served_models")
-    tuned_models = served.select("model", "base_model").dropna()
-    scored = checkpoint(_scored(spark, data_dir, "response").drop(*scoring.RECENCY))
-    of_base = scored.select(
-        "example_id", *[F.col(c).alias(f"base_{c}") for c in ("model", "predicted", "response")]
-    )
-    of_tuned = join_lookup(scored, tuned_models, ["model"], lookup_bytes=measure(tuned_models))
-    pairs = write_table(
-        of_tuned.join(of_base, ["example_id", "base_model"]),
-        output or new_folder(spark, "side-by-side"),
-    )
-
-    tuned_right, base_right = scoring.is_correct(), F.col("base_predicted") == F.col("actual")
-    tallies = pairs.groupBy("model").agg(
-        F.count("*").alias("paired"),
-        F.count_if(tuned_right & base_right).alias("both_right"),
-        F.count_if(tuned_right & ~base_right).alias("only_tuned"),
-        F.count_if(~tuned_right & base_right).alias("only_base"),
-        F.count_if(~tuned_right & ~base_right).alias("neither"),
-    )
-    gain = F.try_divide(F.col("only_tuned") - F.col("only_base"), F.col("paired"))
-    return tuned_models.join(tallies, "model", "left").fillna(0).withColumn("accuracy_gain", gain)
+    tuned = read_table(spark, data_dir, "served_models").select("model", "base_model").dropna()
+    pairs = error_analysis.side_by_side(*_responses_and_examples(spark, data_dir), tuned)
+    written = write_table(pairs, output or new_folder(spark, "side-by-side"))
+    return error_analysis.tuning_gains(written, tuned)
 
 
 def accuracy_at_live_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each model's scores on balanced examples onto the label mix of the real events."""
-    live = class_sizes(read_events(spark, data_dir)).select(F.struct(*LABELS)).scalar()
-
-    def rate(actual: str, *verdicts: str) -> Column:
-        hits = reduce(add, [scoring.cell(actual, verdict) for verdict in verdicts])
-        return F.try_divide(hits, F.count_if(F.col("actual") == actual))
-
-    rates = (
-        _scored(spark, data_dir)
-        .groupBy("model")
-        .agg(
-            *[rate(label, label).alias(f"recall_{label}") for label in LABELS],
-            rate("benign", "suspicious", "malicious").alias("false_alarm_rate"),
-            rate("malicious", "benign").alias("miss_rate"),
-        )
-        .where(reduce(and_, [F.col(f"recall_{label}").isNotNull() for label in LABELS]))
-        .withColumn("live", live)
-    )
-    events = {label: F.col("live")[label] for label in LABELS}
-    right = reduce(add, [events[label] * F.col(f"recall_{label}") for label in LABELS])
-    return rates.select(
-        "model",
-        F.try_divide(right, reduce(add, events.values())).alias("expected_accuracy"),
-        (events["benign"] * F.col("false_alarm_rate")).alias("expected_false_alarms"),
-        (events["malicious"] * F.col("miss_rate")).alias("expected_missed"),
-    )
+    return error_analysis.at_label_mix(_scored(spark, data_dir), read_events(spark, data_dir))
+
+
+def _responses_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses = read_table(spark, data_dir, "model_responses")
+    # Most lines are for training. No model is asked about those, so they needn't be parsed.
+    asked = prefilter(read_lines(spark, data_dir), responses.select("example_id"))
+    return responses, parse_lines(asked)
+
+
+def _responses_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses, lines = _responses_and_lines(spark, data_dir)
+    return responses, classified(valid_examples(lines))
 
 
-def _scored(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    examples = classified(read_examples(spark, data_dir)).select("example_id", "actual")
-    return scoring.score(read_table(spark, data_dir, "model_responses"), examples, *carry)
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score(*_responses_and_examples(spark, data_dir))
 
 
 _BY_CLASS = f"{sql.SCORED}, by_class AS (SELECT *, unnest({list(LABELS)}) AS label FROM scored)"

@@ -6,10 +6,11 @@ scorecard before a large model is trained on it; it doesn't stand in for that mo
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,24 +28,38 @@ from triage_prep.sinks.files import run_together, write_summary, write_table
 from triage_prep.sinks.weights import read_arrays, write_arrays
 from triage_prep.sources.examples import parse_lines, read_lines, valid_examples
 from triage_prep.sources.models import collect_models
-from triage_prep.sources.tables import on_all_cores, read_table
+from triage_prep.sources.tables import local_table, on_all_cores, read_table
 from triage_prep.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
-LOG_SCHEMA = pa.schema(
-    {
-        "step": pa.int32(),
-        "examples": pa.int64(),
-        "learning_rate": pa.float64(),
-        "train_loss": pa.float64(),
-        "validation_loss": pa.float64(),
-    }
-)
+LOG_SCHEMA = """
+    step int, examples bigint, learning_rate double, train_loss double, validation_loss double
+"""
 
 # Further digits would depend on the order in which tasks finish.
 LOSS_DIGITS = 6
 
+# The longest answer that a model gives, whatever its settings ask for.
+MAX_ANSWER_TOKENS = 2048
+
+
+class Serving(NamedTuple):
+    """The name that a model answers under, and how its answers are sampled."""
+
+    model: str
+    temperature: float = 0.2
+    max_tokens: int = 250
+
+    @classmethod
+    def of(cls, served: Row) -> "Serving":
+        """The settings of a row of the model list; a negative length asks for the longest."""
+        length = served["num_predict"]
+        if length is not None and not 0 <= length <= MAX_ANSWER_TOKENS:
+            length = MAX_ANSWER_TOKENS
+        settings = {"temperature": served["temperature"], "max_tokens": length}
+        return cls(served["model"], **{k: v for k, v in settings.items() if v is not None})
+
 
 @dataclass(frozen=True)
 class Epoch:
@@ -85,13 +100,13 @@ def finetune(
             write_arrays(spark, path, adapter=adapter, loss=loss)
         saved = read_arrays(spark, path)
         model = replace(model, adapter=saved["adapter"])
-        history.append((step, size, rate, float(saved["loss"]), tuning.mean_loss(model, validation)))
+        validation_loss = tuning.mean_loss(model, validation)
+        history.append((step, size, rate, float(saved["loss"]), validation_loss))
         log.info("step %d: %d examples at rate %g, loss %s, validation loss %s", *history[-1])
 
     save_model(spark, model, model_dir)
     losses = {name: F.round(name, LOSS_DIGITS) for name in ("train_loss", "validation_loss")}
-    table = pa.table([pa.array(column) for column in zip(*history)], schema=LOG_SCHEMA)
-    report = spark.createDataFrame(table).withColumns(losses)
+    report = local_table(spark, history, LOG_SCHEMA).withColumns(losses)
     write_summary(report, f"{model_dir}/training_log", ["step"])
     return report
 
@@ -111,19 +126,40 @@ def load_model(spark: SparkSession, model_dir: str, tuned: bool = True) -> ChatM
     return ChatModel(**base, adapter=blank_adapter(len(base["prior"])))
 
 
+def model_vocabulary(token_pieces: DataFrame) -> Vocabulary:
+    """The vocabulary as the small chat model numbers it."""
+    return read_vocabulary(token_pieces).without_gaps()
+
+
 def tokenised_examples(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The valid ones of unparsed ``lines`` as stored ``prompt`` and ``answer`` token ids."""
     examples = valid_examples(parse_lines(on_all_cores(lines)))
     return checkpoint(tuning.with_tokens(examples, vocabulary))
 
 
-def respond(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -> DataFrame:
-    """Answer calls, and return the answers as rows of the log that the evaluation jobs read.
+def finetune_on_lines(lines: DataFrame, token_pieces: DataFrame, model_dir: str) -> DataFrame:
+    """Count a base and tune it on unparsed train and validation lines; returns the training log."""
+    vocabulary = model_vocabulary(token_pieces)
+    train, validation = _splits_of(tokenised_examples(lines, vocabulary), TRAINING_SPLITS)
+    return finetune(tuning.count_base(train, vocabulary.size), train, validation, model_dir)
 
-    A call is a tokenised example with a ``model`` name, ``temperature`` and ``num_predict``.
-    """
+
+def finetune_triage_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Tune the small chat model on the train split for one epoch, and return its loss per step."""
+    lines = read_lines(spark, data_dir, *TRAINING_SPLITS)
+    token_pieces = read_table(spark, data_dir, "token_pieces")
+    return finetune_on_lines(lines, token_pieces, output or new_folder(spark, "tuned-model"))
+
+
+def respond(
+    examples: DataFrame, model: ChatModel, vocabulary: Vocabulary, *servings: Serving
+) -> DataFrame:
+    """Answer tokenised examples once per serving, as rows of the log that evaluation reads."""
     if len(model.prior) != vocabulary.size:
         raise ValueError("the model was made with another vocabulary")
+    calls = examples.select("example_id", "prompt", as_rows(map(Serving._asdict, servings)))
     numbered = calls.withColumn("response_id", F.xxhash64("model", "example_id"))
     now = utc_wall_clock(F.current_timestamp())
     return tuning.with_responses(numbered, model, vocabulary).select(
@@ -139,28 +175,6 @@ def respond(calls: DataFrame, model: ChatModel, vocabulary: Vocabulary) -> DataF
     )
 
 
-def calls_to(examples: DataFrame, *served: Row) -> DataFrame:
-    """Repeat each example for each served model, with that model's name and settings."""
-    settings = [
-        {
-            "model": row["model"],
-            "temperature": F.lit(row["temperature"]).cast("double"),
-            "num_predict": F.lit(row["num_predict"]).cast("int"),
-        }
-        for row in served
-    ]
-    return examples.select("example_id", "prompt", as_rows(settings))
-
-
-def finetune_triage_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Tune the small chat model on the train split for one epoch, and return its loss per step."""
-    vocabulary, train, validation = _tokenised_splits(spark, data_dir, *TRAINING_SPLITS)
-    base = tuning.count_base(train, vocabulary.size)
-    return finetune(base, train, validation, output or new_folder(spark, "tuned-model"))
-
-
 def generate_model_responses(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -170,33 +184,34 @@ def generate_model_responses(
     examples, and models with the same number share it.
     """
     output = output or new_folder(spark, "generated-responses")
-    vocabulary, train, validation, test = _tokenised_splits(spark, data_dir, *SPLITS)
+    vocabulary = model_vocabulary(read_table(spark, data_dir, "token_pieces"))
+    examples = tokenised_examples(read_lines(spark, data_dir, *SPLITS), vocabulary)
+    train, validation, test = _splits_of(examples, SPLITS)
     base, available = tuning.count_base(train, vocabulary.size), train.count()
-    by_size: dict[int, list[Row]] = {}
-    for served in collect_models(read_table(spark, data_dir, "served_models")):
-        by_size.setdefault(_training_size(served, available), []).append(served)
+    by_size: dict[int, list[Serving]] = {}
+    for row in collect_models(read_table(spark, data_dir, "served_models")):
+        by_size.setdefault(_training_size(row, available), []).append(Serving.of(row))
+
+    def tuned_on(size: int) -> ChatModel:
+        subset, model_dir = train, f"{output}/models/{size}-examples"
+        if size < available:
+            subset = checkpoint(
+                draw_rows(train, "example_id", "split", ["train"], size, SUBSET_SEED, unique=True)
+            )
+        finetune(base, subset, validation, model_dir)
+        return load_model(spark, model_dir)
 
     def responses(size: int) -> DataFrame:
-        model, model_dir, subset = base, f"{output}/models/{size}-examples", train
-        if 0 < size < available:
-            drawn = draw_rows(train, "example_id", "split", ["train"], size, SUBSET_SEED, True)
-            subset = checkpoint(drawn)
-        if size:
-            finetune(base, subset, validation, model_dir)
-            model = load_model(spark, model_dir)
-        return respond(calls_to(test, *by_size[size]), model, vocabulary)
+        return respond(test, tuned_on(size) if size else base, vocabulary, *by_size[size])
 
     parts = run_together(spark, *[partial(responses, size) for size in by_size])
-    no_rows = spark.createDataFrame([], RESPONSE_SCHEMA).limit(0)
+    no_rows = local_table(spark, [], RESPONSE_SCHEMA)
     stored = write_table(reduce(DataFrame.unionByName, parts, no_rows), f"{output}/responses")
     return stored.select("model", "example_id", "temperature", "done_reason", "response")
 
 
-def _tokenised_splits(spark: SparkSession, data_dir: str, *splits: str) -> tuple:
-    """The vocabulary, followed by the tokenised examples of each of ``splits``."""
-    vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces")).without_gaps()
-    examples = tokenised_examples(read_lines(spark, data_dir, *splits), vocabulary)
-    return vocabulary, *[examples.where(F.col("split") == split) for split in splits]
+def _splits_of(examples: DataFrame, splits: Sequence[str]) -> list[DataFrame]:
+    return [examples.where(F.col("split") == split) for split in splits]
 
 
 def _training_size(served: Row, available: int) -> int:

@@ -1,146 +1,57 @@
 """Describe the events before a data set is built from them: losses, balance, length and variety."""
 
-from functools import reduce
-from operator import add
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from triage_prep.functions.columns import as_rows
-from triage_prep.operators import distributions
-from triage_prep.operators.cleaning import OUTCOMES, clean, cleaning_outcome, usable_events
-from triage_prep.operators.distributions import count_each
-from triage_prep.operators.examples import TARGET_PER_CLASS
+from triage_prep.operators import profiles
+from triage_prep.operators.cleaning import clean
+from triage_prep.operators.distributions import frequent_values
+from triage_prep.operators.profiles import CATEGORY_FIELDS, SCORE_FIELDS
 from triage_prep.plans import sql_fragments as sql
-from triage_prep.schemas import LABEL, LABELS, MESSAGE, MESSAGE_LENGTH, UNKNOWN
+from triage_prep.schemas import LABEL, MESSAGE
 from triage_prep.sinks.files import write_summary
 from triage_prep.sources.events import read_events
 from triage_prep.workspace import checkpoint, new_folder
 
-QUANTILE_PERCENTS = (25, 50, 75, 90, 99)
-
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-
-# 2**16 registers per distinct count, for a standard error of 0.4%.
-DISTINCT_SKETCH_BITS = 16
-
 FREQUENT_SHARE = 0.01
 
-CATEGORY_FIELDS = (
-    "message_type",
-    "vendor_name",
-    "product_name",
-    "severity",
-    "action",
-    "lifecycle_stage",
-)
-SCORE_FIELDS = ("label_confidence", "suspicion_score")
-
-
-def class_sizes(events: DataFrame) -> DataFrame:
-    """A single row with the number of usable events of each class, in a column named after it."""
-    return usable_events(events).agg(*count_each(LABEL, LABELS))
-
 
 def label_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the usable events per label before and after balancing, without drawing any."""
-    before = {label: F.col(label) for label in LABELS}
-    after = {label: F.least(size, F.lit(TARGET_PER_CLASS)) for label, size in before.items()}
-    rows = [
-        {
-            LABEL: label,
-            "count_before": before[label],
-            "count_after": after[label],
-            "share_before": F.try_divide(before[label], reduce(add, before.values())),
-            "share_after": F.try_divide(after[label], reduce(add, after.values())),
-        }
-        for label in LABELS
-    ]
-    sizes = class_sizes(read_events(spark, data_dir))
-    report = checkpoint(sizes.select(as_rows(rows)).where(F.col("count_before") > 0))
+    report = checkpoint(profiles.label_shares(read_events(spark, data_dir)))
     write_summary(report, output or new_folder(spark, "label-distribution"), [LABEL])
     return report
 
 
 def cleaning_losses_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events that each cleaning rule removes, per vendor and product."""
-    makers = [F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("vendor_name", "product_name")]
-    return (
-        read_events(spark, data_dir)
-        .withColumn("outcome", cleaning_outcome())
-        .groupBy(*makers)
-        .agg(F.count("*").alias("events"), *count_each("outcome", OUTCOMES))
-    )
+    return profiles.cleaning_losses(read_events(spark, data_dir), ["vendor_name", "product_name"])
 
 
 def message_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all usable events in 50 equal bins of cleaned message length."""
-    counts = checkpoint(clean(read_events(spark, data_dir)).groupBy(MESSAGE_LENGTH).count())
-    return distributions.histogram(counts, MESSAGE_LENGTH).withColumnRenamed("rows", "events")
+    return profiles.length_histogram(read_events(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of cleaned message length per label, from one mergeable sketch each."""
-    shares = [percent / 100 for percent in QUANTILE_PERCENTS]
-    lengths = F.percentile_approx(MESSAGE_LENGTH, shares, QUANTILE_ACCURACY)
-    return (
-        clean(read_events(spark, data_dir))
-        .groupBy(LABEL)
-        .agg(
-            F.count("*").alias("events"),
-            F.map_from_arrays(F.lit(list(QUANTILE_PERCENTS)), lengths).alias("quantiles"),
-        )
-        .select(LABEL, F.explode("quantiles").alias("percent", "length_chars"), "events")
-        .select(LABEL, "percent", "events", "length_chars")
-    )
+    """Estimate the quartiles and upper quantiles of cleaned message length per label."""
+    return profiles.length_quantiles(read_events(spark, data_dir))
 
 
 def approx_distinct_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct messages, sources and destinations of each class and of ``all``.
-
-    The row for all classes merges the three classes' sketches instead of reading events twice.
-    """
-    counted = {
-        "distinct_messages": MESSAGE,
-        "distinct_sources": "src_ip",
-        "distinct_destinations": "dst_ip",
-    }
-
-    def sketch(column: str) -> Column:
-        # Hashed first, because the sketch would pass over an empty string.
-        value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)
-
-    sketches = [sketch(column).alias(name) for name, column in counted.items()]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return (
-        clean(read_events(spark, data_dir))
-        .groupBy(LABEL)
-        .agg(F.count("*").alias("events"), *sketches)
-        .withColumn(LABEL, F.explode(F.array(LABEL, F.lit("all"))))
-        .groupBy(LABEL)
-        .agg(F.sum("events").alias("events"), *estimates)
-    )
+    """Estimate how varied each class is: its distinct messages, sources and destinations."""
+    return profiles.class_variety(read_events(spark, data_dir))
 
 
 def frequent_values_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages and source addresses that fill 1% or more of a class."""
     events = clean(read_events(spark, data_dir))
-    fields = {"src_ip": "src_ip", "message": MESSAGE}
-    frequent = distributions.frequent_values(events, fields, FREQUENT_SHARE)
+    frequent = frequent_values(events, {"src_ip": "src_ip", "message": MESSAGE}, FREQUENT_SHARE)
     return frequent.withColumnRenamed("rows", "estimated_rows")
 
 
 def field_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each field of a prompt gives the label away; scores count in tenths."""
-    fields = {name: F.col(name).cast("string") for name in CATEGORY_FIELDS}
-    # As JSON, the list of "a" and "b" differs from the list of "a, b".
-    fields["matched_rules"] = F.to_json(F.struct("matched_rules"))
-    for name in SCORE_FIELDS:
-        score = F.col(name).try_cast("double")
-        fields[name] = F.when(score.between(0, 1), F.floor(10 * score)).cast("string")
-    return distributions.label_dependence(usable_events(read_events(spark, data_dir)), fields)
+    """Measure how far each field of a prompt gives the label away."""
+    return profiles.label_leakage(read_events(spark, data_dir))
 
 
 LABEL_DISTRIBUTION_SQL = f"""

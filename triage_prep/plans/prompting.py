@@ -48,20 +48,25 @@ def render_eval_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_inference_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Write the request bodies that put every test example to every served model, by model."""
-    examples = read_examples(spark, data_dir, "test")
+def write_requests(examples: DataFrame, served_models: DataFrame, output: str) -> DataFrame:
+    """Write and return a request body per served model and example, in one folder per model."""
     prompts = examples.select("example_id", example_prompt().alias("prompt"))
-    requests = for_each_model(prompts, read_table(spark, data_dir, "served_models")).select(
+    requests = for_each_model(prompts, served_models).select(
         "model", "example_id", request_body(F.col("model"), F.col("prompt")).alias("body")
     )
-    output = output or new_folder(spark, "inference-requests")
     write_text_lines(requests.select("model", "body"), output, partition_by=["model"])
     return requests
 
 
+def export_inference_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the request bodies that put every test example to every served model, by model."""
+    examples = read_examples(spark, data_dir, "test")
+    served_models = read_table(spark, data_dir, "served_models")
+    return write_requests(examples, served_models, output or new_folder(spark, "requests"))
+
+
 EVAL_PROMPTS_SQL = f"""
 WITH {sql.EXAMPLES}
 SELECT example_id, split, {sql.PROMPT} AS prompt, output AS expected

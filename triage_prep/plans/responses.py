@@ -1,16 +1,15 @@
 """Jobs on the log of model responses that don't need to know the right answers."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from triage_prep.functions.answers import CAPTIONS, UNPARSED, answer_class, answer_fields, risk_for
-from triage_prep.functions.text import captioned_line_count
-from triage_prep.operators.scoring import PAIR, answered
+from triage_prep.functions.answers import CAPTIONS
+from triage_prep.operators.responses import (
+    answer_stability,
+    format_compliance,
+    parse_responses,
+    unanswered,
+)
 from triage_prep.plans import sql_fragments as sql
-from triage_prep.schemas import LABELS
 from triage_prep.sources.examples import read_examples
 from triage_prep.sources.models import for_each_model
 from triage_prep.sources.tables import read_table
@@ -18,74 +17,24 @@ from triage_prep.sources.tables import read_table
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each distinct response into the four fields of an answer."""
-    fields = [value.alias(name) for name, value in answer_fields(F.col("response")).items()]
-    responses = read_table(spark, data_dir, "model_responses")
-    return responses.select("response_id", "model", *fields).distinct()
+    return parse_responses(read_table(spark, data_dir, "model_responses"))
 
 
 def response_format_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per model, the responses that keep to or depart from the four-line answer format."""
-    response, verdict = F.col("response"), F.lower("classification")
-    fields = answer_fields(response)
-    findings = {
-        "failed": response.isNull(),
-        "responses": response.isNotNull(),
-        "complete": reduce(and_, [F.col(name).isNotNull() for name in fields]),
-        "known_class": verdict.isin(*LABELS),
-        "risk_matches": risk_for(verdict) == F.lower("risk_level"),
-        "cut_off": response.isNotNull() & (F.col("done_reason") == "length"),
-        "ran_on": captioned_line_count(response, [CAPTIONS.classification]) > 1,
-    }
-    # Copies are removed after parsing, so that flags are shuffled instead of texts.
-    return (
-        read_table(spark, data_dir, "model_responses")
-        .withColumns(fields)
-        .select("response_id", "model", *[flag.alias(name) for name, flag in findings.items()])
-        .distinct()
-        .groupBy("model")
-        .agg(*[F.count_if(name).alias(name) for name in findings])
-    )
+    return format_compliance(read_table(spark, data_dir, "model_responses"))
 
 
 def answer_stability_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often a model gives the same class when it is asked the same example again."""
-    responses = answered(read_table(spark, data_dir, "model_responses"))
-    outcomes = F.lit([*LABELS, UNPARSED])
-    outcome = F.array_position(outcomes, answer_class(F.col("response"), default=UNPARSED))
-    # Extremes are blind to copies, so the log needn't be deduplicated first.
-    repeated = (
-        responses.where(F.col("temperature").isNotNull())
-        .withColumn("outcome", outcome)
-        .groupBy("model", "temperature", "example_id")
-        .agg(
-            (F.min("response_id") < F.max("response_id")).alias("is_repeated"),
-            (F.min("outcome") == F.max("outcome")).alias("is_stable"),
-        )
-        .where("is_repeated")
-    )
-    return repeated.groupBy("model", "temperature").agg(
-        F.count("*").alias("repeated_examples"),
-        F.count_if("is_stable").alias("stable_examples"),
-        F.avg(F.col("is_stable").cast("int")).alias("stability"),
-    )
+    return answer_stability(read_table(spark, data_dir, "model_responses"))
 
 
 def pending_evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the test examples that each served model has yet to answer, to resume an evaluation."""
     tests = read_examples(spark, data_dir, "test").select("example_id")
     pairs = for_each_model(tests, read_table(spark, data_dir, "served_models"))
-    attempts = (
-        read_table(spark, data_dir, "model_responses")
-        .groupBy(*PAIR)
-        .agg(
-            F.count("response").alias("answers"),
-            F.count_distinct("response_id").alias("failed_attempts"),
-            F.max("created_at").alias("last_attempt_at"),
-        )
-    )
-    progress = pairs.join(attempts, list(PAIR), "left").fillna(0, ["answers", "failed_attempts"])
-    pending = progress.where(F.col("answers") == 0)
-    return pending.select("model", "example_id", "failed_attempts", "last_attempt_at")
+    return unanswered(pairs, read_table(spark, data_dir, "model_responses"))
 
 
 _FIELDS = ", ".join(

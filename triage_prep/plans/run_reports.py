@@ -89,9 +89,8 @@ def dataset_figure_data(spark: SparkSession, data_dir: str, output: str | None =
     return write_run_figures(spark, f"{output}/reports", f"{output}/figures")
 
 
-def read_report_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files, good lines and bad lines of each run's reports, and flag missing ones."""
-    files = read_table(spark, data_dir, "report_files")
+def check_folders(files: DataFrame) -> DataFrame:
+    """Per run and report of downloaded ``files``: shards, good and bad lines, and their total."""
     tallies = {
         "good_lines": F.count("value"),
         "bad_lines": F.count_if(F.col("value").isNull()),
@@ -103,24 +102,34 @@ def read_report_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.fillna(0, list(tallies)).withColumn("missing", F.col("files") == 0)
 
 
-def reconcile_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per run and label that the counts before and after balancing and per split agree."""
+def read_report_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the files, good lines and bad lines of each run's reports, and flag missing ones."""
+    return check_folders(read_table(spark, data_dir, "report_files"))
+
+
+def reconcile(files: DataFrame, per_class: int = TARGET_PER_CLASS) -> DataFrame:
+    """Per run and label, the three reported counts and whether they fit ``per_class``."""
     reports = {"count_before": BEFORE, "count_after": AFTER, "split_total": SPLIT_COUNTS}
-    files = read_table(spark, data_dir, "report_files").where(F.col("report") != LENGTHS)
+    lines = report_lines(files.where(F.col("report") != LENGTHS))
     sums = [
         F.sum(F.when(F.col("report") == report, F.col("value")).otherwise(0)).alias(name)
         for name, report in reports.items()
     ]
-    good_lines = report_lines(files).where(F.col("value").isNotNull())
     after = F.col("count_after")
     return (
-        good_lines.groupBy("run_id", LABEL)
+        lines.where(F.col("value").isNotNull())
+        .groupBy("run_id", LABEL)
         .agg(*sums)
-        .withColumn("balance_ok", after == F.least("count_before", F.lit(TARGET_PER_CLASS)))
+        .withColumn("balance_ok", after == F.least("count_before", F.lit(per_class)))
         .withColumn("split_ok", after == F.col("split_total"))
     )
 
 
+def reconcile_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per run and label that the counts before and after balancing and per split agree."""
+    return reconcile(read_table(spark, data_dir, "report_files"))
+
+
 _REPORT_LINES = f"""shards AS (
     FROM report_files WHERE file_name LIKE 'part-%.csv' AND report IN {tuple(REPORT_SCHEMAS)}
 ), shard_lines AS (

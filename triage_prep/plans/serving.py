@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from triage_prep.functions.prompts import OPEN_ASSISTANT_TURN, served_prompt
 from triage_prep.operators.chats import transcripts
 from triage_prep.operators.joins import join_lookup, measure
+from triage_prep.operators.lengths import context_overflow
 from triage_prep.operators.tokenizer import read_vocabulary
 from triage_prep.sinks.files import write_table
 from triage_prep.sources.requests import OPTION_READERS, parse_requests
@@ -52,15 +53,8 @@ def resolve_served_prompts(
 def context_window_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how many tokens each request's prompt and answer allowance exceed its context."""
     vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces"))
-    allowance = F.greatest("num_predict", F.lit(0)).cast("bigint")
-    excess = allowance + F.col("prompt_tokens") - F.col("num_ctx")
-    return (
-        _resolved_requests(spark, data_dir)
-        .where(F.col("status") == OK)
-        .withColumn("prompt_tokens", vocabulary.token_count(F.col("served_prompt")))
-        .withColumn("excess_tokens", F.when(excess < 0, 0).otherwise(excess))
-        .select("request_id", "model", "prompt_tokens", "num_ctx", "excess_tokens")
-    )
+    accepted = _resolved_requests(spark, data_dir).where(F.col("status") == OK)
+    return context_overflow(accepted, vocabulary)
 
 
 def render_chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def legacy_value(column: str) -> str:
 
 def event_lines(captions=tuple(EVENT_CAPTIONS)) -> str:
     """The captioned lines of a cleaned event."""
-    lines = [f"concat('{caption}: ', {event_value(EVENT_CAPTIONS[caption])})" for caption in captions]
+    lines = [f"concat('{name}: ', {event_value(EVENT_CAPTIONS[name])})" for name in captions]
     return f"concat_ws(chr(10), {', '.join(lines)})"
 
 

@@ -7,15 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triage_prep.functions.answers import UNCLASSIFIED, answer_class
 from triage_prep.functions.hashing import fingerprint
-from triage_prep.functions.prompts import chat_turn, example_prompt, training_text
-from triage_prep.functions.text import word_count
+from triage_prep.functions.prompts import chat_turn, training_text
+from triage_prep.operators import lengths
 from triage_prep.operators.sampling import COPY_NO, PRIORITY, draw_rows
-from triage_prep.operators.tokenizer import MAX_TRAINING_TOKENS, read_vocabulary
+from triage_prep.operators.tokenizer import read_vocabulary
 from triage_prep.plans import sql_fragments as sql
-from triage_prep.plans.dataset import build_from_table, read_dataset
-from triage_prep.schemas import EXAMPLE_FIELDS, EXAMPLE_SCHEMA, LABEL
+from triage_prep.plans.dataset import build_from_table, read_dataset, read_examples_file
+from triage_prep.schemas import EXAMPLE_FIELDS, LABEL
 from triage_prep.sinks.files import run_together, write_json_file, write_json_lines, write_table
 from triage_prep.sources.examples import VALID, read_example_lines, read_examples
 from triage_prep.sources.tables import read_table
@@ -35,10 +34,6 @@ SMALL_RUN = (Subset("train_10k", "train", 10_000), Subset("validation_1k", "vali
 LARGE_RUN = (Subset("train_50k", "train", 50_000), Subset("validation_5k", "validation", 5_000))
 SUBSET_SEED = 42
 
-# Sequence limits to compare, and rough equivalents of the training limit that need no tokenizer.
-SEQUENCE_LIMITS = (512, 1024, 2048)
-LENGTH_BUDGETS = {"chars": 4096, "words": 1024}
-
 
 def write_subsets(
     examples: DataFrame,
@@ -89,15 +84,12 @@ def raw_events_to_training_text(
     build_from_table(spark, data_dir, "security_events", output)
     examples = read_dataset(spark, f"{output}/dataset", TRAINING_SPLITS).drop(LABEL)
     write_subsets(examples, LARGE_RUN, f"{output}/subsets")
-    texts = [
-        spark.read.json(f"{output}/subsets/{name}.jsonl", EXAMPLE_SCHEMA, mode="FAILFAST").select(
-            F.lit(split).alias("split"),
-            answer_class(F.col("output")).alias(LABEL),
-            training_text().alias("text"),
-        )
+    parts = [
+        read_examples_file(spark, f"{output}/subsets/{name}.jsonl", split)
         for name, split, _ in LARGE_RUN
     ]
-    return reduce(DataFrame.unionByName, texts)
+    written = reduce(DataFrame.unionByName, parts)
+    return written.select("split", LABEL, training_text().alias("text"))
 
 
 def write_training_texts(parsed: DataFrame, output: str) -> DataFrame:
@@ -144,54 +136,18 @@ def examples_as_chat_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each training text into token ids, cut at the training limit, with its uncut length."""
     vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces"))
-    examples = read_examples(spark, data_dir, *TRAINING_SPLITS)
-    return examples.withColumn("ids", vocabulary.token_ids(training_text())).select(
-        "example_id",
-        F.size("ids").alias("token_count"),
-        F.slice("ids", 1, MAX_TRAINING_TOKENS).alias("token_ids"),
-    )
+    return lengths.token_sequences(read_examples(spark, data_dir, *TRAINING_SPLITS), vocabulary)
 
 
 def token_truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the examples that each sequence limit would cut, and those left without any answer."""
     vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces"))
-    counted = read_examples(spark, data_dir, *TRAINING_SPLITS).select(
-        "split",
-        answer_class(F.col("output"), default=UNCLASSIFIED).alias("label"),
-        vocabulary.token_count(training_text()).alias("tokens"),
-        vocabulary.token_count(example_prompt()).alias("prompt_tokens"),
-    )
-    tokens = F.col("tokens")
-    return counted.groupBy("split", "label").agg(
-        F.count("*").alias("examples"),
-        F.sum(tokens).alias("total_tokens"),
-        *[F.count_if(tokens > limit).alias(f"over_{limit}") for limit in SEQUENCE_LIMITS],
-        F.sum(F.greatest(tokens - MAX_TRAINING_TOKENS, F.lit(0))).alias("tokens_cut"),
-        F.count_if(F.col("prompt_tokens") >= MAX_TRAINING_TOKENS).alias("answer_lost"),
-    )
+    return lengths.truncation_losses(read_examples(spark, data_dir, *TRAINING_SPLITS), vocabulary)
 
 
 def length_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the training texts' lengths per class in characters and words, not in tokens."""
-    lengths = read_examples(spark, data_dir).select(
-        answer_class(F.col("output"), default=UNCLASSIFIED).alias("label"),
-        F.length(training_text()).alias("chars"),
-        word_count(training_text()).alias("words"),
-    )
-    # The exact median keeps one counter per distinct length, not one entry per example.
-    statistics = {"min": F.min, "avg": F.avg, "median": F.median, "max": F.max}
-    return lengths.groupBy("label").agg(
-        F.count("*").alias("examples"),
-        *[
-            statistic(unit).alias(f"{name}_{unit}")
-            for unit in LENGTH_BUDGETS
-            for name, statistic in statistics.items()
-        ],
-        *[
-            F.avg((F.col(unit) > budget).cast("int")).alias(f"share_over_{unit}")
-            for unit, budget in LENGTH_BUDGETS.items()
-        ],
-    )
+    return lengths.length_budget(read_examples(spark, data_dir))
 
 
 TRAINING_TEXTS_SQL = f"""

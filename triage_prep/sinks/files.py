@@ -45,8 +45,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_summary(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write a summary of a few rows, such as one per label, as a single sorted CSV shard."""
-    write_csv(rows.repartition(1).sortWithinPartitions(*order_by), path)
+    """Write a few aggregated rows, such as one per label, as a single sorted CSV shard."""
+    write_csv(rows.coalesce(1).sortWithinPartitions(*order_by), path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from triage_prep import filesystem
 from triage_prep.operators.joins import join_lookup, size_in_bytes
+from triage_prep.sources.tables import local_table
 
 _COMPLETE_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot))/_SUCCESS")
 
@@ -109,8 +110,8 @@ class KeyedTable:
         return folder
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-        return self.spark.range(1).select(*nulls).limit(0)
+        # The limit lets the optimiser drop every join with the empty table.
+        return local_table(self.spark, [], self.schema).limit(0)
 
     def _history(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

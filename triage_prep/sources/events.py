@@ -18,7 +18,7 @@ class UnusableExport(ValueError):
 
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.parquet`` file at any depth below ``root``, with every column that any of them has."""
+    """Every ``*.parquet`` file at any depth below ``root``, with the columns of all of them."""
     reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     return reader.parquet(root, mergeSchema=True)
 

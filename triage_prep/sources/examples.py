@@ -17,20 +17,32 @@ from triage_prep.sources.tables import read_table
 VALID = "valid"
 
 
-def read_line_files(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """A JSON-lines file or folder as rows of ``split``, ``file_name`` and ``line``."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.lit(split).alias("split"), "_metadata.file_name", F.col("value").alias("line")
-    )
+def read_line_files(spark: SparkSession, **paths: str) -> DataFrame:
+    """A JSON-lines file or folder per split, as rows of ``split``, ``file_name`` and ``line``."""
+    parts = [
+        spark.read.text(path, lineSep="\n").select(
+            F.lit(split).alias("split"), "_metadata.file_name", F.col("value").alias("line")
+        )
+        for split, path in paths.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def split_folder(spark: SparkSession, dataset_dir: str, split: str) -> str:
+    """Where a data set keeps a split: ``train``, or after a partitioned write ``split=train``."""
+    partition = f"{dataset_dir}/split={split}"
+    plain = f"{dataset_dir}/{split}"
+    is_partitioned = filesystem.exists(spark, partition) and not filesystem.exists(spark, plain)
+    return partition if is_partitioned else plain
 
 
 def read_split_folders(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """The lines of whichever of a data set's train, validation and test folders exist."""
-    present = [split for split in SPLITS if filesystem.any_match(spark, f"{dataset_dir}/{split}")]
+    folders = {split: split_folder(spark, dataset_dir, split) for split in SPLITS}
+    present = {split: path for split, path in folders.items() if filesystem.exists(spark, path)}
     if not present:
         raise FileNotFoundError(f"{dataset_dir} has no train, validation or test folder")
-    parts = [read_line_files(spark, f"{dataset_dir}/{split}", split) for split in present]
-    return reduce(DataFrame.unionByName, parts)
+    return read_line_files(spark, **present)
 
 
 def with_example_ids(lines: DataFrame) -> DataFrame:

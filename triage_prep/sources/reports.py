@@ -13,12 +13,13 @@ SHARD_PATTERN = "part-*.csv"
 
 
 def read_report(spark: SparkSession, reports_dir: str, report: str) -> DataFrame:
-    """All shards of one report folder with its declared schema; a folder without any is an error."""
+    """All shards of a report with its declared schema; a folder without any is an error."""
     folder = f"{reports_dir}/{report}"
     if not filesystem.any_match(spark, f"{folder}/{SHARD_PATTERN}"):
         raise FileNotFoundError(f"the report {folder} has no {SHARD_PATTERN} file")
     schema = ", ".join(f"{name} {kind}" for name, kind in REPORT_SCHEMAS[report].items())
-    return spark.read.csv(folder, schema, header=True, mode="FAILFAST", pathGlobFilter=SHARD_PATTERN)
+    reader = spark.read.options(header=True, mode="FAILFAST", pathGlobFilter=SHARD_PATTERN)
+    return reader.csv(folder, schema)
 
 
 def read_run_lines(spark: SparkSession, reports_dir: str, run_id: int = 0) -> DataFrame:
@@ -63,4 +64,4 @@ def report_lines(files: DataFrame) -> DataFrame:
     number = F.element_at("fields", -1)
     is_good = (F.size("fields") == width) & number.rlike(r"\A[0-9]{1,12}\z")
     value = F.when(is_good, number.try_cast("bigint"))
-    return lines.select("run_id", "report", declared("split"), declared(LABEL), value.alias("value"))
+    return lines.select("run_id", "report", *map(declared, ("split", LABEL)), value.alias("value"))

@@ -21,7 +21,7 @@ OPTION_READERS = {
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request with its model, prompt and the options that it sets validly.
 
-    ``problem`` is ``malformed`` if the body isn't one JSON object, ``incomplete`` if model or prompt
+    ``problem`` is ``malformed`` if the body is no JSON object, ``incomplete`` if model or prompt
     is no string, and null otherwise. A request with a problem has no model and no prompt.
     """
     distinct = requests.select("request_id", "body").distinct()

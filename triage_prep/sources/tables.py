@@ -1,6 +1,9 @@
 """Named Parquet tables in a data folder."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, or none, as a table. Unlike ``createDataFrame`` it starts no Python workers."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    typed = structs.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Share out a scan with fewer splits than there are cores, ahead of costly work on each row.
 

@@ -1,7 +1,9 @@
 """Sources, deduplication and triggers that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,20 +26,19 @@ def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = Non
     after a first delivery a copy can still come. That time is taken when a row is read, not from
     the row, so forgetting keys never drops a late row.
 
-    Streaming deduplication doesn't combine rows before its shuffle. A first pass per input
-    partition keeps a flood of copies from going to a single task.
+    Streaming deduplication doesn't combine rows before its shuffle, so a flood of copies would go
+    to a single task. Each task therefore thins out its own rows first, which needs no state.
     """
-    rows = stream.withColumn("input_partition", F.spark_partition_id())
-    if forget_after:
-        timed = rows.withColumn("read_at", F.current_timestamp())
-        firsts = (
-            timed.withWatermark("read_at", forget_after)
-            .dropDuplicatesWithinWatermark([key, "input_partition"])
-            .dropDuplicatesWithinWatermark([key])
-        )
-    else:
-        firsts = rows.dropDuplicates([key, "input_partition"]).dropDuplicates([key])
-    return firsts.select(*stream.columns)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    rows = stream.mapInArrow(thin_out, stream.schema)
+    if not forget_after:
+        return rows.dropDuplicates([key])
+    timed = rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", forget_after)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("read_at")
 
 
 def append_json(rows: DataFrame, job_dir: str, name: str, every: str | None) -> StreamingQuery:
