@@ -139,6 +139,14 @@ def test_export_without_an_essential_column_is_refused_before_writing(spark, tmp
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("root", ["dataset", "dataset/train", "dataset/train/old/../new"])
+def test_build_refuses_to_overwrite_its_input(spark, tmp_path, root):
+    raw = write_tables(tmp_path / "dataset/train/new", security_events=[event(1)])
+    with pytest.raises(UnusableExport, match="overwrite"):
+        build(spark, f"{tmp_path}/{root}", tmp_path)
+    assert len(stored_rows(raw, "security_events")) == 1
+
+
 def test_export_without_rows_gives_empty_splits(spark, empty_dir):
     assert dataset.build_instruction_dataset(spark, empty_dir).isEmpty()
 

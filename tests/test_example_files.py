@@ -119,3 +119,12 @@ def test_request_files_hold_one_body_per_line_and_model(spark, odd_dir, tmp_path
         bodies = [json.loads(row.body) for row in requests if row.model == model]
         assert len(bodies) == 4
         assert sorted(json_lines(tmp_path / f"model={model}"), key=str) == sorted(bodies, key=str)
+
+
+def test_every_model_name_gets_a_folder_of_its_own(spark, tmp_path):
+    names = ["", "..", "team/model:7b", "modèle", "a\x00b", "%" * 64, "x" * 300, "x" * 301]
+    served = [{"model": name} for name in names]
+    folder = write_tables(tmp_path, example_lines=[example_line(1)], served_models=served)
+    prompting.export_inference_requests(spark, folder, f"{tmp_path}/out")
+    written = [json_lines(path) for path in (tmp_path / "out").glob("model=*")]
+    assert sorted(body["model"] for (body,) in written) == sorted(names)

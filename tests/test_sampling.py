@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import in_order, near_expectation, rows_of
 from triage_prep.operators import joins, sampling
+from triage_prep.operators.tickets import count_copies, issue_tickets, tickets_from_counts
 from triage_prep.workspace import checkpoint
 
 HOT_COPIES = 10_000
@@ -24,7 +26,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def tickets(rows):
-    return checkpoint(sampling.issue_tickets(rows.drop("payload"), "key", seed=1))
+    return checkpoint(issue_tickets(rows.drop("payload"), "key", seed=1))
 
 
 def test_copies_are_numbered_without_gaps_and_by_several_tasks(tickets):
@@ -34,23 +36,61 @@ def test_copies_are_numbered_without_gaps_and_by_several_tasks(tickets):
     assert tickets.count() == 30_030
 
 
-@pytest.mark.parametrize(
-    "quota, rankable", [(0, 100), (1, 100), (700, 1), (4321, 100), (4321, 1), (10**6, 1)]
-)
-def test_counting_finds_the_same_winners_as_sorting(tickets, monkeypatch, quota, rankable):
-    monkeypatch.setattr(sampling, "MAX_RANKED_TICKETS", rankable)
+@pytest.mark.parametrize("quota", [0, 1, 700, 4321, 29_999, 10**6])
+def test_draw_finds_the_same_winners_as_sorting_all_tickets(rows, tickets, quota):
     ordered = sorted(tickets.collect(), key=lambda ticket: ticket.priority)
     expected = [
         tuple(ticket)
         for name in STRATA
         for ticket in [t for t in ordered if t.stratum == name][:quota]
     ]
-    draw = sampling.lowest_tickets(tickets, "stratum", [*STRATA, "absent"], quota)
-    assert rows_of(draw.tickets) == in_order(expected)
-    assert draw.available == {"big": 30_000, "small": 30}
 
+    def checked_quota(sizes):
+        assert sizes == {"big": 30_000, "small": 30}
+        return quota
 
-def test_every_copy_has_its_own_chance(rows, tickets):
+    strata = [*STRATA, "absent"]
+    drawn = sampling.draw_rows(rows.drop("payload"), "key", "stratum", strata, checked_quota, 1)
+    assert rows_of(drawn) == in_order(expected)
+
+
+@pytest.fixture(scope="module")
+def crowds(spark):
+    """3,000 keys with 1 to 300 copies each."""
+    copies = F.explode(F.sequence(F.lit(0), F.col("id") % 300))
+    return spark.range(3000).select(F.col("id").alias("key"), copies).select("key")
+
+
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES], ids=["many crowds", "few"])
+def test_sampled_counting_gives_the_tickets_of_counting_every_key(crowds, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    expected = rows_of(tickets_from_counts(count_copies(crowds), "key", 7, below=0.002))
+    assert rows_of(issue_tickets(crowds.repartition(5), "key", 7, below=0.002)) == expected
+    assert near_expectation(len(expected), 0.002 * crowds.count())
+
+
+def test_copies_win_independently_of_each_other(spark):
+    triples = spark.range(60_000).select((F.col("id") % 20_000).alias("key"))
+    per_key = issue_tickets(triples, "key", 3, below=0.25).groupBy("key").count()
+    keys_with = Counter(row["count"] for row in per_key.collect())
+    for winners, chance in {1: 27 / 64, 2: 9 / 64, 3: 1 / 64}.items():
+        assert near_expectation(keys_with[winners], 20_000 * chance)
+
+
+def test_small_draw_counts_only_a_small_share_of_the_rows(spark, monkeypatch):
+    counted = []
+
+    def recording(rows):
+        counted.append(rows.count())
+        return count_copies(rows)
+
+    monkeypatch.setattr("triage_prep.operators.tickets.count_copies", recording)
+    many = spark.range(5_000_000).withColumn("stratum", F.lit("big"))
+    assert sampling.draw_rows(many, "id", "stratum", STRATA, 100, seed=1).count() == 100
+    assert sum(counted) < 100_000
+
+
+def test_every_copy_has_its_own_chance(rows):
     drawn = sampling.draw_rows(rows, "key", "stratum", ["big"], 900, seed=2).collect()
     counts = Counter(row.key for row in drawn)
     assert len(drawn) == 900
@@ -58,7 +98,7 @@ def test_every_copy_has_its_own_chance(rows, tickets):
     assert near_expectation(counts.pop(0), 300)
     assert set(counts.values()) == {1}
     assert near_expectation(sum(key > 10_000 for key in counts), 300)
-    kept = sampling.keep_fraction(tickets, "key", 0.02, seed=1)
+    kept = issue_tickets(rows, "key", seed=1, below=0.02)
     assert near_expectation(kept.where("key = 0").count(), 200)
 
 
@@ -74,6 +114,12 @@ def test_draw_depends_on_the_seed_but_not_on_layout_or_join_strategy(rows, monke
     assert draw(rows.repartition(7), seed=3) == expected
 
 
-def test_negative_quota_is_refused(tickets):
+def test_negative_quota_is_refused(rows):
     with pytest.raises(ValueError, match="negative"):
-        sampling.lowest_tickets(tickets, "stratum", STRATA, -1)
+        sampling.draw_rows(rows, "key", "stratum", STRATA, -1, seed=1)
+
+
+@pytest.mark.parametrize("claimed_size", [10_000, 90_000])
+def test_wrong_sizes_fail_instead_of_giving_a_wrong_count(rows, claimed_size):
+    with pytest.raises(SparkRuntimeException, match="did the rows change"):
+        sampling.draw_rows(rows, "key", "stratum", {"big": claimed_size}, 3000, seed=1)

@@ -33,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same or one lies inside the other."""
+    located = [_locate(spark, path) for path in (first, second)]
+    outer, inner = sorted(f"{store.makeQualified(path)}/" for store, path in located)
+    return inner.startswith(outer)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a marker or a model's weights."""
     store, location = _locate(spark, path)

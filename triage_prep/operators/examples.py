@@ -18,7 +18,6 @@ CLASS_SEEDS = {"benign": 42, "suspicious": 43, "malicious": 44}
 SPLIT_SEED = 123
 SPLIT_BOUNDS = (0.90, 0.95)
 SAMPLE_SEED = 42
-LENGTH_SAMPLE_FRACTION = 0.01
 SHOWCASE_SIZE = 20
 
 # Up to this rank Spark cuts a ranked window down within each task, before the shuffle.

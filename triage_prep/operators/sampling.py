@@ -1,38 +1,26 @@
 """Exact, repeatable random draws from tables of any size.
 
-Every row gets a *ticket* with a random ``priority``, hashed from the seed, the row's key and its
-number among equal rows. The ``n`` lowest tickets of a stratum are a uniform sample without
-replacement that doesn't depend on files, partitions or retried tasks.
-
-Tickets are narrow, and the ``n``-th lowest is found by counting instead of sorting, so no stratum
-ever passes through one task. Whole rows are only fetched for the tickets that won.
+The ``n`` lowest tickets (see ``operators.tickets``) of a stratum are a uniform sample without
+replacement, and the stratum's size tells closely where they end (Meng, "Scalable simple random
+sampling and stratified sampling", 2013). Tickets well above that point aren't issued, those well
+below it win at once, and only the ``16 * sqrt(n)`` or so in between are ranked by one task. Whole
+rows are fetched for the winners alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import mapped
-from triage_prep.functions.hashing import random_fraction, random_long
 from triage_prep.operators.joins import salted_join
+from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
 from triage_prep.workspace import checkpoint
 
-COPY_NO = "copy_no"
-PRIORITY = "priority"
-
-# One task numbers at most about this many copies of a row; more are shared out in blocks.
-COPY_BLOCK = 4096
-
-# Each counting pass cuts the priorities that are still in question into 2**BUCKET_BITS buckets,
-# until the bucket with a stratum's last winner is small enough to be ranked by one task.
-BUCKET_BITS = 10
-MAX_RANKED_TICKETS = 100_000
-
-# When less than this share is drawn, only the tickets that can still win outlast the first pass.
-SMALL_DRAW_SHARE = 0.05
+# The last winner lies further than this many standard deviations from its expected place with a
+# chance below 1e-13. The draw then fails rather than return too few or too many rows.
+MARGIN_DEVIATIONS = 8
 
 # Up to this many winning tickets, of a few dozen bytes each, are broadcast to fetch their rows.
 MAX_BROADCAST_TICKETS = 1_000_000
@@ -41,93 +29,85 @@ MAX_BROADCAST_TICKETS = 1_000_000
 Quota = int | Mapping[str, int] | Callable[[Mapping[str, int]], int]
 
 
-@dataclass(frozen=True)
-class Draw:
-    """The winning tickets, and how many tickets each non-empty stratum had and gave."""
+class Strata(NamedTuple):
+    """The ``columns`` that name a row's stratum, and how many rows that has and is to give."""
 
-    tickets: DataFrame
-    available: Mapping[str, int]
-    drawn: Mapping[str, int]
+    columns: Sequence[str]
+    size: Column
+    wanted: Column
 
+    @classmethod
+    def named(cls, column: str, sizes: Mapping[str, int], wanted: Mapping[str, int]) -> "Strata":
+        """A few strata that are known by their value in one column."""
+        return cls([column], *[mapped(F.col(column), n).cast("bigint") for n in (sizes, wanted)])
 
-class _Cut(NamedTuple):
-    """The bucket in which a stratum's winners end: it has ``size`` tickets, and ``take`` win."""
+    def bounds(self) -> tuple[Column, Column]:
+        """The priorities between which a stratum's last winner lies."""
+        margin = MARGIN_DEVIATIONS * (F.sqrt(self.wanted) + MARGIN_DEVIATIONS)
+        return (self.wanted - margin) / self.size, (self.wanted + margin) / self.size
 
-    bucket: int
-    take: int
-    size: int
 
+def draw_rows(
+    rows: DataFrame,
+    key: str,
+    stratum: str,
+    strata: Sequence[str] | Mapping[str, int],
+    quota: Quota,
+    seed: int | Column,
+    unique: bool = False,
+) -> DataFrame:
+    """Draw ``quota`` rows from each of ``strata``; adds ``copy_no`` and ``priority``.
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` with a ``copy_no`` from 0 that tells equal rows apart.
-
-    A window would sort all copies of a row in one task. Here they are counted, which combines
-    them before the shuffle, and their numbers are generated from the count.
+    Rows with the same ``key`` must be copies of each other, and each of them has its own chance.
+    Giving the non-empty ``strata`` with their sizes saves the scan that counts them.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    copies, first = F.col("copies"), F.col("first_copy")
-    block = F.greatest(F.lit(COPY_BLOCK), F.ceil(F.sqrt(copies)))
-    few = counted.where(copies <= COPY_BLOCK).withColumn("first_copy", F.lit(0).cast("bigint"))
-    many = (
-        counted.where(copies > COPY_BLOCK)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, block)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, first)
-    )
-    numbers = F.sequence(first, F.least(first + block, copies) - 1)
-    return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias(COPY_NO))
-
-
-def issue_tickets(rows: DataFrame, key: str, seed: int | Column, unique: bool = False) -> DataFrame:
-    """One ticket per row of a narrow table. ``unique`` keys need no shuffle to number copies."""
-    if unique:
-        numbered = rows.withColumn(COPY_NO, F.lit(0).cast("bigint"))
-    else:
-        numbered = number_copies(rows)
-    return numbered.withColumn(PRIORITY, random_long("draw", seed, key, COPY_NO))
-
-
-def keep_fraction(numbered: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """Keep each row of ``number_copies``, independently of its copies, with chance ``fraction``."""
-    return numbered.where(random_fraction("fraction", seed, key, COPY_NO) < fraction)
-
+    sizes = strata
+    if not isinstance(strata, Mapping):
+        sizes = dict(rows.where(F.col(stratum).isin(*strata)).groupBy(stratum).count().collect())
+    wanted = wanted_counts(quota, sizes)
+    narrow = rows.select(key, stratum)
+    winners = draw_tickets(narrow, key, Strata.named(stratum, sizes, wanted), seed, unique)
+    if len(rows.columns) == len(narrow.columns):
+        return winners
+    return fetch_rows(rows, key, winners, sum(wanted.values()))
+
+
+def wanted_counts(quota: Quota, sizes: Mapping[str, int]) -> dict[str, int]:
+    """The rows that each stratum gives: its quota, or all where it has fewer."""
+    if callable(quota):
+        quota = quota(sizes) if sizes else 0
+    quotas = quota if isinstance(quota, Mapping) else dict.fromkeys(sizes, quota)
+    if any(wanted < 0 for wanted in quotas.values()):
+        raise ValueError(f"can't draw a negative number of rows: {quota}")
+    return {name: min(quotas[name], size) for name, size in sizes.items()}
 
-def lowest_tickets(tickets: DataFrame, stratum: str, strata: Sequence[str], quota: Quota) -> Draw:
-    """The ``quota`` lowest tickets of each of ``strata``, or all where there are fewer.
 
-    ``tickets`` are read several times, so they should be stored.
-    """
-    tickets = tickets.where(F.col(stratum).isin(*strata))
-    shift = 64 - BUCKET_BITS
-    histograms = _bucket_counts(tickets, stratum, shift)
-    available = {name: sum(counts.values()) for name, counts in histograms.items()}
-    if not available:
-        return Draw(tickets, {}, {})
-    drawn = _drawn_counts(quota, available)
-    cuts = {name: _find_cut(histograms[name], drawn[name]) for name in available}
-
-    def of_stratum(field: str) -> Column:
-        return mapped(F.col(stratum), {name: getattr(cut, field) for name, cut in cuts.items()})
-
-    if sum(drawn.values()) < SMALL_DRAW_SHARE * sum(available.values()):
-        contenders = tickets.where(F.shiftright(PRIORITY, shift) <= of_stratum("bucket"))
-        tickets = checkpoint(contenders.hint("rebalance"))
-
-    while shift >= BUCKET_BITS and max(cut.size for cut in cuts.values()) > MAX_RANKED_TICKETS:
-        undecided = tickets.where(F.shiftright(PRIORITY, shift) == of_stratum("bucket"))
-        shift -= BUCKET_BITS
-        histograms = _bucket_counts(undecided, stratum, shift)
-        cuts = {name: _find_cut(histograms[name], cut.take) for name, cut in cuts.items()}
-
-    bucket = F.shiftright(PRIORITY, shift)
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(PRIORITY, *tickets.columns))
+def draw_tickets(
+    rows: DataFrame, key: str, strata: Strata, seed: int | Column, unique: bool = False
+) -> DataFrame:
+    """The winning tickets of a narrow table."""
+    _, high = strata.bounds()
+    return lowest_tickets(checkpoint(issue_tickets(rows, key, seed, high, unique)), strata)
+
+
+def lowest_tickets(tickets: DataFrame, strata: Strata) -> DataFrame:
+    """Each stratum's wanted number of lowest tickets, from stored ones that include these."""
+    low, high = strata.bounds()
+    sure = tickets.where(F.col(PRIORITY) < low)
+    sure_counts = sure.groupBy(*strata.columns).agg(F.count("*").alias("sure"))
+    undecided = tickets.where(F.col(PRIORITY).between(low, high))
+
+    stratum = Window.partitionBy(*strata.columns)
+    place = F.row_number().over(stratum.orderBy(PRIORITY, *tickets.columns))
+    open_places = strata.wanted - F.coalesce("sure", F.lit(0))
+    wins = F.when(open_places.between(0, F.count("*").over(stratum)), place <= open_places)
+    failure = F.raise_error("the tickets don't fit the strata's sizes; did the rows change?")
     last_winners = (
-        tickets.where(bucket == of_stratum("bucket"))
-        .withColumn("place", place)
-        .where(F.col("place") <= of_stratum("take"))
-        .drop("place")
+        undecided.join(sure_counts, list(strata.columns), "left")
+        .withColumn("wins", wins.otherwise(failure))
+        .where("wins")
     )
-    winners = tickets.where(bucket < of_stratum("bucket")).unionByName(last_winners)
-    return Draw(winners, available, drawn)
+    return sure.unionByName(last_winners.select(*tickets.columns))
 
 
 def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> DataFrame:
@@ -135,56 +115,10 @@ def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> D
 
     Rows with one ``key`` must be equal, keys must be short, and ``at_most`` bounds the tickets.
     """
-    tickets = tickets.select(key, COPY_NO, PRIORITY)
+    tickets = checkpoint(tickets.select(key, COPY_NO, PRIORITY))
     if at_most <= MAX_BROADCAST_TICKETS:
         wanted = rows.join(F.broadcast(tickets), key, "left_semi").dropDuplicates([key])
         return wanted.join(F.broadcast(tickets), key)
     # Copies are combined before the one shuffle of whole rows, which the first join reuses.
     wanted = rows.dropDuplicates([key]).join(tickets.select(key).distinct(), key, "left_semi")
     return salted_join(tickets, wanted, [key], "inner")
-
-
-def draw_rows(
-    rows: DataFrame,
-    key: str,
-    stratum: str,
-    strata: Sequence[str],
-    quota: Quota,
-    seed: int | Column,
-    unique: bool = False,
-) -> DataFrame:
-    """Draw ``quota`` rows from each of ``strata``; adds ``copy_no`` and ``priority``.
-
-    Rows with the same ``key`` must be copies of each other, and each of them has its own chance.
-    """
-    tickets = checkpoint(issue_tickets(rows.select(key, stratum), key, seed, unique))
-    draw = lowest_tickets(tickets, stratum, strata, quota)
-    if set(rows.columns) == {key, stratum}:
-        return draw.tickets
-    return fetch_rows(rows, key, draw.tickets, sum(draw.drawn.values()))
-
-
-def _bucket_counts(tickets: DataFrame, stratum: str, shift: int) -> dict[str, dict[int, int]]:
-    """Tickets per stratum and bucket; at most 2**BUCKET_BITS counts per stratum are collected."""
-    histograms: dict[str, dict[int, int]] = {}
-    counts = tickets.groupBy(stratum, F.shiftright(PRIORITY, shift)).count()
-    for name, bucket, count in counts.collect():
-        histograms.setdefault(name, {})[bucket] = count
-    return histograms
-
-
-def _drawn_counts(quota: Quota, available: Mapping[str, int]) -> dict[str, int]:
-    if callable(quota):
-        quota = quota(available)
-    quotas = quota if isinstance(quota, Mapping) else dict.fromkeys(available, quota)
-    if any(wanted < 0 for wanted in quotas.values()):
-        raise ValueError(f"can't draw a negative number of rows: {quota}")
-    return {name: min(quotas[name], size) for name, size in available.items()}
-
-
-def _find_cut(counts: Mapping[int, int], wanted: int) -> _Cut:
-    for bucket, size in sorted(counts.items()):
-        if wanted <= size:
-            return _Cut(bucket, wanted, size)
-        wanted -= size
-    raise RuntimeError("the tickets changed between two passes; store them before drawing")

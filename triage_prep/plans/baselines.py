@@ -9,7 +9,8 @@ from triage_prep.functions.prompts import EVENT_CAPTIONS, HINT_CAPTIONS, event_t
 from triage_prep.functions.text import without_captioned_lines
 from triage_prep.operators import cleaning
 from triage_prep.operators.classifier import TriageClassifier, with_features
-from triage_prep.operators.sampling import PRIORITY, draw_rows
+from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.tickets import PRIORITY
 from triage_prep.schemas import SPLITS
 from triage_prep.sinks.files import run_together, write_table
 from triage_prep.sources.events import read_events

@@ -1,8 +1,9 @@
 """The main job: raw labelled events in, a class-balanced instruction set and its reports out.
 
-The raw data is scanned twice, whatever its size. The first scan keeps one narrow ticket per usable
-event, from which the label counts, the length sample and the draw all follow. The second scan
-fetches the drawn events, and only these are rendered.
+The first scan counts the usable events by label and length, which gives two of the reports. The
+second draws tickets, and shuffles only the keys of the few events that can win. The third fetches
+the drawn events, and only these are rendered. If some event has very many copies, one more scan
+counts them.
 
 Every choice is a function of the events and the seeds, and every output is overwritten, so a build
 that was stopped is repaired by running it again.
@@ -19,22 +20,29 @@ from pyspark.sql import functions as F
 from triage_prep import filesystem
 from triage_prep.functions.answers import answer_class
 from triage_prep.functions.hashing import fingerprint, random_long
-from triage_prep.operators import cleaning, examples, sampling
-from triage_prep.operators.sampling import COPY_NO
+from triage_prep.operators import cleaning, examples
+from triage_prep.operators.length_sample import count_lengths, sample_lengths
+from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.tickets import COPIES, COPY_NO
 from triage_prep.schemas import (
     EVENT_COLUMNS,
     EXAMPLE_FIELDS,
     EXAMPLE_SCHEMA,
     LABEL,
-    LABELS,
-    MESSAGE_LENGTH,
+    REPORT_SCHEMAS,
     SPLITS,
 )
 from triage_prep.sinks import files
-from triage_prep.sources.events import as_text, conform, read_event_files, require_columns
+from triage_prep.sources.events import (
+    UnusableExport,
+    as_text,
+    conform,
+    read_event_files,
+    require_columns,
+)
 from triage_prep.sources.examples import read_split_folders, split_folder, with_example_ids
 from triage_prep.sources.reports import read_report
-from triage_prep.sources.tables import local_table, table_path
+from triage_prep.sources.tables import table_path
 from triage_prep.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -43,6 +51,8 @@ log = logging.getLogger(__name__)
 STATUS_FILE = "_BUILD_STATUS"
 WRITING, COMPLETE = b"writing", b"complete"
 
+SAMPLES_FOLDER = "sample_instruction_examples"
+
 _KEY = "event_key"
 
 
@@ -55,7 +65,7 @@ class Recipe:
     """How a data set is drawn and written.
 
     ``id_column`` names a column that is never null and equal only among copies of a row. With it
-    the first scan reads three columns; without it, rows are told apart by all sixteen.
+    the draw reads three columns; without it, rows are told apart by all sixteen.
     ``split_by_content`` keeps equal events in one split instead of placing each copy on its own.
     """
 
@@ -74,10 +84,9 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The stored results of the two scans: a ticket per usable event, and the drawn examples."""
+    """The stored results of the scans: usable events per label and length, and the examples."""
 
-    tickets: DataFrame
-    class_sizes: Mapping[str, int]
+    length_counts: DataFrame
     examples: DataFrame
     recipe: Recipe
 
@@ -98,27 +107,21 @@ class Dataset:
 
     def write_reports(self, reports_dir: str) -> None:
         """Write the four CSV reports and the file of sample examples."""
-        spark = self.examples.sparkSession
-        before = local_table(spark, self.class_sizes.items(), f"{LABEL} string, count bigint")
         counts = {
-            "label_distribution_before": before,
+            "label_distribution_before": _class_sizes(self.length_counts),
             "label_distribution_after": self.examples.groupBy(LABEL).count(),
             "split_counts": self.split_counts(),
         }
-        lengths = sampling.keep_fraction(
-            self.tickets, _KEY, examples.LENGTH_SAMPLE_FRACTION, examples.SAMPLE_SEED
-        ).select(LABEL, MESSAGE_LENGTH)
+        lengths = sample_lengths(self.length_counts).hint("rebalance")
         samples = examples.showcase(self.examples, _KEY, COPY_NO).select(*EXAMPLE_FIELDS, LABEL)
         files.run_together(
-            spark,
+            self.examples.sparkSession,
             *[
                 partial(files.write_summary, rows, f"{reports_dir}/{name}", rows.columns[:-1])
                 for name, rows in counts.items()
             ],
-            partial(
-                files.write_csv, lengths.hint("rebalance"), f"{reports_dir}/message_lengths_sample"
-            ),
-            partial(files.write_json_lines, samples, f"{reports_dir}/sample_instruction_examples"),
+            partial(files.write_csv, lengths, f"{reports_dir}/message_lengths_sample"),
+            partial(files.write_json_lines, samples, f"{reports_dir}/{SAMPLES_FOLDER}"),
         )
 
 
@@ -129,18 +132,17 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     keyed = reduce(DataFrame.unionByName, [_keyed(export, recipe.id_column) for export in exports])
     usable = cleaning.usable_events(keyed)
 
-    narrow = cleaning.with_clean_message(usable).select(_KEY, LABEL, MESSAGE_LENGTH)
-    seed = examples.class_seed(recipe.class_seeds)
-    tickets = checkpoint(sampling.issue_tickets(narrow, _KEY, seed))
-    draw = sampling.lowest_tickets(tickets, LABEL, LABELS, recipe.target_per_class)
-    log.info("usable events: %s; drawn: %s", draw.available, draw.drawn)
+    length_counts = count_lengths(cleaning.with_clean_message(usable))
+    sizes = dict(_class_sizes(length_counts).collect())
+    log.info("usable events: %s", sizes)
 
-    drawn = sampling.fetch_rows(usable, _KEY, draw.tickets, sum(draw.drawn.values()))
+    seed = examples.class_seed(recipe.class_seeds)
+    drawn = draw_rows(usable, _KEY, LABEL, sizes, recipe.target_per_class, seed)
     identity = [examples.content_key(drawn)] if recipe.split_by_content else [_KEY, COPY_NO]
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
-    return Dataset(tickets, draw.available, stored, recipe)
+    return Dataset(length_counts, stored, recipe)
 
 
 def build_dataset(
@@ -155,8 +157,12 @@ def build_dataset(
     Files within one tree may differ in their columns; exports that differ in a column's type go
     into separate trees. An export without labels or messages is refused before anything is written.
     """
+    replaced = [f"{output_dir}/{split}" for split in SPLITS]
+    replaced += [f"{reports_dir}/{report}" for report in (*REPORT_SCHEMAS, SAMPLES_FOLDER)]
     exports = []
     for root in [inputs] if isinstance(inputs, str) else inputs:
+        if any(filesystem.overlap(spark, root, folder) for folder in replaced):
+            raise UnusableExport(f"the build would overwrite folders of its input {root}")
         exports.append(read_event_files(spark, root))
         log.info("columns of %s: %s", root, exports[-1].dtypes)
     dataset = draw_dataset(exports, recipe)
@@ -222,6 +228,10 @@ def audit_dataset(spark: SparkSession, output_dir: str, reports_dir: str) -> Dat
     return reduce(DataFrame.unionByName, parts).groupBy(LABEL).agg(*totals)
 
 
+def _class_sizes(length_counts: DataFrame) -> DataFrame:
+    return length_counts.groupBy(LABEL).agg(F.sum(COPIES).alias("count"))
+
+
 def _keyed(export: DataFrame, id_column: str | None) -> DataFrame:
     require_columns(export)
     events = conform(export, [id_column] if id_column else [])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triage_prep.operators import examples
 from triage_prep.operators.cleaning import clean, usable_events, with_clean_message
-from triage_prep.operators.sampling import keep_fraction, number_copies
-from triage_prep.schemas import EXAMPLE_FIELDS, LABEL, MESSAGE_LENGTH
+from triage_prep.operators.length_sample import sample_events
+from triage_prep.schemas import EXAMPLE_FIELDS, LABEL
 from triage_prep.sinks.files import write_csv, write_json_lines
 from triage_prep.sources.events import read_events
 from triage_prep.workspace import checkpoint, new_folder
@@ -34,11 +34,8 @@ def message_length_sample(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the cleaned message lengths of a random 1% of the usable events as a CSV report."""
-    lengths = clean(read_events(spark, data_dir)).select("event_id", LABEL, MESSAGE_LENGTH)
-    kept = keep_fraction(
-        number_copies(lengths), "event_id", examples.LENGTH_SAMPLE_FRACTION, examples.SAMPLE_SEED
-    )
-    sample = checkpoint(kept.select(*lengths.columns).hint("rebalance"))
+    kept = sample_events(clean(read_events(spark, data_dir)), "event_id")
+    sample = checkpoint(kept.hint("rebalance"))
     write_csv(sample.drop("event_id"), output or new_folder(spark, "message-lengths"))
     return sample
 

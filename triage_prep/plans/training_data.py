@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from triage_prep.functions.hashing import fingerprint
 from triage_prep.functions.prompts import chat_turn, training_text
 from triage_prep.operators import lengths
-from triage_prep.operators.sampling import COPY_NO, PRIORITY, draw_rows
+from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.tickets import COPY_NO, PRIORITY
 from triage_prep.operators.tokenizer import read_vocabulary
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.plans.dataset import build_from_table, read_dataset, read_examples_file

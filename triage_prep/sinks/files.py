@@ -4,12 +4,16 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from triage_prep import filesystem
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Values of this form name their partition's folder on any store, even after Spark escapes them.
+_PLAIN_NAME = r"\A[ -~]{1,64}\z"
+
 # RFC 4180 quoting, with values written as they are.
 _CSV_OPTIONS = {
     "header": True,
@@ -21,12 +25,12 @@ _CSV_OPTIONS = {
 
 def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of JSON lines, with one subfolder per value of ``partition_by``."""
-    _overwriting(rows).partitionBy(*partition_by).json(path)
+    _overwriting(rows, partition_by).json(path)
 
 
 def write_text_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the one column that isn't in ``partition_by`` as it is, a value per line."""
-    _overwriting(rows).partitionBy(*partition_by).text(path)
+    _overwriting(rows, partition_by).text(path)
 
 
 def write_json_file(rows: DataFrame, folder: str, name: str, order_by: str) -> None:
@@ -65,5 +69,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _overwriting(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    named = rows.withColumns({name: _folder_name(F.col(name)) for name in partition_by})
+    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
+
+
+def _folder_name(value: Column) -> Column:
+    """The value itself, or its hash if it is empty, very long or not printable ASCII."""
+    return F.when(value.rlike(_PLAIN_NAME), value).otherwise(F.sha2(value, 256))

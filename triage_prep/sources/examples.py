@@ -10,9 +10,10 @@ from triage_prep.functions import strict_json
 from triage_prep.functions.answers import answer_class
 from triage_prep.functions.columns import with_costly_column
 from triage_prep.functions.text import strip
-from triage_prep.operators.sampling import COPY_NO, number_copies
+from triage_prep.operators.tickets import COPY_NO, count_copies, expand_copies
 from triage_prep.schemas import EXAMPLE_FIELDS, SPLITS
 from triage_prep.sources.tables import read_table
+from triage_prep.workspace import checkpoint
 
 VALID = "valid"
 
@@ -51,7 +52,8 @@ def with_example_ids(lines: DataFrame) -> DataFrame:
     It is a 64-bit hash of the line, its file and its number among the equal lines of that file.
     """
     example_id = F.xxhash64(*lines.columns, COPY_NO)
-    return number_copies(lines).select(example_id.alias("example_id"), *lines.columns)
+    numbered = expand_copies(checkpoint(count_copies(lines)))
+    return numbered.select(example_id.alias("example_id"), *lines.columns)
 
 
 def read_lines(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

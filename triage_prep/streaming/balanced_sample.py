@@ -1,8 +1,8 @@
 """Keep a class-balanced random sample of all events seen so far.
 
 Every arriving row gets a random priority, and the sample is the rows with the lowest priorities of
-each class. That is a uniform sample of the whole stream at any moment, and the only state is the
-sample itself, so neither the cost of a batch nor the state grows with the stream's history.
+each class. That is a uniform sample of the whole stream at any moment. The only state is the sample
+and the size of each class, so neither a batch's cost nor the state grows with the stream's history.
 """
 
 from functools import partial
@@ -14,38 +14,48 @@ from pyspark.sql.streaming import StreamingQuery
 from triage_prep.operators import sampling
 from triage_prep.operators.cleaning import usable_events
 from triage_prep.operators.examples import TARGET_PER_CLASS, class_seed
-from triage_prep.operators.sampling import COPY_NO, PRIORITY
-from triage_prep.schemas import EVENT_SCHEMA, LABEL, LABELS
+from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
+from triage_prep.schemas import EVENT_SCHEMA, LABEL
 from triage_prep.sinks.keyed_table import KeyedTable
 from triage_prep.streaming.common import for_each_batch
 from triage_prep.workspace import checkpoint
 
+_SEEN = "seen_in_class"
+
 
 def start(
     events: DataFrame, job_dir: str, every: str | None = None, per_class: int = TARGET_PER_CLASS
 ) -> StreamingQuery:
-    """Start keeping ``per_class`` usable events of each class in ``job_dir/sample``."""
+    """Start keeping ``per_class`` usable events of each class in ``job_dir/sample``.
+
+    A restart may lower ``per_class`` but not raise it, since events that were left out are gone.
+    """
     return for_each_batch(usable_events(events), job_dir, partial(_update, per_class), every)
 
 
 def read(spark: SparkSession, job_dir: str) -> DataFrame:
     """The sampled events, whole."""
-    return _sample(spark, job_dir).read().drop(COPY_NO, PRIORITY)
+    return _sample(spark, job_dir).read().drop(COPY_NO, PRIORITY, _SEEN)
 
 
 def _sample(spark: SparkSession, job_dir: str) -> KeyedTable:
-    schema = f"{EVENT_SCHEMA}, {COPY_NO} bigint, {PRIORITY} bigint"
+    schema = f"{EVENT_SCHEMA}, {COPY_NO} bigint, {PRIORITY} double, {_SEEN} bigint"
     return KeyedTable(spark, f"{job_dir}/sample", schema, ["event_id", COPY_NO, PRIORITY])
 
 
 def _update(per_class: int, batch: DataFrame, batch_id: int, job_dir: str) -> None:
     table = _sample(batch.sparkSession, job_dir)
     kept = table.read(before=batch_id)
+    seen = kept.select(LABEL, _SEEN).distinct().union(batch.select(LABEL, F.lit(1)))
+    sizes = dict(seen.groupBy(LABEL).sum(_SEEN).collect())
+    wanted = sampling.wanted_counts(per_class, sizes)
+    strata = sampling.Strata.named(LABEL, sizes, wanted)
+
     # The batch is part of the seed, so a copy that comes in a later batch has a chance of its own.
-    seed = F.xxhash64(class_seed(), F.lit(batch_id))
-    issued = sampling.issue_tickets(batch.select("event_id", LABEL), "event_id", seed)
+    seed, (_, high) = F.xxhash64(class_seed(), F.lit(batch_id)), strata.bounds()
+    issued = issue_tickets(batch.select("event_id", LABEL), "event_id", seed, below=high)
     tickets = checkpoint(issued.unionByName(kept.select(*issued.columns)))
-    draw = sampling.lowest_tickets(tickets, LABEL, LABELS, per_class)
+    winners = sampling.lowest_tickets(tickets, strata)
     events = batch.unionByName(kept.select(*batch.columns))
-    sample = sampling.fetch_rows(events, "event_id", draw.tickets, sum(draw.drawn.values()))
-    table.replace(sample, batch_id)
+    sample = sampling.fetch_rows(events, "event_id", winners, sum(wanted.values()))
+    table.replace(sample.withColumn(_SEEN, strata.size), batch_id)
