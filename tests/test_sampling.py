@@ -114,6 +114,19 @@ def test_draw_depends_on_the_seed_but_not_on_layout_or_join_strategy(rows, monke
     assert draw(rows.repartition(7), seed=3) == expected
 
 
+@pytest.mark.parametrize("one_in, most", [(1, 300), (40, 1000), (4000, 25)])
+def test_shortlist_grows_until_it_can_fill_the_quota(spark, one_in, most):
+    def passing(some):
+        return some.where(F.col("id") % one_in == 0)
+
+    many = spark.range(100_000).withColumn("stratum", F.lit("big"))
+    listed = sampling.shortlist(many, "id", "stratum", {"big": 100, "absent": 5}, 1, passing)
+    ids = [row.id for row in listed.collect()]
+    assert min(100, 100_000 // one_in) <= len(set(ids)) == len(ids) <= most
+    assert all(number % one_in == 0 for number in ids)
+    assert near_expectation(sum(number < 50_000 for number in ids), len(ids) / 2)
+
+
 def test_negative_quota_is_refused(rows):
     with pytest.raises(ValueError, match="negative"):
         sampling.draw_rows(rows, "key", "stratum", STRATA, -1, seed=1)

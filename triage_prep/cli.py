@@ -102,7 +102,7 @@ def verify_dataset(spark: SparkSession, args: Namespace) -> None:
 
 def subsets(spark: SparkSession, args: Namespace) -> None:
     """Cut the fixed-size files of the small and the large training run out of a data set."""
-    rows = dataset.read_dataset(spark, args.dataset, training_data.TRAINING_SPLITS)
+    rows = dataset.read_dataset(spark, args.dataset, schemas.TRAINING_SPLITS)
     both_runs = training_data.SMALL_RUN + training_data.LARGE_RUN
     training_data.write_subsets(rows, both_runs, args.output)
 
@@ -141,8 +141,7 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 def prompt_test(spark: SparkSession, args: Namespace) -> None:
     """Write numbered prompts for a few random examples of a test file."""
     lines = _numbered_lines(spark, test=args.test_file)
-    valid = examples.valid_examples(examples.parse_lines(lines))
-    prompting.write_prompt_test(valid, args.output, args.num_examples)
+    prompting.write_prompt_test(examples.examples_in(lines), args.output, args.num_examples)
 
 
 def load_days(spark: SparkSession, args: Namespace) -> None:
@@ -163,8 +162,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     for name, schema in inputs.items():
         arguments[name] = read_arrivals(spark, given[name], schema, args.max_files_per_batch)
     if "examples" in arguments:
-        lines = examples.parse_lines(spark.read.parquet(args.examples))
-        arguments["examples"] = examples.valid_examples(lines)
+        arguments["examples"] = examples.examples_in(spark.read.parquet(args.examples))
     job.start(job_dir=args.job_dir, **arguments).awaitTermination()
 
 

@@ -28,7 +28,8 @@ def has_known_label() -> Column:
 
 def has_full_message() -> Column:
     """Whether the stored message is long enough to say something; null without a message."""
-    return F.length(F.col(MESSAGE).cast("string")) >= MIN_MESSAGE_CHARS
+    # Looking for the last required character is cheaper than counting all of them.
+    return F.substring(F.col(MESSAGE).cast("string"), MIN_MESSAGE_CHARS, 1) != ""
 
 
 def is_usable() -> Column:

@@ -7,13 +7,14 @@ below it win at once, and only the ``16 * sqrt(n)`` or so in between are ranked
 rows are fetched for the winners alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import mapped
+from triage_prep.functions.hashing import random_fraction
 from triage_prep.operators.joins import salted_join
 from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
 from triage_prep.workspace import checkpoint
@@ -61,9 +62,7 @@ def draw_rows(
     Rows with the same ``key`` must be copies of each other, and each of them has its own chance.
     Giving the non-empty ``strata`` with their sizes saves the scan that counts them.
     """
-    sizes = strata
-    if not isinstance(strata, Mapping):
-        sizes = dict(rows.where(F.col(stratum).isin(*strata)).groupBy(stratum).count().collect())
+    sizes = strata if isinstance(strata, Mapping) else _sizes(rows, stratum, strata)
     wanted = wanted_counts(quota, sizes)
     narrow = rows.select(key, stratum)
     winners = draw_tickets(narrow, key, Strata.named(stratum, sizes, wanted), seed, unique)
@@ -72,6 +71,31 @@ def draw_rows(
     return fetch_rows(rows, key, winners, sum(wanted.values()))
 
 
+def shortlist(
+    rows: DataFrame,
+    key: str,
+    stratum: str,
+    quotas: Mapping[str, int],
+    seed: int,
+    passing: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A stored random part of ``passing(rows)`` that can fill ``quotas``, or else all of it.
+
+    A uniform draw from the shortlist is a uniform draw from all passing rows, but the costly check
+    only runs on about twice as many rows as are drawn. Keys must be unique.
+    """
+    sizes, chance = _sizes(rows, stratum, quotas), random_fraction("shortlist", seed, key)
+    shares = {name: 2 * (quotas[name] + 1) / size for name, size in sizes.items()}
+    while True:
+        listed = checkpoint(passing(rows.where(chance < mapped(F.col(stratum), shares))))
+        sampled = [name for name, share in shares.items() if share < 1]
+        found = _sizes(listed, stratum, sampled)
+        short = [name for name in sampled if found.get(name, 0) < quotas[name]]
+        if not short:
+            return listed
+        shares |= {name: 8 * shares[name] for name in short}
+
+
 def wanted_counts(quota: Quota, sizes: Mapping[str, int]) -> dict[str, int]:
     """The rows that each stratum gives: its quota, or all where it has fewer."""
     if callable(quota):
@@ -122,3 +146,7 @@ def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> D
     # Copies are combined before the one shuffle of whole rows, which the first join reuses.
     wanted = rows.dropDuplicates([key]).join(tickets.select(key).distinct(), key, "left_semi")
     return salted_join(tickets, wanted, [key], "inner")
+
+
+def _sizes(rows: DataFrame, stratum: str, strata: Iterable[str]) -> dict[str, int]:
+    return dict(rows.where(F.col(stratum).isin(*strata)).groupBy(stratum).count().collect())

@@ -1,20 +1,21 @@
 """Train cheap triage classifiers, to know what a tuned chat model must beat and what data pays."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage_prep.functions.prompts import EVENT_CAPTIONS, HINT_CAPTIONS, event_text
 from triage_prep.functions.text import without_captioned_lines
 from triage_prep.operators import cleaning
 from triage_prep.operators.classifier import TriageClassifier, with_features
-from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.sampling import draw_rows, shortlist
 from triage_prep.operators.tickets import PRIORITY
-from triage_prep.schemas import SPLITS
+from triage_prep.schemas import HELD_OUT_SPLITS, SPLITS
 from triage_prep.sinks.files import run_together, write_table
 from triage_prep.sources.events import read_events
-from triage_prep.sources.examples import classified, parse_lines, read_lines, valid_examples
+from triage_prep.sources.examples import classified, examples_in, read_lines
 from triage_prep.sources.tables import on_all_cores
 from triage_prep.workspace import checkpoint, new_folder
 
@@ -30,7 +31,7 @@ def learn_triage_from_examples(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn the class from the train split's inputs, save the model, and classify the rest."""
-    train, held_out = _featurised_splits(spark, data_dir, F.col("input"))
+    train, held_out = _featurised_splits(spark, data_dir)
     classifier = TriageClassifier.fit(train)
     classifier.save(output or new_folder(spark, "example-classifier"))
     return classifier.predict(held_out).drop("confidence")
@@ -38,8 +39,7 @@ def learn_triage_from_examples(
 
 def learn_triage_without_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and classify without the lines that give the label away, from the event itself."""
-    hintless = without_captioned_lines(F.col("input"), HINT_CAPTIONS)
-    train, held_out = _featurised_splits(spark, data_dir, hintless)
+    train, held_out = _featurised_splits(spark, data_dir, hidden=HINT_CAPTIONS)
     return TriageClassifier.fit(train).predict(held_out).drop("confidence")
 
 
@@ -48,11 +48,11 @@ def learn_training_size_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each smaller training set is part of the larger ones, so the models differ in size alone.
     """
-    train, held_out = _featurised_splits(spark, data_dir, F.col("input"))
-    largest = max(TRAINING_SIZES)
-    drawn = checkpoint(
-        draw_rows(train, "example_id", "split", ["train"], largest, TRAINING_SIZE_SEED, unique=True)
-    )
+    quota, seed = {"train": max(TRAINING_SIZES)}, TRAINING_SIZE_SEED
+    lines = on_all_cores(read_lines(spark, data_dir, "train"))
+    train = shortlist(lines, "example_id", "split", quota, seed, _featurised)
+    drawn = checkpoint(draw_rows(train, "example_id", "split", ["train"], quota, seed, unique=True))
+    held_out = checkpoint(_featurised(read_lines(spark, data_dir, *HELD_OUT_SPLITS)))
     available = drawn.count()
 
     def predictions(target_size: int) -> DataFrame:
@@ -98,13 +98,17 @@ def learn_triage_of_new_events(
     return classify_new_events(events, output or new_folder(spark, "event-classifier"))
 
 
+def _featurised(lines: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+    """The examples that have a class, with the features of all lines but the ``hidden`` ones."""
+    examples = classified(examples_in(lines)).select("example_id", "split", "actual", "input")
+    if hidden:
+        examples = examples.withColumn("input", without_captioned_lines(F.col("input"), hidden))
+    return with_features(examples)
+
+
 def _featurised_splits(
-    spark: SparkSession, data_dir: str, text: Column
+    spark: SparkSession, data_dir: str, hidden: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The train and the held-out examples that have a class, with the features of ``text``."""
-    lines = on_all_cores(read_lines(spark, data_dir, *SPLITS))
-    examples = classified(valid_examples(parse_lines(lines)))
-    texts = examples.select("example_id", "split", "actual", text.alias("input"))
-    featurised = checkpoint(with_features(texts))
+    featurised = checkpoint(_featurised(on_all_cores(read_lines(spark, data_dir, *SPLITS)), hidden))
     is_train = F.col("split") == "train"
     return featurised.where(is_train), featurised.where(~is_train)

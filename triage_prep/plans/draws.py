@@ -1,6 +1,7 @@
 """The random steps of the main job as jobs of their own: balance, split and sample events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triage_prep.operators import examples
 from triage_prep.operators.cleaning import clean, usable_events, with_clean_message
@@ -8,6 +9,7 @@ from triage_prep.operators.length_sample import sample_events
 from triage_prep.schemas import EXAMPLE_FIELDS, LABEL
 from triage_prep.sinks.files import write_csv, write_json_lines
 from triage_prep.sources.events import read_events
+from triage_prep.sources.tables import local_table
 from triage_prep.workspace import checkpoint, new_folder
 
 
@@ -44,8 +46,14 @@ def sample_instruction_examples(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write twenty rendered examples, from all classes in turn, as one file for a report."""
-    chosen = examples.showcase(usable_events(read_events(spark, data_dir)), "event_id")
-    rendered = examples.with_example(with_clean_message(chosen))
+    usable = usable_events(read_events(spark, data_dir))
+    # Only ids are ranked. As a filter, the few that are chosen let the second scan skip most files.
+    places = examples.showcase(usable.select("event_id", LABEL), "event_id").drop(LABEL).collect()
+    events = usable.where(F.col("event_id").isin([place["event_id"] for place in places]))
+    numbers = F.broadcast(local_table(spark, places, "sample_no int, event_id bigint"))
+    chosen = events.dropDuplicates(["event_id"]).join(numbers, "event_id")
+    ordered = chosen.coalesce(1).sortWithinPartitions("sample_no")
+    rendered = examples.with_example(with_clean_message(ordered))
     sample = checkpoint(rendered.select("sample_no", "event_id", LABEL, *EXAMPLE_FIELDS))
     write_json_lines(sample.select(*EXAMPLE_FIELDS, LABEL), output or new_folder(spark, "samples"))
     return sample

@@ -15,7 +15,7 @@ from triage_prep.plans import sql_fragments as sql
 from triage_prep.schemas import LABELS
 from triage_prep.sinks.files import run_together, write_summary, write_table
 from triage_prep.sources.events import read_events
-from triage_prep.sources.examples import VALID, classified, parse_lines, read_lines, valid_examples
+from triage_prep.sources.examples import VALID, classified, examples_in, parse_lines, read_lines
 from triage_prep.sources.tables import read_table
 from triage_prep.workspace import checkpoint, new_folder
 
@@ -49,7 +49,7 @@ def evaluate(responses: DataFrame, parsed_lines: DataFrame, output: str) -> Data
 def evaluate_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the scorecard of every model that answered: accuracy and macro F1 per split."""
     responses, lines = _responses_and_lines(spark, data_dir)
-    return evaluate(responses, lines, output or new_folder(spark, "evaluation"))
+    return evaluate(responses, parse_lines(lines), output or new_folder(spark, "evaluation"))
 
 
 def response_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +93,12 @@ def accuracy_at_live_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _responses_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     responses = read_table(spark, data_dir, "model_responses")
     # Most lines are for training. No model is asked about those, so they needn't be parsed.
-    asked = prefilter(read_lines(spark, data_dir), responses.select("example_id"))
-    return responses, parse_lines(asked)
+    return responses, prefilter(read_lines(spark, data_dir), responses.select("example_id"))
 
 
 def _responses_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     responses, lines = _responses_and_lines(spark, data_dir)
-    return responses, classified(valid_examples(lines))
+    return responses, classified(examples_in(lines))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ from triage_prep.operators import tuning
 from triage_prep.operators.language_model import ChatModel, blank_adapter
 from triage_prep.operators.sampling import draw_rows
 from triage_prep.operators.tokenizer import Vocabulary, read_vocabulary
-from triage_prep.plans.training_data import SUBSET_SEED, TRAINING_SPLITS
-from triage_prep.schemas import RESPONSE_SCHEMA, SPLITS
+from triage_prep.plans.training_data import SUBSET_SEED
+from triage_prep.schemas import RESPONSE_SCHEMA, SPLITS, TRAINING_SPLITS
 from triage_prep.sinks.files import run_together, write_summary, write_table
 from triage_prep.sinks.weights import read_arrays, write_arrays
-from triage_prep.sources.examples import parse_lines, read_lines, valid_examples
+from triage_prep.sources.examples import examples_in, read_lines
 from triage_prep.sources.models import collect_models
 from triage_prep.sources.tables import local_table, on_all_cores, read_table
 from triage_prep.workspace import checkpoint, new_folder
@@ -133,8 +133,7 @@ def model_vocabulary(token_pieces: DataFrame) -> Vocabulary:
 
 def tokenised_examples(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The valid ones of unparsed ``lines`` as stored ``prompt`` and ``answer`` token ids."""
-    examples = valid_examples(parse_lines(on_all_cores(lines)))
-    return checkpoint(tuning.with_tokens(examples, vocabulary))
+    return checkpoint(tuning.with_tokens(examples_in(on_all_cores(lines)), vocabulary))
 
 
 def finetune_on_lines(lines: DataFrame, token_pieces: DataFrame, model_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from triage_prep.functions.hashing import random_long
 from triage_prep.functions.prompts import example_prompt, request_body
 from triage_prep.plans import sql_fragments as sql
+from triage_prep.schemas import HELD_OUT_SPLITS
 from triage_prep.sinks.files import write_json_lines, write_text_lines
 from triage_prep.sources.examples import read_examples
 from triage_prep.sources.models import for_each_model
 from triage_prep.sources.tables import read_table
 from triage_prep.workspace import checkpoint, new_folder
 
-HELD_OUT_SPLITS = ("validation", "test")
 PROMPT_TEST_SIZE = 10
 PROMPT_TEST_SEED = 42
 

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from triage_prep.functions.hashing import fingerprint
 from triage_prep.functions.prompts import chat_turn, training_text
 from triage_prep.operators import lengths
-from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.sampling import draw_rows, shortlist
 from triage_prep.operators.tickets import COPY_NO, PRIORITY
 from triage_prep.operators.tokenizer import read_vocabulary
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.plans.dataset import build_from_table, read_dataset, read_examples_file
-from triage_prep.schemas import EXAMPLE_FIELDS, LABEL
+from triage_prep.schemas import EXAMPLE_FIELDS, LABEL, TRAINING_SPLITS
 from triage_prep.sinks.files import run_together, write_json_file, write_json_lines, write_table
-from triage_prep.sources.examples import VALID, read_example_lines, read_examples
+from triage_prep.sources.examples import VALID, examples_in, parse_lines, read_examples, read_lines
 from triage_prep.sources.tables import read_table
 from triage_prep.workspace import checkpoint, new_folder
 
-TRAINING_SPLITS = ("train", "validation")
-
 
 class Subset(NamedTuple):
     name: str
@@ -50,7 +48,7 @@ def write_subsets(
     """
     fields = [examples.schema[name] for name in ("split", *EXAMPLE_FIELDS)]
     keyed = examples.withColumn("key", F.col(id_column) if id_column else fingerprint(fields))
-    largest = {subset.split: subset.size for subset in sorted(subsets, key=lambda s: s.size)}
+    largest = _largest_per_split(subsets)
     drawn = checkpoint(
         draw_rows(keyed, "key", "split", list(largest), largest, seed, unique=bool(id_column))
     )
@@ -71,9 +69,10 @@ def write_subsets(
 
 def fixed_size_subsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the files of the small and the large training run out of the delivered splits."""
-    examples = read_examples(spark, data_dir, *TRAINING_SPLITS).drop("file_name")
-    output = output or new_folder(spark, "subsets")
-    written = write_subsets(examples, SMALL_RUN + LARGE_RUN, output, "example_id")
+    lines, subsets = read_lines(spark, data_dir, *TRAINING_SPLITS), SMALL_RUN + LARGE_RUN
+    quotas = _largest_per_split(subsets)
+    examples = shortlist(lines, "example_id", "split", quotas, SUBSET_SEED, examples_in)
+    written = write_subsets(examples, subsets, output or new_folder(spark, "subsets"), "example_id")
     return written.select("subset", "example_id", "split")
 
 
@@ -123,7 +122,7 @@ def prepare_finetuning_text(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Format each train and validation example as the one text that the trainer sees."""
-    lines = read_example_lines(spark, data_dir, *TRAINING_SPLITS)
+    lines = parse_lines(read_lines(spark, data_dir, *TRAINING_SPLITS))
     return write_training_texts(lines, output or new_folder(spark, "training-texts"))
 
 
@@ -151,6 +150,10 @@ def length_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.length_budget(read_examples(spark, data_dir))
 
 
+def _largest_per_split(subsets: Sequence[Subset]) -> dict[str, int]:
+    return {subset.split: subset.size for subset in sorted(subsets, key=lambda s: s.size)}
+
+
 TRAINING_TEXTS_SQL = f"""
 WITH {sql.EXAMPLES}
 SELECT example_id, split, {sql.PROMPT} || output AS text

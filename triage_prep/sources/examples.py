@@ -69,7 +69,7 @@ def read_example_lines(spark: SparkSession, data_dir: str, *splits: str) -> Data
 
 def read_examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     """The valid stored examples of the given splits, or of all."""
-    return valid_examples(read_example_lines(spark, data_dir, *splits))
+    return examples_in(read_lines(spark, data_dir, *splits))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_costly_column(parsed, "status", status).select(*lines.columns, "status", *fields)
 
 
-def valid_examples(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that are sound examples."""
-    return parsed.where(F.col("status") == VALID).drop("line", "status")
+def examples_in(lines: DataFrame) -> DataFrame:
+    """The sound examples among unparsed lines, with their three fields instead of ``line``."""
+    return parse_lines(lines).where(F.col("status") == VALID).drop("line", "status")
 
 
 def classified(examples: DataFrame) -> DataFrame:
