@@ -6,6 +6,7 @@ from statistics import mean
 
 import pytest
 
+from tests.odd_rows import EXAMPLE_LINES
 from tests.support import (
     CLASSES,
     NOON,
@@ -13,6 +14,7 @@ from tests.support import (
     class_of,
     decoded_examples,
     event,
+    example_line,
     rows_of,
     write_tables,
 )
@@ -66,6 +68,15 @@ def test_every_training_size_learns(spark, data_dir):
         assert mean_recall(own) > 0.8
 
 
+def test_equal_inputs_get_one_class_even_if_empty_or_free_form(spark, tmp_path):
+    texts = ["", "\n\n", "😀 \x00", "Suspicion score: NaN\nSeverity: 1e999\nMatched rules: "]
+    twins = [example_line(100 + n, CLASSES[n % 3], text=texts[n % 4]) for n in range(8)]
+    folder = write_tables(tmp_path, example_lines=EXAMPLE_LINES + twins)
+    predicted = verdicts(baselines.learn_triage_from_examples(spark, folder).collect())
+    assert set(predicted) == {1, 2, 3, 4, *range(100, 108)}
+    assert all(predicted[n] == predicted[n + 4] in CLASSES for n in range(100, 104))
+
+
 def test_new_events_are_classified_despite_the_imbalance(spark, data_dir, tmp_path):
     rows = baselines.learn_triage_of_new_events(spark, data_dir, str(tmp_path)).collect()
     assert mean_recall(rows) > 0.8

@@ -21,6 +21,9 @@ FEATURES = "features"
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 30
 
+# Every task sends a whole gradient in every iteration, which only pays with enough examples.
+MIN_EXAMPLES_PER_TASK = 5_000
+
 # The L2 penalty in units of one example's loss, so it matters less the more examples there are.
 PENALTY = 5.0
 
@@ -56,7 +59,8 @@ class TriageClassifier:
             standardization=False,
             maxIter=MAX_ITERATIONS,
         )
-        return cls(regression.fit(weighted.unionByName(with_features(prior))))
+        tasks = sum(sizes.values()) // MIN_EXAMPLES_PER_TASK + 1
+        return cls(regression.fit(weighted.unionByName(with_features(prior)).coalesce(tasks)))
 
     @classmethod
     def load(cls, path: str) -> "TriageClassifier":

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Checkpoints are written and read with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Long-running streams and iterative jobs would otherwise fill the checkpoint folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs more than planning most of these jobs.
