@@ -20,6 +20,7 @@ from tests.support import (
     usable,
     write_tables,
 )
+from triage_prep.operators import sampling
 from triage_prep.plans import dataset, draws, rendering, run_reports
 from triage_prep.plans.dataset import Recipe
 from triage_prep.sources.events import UnusableExport
@@ -112,6 +113,18 @@ def test_copies_are_split_one_by_one_unless_asked_to_stay_together(spark, tmp_pa
     assert sorted(map(len, together.values())) == [0, 0, 2000]
 
 
+def test_small_draw_without_ids_gives_a_flood_of_copies_its_share(spark, tmp_path, monkeypatch):
+    events = [event(n) for n in range(30_000)] + [event(-1)] * 15_000
+    raw = write_tables(tmp_path / "raw", security_events=events)
+    written = build(spark, raw, tmp_path / "broadcast", target_per_class=150)
+    inputs = [line["input"] for lines in written.values() for line in lines]
+    assert len(inputs) == 150
+    assert near_expectation(sum(text.endswith("number -1") for text in inputs), 50)
+
+    monkeypatch.setattr(sampling, "MAX_BROADCAST_TICKETS", 0)
+    assert build(spark, raw, tmp_path / "shuffled", target_per_class=150) == written
+
+
 def test_drifted_export_reads_unknown_for_absent_columns(spark, odd_dir):
     (example,) = dataset.build_dataset_from_drifted_export(spark, odd_dir).collect()
     assert example.label_binary == "suspicious"

@@ -28,18 +28,25 @@ def test_lookup_join_equals_a_plain_join(facts, names, monkeypatch, how, limit):
     assert rows_of(joined) == rows_of(facts.join(names, "key", how))
 
 
-@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES], ids=["too many", "few"])
-def test_prefilter_keeps_every_row_that_would_match(facts, names, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
-    kept = joins.prefilter(facts, names.union(names).select("key"))
-    assert rows_of(kept) == rows_of(facts.where("key < 400") if limit else facts)
+def test_prefilter_keeps_the_rows_that_match_whatever_the_keys_type(facts, names):
+    kept = joins.prefilter(facts, names.union(names).select(F.col("key").cast("int")))
+    assert rows_of(kept) == rows_of(facts.where("key < 400"))
+
+
+@pytest.mark.parametrize("words, most", [(1, 100_000), (256, 2_500)])
+def test_crowded_prefilter_passes_more_rows_but_loses_none(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    kept = joins.prefilter(spark.range(100_000), spark.range(1000))
+    assert kept.where("id < 1000").count() == 1000 < kept.count() <= most
 
 
-def test_salting_shares_a_hot_key_among_all_tasks(spark, facts, names, monkeypatch, settings):
+@pytest.mark.parametrize("all_equal", [False, True], ids=["different rows", "equal rows"])
+def test_salting_shares_a_hot_key_among_all_tasks(facts, names, monkeypatch, settings, all_equal):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 30)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    joined = joins.salted_join(facts, names, ["key"], "left")
+    rows = facts.repartition(200).select("key") if all_equal else facts
+    joined = joins.salted_join(rows, names, ["key"], "left")
     tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(row["count"] for row in tasks.collect()) < 9000 / 5
 

@@ -61,9 +61,9 @@ def crowds(spark):
     return spark.range(3000).select(F.col("id").alias("key"), copies).select("key")
 
 
-@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES], ids=["many crowds", "few"])
-def test_sampled_counting_gives_the_tickets_of_counting_every_key(crowds, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS], ids=["many crowds", "few"])
+def test_sampled_counting_gives_the_tickets_of_counting_every_key(crowds, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
     expected = rows_of(tickets_from_counts(count_copies(crowds), "key", 7, below=0.002))
     assert rows_of(issue_tickets(crowds.repartition(5), "key", 7, below=0.002)) == expected
     assert near_expectation(len(expected), 0.002 * crowds.count())

@@ -19,6 +19,9 @@ ROWS_PER_SALT = 100_000
 # a 10,000th of the rows, and is joined in one part.
 MAX_HOT_KEYS = 10_000
 
+# The 64-bit words of a Bloom filter. With ten million keys, about 1% of other rows pass it.
+FILTER_WORDS = 2**21
+
 
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that estimates what ``rows`` take in memory."""
@@ -62,28 +65,34 @@ def join_lookup(
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare costly work on rows that a later join with ``keys`` would drop anyway.
+    """All rows that match one of ``keys``, and a few others, without shuffling the rows.
 
-    If the distinct keys are too many to broadcast, all rows are passed on rather than shuffled.
+    It spares costly work on rows that a later join would drop. The keys are broadcast as a blocked
+    Bloom filter, whose size is bounded however many they are.
     """
-    wanted = checkpoint(keys.distinct())
-    if measure(wanted) > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
+    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
+    hashed = F.xxhash64(*typed)
+    word, one = F.pmod(hashed, FILTER_WORDS), F.lit(1).cast("bigint")
+    positions = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    first, second, third = (F.call_function("shiftleft", one, at) for at in positions)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    may_match = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that cuts each hot key into parts and repeats only those keys' lookup rows.
 
-    A row's part follows from its values, so that a task that runs again sends it the same way.
-    Equal rows therefore stay together: aggregate them before joining.
+    A row's part follows from its values and the partition that it comes from. That spreads even
+    equal rows, and a task that runs again sends each row the same way.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys, ROWS_PER_SALT))
     parts = F.coalesce(F.ceil(F.col("key_rows") / ROWS_PER_SALT), F.lit(1))
     # A row with a null key matches nothing, so it may go anywhere.
     has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    row_hash = F.xxhash64(*rows.columns)
+    row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
     salt = F.when(has_key, F.pmod(row_hash, parts)).otherwise(row_hash)
     salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("salt"))
     repeated = lookup.join(hot, keys, "left").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import mapped
 from triage_prep.functions.hashing import random_fraction
-from triage_prep.operators.joins import salted_join
+from triage_prep.operators.joins import prefilter, salted_join
 from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
 from triage_prep.workspace import checkpoint
 
@@ -143,8 +143,7 @@ def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> D
     if at_most <= MAX_BROADCAST_TICKETS:
         wanted = rows.join(F.broadcast(tickets), key, "left_semi").dropDuplicates([key])
         return wanted.join(F.broadcast(tickets), key)
-    # Copies are combined before the one shuffle of whole rows, which the first join reuses.
-    wanted = rows.dropDuplicates([key]).join(tickets.select(key).distinct(), key, "left_semi")
+    wanted = prefilter(rows, tickets.select(key)).dropDuplicates([key])
     return salted_join(tickets, wanted, [key], "inner")
 
 

@@ -139,7 +139,7 @@ def tokenised_examples(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def finetune_on_lines(lines: DataFrame, token_pieces: DataFrame, model_dir: str) -> DataFrame:
     """Count a base and tune it on unparsed train and validation lines; returns the training log."""
     vocabulary = model_vocabulary(token_pieces)
-    train, validation = _splits_of(tokenised_examples(lines, vocabulary), TRAINING_SPLITS)
+    train, validation = _tokenised_splits(lines, vocabulary, TRAINING_SPLITS)
     return finetune(tuning.count_base(train, vocabulary.size), train, validation, model_dir)
 
 
@@ -184,8 +184,7 @@ def generate_model_responses(
     """
     output = output or new_folder(spark, "generated-responses")
     vocabulary = model_vocabulary(read_table(spark, data_dir, "token_pieces"))
-    examples = tokenised_examples(read_lines(spark, data_dir, *SPLITS), vocabulary)
-    train, validation, test = _splits_of(examples, SPLITS)
+    train, validation, test = _tokenised_splits(read_lines(spark, data_dir), vocabulary, SPLITS)
     base, available = tuning.count_base(train, vocabulary.size), train.count()
     by_size: dict[int, list[Serving]] = {}
     for row in collect_models(read_table(spark, data_dir, "served_models")):
@@ -209,8 +208,11 @@ def generate_model_responses(
     return stored.select("model", "example_id", "temperature", "done_reason", "response")
 
 
-def _splits_of(examples: DataFrame, splits: Sequence[str]) -> list[DataFrame]:
-    return [examples.where(F.col("split") == split) for split in splits]
+def _tokenised_splits(
+    lines: DataFrame, vocabulary: Vocabulary, splits: Sequence[str]
+) -> list[DataFrame]:
+    """Each split stored on its own, so that validating a step doesn't read the train examples."""
+    return [tokenised_examples(lines.where(F.col("split") == name), vocabulary) for name in splits]
 
 
 def _training_size(served: Row, available: int) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triage_prep.functions.answers import UNPARSED
 from triage_prep.operators import scoring
+from triage_prep.operators.joins import prefilter
 from triage_prep.plans.response_store import newer_than_stored
 from triage_prep.sinks.files import run_together
 from triage_prep.sinks.keyed_table import KeyedTable
@@ -47,7 +48,7 @@ def _update(answer_key: DataFrame, batch: DataFrame, batch_id: int, job_dir: str
     spark = batch.sparkSession
     verdicts = KeyedTable(spark, f"{job_dir}/verdicts", VERDICT_SCHEMA, scoring.PAIR)
     board = _board(spark, job_dir)
-    scored = checkpoint(scoring.score(batch, answer_key))
+    scored = checkpoint(scoring.score(batch, prefilter(answer_key, batch.select("example_id"))))
     changes = checkpoint(newer_than_stored(scored, verdicts, batch_id))
 
     added = _points(F.struct("actual", "predicted"))
