@@ -125,6 +125,13 @@ def test_small_draw_without_ids_gives_a_flood_of_copies_its_share(spark, tmp_pat
     assert build(spark, raw, tmp_path / "shuffled", target_per_class=150) == written
 
 
+def test_events_that_differ_only_in_the_sign_of_zero_both_stay(spark, tmp_path):
+    events = [event(1, suspicion_score=zero) for zero in (0.0, -0.0)]
+    written = build(spark, write_tables(tmp_path / "raw", security_events=events), tmp_path)
+    inputs = [line["input"] for lines in written.values() for line in lines]
+    assert sorted("Suspicion score: -0.0" in text for text in inputs) == [False, True]
+
+
 def test_drifted_export_reads_unknown_for_absent_columns(spark, odd_dir):
     (example,) = dataset.build_dataset_from_drifted_export(spark, odd_dir).collect()
     assert example.label_binary == "suspicious"
@@ -152,6 +159,15 @@ def test_export_without_an_essential_column_is_refused_before_writing(spark, tmp
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("second_id", [1, None], ids=["shared", "missing"])
+def test_ids_that_dont_identify_events_are_refused_before_writing(spark, tmp_path, second_id):
+    events = [event(1), event(second_id, message="another made-up log record")]
+    raw = write_tables(tmp_path / "raw", security_events=events)
+    with pytest.raises(UnusableExport, match="lack an id or differ under one id"):
+        build(spark, raw, tmp_path / "out", id_column="event_id")
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize("root", ["dataset", "dataset/train", "dataset/train/old/../new"])
 def test_build_refuses_to_overwrite_its_input(spark, tmp_path, root):
     raw = write_tables(tmp_path / "dataset/train/new", security_events=[event(1)])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.support import in_order, near_expectation, rows_of
 from triage_prep.operators import joins, sampling
 from triage_prep.operators.tickets import count_copies, issue_tickets, tickets_from_counts
-from triage_prep.workspace import checkpoint
 
 HOT_COPIES = 10_000
 STRATA = ["big", "small"]
@@ -26,7 +25,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def tickets(rows):
-    return checkpoint(issue_tickets(rows.drop("payload"), "key", seed=1))
+    return issue_tickets(rows.drop("payload"), "key", seed=1)
 
 
 def test_copies_are_numbered_without_gaps_and_by_several_tasks(tickets):

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_FLOATS = (T.DoubleType, T.FloatType)
+
 # to_json stops at milliseconds and uses the session's zone unless told otherwise.
 _EXACT_JSON = {
     "timeZone": "UTC",
@@ -39,6 +41,9 @@ def fingerprint(fields: Sequence[T.StructField]) -> Column:
     ]
     # xxhash64 skips nulls, so (a, null) and (null, a) differ only through these flags.
     values += [F.col(field.name).isNull() for field in fields]
+    # It also takes -0.0 for 0.0, although the two read differently in a prompt.
+    numbers = [F.col(field.name) for field in fields if isinstance(field.dataType, _FLOATS)]
+    values += [F.when(number == 0, number.cast("string")) for number in numbers]
     return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
@@ -53,6 +58,6 @@ def content_digest(fields: Sequence[T.StructField]) -> Column:
 
 def _without_negative_zero(field: T.StructField) -> Column:
     value = F.col(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+    if isinstance(field.dataType, _FLOATS):
         return (value + 0.0).alias(field.name)
     return value

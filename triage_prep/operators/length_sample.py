@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from triage_prep.operators.examples import SAMPLE_SEED
 from triage_prep.operators.joins import join_lookup
-from triage_prep.operators.sampling import Strata, draw_tickets
-from triage_prep.operators.tickets import COPIES, count_copies, tickets_from_counts
+from triage_prep.operators.sampling import Strata, lowest_tickets
+from triage_prep.operators.tickets import COPIES, count_copies, issue_tickets, tickets_from_counts
 from triage_prep.schemas import LABEL, MESSAGE_LENGTH
 from triage_prep.workspace import checkpoint
 
@@ -37,5 +37,6 @@ def sample_events(cleaned: DataFrame, key: str, seed: int = SAMPLE_SEED) -> Data
     # The join would clean each message a second time to check a nullable length for null.
     length = F.coalesce(MESSAGE_LENGTH, F.lit(0)).alias(MESSAGE_LENGTH)
     events = join_lookup(cleaned.select(key, LABEL, length), cells, _CELL)
-    strata = Strata(_CELL, F.col("events"), F.col("wanted"))
-    return draw_tickets(events, key, strata, seed).select(key, *_CELL)
+    strata = Strata.of(_CELL, F.col("events"), F.col("wanted"))
+    tickets = issue_tickets(events, key, seed, strata.high)
+    return lowest_tickets(tickets, strata).select(key, *_CELL)

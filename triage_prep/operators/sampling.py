@@ -31,21 +31,28 @@ Quota = int | Mapping[str, int] | Callable[[Mapping[str, int]], int]
 
 
 class Strata(NamedTuple):
-    """The ``columns`` that name a row's stratum, and how many rows that has and is to give."""
+    """The ``columns`` that name a row's stratum, its ``size`` and the rows ``wanted`` of it.
+
+    The priority of the stratum's last winner lies between ``low`` and ``high``.
+    """
 
     columns: Sequence[str]
     size: Column
     wanted: Column
+    low: Column
+    high: Column
 
     @classmethod
     def named(cls, column: str, sizes: Mapping[str, int], wanted: Mapping[str, int]) -> "Strata":
         """A few strata that are known by their value in one column."""
-        return cls([column], *[mapped(F.col(column), n).cast("bigint") for n in (sizes, wanted)])
+        numbers = [mapped(F.col(column), counts).cast("bigint") for counts in (sizes, wanted)]
+        return cls.of([column], *numbers)
 
-    def bounds(self) -> tuple[Column, Column]:
-        """The priorities between which a stratum's last winner lies."""
-        margin = MARGIN_DEVIATIONS * (F.sqrt(self.wanted) + MARGIN_DEVIATIONS)
-        return (self.wanted - margin) / self.size, (self.wanted + margin) / self.size
+    @classmethod
+    def of(cls, columns: Sequence[str], size: Column, wanted: Column) -> "Strata":
+        """Any number of strata, whose rows say how large their stratum is and what it gives."""
+        margin = MARGIN_DEVIATIONS * (F.sqrt(wanted) + MARGIN_DEVIATIONS)
+        return cls(columns, size, wanted, (wanted - margin) / size, (wanted + margin) / size)
 
 
 def draw_rows(
@@ -64,11 +71,13 @@ def draw_rows(
     """
     sizes = strata if isinstance(strata, Mapping) else _sizes(rows, stratum, strata)
     wanted = wanted_counts(quota, sizes)
-    narrow = rows.select(key, stratum)
-    winners = draw_tickets(narrow, key, Strata.named(stratum, sizes, wanted), seed, unique)
+    narrow, named = rows.select(key, stratum), Strata.named(stratum, sizes, wanted)
+    winners = issue_tickets(narrow, key, seed, named.high, unique)
+    if wanted != sizes:
+        winners = lowest_tickets(winners, named)
     if len(rows.columns) == len(narrow.columns):
         return winners
-    return fetch_rows(rows, key, winners, sum(wanted.values()))
+    return fetch_rows(rows, key, winners, sum(wanted.values()), unique)
 
 
 def shortlist(
@@ -106,20 +115,11 @@ def wanted_counts(quota: Quota, sizes: Mapping[str, int]) -> dict[str, int]:
     return {name: min(quotas[name], size) for name, size in sizes.items()}
 
 
-def draw_tickets(
-    rows: DataFrame, key: str, strata: Strata, seed: int | Column, unique: bool = False
-) -> DataFrame:
-    """The winning tickets of a narrow table."""
-    _, high = strata.bounds()
-    return lowest_tickets(checkpoint(issue_tickets(rows, key, seed, high, unique)), strata)
-
-
 def lowest_tickets(tickets: DataFrame, strata: Strata) -> DataFrame:
     """Each stratum's wanted number of lowest tickets, from stored ones that include these."""
-    low, high = strata.bounds()
-    sure = tickets.where(F.col(PRIORITY) < low)
+    sure = tickets.where(F.col(PRIORITY) < strata.low)
     sure_counts = sure.groupBy(*strata.columns).agg(F.count("*").alias("sure"))
-    undecided = tickets.where(F.col(PRIORITY).between(low, high))
+    undecided = tickets.where(F.col(PRIORITY).between(strata.low, strata.high))
 
     stratum = Window.partitionBy(*strata.columns)
     place = F.row_number().over(stratum.orderBy(PRIORITY, *tickets.columns))
@@ -134,17 +134,18 @@ def lowest_tickets(tickets: DataFrame, strata: Strata) -> DataFrame:
     return sure.unionByName(last_winners.select(*tickets.columns))
 
 
-def fetch_rows(rows: DataFrame, key: str, tickets: DataFrame, at_most: int) -> DataFrame:
+def fetch_rows(
+    rows: DataFrame, key: str, tickets: DataFrame, at_most: int, unique: bool = False
+) -> DataFrame:
     """One row of ``rows`` per ticket, with its ``copy_no`` and ``priority``.
 
     Rows with one ``key`` must be equal, keys must be short, and ``at_most`` bounds the tickets.
     """
     tickets = checkpoint(tickets.select(key, COPY_NO, PRIORITY))
-    if at_most <= MAX_BROADCAST_TICKETS:
-        wanted = rows.join(F.broadcast(tickets), key, "left_semi").dropDuplicates([key])
-        return wanted.join(F.broadcast(tickets), key)
-    wanted = prefilter(rows, tickets.select(key)).dropDuplicates([key])
-    return salted_join(tickets, wanted, [key], "inner")
+    if at_most > MAX_BROADCAST_TICKETS:
+        return salted_join(tickets, prefilter(rows, tickets.select(key)).distinct(), [key], "inner")
+    wanted = rows if unique else rows.join(F.broadcast(tickets), key, "left_semi").distinct()
+    return wanted.join(F.broadcast(tickets), key)
 
 
 def _sizes(rows: DataFrame, stratum: str, strata: Iterable[str]) -> dict[str, int]:

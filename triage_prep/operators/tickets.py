@@ -61,14 +61,14 @@ def issue_tickets(
     below: float | Column = 1.0,
     unique: bool = False,
 ) -> DataFrame:
-    """The rows of a narrow table whose priority is ``below`` a bound, each with that chance.
+    """The stored tickets of a narrow table that lie ``below`` a bound, each with that chance.
 
     Rows with one ``key`` must be equal. Keys that are known to be ``unique`` need no shuffle.
     """
     luck = _luck(key, seed)
     if unique:
         tickets = rows.withColumns({COPY_NO: F.lit(0).cast("bigint"), PRIORITY: luck})
-        return tickets.where(luck <= below)
+        return checkpoint(tickets.where(luck <= below))
 
     # rand() only decides which keys are counted in full; no ticket's priority depends on it.
     bound = F.lit(below) * EXPECTED_SIGHTINGS
@@ -81,13 +81,13 @@ def issue_tickets(
     if not crowds.isEmpty():
         recounted = count_copies(prefilter(rows.where(~is_lucky), crowds)).where(can_win)
         counted = checkpoint(counted.where(is_lucky).unionByName(recounted))
-    return tickets_from_counts(counted, key, seed, below)
+    return checkpoint(tickets_from_counts(counted, key, seed, below))
 
 
 def tickets_from_counts(
     counted: DataFrame, key: str | Column, seed: int | Column, below: float | Column
 ) -> DataFrame:
-    """As ``issue_tickets``, for the stored rows of ``count_copies``."""
+    """The tickets ``below`` a bound, for the stored rows of ``count_copies``."""
     lowest = F.col(PRIORITY)
     higher = lowest + (1 - lowest) * random_fraction("copy", seed, key, COPY_NO)
     priority = F.when(F.col(COPY_NO) == 0, lowest).otherwise(higher)

@@ -22,7 +22,7 @@ from triage_prep.functions.answers import answer_class
 from triage_prep.functions.hashing import fingerprint, random_long
 from triage_prep.operators import cleaning, examples
 from triage_prep.operators.length_sample import count_lengths, sample_lengths
-from triage_prep.operators.sampling import draw_rows
+from triage_prep.operators.sampling import draw_rows, wanted_counts
 from triage_prep.operators.tickets import COPIES, COPY_NO
 from triage_prep.schemas import (
     EVENT_COLUMNS,
@@ -142,6 +142,8 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
+    if stored.count() != sum(wanted_counts(recipe.target_per_class, sizes).values()):
+        raise UnusableExport("events changed during the build, lack an id or differ under one id")
     return Dataset(length_counts, stored, recipe)
 
 

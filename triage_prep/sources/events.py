@@ -14,7 +14,7 @@ from triage_prep.sources.tables import read_table
 
 
 class UnusableExport(ValueError):
-    """The export lacks a column that nothing can stand in for, or lies where output would go."""
+    """No sound data set can be built from this export, for example because it has no labels."""
 
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:

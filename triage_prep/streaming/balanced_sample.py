@@ -18,7 +18,6 @@ from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
 from triage_prep.schemas import EVENT_SCHEMA, LABEL
 from triage_prep.sinks.keyed_table import KeyedTable
 from triage_prep.streaming.common import for_each_batch
-from triage_prep.workspace import checkpoint
 
 _SEEN = "seen_in_class"
 
@@ -52,10 +51,9 @@ def _update(per_class: int, batch: DataFrame, batch_id: int, job_dir: str) -> No
     strata = sampling.Strata.named(LABEL, sizes, wanted)
 
     # The batch is part of the seed, so a copy that comes in a later batch has a chance of its own.
-    seed, (_, high) = F.xxhash64(class_seed(), F.lit(batch_id)), strata.bounds()
-    issued = issue_tickets(batch.select("event_id", LABEL), "event_id", seed, below=high)
-    tickets = checkpoint(issued.unionByName(kept.select(*issued.columns)))
-    winners = sampling.lowest_tickets(tickets, strata)
+    seed = F.xxhash64(class_seed(), F.lit(batch_id))
+    issued = issue_tickets(batch.select("event_id", LABEL), "event_id", seed, strata.high)
+    winners = sampling.lowest_tickets(issued.unionByName(kept.select(*issued.columns)), strata)
     events = batch.unionByName(kept.select(*batch.columns))
     sample = sampling.fetch_rows(events, "event_id", winners, sum(wanted.values()))
     table.replace(sample.withColumn(_SEEN, strata.size), batch_id)
