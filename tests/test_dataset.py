@@ -168,6 +168,14 @@ def test_ids_that_dont_identify_events_are_refused_before_writing(spark, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+def test_standard_build_goes_by_content_if_ids_are_reused(spark, tmp_path):
+    events = [event(1), event(1), event(1, message="another made-up log record")]
+    folder = write_tables(tmp_path, security_events=events)
+    everything = rendering.render_instruction_examples(spark, folder).drop("event_id")
+    written = dataset.build_instruction_dataset(spark, folder).drop("split")
+    assert rows_of(written) == rows_of(everything)
+
+
 @pytest.mark.parametrize("root", ["dataset", "dataset/train", "dataset/train/old/../new"])
 def test_build_refuses_to_overwrite_its_input(spark, tmp_path, root):
     raw = write_tables(tmp_path / "dataset/train/new", security_events=[event(1)])

@@ -60,6 +60,10 @@ class IncompleteDataset(RuntimeError):
     """A build into this folder is still running or was stopped, so its files may not agree."""
 
 
+class UnreliableIds(UnusableExport):
+    """The drawn keys didn't lead to exactly one event each."""
+
+
 @dataclass(frozen=True)
 class Recipe:
     """How a data set is drawn and written.
@@ -143,7 +147,7 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
     if stored.count() != sum(wanted_counts(recipe.target_per_class, sizes).values()):
-        raise UnusableExport("events changed during the build, lack an id or differ under one id")
+        raise UnreliableIds("events changed during the build, lack an id or differ under one id")
     return Dataset(length_counts, stored, recipe)
 
 
@@ -244,8 +248,12 @@ def _keyed(export: DataFrame, id_column: str | None) -> DataFrame:
 
 def build_from_table(spark: SparkSession, data_dir: str, table: str, output: str) -> Dataset:
     """Build a stored export's standard data set into ``output/dataset`` and ``output/reports``."""
-    export, recipe = table_path(data_dir, table), Recipe(id_column="event_id")
-    return build_dataset(spark, export, f"{output}/dataset", f"{output}/reports", recipe)
+    paths = table_path(data_dir, table), f"{output}/dataset", f"{output}/reports"
+    try:
+        return build_dataset(spark, *paths, Recipe(id_column="event_id"))
+    except UnreliableIds as problem:
+        log.warning("%s; telling the events of %s apart by their content instead", problem, table)
+        return build_dataset(spark, *paths)
 
 
 def build_instruction_dataset(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from triage_prep.functions.hashing import fingerprint
 from triage_prep.operators import sampling
 from triage_prep.operators.cleaning import usable_events
 from triage_prep.operators.examples import TARGET_PER_CLASS, class_seed
@@ -19,6 +20,7 @@ from triage_prep.schemas import EVENT_SCHEMA, LABEL
 from triage_prep.sinks.keyed_table import KeyedTable
 from triage_prep.streaming.common import for_each_batch
 
+_KEY = "event_key"
 _SEEN = "seen_in_class"
 
 
@@ -44,7 +46,8 @@ def _sample(spark: SparkSession, job_dir: str) -> KeyedTable:
 
 def _update(per_class: int, batch: DataFrame, batch_id: int, job_dir: str) -> None:
     table = _sample(batch.sparkSession, job_dir)
-    kept = table.read(before=batch_id)
+    key = fingerprint(batch.schema.fields)
+    batch, kept = batch.withColumn(_KEY, key), table.read(before=batch_id).withColumn(_KEY, key)
     seen = kept.select(LABEL, _SEEN).distinct().union(batch.select(LABEL, F.lit(1)))
     sizes = dict(seen.groupBy(LABEL).sum(_SEEN).collect())
     wanted = sampling.wanted_counts(per_class, sizes)
@@ -52,8 +55,8 @@ def _update(per_class: int, batch: DataFrame, batch_id: int, job_dir: str) -> No
 
     # The batch is part of the seed, so a copy that comes in a later batch has a chance of its own.
     seed = F.xxhash64(class_seed(), F.lit(batch_id))
-    issued = issue_tickets(batch.select("event_id", LABEL), "event_id", seed, strata.high)
+    issued = issue_tickets(batch.select(_KEY, LABEL), _KEY, seed, strata.high)
     winners = sampling.lowest_tickets(issued.unionByName(kept.select(*issued.columns)), strata)
     events = batch.unionByName(kept.select(*batch.columns))
-    sample = sampling.fetch_rows(events, "event_id", winners, sum(wanted.values()))
+    sample = sampling.fetch_rows(events, _KEY, winners, sum(wanted.values()))
     table.replace(sample.withColumn(_SEEN, strata.size), batch_id)
