@@ -1,8 +1,20 @@
 """The command line, from CSV uploads to the files of a training run."""
 
+from itertools import product
+
 import pytest
 
-from tests.support import CLASSES, csv_lines, decoded_examples, json_lines, rows_of
+from tests.support import (
+    CLASSES,
+    answer,
+    class_of,
+    csv_lines,
+    decoded_examples,
+    json_lines,
+    response,
+    rows_of,
+    write_tables,
+)
 from triage_prep import cli
 from triage_prep.streaming import scoreboard
 
@@ -38,23 +50,23 @@ def test_from_uploads_to_training_files(command, tmp_path, capsys):
     assert [line["prompt_no"] for line in json_lines(tmp_path / "prompts")] == [1, 2, 3]
 
 
-def test_from_rewritten_splits_to_a_scorecard(spark, command, small_dir, tmp_path):
-    model = f"--model @model --vocabulary {small_dir}/token_pieces.parquet"
-    for line in (
-        f"run drop_label_hints --data-dir {small_dir} --output @data",
-        f"finetune {model} --train @data/split=train --validation @data/split=validation",
-        f"generate {model} --test-file @data/split=test --output @tables/model_responses.parquet",
-        "evaluate --responses @tables/model_responses.parquet --test-file @data/split=test"
-        " --output @by_file",
-        "index-dataset --dataset @data --data-dir @tables",
-        "run evaluate_models --data-dir @tables --output @by_table",
-    ):
-        assert command(line) == 0
+def test_a_written_response_log_is_scored_by_file_and_by_table(command, small_dir, tmp_path):
+    assert command(f"run drop_label_hints --data-dir {small_dir} --output @data") == 0
+    assert command("index-dataset --dataset @data --data-dir @tables") == 0
+    tests = decoded_examples(tmp_path / "tables", "test")
+    classes = {n: class_of(row["output"]) for n, row in tests.items() if class_of(row["output"])}
+    # Made-up answers: one model only chats, and the other calls everything benign.
+    texts = {"base": "Let me think.", "tuned": answer("benign")}
+    log = [response(at, n, texts[m], m) for at, (n, m) in enumerate(product(classes, texts))]
+    write_tables(tmp_path / "tables", model_responses=log)
 
+    files = "--responses @tables/model_responses.parquet --test-file @data/split=test"
+    assert command(f"evaluate {files} --output @by_file") == 0
+    assert command("run evaluate_models --data-dir @tables --output @by_table") == 0
     base, tuned = csv_lines(tmp_path / "by_file/scorecard")
     assert csv_lines(tmp_path / "by_table/scorecard") == [base, tuned]
-    assert base["unparsed"] == tuned["scored"] == str(len(decoded_examples(small_dir, "test")))
-    assert int(tuned["correct"]) > int(base["correct"])
+    assert base["unparsed"] == tuned["scored"] == str(len(classes))
+    assert (base["correct"], int(tuned["correct"])) == ("0", [*classes.values()].count("benign"))
 
 
 def test_table_job_stores_its_result(spark, command, odd_dir, tmp_path):

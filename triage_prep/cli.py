@@ -16,7 +16,6 @@ from triage_prep.plans import (
     dataset,
     deliveries,
     evaluation,
-    finetuning,
     ingest,
     prompting,
     response_store,
@@ -113,24 +112,6 @@ def training_texts(spark: SparkSession, args: Namespace) -> None:
     training_data.write_training_texts(examples.parse_lines(lines), args.output)
 
 
-def finetune(spark: SparkSession, args: Namespace) -> None:
-    """Tune the small chat model on a train file for one epoch; a stopped run is resumed."""
-    lines = _numbered_lines(spark, train=args.train, validation=args.validation)
-    finetuning.finetune_on_lines(lines, spark.read.parquet(args.vocabulary), args.model).show()
-
-
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Write what a tuned small chat model and its base answer to every example of a test file."""
-    vocabulary = finetuning.model_vocabulary(spark.read.parquet(args.vocabulary))
-    tests = finetuning.tokenised_examples(_numbered_lines(spark, test=args.test_file), vocabulary)
-
-    def responses(name: str) -> DataFrame:
-        model = finetuning.load_model(spark, args.model, tuned=name == "tuned")
-        return finetuning.respond(tests, model, vocabulary, finetuning.Serving(name))
-
-    write_table(responses("base").unionByName(responses("tuned")), args.output)
-
-
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score a log of responses against the test file whose examples they answer."""
     lines = examples.parse_lines(_numbered_lines(spark, test=args.test_file))
@@ -220,8 +201,6 @@ def build_parser() -> argparse.ArgumentParser:
     command("verify-dataset", verify_dataset, "dataset", "output")
     command("subsets", subsets, "dataset", "output")
     command("training-texts", training_texts, "train", "validation", "output")
-    command("finetune", finetune, "train", "validation", "vocabulary", "model")
-    command("generate", generate, "model", "vocabulary", "test-file", "output")
     command("evaluate", evaluate, "responses", "test-file", "output")
     prompts = command("prompt-test", prompt_test, "test-file", "output")
     prompts.add_argument("--num-examples", type=_positive, default=prompting.PROMPT_TEST_SIZE)

@@ -41,7 +41,7 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file, such as a marker or a model's weights."""
+    """The content of a small file, such as a marker."""
     store, location = _locate(spark, path)
     if not store.exists(location):
         raise FileNotFoundError(f"there is no file {path}")
