@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triage_prep.functions.columns import shown
+from triage_prep.schemas import SCORE_COLUMNS
+
 # The wording and layout of a prompt. A tuned model only works on exactly what it was trained on.
 INSTRUCTION = "Analyze the following cybersecurity event and provide a SOC triage assessment."
 INSTRUCTION_HEADING = "### Instruction:\n"
@@ -47,8 +50,9 @@ def event_text(captions: Iterable[str] = tuple(EVENT_CAPTIONS)) -> Column:
     """One ``Caption: value`` line per caption from a row's event columns; null reads as empty."""
     parts = []
     for caption in captions:
+        name = EVENT_CAPTIONS[caption]
         parts.append(F.lit(f"\n{caption}: " if parts else f"{caption}: "))
-        parts.append(F.col(EVENT_CAPTIONS[caption]).cast("string"))
+        parts.append(shown(name) if name in SCORE_COLUMNS else F.col(name).cast("string"))
     return F.concat_ws("", *parts)
 
 
@@ -60,6 +64,11 @@ def triage_prompt(instruction: Column, event: Column, event_heading: bool = True
     )
 
 
+def typed_prompt(text: Column) -> Column:
+    """A hand-written prompt, verbatim, between the headings that a tuned model knows."""
+    return F.concat(F.lit(INSTRUCTION_HEADING), text, F.lit(RESPONSE_HEADING))
+
+
 def example_prompt(event_heading: bool = True) -> Column:
     """The prompt of a row with ``instruction`` and ``input``."""
     return triage_prompt(F.col("instruction"), F.col("input"), event_heading)

@@ -32,6 +32,9 @@ EVENT_COLUMNS = (
     "matched_rules",
 )
 
+# The event columns that hold fractions.
+SCORE_COLUMNS = ("label_confidence", "suspicion_score")
+
 # Without these two no event is usable, so an export that lacks one is refused.
 ESSENTIAL_COLUMNS = (LABEL, MESSAGE)
 
