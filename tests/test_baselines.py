@@ -16,6 +16,7 @@ from tests.support import (
     event,
     example_line,
     rows_of,
+    stored_rows,
     write_tables,
 )
 from triage_prep.operators.classifier import TriageClassifier, with_features
@@ -77,13 +78,22 @@ def test_equal_inputs_get_one_class_even_if_empty_or_free_form(spark, tmp_path):
     assert all(predicted[n] == predicted[n + 4] in CLASSES for n in range(100, 104))
 
 
-def test_new_events_are_classified_despite_the_imbalance(spark, data_dir, tmp_path):
+def test_new_events_are_classified_whatever_their_labels_and_order(spark, data_dir, tmp_path):
     rows = baselines.learn_triage_of_new_events(spark, data_dir, str(tmp_path)).collect()
     assert mean_recall(rows) > 0.8
     assert any(row.actual is None for row in rows)
     assert all(row.predicted in CLASSES and 0.333 <= row.confidence <= 1 for row in rows)
     assert (tmp_path / "model").is_dir()
 
+    new_ids = {row.event_id for row in rows}
+    relabelled = [
+        {**row, "label_binary": "malicious"} if row["event_id"] in new_ids else row
+        for row in reversed(stored_rows(data_dir, "security_events"))
+    ]
+    folder = write_tables(tmp_path / "relabelled", security_events=relabelled)
+    again = baselines.learn_triage_of_new_events(spark, folder).select("event_id", "predicted")
+    assert dict(again.collect()) == {row.event_id: row.predicted for row in rows}
+
 
 @pytest.mark.parametrize("old_label", ["malicious", None], ids=["one class", "no labels"])
 def test_the_last_week_is_classified_however_little_there_is_to_learn(spark, tmp_path, old_label):

@@ -19,7 +19,10 @@ from triage_prep.schemas import LABELS
 
 FEATURES = "features"
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 30
+
+# A fit ends when its gradient, or its gain over the last twenty iterations, is at most this share
+# of the loss. Nothing else ends it.
+TOLERANCE = 1e-2
 
 # Every task sends a whole gradient in every iteration, which only pays with enough examples.
 MIN_EXAMPLES_PER_TASK = 5_000
@@ -57,7 +60,8 @@ class TriageClassifier:
             weightCol="weight",
             regParam=PENALTY / (len(LABELS) * rarest),
             standardization=False,
-            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=2**31 - 1,
         )
         tasks = sum(sizes.values()) // MIN_EXAMPLES_PER_TASK + 1
         return cls(regression.fit(weighted.unionByName(with_features(prior)).coalesce(tasks)))
