@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import with_costly_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser takes a long string or number, or deep nesting, for broken JSON.
+NO_SIZE_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
+
+# Spark builds a variant by recursion, and a few thousand levels overflow the stack and end the
+# executor. A text that nests deeper than this is therefore reported as no JSON object.
+MAX_NESTING = 2_000
+
+_STRICT = {
+    **NO_SIZE_LIMITS,
+    "maxNestingDepth": str(MAX_NESTING + 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from triage_prep.functions.strict_json import NO_SIZE_LIMITS
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -16,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sound JSON-lines file or folder, with lines of any length. A broken line is an error."""
+    return spark.read.options(**NO_SIZE_LIMITS).json(path, schema, mode="FAILFAST")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, or none, as a table. Unlike ``createDataFrame`` it starts no Python workers."""
     structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triage_prep.operators.cleaning import clean
 from triage_prep.operators.examples import with_example
 from triage_prep.schemas import EXAMPLE_FIELDS, EXAMPLE_SCHEMA, LABEL
+from triage_prep.sources.tables import read_json_lines
 from triage_prep.streaming.common import append_json
 
 LINE_SCHEMA = f"event_id bigint, {LABEL} string, {EXAMPLE_SCHEMA}"
@@ -19,4 +20,4 @@ def start(events: DataFrame, job_dir: str, every: str | None = None) -> Streamin
 
 def read(spark: SparkSession, job_dir: str) -> DataFrame:
     """The examples written so far, with their event's id and label."""
-    return spark.read.json(f"{job_dir}/examples", LINE_SCHEMA)
+    return read_json_lines(spark, f"{job_dir}/examples", LINE_SCHEMA)

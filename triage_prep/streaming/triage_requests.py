@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triage_prep.functions import prompts
 from triage_prep.operators.cleaning import has_full_message, has_known_label, with_clean_message
+from triage_prep.sources.tables import read_json_lines
 from triage_prep.streaming.common import append_json, first_deliveries
 
 DEFAULT_MODEL = "triage-50k-q4"
@@ -32,4 +33,5 @@ def start(
 
 def read(spark: SparkSession, job_dir: str) -> DataFrame:
     """The requests in the outbox."""
-    return spark.read.json(f"{job_dir}/outbox", "event_id bigint, prompt string, body string")
+    schema = "event_id bigint, prompt string, body string"
+    return read_json_lines(spark, f"{job_dir}/outbox", schema)
