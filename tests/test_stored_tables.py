@@ -1,5 +1,6 @@
 """Tables that are updated delivery by delivery."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -7,27 +8,66 @@ import pytest
 from tests.support import NOON, event, frame, rows_of, response
 from triage_prep.plans import daily_examples, response_store
 from triage_prep.sinks.keyed_table import KeyedTable
+from triage_prep.sources.tables import local_table
 
 SCHEMA = "key bigint, value string"
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2), {}
+def rows_scanned(result):
+    """Run ``result``, and count the rows that Parquet hands over from the row groups it reads."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=2), {}
     assert table.read().isEmpty() and table.next_version() == 0
-    for version in range(5):
+    for version in range(8):
         earlier = sorted(expected.items())
-        changes = {key: f"v{version}" for key in (0, version, version + 1)}
-        table.upsert(spark.createDataFrame(list(changes.items()), SCHEMA), version)
-        expected.update(changes)
+        changes, gone = {key: f"v{version}" for key in (0, version, version + 1)}, version - 4 or -9
+        rows = local_table(spark, changes.items(), SCHEMA)
+        stored = table.upsert(rows, version, deleted=local_table(spark, [(gone,)], "key bigint"))
+        expected = {key: value for key, value in (expected | changes).items() if key != gone}
+        assert rows_of(stored) == sorted(changes.items())
         assert rows_of(table.read(before=version)) == earlier
     assert rows_of(table.read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
-    wanted = spark.createDataFrame([(1,), (1,), (4,), (99,)], "key bigint")
-    assert rows_of(table.lookup(wanted, before=4)) == [(1, "v1"), (4, "v3")]
+    wanted = local_table(spark, [(4,), (4,), (7,), (1,), (99,)], "key bigint")
+    assert rows_of(table.lookup(wanted, before=7)) == [(4, "v4"), (7, "v6")]
     assert table.lookup(wanted.limit(0)).isEmpty()
 
 
+def test_after_forty_updates_folders_are_few_and_a_late_key_reads_little(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.enabled", "false")
+    table, folder_counts = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=4), []
+    for version in range(40):
+        keys = spark.range(1000 * version, 1000 * (version + 1), numPartitions=1)
+        table.upsert(keys.selectExpr("id AS key", "'new' AS value"), version)
+        folder_counts.append(len(list(tmp_path.iterdir())))
+    assert max(folder_counts) <= 9 and not table.superseded()
+
+    found = table.lookup(local_table(spark, [(3,), (39_999,)], "key bigint"))
+    # Without skipping, the range from the old key to the new one would be all 40,000 rows.
+    assert 0 < rows_scanned(found) < 4000
+    assert rows_of(found) == [(3, "new"), (39_999, "new")]
+
+
+def test_folders_of_another_run_are_listed_but_left(spark, tmp_path):
+    def table_in(folder):
+        return KeyedTable(spark, f"{tmp_path}/{folder}", SCHEMA, ["key"])
+
+    rows = local_table(spark, [(1, "one")], SCHEMA)
+    table_in("first").replace(rows, 0)
+    shutil.copytree(tmp_path / "first", tmp_path / "inherited")
+    for version in (1, 2, 3):
+        table_in("inherited").replace(rows, version)
+    assert [int(path.name[:10]) for path in sorted((tmp_path / "inherited").iterdir())] == [0, 2, 3]
+    assert table_in("inherited").superseded() == [f"{tmp_path}/inherited/0000000000-snapshot"]
+
+
 def test_half_written_update_is_invisible_and_written_over(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([(1, "kept")], SCHEMA), 0)

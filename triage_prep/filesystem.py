@@ -21,6 +21,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders in ``folder``, without those that Spark's readers skip."""
+    return glob(spark, f"{folder}/[^._]*")
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches ``pattern``."""
     store, location = _locate(spark, pattern)
@@ -65,7 +70,13 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        store.delete(location, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself during this run."""
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
 
 
 def publish_file(spark: SparkSession, staged: str, target: str) -> None:

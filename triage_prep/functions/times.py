@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 def utc_wall_clock(instant: Column) -> Column:
     """A zoned timestamp as the zone-less timestamp that a UTC clock shows."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def epoch_micros(moment: Column) -> Column:
+    """A zone-less timestamp as microseconds since 1970."""
+    return (_seconds_between(_epoch(), moment) * 10**6).cast("bigint")
 
 
 def hour_start(moment: Column) -> Column:
@@ -17,5 +21,12 @@ def hour_start(moment: Column) -> Column:
 
 def millis_between(start: Column, end: Column) -> Column:
     """Whole milliseconds from one zone-less timestamp to another, rounded down."""
-    seconds = (end - start).cast("interval second").cast("decimal(19, 6)")
-    return F.floor(seconds * 1000).cast("bigint")
+    return F.floor(_seconds_between(start, end) * 1000).cast("bigint")
+
+
+def _seconds_between(start: Column, end: Column) -> Column:
+    return (end - start).cast("interval second").cast("decimal(19, 6)")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

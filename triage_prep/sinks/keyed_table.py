@@ -1,112 +1,153 @@
-"""A Parquet table whose rows are replaced by key.
+"""A Parquet table whose rows are replaced or deleted by key.
 
 Rewriting a table for every update would cost its whole size each time. Instead, an update writes
 only its changed rows, to a folder numbered by the update, and readers take the newest row of each
-key. Every few updates the whole table is written as a snapshot, which bounds what a reader merges.
+key. Every few folders that cover equally many updates are merged into one, cut into files by key
+range. Over n updates, a reader thus merges about log n folders and a row is written log n times.
 
-A folder counts once Spark has marked it complete, so a stopped writer leaves no trace. Folders
-before a snapshot are left to the store's retention rules, since a reader may still be using them.
+A folder counts once Spark has marked it complete, so a stopped writer leaves no trace. A writer
+removes the folders that it wrote itself one update after they were superseded. Those of earlier
+runs are left to the store's retention rules; ``superseded`` lists them.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triage_prep import filesystem
+from triage_prep.functions.times import epoch_micros
 from triage_prep.operators.joins import join_lookup, size_in_bytes
 from triage_prep.sources.tables import local_table
 
-_COMPLETE_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot))/_SUCCESS")
+# A folder holds one update's changes, all changes since an earlier one, or the whole table.
+_COMPLETE_FOLDER = re.compile(r".*/((\d+)-(?:changes|since-(\d+)|(snapshot)))/_SUCCESS")
+
+_DELETED = "_deleted"
+
+# The folders that this process has made; it removes no others.
+_own_folders: set[str] = set()
 
 
 class _Folder(NamedTuple):
-    version: int
-    is_snapshot: bool
+    first: int
+    last: int
     path: str
 
+    @property
+    def updates(self) -> int:
+        return self.last - self.first + 1
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, with one row per value of ``keys``. It has one writer at a time.
 
-    Readers can ask for the table as it was ``before`` a version. An update that reads that way and
-    then writes that version gives the same table however often it is repeated.
+    Readers can ask for the table as it was ``before`` the latest update. An update that reads that
+    way and then writes that version gives the same table however often it is repeated.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 32
+    merge_every: int = 8
 
     def next_version(self) -> int:
         """The number after that of the last complete update."""
-        return max((folder.version + 1 for folder in self._folders()), default=0)
+        return max((folder.last + 1 for folder in self._folders()), default=0)
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, and return them as they were stored."""
-        changes = self._write(rows, version, "changes")
-        folders = self._live_folders(before=version + 1)
-        if len(folders) > self.snapshot_every:
-            whole = self._newest(self._history(folders))
-            self.replace(whole.repartitionByRange(*self.keys), version)
-        return self.spark.read.schema(self.schema).parquet(changes)
+    def upsert(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> DataFrame:
+        """Insert or replace ``rows``, drop the keys ``deleted``, and return ``rows`` as stored.
+
+        A key may occur once in the two together.
+        """
+        marked = rows.to(self._fields).withColumn(_DELETED, F.lit(None).cast("boolean"))
+        if deleted is not None:
+            marks = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
+            marked = marked.unionByName(marks, allowMissingColumns=True)
+        changes = self._write(marked, f"{version:010d}-changes")
+        self._merge_due(version)
+        self._expire(version)
+        return self._without_deleted(self._history([_Folder(version, version, changes)]))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, version, "snapshot")
+        self._write(rows.to(self._fields), f"{version:010d}-snapshot")
+        self._expire(version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key."""
-        folders = self._live_folders(before)
+        folders = _live(self._folders(before))
         if not folders:
             return self._no_rows()
         history = self._history(folders)
-        return self._newest(history) if len(folders) > 1 else history.drop("_version")
+        return self._without_deleted(self._newest(history) if len(folders) > 1 else history)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are among the keys.
+        """The current rows that match a row of ``wanted``, whose columns are the leading keys.
 
-        ``wanted`` is read twice, so it should be stored. The range of its first column is pushed
-        into the scan, which skips old files when that column grows over time.
+        ``wanted`` is read thrice, so it should be stored. Its first column, a number or a time,
+        goes into the scan as a few tight ranges, and Parquet skips what lies between them.
         """
-        folders = self._live_folders(before)
+        folders = _live(self._folders(before))
         if not folders:
             return self._no_rows()
-        wanted, first = wanted.distinct(), wanted.schema[0]
-        # As text, the two ends come back unchanged whatever their type and the local time zone.
-        ends = [end(first.name).cast("string") for end in (F.min, F.max)]
-        *ends, size = wanted.agg(*ends, size_in_bytes(wanted)).first()
-        in_range = F.col(first.name).between(*[F.lit(end).cast(first.dataType) for end in ends])
-        history = self._history(folders).where(in_range)
-        return self._newest(join_lookup(history, wanted, wanted.columns, lookup_bytes=size))
+        wanted = wanted.distinct()
+        in_ranges, size = _ranges_and_size(wanted)
+        history = self._history(folders).where(in_ranges)
+        found = join_lookup(history, wanted, wanted.columns, lookup_bytes=size)
+        return self._without_deleted(self._newest(found))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a repeat of its latest update needs."""
+        return self._superseded_before(self.next_version() - 1)
 
     @cached_property
     def _fields(self) -> T.StructType:
         return T.StructType.fromDDL(self.schema)
 
-    def _folders(self) -> list[_Folder]:
+    def _folders(self, before: int | None = None) -> list[_Folder]:
         markers = filesystem.glob(self.spark, f"{self.path}/*/_SUCCESS")
-        matches = filter(None, map(_COMPLETE_FOLDER.fullmatch, markers))
-        return sorted(_Folder(int(m[2]), m[3] == "snapshot", m[1]) for m in matches)
-
-    def _live_folders(self, before: int | None) -> list[_Folder]:
-        """The last snapshot and the changes after it."""
-        folders = [f for f in self._folders() if before is None or f.version < before]
-        start = max((i for i, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        return folders[start:]
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        folder = f"{self.path}/{version:010d}-{kind}"
-        ordered = rows.to(self._fields).sortWithinPartitions(*self.keys)
+        names = [match.groups() for match in map(_COMPLETE_FOLDER.fullmatch, markers) if match]
+        return [
+            _Folder(0 if is_whole else int(since or last), int(last), f"{self.path}/{name}")
+            for name, last, since, is_whole in names
+            if before is None or int(last) < before
+        ]
+
+    def _superseded_before(self, version: int) -> list[str]:
+        folders = self._folders(version)
+        return sorted(folder.path for folder in set(folders) - set(_live(folders)))
+
+    def _merge_due(self, version: int) -> None:
+        folders = _live(self._folders(version + 1))
+        for at, oldest in enumerate(folders):
+            if version + 1 - oldest.first >= self.merge_every * oldest.updates:
+                ranged = self._history(folders[at:]).repartitionByRange(*self.keys)
+                merged = self._newest(ranged).drop("_version")
+                # A deletion has to be remembered only while an older folder may have its key.
+                kept = merged if at else self._without_deleted(merged)
+                self._write(kept, f"{version:010d}-since-{oldest.first:010d}")
+                return
+
+    def _expire(self, version: int) -> None:
+        for folder in _own_folders.intersection(self._superseded_before(version)):
+            filesystem.remove_own_folder(self.spark, folder)
+            _own_folders.discard(folder)
+
+    def _write(self, rows: DataFrame, name: str) -> str:
+        folder = f"{self.path}/{name}"
+        ordered = rows.sortWithinPartitions(*self.keys)
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(folder)
+        _own_folders.add(folder)
         return folder
 
     def _no_rows(self) -> DataFrame:
@@ -114,11 +155,41 @@ class KeyedTable:
         return local_table(self.spark, [], self.schema).limit(0)
 
     def _history(self, folders: Sequence[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(f.path).withColumn("_version", F.lit(f.version)) for f in folders]
+        reader = self.spark.read.schema(f"{self.schema}, {_DELETED} boolean")
+        parts = [reader.parquet(f.path).withColumn("_version", F.lit(f.last)) for f in folders]
         return reduce(DataFrame.unionByName, parts)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         # A key has at most one row per live folder, so these windows are short.
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return history.withColumn("_age", age).where("_age = 1").select(*self._fields.names)
+        return history.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(_DELETED).isNull()).select(*self._fields.names)
+
+
+def _live(folders: Sequence[_Folder]) -> list[_Folder]:
+    """The fewest folders that cover all the updates, oldest first."""
+    live: list[_Folder] = []
+    for folder in sorted(folders, key=lambda folder: (-folder.last, folder.first)):
+        if not live or folder.last < live[-1].first:
+            live.append(folder)
+    return live[::-1]
+
+
+def _ranges_and_size(wanted: DataFrame) -> tuple[Column, int]:
+    """A condition that the values of the first column meet, and the bytes of all rows.
+
+    Values share a range if their distances from the median have the same sign and order of
+    magnitude. So there are at most 65 ranges, and a stray key doesn't widen that of the others.
+    """
+    field = wanted.schema[0]
+    key = F.col(field.name)
+    number = (epoch_micros(key) if field.dataType == T.TimestampNTZType() else key).cast("double")
+    distance = number - wanted.agg(F.percentile_approx(number, 0.5)).scalar()
+    groups = wanted.withColumn("_group", F.sign(distance) * F.ceil(F.log(4.0, F.abs(distance) + 1)))
+    # As text, the ends come back unchanged whatever their type and the local time zone.
+    ends = [end(key).cast("string") for end in (F.min, F.max)]
+    ranges = groups.groupBy("_group").agg(size_in_bytes(wanted), *ends).collect()
+    tests = [key.between(*[F.lit(end).cast(field.dataType) for end in row[2:]]) for row in ranges]
+    return reduce(or_, tests, F.lit(False)), sum(row[1] for row in ranges)

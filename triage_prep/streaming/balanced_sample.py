@@ -24,13 +24,22 @@ _KEY = "event_key"
 _SEEN = "seen_in_class"
 
 
+class QuotaRaised(ValueError):
+    """A sample can't grow beyond the size that it was kept at and still be uniform."""
+
+
 def start(
     events: DataFrame, job_dir: str, every: str | None = None, per_class: int = TARGET_PER_CLASS
 ) -> StreamingQuery:
     """Start keeping ``per_class`` usable events of each class in ``job_dir/sample``.
 
-    A restart may lower ``per_class`` but not raise it, since events that were left out are gone.
+    A restart may lower ``per_class``. Raising it is refused once events were left out: those are
+    gone, so the new places would all go to later events.
     """
+    classes = _sample(events.sparkSession, job_dir).read().groupBy(LABEL, _SEEN).count()
+    for label, seen, kept in classes.collect():
+        if kept < min(seen, per_class):
+            raise QuotaRaised(f"only {kept} of {seen} {label} events were kept; start a new job")
     return for_each_batch(usable_events(events), job_dir, partial(_update, per_class), every)
 
 

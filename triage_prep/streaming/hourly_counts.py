@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triage_prep.functions.times import hour_start
 from triage_prep.operators.cleaning import usable_events
 from triage_prep.schemas import EVENT_SCHEMA, LABEL
-from triage_prep.sinks.files import run_together
+from triage_prep.sinks.files import run_together, write_table
 from triage_prep.sinks.keyed_table import KeyedTable
 from triage_prep.streaming.common import first_deliveries, for_each_batch
 from triage_prep.workspace import checkpoint
@@ -49,7 +49,8 @@ def read(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, job_dir: str) -> DataFrame:
     """The usable events that weren't counted, each with its ``reason``."""
-    return _set_aside(spark, job_dir).read()
+    reader = spark.read.schema(f"{EVENT_SCHEMA}, reason string")
+    return reader.parquet(f"{job_dir}/set_aside", recursiveFileLookup=True)
 
 
 def _later_than(hours: int) -> Column:
@@ -61,10 +62,6 @@ def _counts(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/counts", schema, _KEYS)
 
 
-def _set_aside(spark: SparkSession, job_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{job_dir}/set_aside", f"{EVENT_SCHEMA}, reason string", ["event_id"])
-
-
 def _update(batch: DataFrame, batch_id: int, job_dir: str) -> None:
     spark, new_events = batch.sparkSession, checkpoint(batch)
     is_counted = F.col("set_aside").isNull()
@@ -80,6 +77,6 @@ def _update(batch: DataFrame, batch_id: int, job_dir: str) -> None:
 
     def set_aside() -> None:
         rows = new_events.where(~is_counted).select("set_aside.*")
-        _set_aside(spark, job_dir).upsert(rows, batch_id)
+        write_table(rows, f"{job_dir}/set_aside/{batch_id:010d}")
 
     run_together(spark, add_counts, set_aside)

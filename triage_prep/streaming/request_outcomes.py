@@ -3,7 +3,7 @@
 A request's match is its earliest response within five minutes of its being sent. Either side can
 reach the log days late, so a watermarked stream join would give up on rows that do match. Instead a
 request is stored at once as ``timed_out`` and corrected when a better match arrives, and a response
-that arrives before its request waits in a table of its own.
+that arrives before its request waits in a table of its own until then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +43,22 @@ def read(spark: SparkSession, job_dir: str) -> DataFrame:
     return _outcomes(spark, job_dir).read().drop("sent_at", "reply")
 
 
+def read_waiting(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The responses whose request hasn't been logged yet."""
+    return _waiting(spark, job_dir).read().select("request_id", "reply.response_id")
+
+
+def _waiting(spark: SparkSession, job_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{job_dir}/waiting", WAITING_SCHEMA, ["request_id", "reply"])
+
+
 def _outcomes(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/outcomes", OUTCOME_SCHEMA, ["request_id"])
 
 
 def _update(batch: DataFrame, batch_id: int, job_dir: str) -> None:
     spark, arrivals = batch.sparkSession, checkpoint(batch.distinct())
-    outcomes = _outcomes(spark, job_dir)
-    waiting = KeyedTable(spark, f"{job_dir}/waiting", WAITING_SCHEMA, ["request_id", "reply"])
+    outcomes, waiting = _outcomes(spark, job_dir), _waiting(spark, job_dir)
     sent_at, reply = F.col("sent_at"), F.col("reply")
 
     new_requests = arrivals.where(sent_at.isNotNull())
@@ -78,7 +86,7 @@ def _update(batch: DataFrame, batch_id: int, job_dir: str) -> None:
     run_together(
         spark,
         lambda: outcomes.upsert(updated, batch_id),
-        lambda: waiting.upsert(replies.where(sent_at.isNull()), batch_id),
+        lambda: waiting.upsert(replies.where(sent_at.isNull()), batch_id, deleted=waited),
     )
 
 

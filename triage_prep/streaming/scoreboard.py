@@ -4,6 +4,7 @@ The job stores the current verdict of each model on each example. A batch takes
 replaces off the scoreboard and adds its own, so the log is never scored again from the start.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triage_prep.functions.answers import UNPARSED
 from triage_prep.operators import scoring
-from triage_prep.operators.joins import prefilter
 from triage_prep.plans.response_store import newer_than_stored
 from triage_prep.sinks.files import run_together
 from triage_prep.sinks.keyed_table import KeyedTable
@@ -24,6 +24,7 @@ VERDICT_SCHEMA = """
     example_id bigint, model string, created_at timestamp_ntz, response_id bigint, actual string,
     predicted string
 """
+KEY_SCHEMA = "example_id bigint, actual string"
 BOARD_SCHEMA = "model string, scored bigint, correct bigint, unparsed bigint, accuracy double"
 
 
@@ -31,7 +32,9 @@ def start(
     responses: DataFrame, examples: DataFrame, job_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Start scoring responses against a fixed set of valid examples, which is parsed only once."""
-    answer_key = checkpoint(classified(examples).select("example_id", "actual"))
+    answer_key = KeyedTable(examples.sparkSession, f"{job_dir}/answers", KEY_SCHEMA, ["example_id"])
+    answers = checkpoint(classified(examples).select("example_id", "actual"))
+    answer_key.replace(answers.repartitionByRange("example_id"), 0)
     return for_each_batch(responses, job_dir, partial(_update, answer_key), every)
 
 
@@ -44,11 +47,12 @@ def _board(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/scoreboard", BOARD_SCHEMA, ["model"])
 
 
-def _update(answer_key: DataFrame, batch: DataFrame, batch_id: int, job_dir: str) -> None:
+def _update(answer_key: KeyedTable, batch: DataFrame, batch_id: int, job_dir: str) -> None:
     spark = batch.sparkSession
     verdicts = KeyedTable(spark, f"{job_dir}/verdicts", VERDICT_SCHEMA, scoring.PAIR)
     board = _board(spark, job_dir)
-    scored = checkpoint(scoring.score(batch, prefilter(answer_key, batch.select("example_id"))))
+    asked = checkpoint(batch.select("example_id").distinct())
+    scored = checkpoint(scoring.score(batch, replace(answer_key, spark=spark).lookup(asked)))
     changes = checkpoint(newer_than_stored(scored, verdicts, batch_id))
 
     added = _points(F.struct("actual", "predicted"))
