@@ -82,6 +82,16 @@ def test_length_sample_is_one_percent_whatever_the_layout(spark, data_dir, tmp_p
     assert rows_of(draws.message_length_sample(spark, scattered)) == sample
 
 
+def test_length_sample_gives_floods_and_clumps_of_copies_their_share(spark, tmp_path):
+    ids = [*[-1] * 30_000, *[-2 - n for n in range(100)] * 200, *range(50_000)]
+    events = [event(n, message="x" * (20 + n % 2)) for n in ids]
+    sample = draws.message_length_sample(spark, write_tables(tmp_path, security_events=events))
+    kept = Counter(row.event_id for row in sample.collect())
+    clumps = [count for event_id, count in kept.items() if event_id < -1]
+    assert near_expectation(kept[-1], 300) and near_expectation(kept.total(), 1000)
+    assert near_expectation(sum(clumps), 200) and max(clumps) < 12
+
+
 def test_twenty_samples_include_the_rarest_class(spark, odd_dir, tmp_path):
     sample = draws.sample_instruction_examples(spark, odd_dir, str(tmp_path)).collect()
     assert sorted(row.sample_no for row in sample) == list(range(1, 21))

@@ -4,18 +4,24 @@ Events with the same label and length look alike in that report, so it is drawn
 and no event is shuffled for it. Which events stand behind its lines is only worked out on request.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triage_prep.functions.hashing import random_fraction, random_long
 from triage_prep.operators.examples import SAMPLE_SEED
 from triage_prep.operators.joins import join_lookup
 from triage_prep.operators.sampling import Strata, lowest_tickets
-from triage_prep.operators.tickets import COPIES, count_copies, issue_tickets, tickets_from_counts
+from triage_prep.operators.tickets import COPIES, count_copies, tickets_from_counts
 from triage_prep.schemas import LABEL, MESSAGE_LENGTH
 from triage_prep.workspace import checkpoint
 
 FRACTION = 0.01
 
+# A shortlist has this many events per wanted one, and this many more. One that still falls short,
+# which is all but impossible, fails the draw.
+_SHORTLIST_FACTOR = 4
+_SHORTLIST_SPARE = 64
+
 _CELL = [LABEL, MESSAGE_LENGTH]
 
 
@@ -30,13 +36,39 @@ def sample_lengths(counts: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
 
 
 def sample_events(cleaned: DataFrame, key: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """The rows of ``sample_lengths``, each with the ``key`` of a random event that it fits."""
-    counts = count_lengths(cleaned)
+    """The rows of ``sample_lengths``, each with the ``key`` of a random event that it fits.
+
+    Of each label and length, a hash filter on the keys shortlists a few times as many events as are
+    wanted, and only these are shuffled and drawn from. Copies pass such a filter together, so it
+    opens as much wider as an average event of that label and length has copies.
+    """
+    sizes = F.count("*").alias(COPIES), _copies_per_row(key, seed).alias("clumping")
+    counts = checkpoint(cleaned.groupBy(*_CELL).agg(*sizes))
     sampled = sample_lengths(counts, seed).groupBy(*_CELL).agg(F.count("*").alias("wanted"))
-    cells = sampled.join(counts.withColumnRenamed(COPIES, "events"), _CELL)
+    enough = F.col("clumping") * (_SHORTLIST_FACTOR * F.col("wanted") + _SHORTLIST_SPARE)
+    listed = F.least(enough, F.col(COPIES))
+    cells = sampled.join(counts, _CELL).select(
+        *_CELL, "wanted", listed.alias("listed"), (listed / F.col(COPIES)).alias("share")
+    )
     # The join would clean each message a second time to check a nullable length for null.
     length = F.coalesce(MESSAGE_LENGTH, F.lit(0)).alias(MESSAGE_LENGTH)
     events = join_lookup(cleaned.select(key, LABEL, length), cells, _CELL)
-    strata = Strata.of(_CELL, F.col("events"), F.col("wanted"))
-    tickets = issue_tickets(events, key, seed, strata.high)
-    return lowest_tickets(tickets, strata).select(key, *_CELL)
+    shortlist = events.where(random_fraction("shortlist", seed, key) < F.col("share"))
+    strata = Strata.of(_CELL, F.col("listed"), F.col("wanted"))
+    tickets = tickets_from_counts(checkpoint(count_copies(shortlist)), key, seed, strata.high)
+    return lowest_tickets(checkpoint(tickets), strata).select(key, *_CELL)
+
+
+def _copies_per_row(key: str, seed: int) -> Column:
+    """An aggregate that estimates how many rows share the key of an average row.
+
+    Give each key a random weight around zero: the square of the rows' total weight is expected to
+    be in proportion to the sum of the keys' squared counts (Alon, Matias and Szegedy, "The space
+    complexity of approximating the frequency moments", 1996). This is the mean of twelve such
+    tries.
+    """
+    hashes = [random_long("clumping", seed + number, key) for number in range(3)]
+    weights = [F.shiftright(F.shiftleft(h, skip), 48) for h in hashes for skip in (0, 16, 32, 48)]
+    mean_square = sum(F.pow(F.sum(weight), 2) for weight in weights) / len(weights)
+    weight_variance = 2**32 / 12
+    return F.greatest(mean_square / weight_variance / F.count("*"), F.lit(1))
