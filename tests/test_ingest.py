@@ -2,17 +2,29 @@
 
 import csv
 import io
+import random
 import shutil
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import UPLOADS
-from tests.support import NOON, arrow_table, event, in_order, rows_of, stored_rows, write_file
+from tests.support import (
+    NOON,
+    arrow_table,
+    event,
+    frame,
+    in_order,
+    rows_of,
+    stored_rows,
+    write_file,
+)
 from triage_prep.plans import ingest
 from triage_prep.schemas import EVENT_COLUMNS
 from triage_prep.sources.events import as_text, conform, describe_columns
+from triage_prep.sources.uploads import parse_csv_files, parse_uploads
 
 csv.field_size_limit(2**24)
 
@@ -102,3 +114,28 @@ def test_tree_keeps_every_column_and_skips_stray_files(spark, tmp_path):
         (date(2025, 3, 4), 2, 0, 0),
         (date(2025, 3, 5), 1, 1, 1),
     ]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(700, 10_000), (2**20, 7)])
+def test_files_read_in_splits_give_the_rows_of_the_table(
+    spark, settings, tmp_path, split_bytes, batch_lines
+):
+    settings("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_lines))
+    draw, header = random.Random(0), 'label_binary,"x\ny",message_sanitized\n'
+    # Made-up noise, full of stray quotes and line breaks.
+    noise = "".join(draw.choices(['"', '""', ",", ",", "\n", "\r\n", "é\x00\\", "a"], k=6000))
+    long_field = 'a,b,"' + 'say ""hi"",\n\n' * 200 + '"\nlast,,one'
+    contents = {name: text for name, text in UPLOADS.items() if text and name != "long.csv"}
+    contents |= {"noise.csv": f'{header}{noise}a"\n', "a b.csv": header + long_field}
+    contents["blank.csv"] = "\n\r\n"
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    uploads = [{"file_id": 0, "file_name": n, "content": text} for n, text in contents.items()]
+    expected = parse_uploads(frame(spark, "upload_files", uploads))
+    name = F.url_decode(F.substring_index("file_name", "/", -1))
+    parsed = parse_csv_files(spark, str(tmp_path)).withColumn("file_name", name)
+    # A refused file stays where it is, so its whole text isn't repeated in the quarantine.
+    of_records = {"file_id": F.lit(0), "rejected": F.expr("IF(record_no IS NULL, '', rejected)")}
+    assert rows_of(parsed.withColumns(of_records)) == rows_of(expected.withColumns(of_records))

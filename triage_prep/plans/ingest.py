@@ -10,33 +10,56 @@ from triage_prep.schemas import EVENT_COLUMNS
 from triage_prep.sinks.files import write_table
 from triage_prep.sources.events import describe_columns, read_event_files, union_exports
 from triage_prep.sources.tables import read_table
-from triage_prep.sources.uploads import parse_uploads, with_headers
+from triage_prep.sources.uploads import parse_csv_files, parse_uploads, with_headers
 from triage_prep.workspace import new_folder
 
 EXPORT_TABLES = ("security_events", "legacy_events")
 
+_QUARANTINE_COLUMNS = ("file_id", "file_name", "record_no", "reason", "rejected")
 
-def land_uploads(uploads: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write the accepted records of CSV uploads as raw events, and the rest with a reason.
 
-    Both folders are replaced, so landing the same uploads again adds no rows. Give each delivery
-    its own folder in the raw tree: the main job reads folders at any depth.
+def land_records(parsed: DataFrame, raw_dir: str, quarantine_dir: str, key: Column) -> DataFrame:
+    """Write accepted CSV records as raw events beside their ``key``, and the rest with a reason.
+
+    Both folders are replaced, so landing the same records again adds no rows.
     """
-    records = parse_uploads(uploads).persist()
+    records = parsed.persist()
     try:
         accepted = F.col("reason").isNull()
-        landed = write_table(records.where(accepted).select("file_id", *EVENT_COLUMNS), raw_dir)
-        write_table(records.where(~accepted).drop(*EVENT_COLUMNS), quarantine_dir)
+        landed = write_table(records.where(accepted).select(key, *EVENT_COLUMNS), raw_dir)
+        write_table(records.where(~accepted).select(*_QUARANTINE_COLUMNS), quarantine_dir)
         return landed
     finally:
         records.unpersist()
 
 
+def land_upload_folder(
+    spark: SparkSession, root: str, raw_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """Land the ``*.csv`` files below ``root`` as the folder ``raw_dir``, each by its own header.
+
+    Give each delivery its own folder in the raw tree: the main job reads folders at any depth.
+    """
+    return land_records(parse_csv_files(spark, root), raw_dir, quarantine_dir, F.col("file_id"))
+
+
+def land_export(spark: SparkSession, csv_file: str, raw_root: str) -> DataFrame:
+    """Land one CSV export of any size in a raw tree, where typed exports may lie as well.
+
+    ``dataset.csv`` becomes the folder ``landed/dataset.csv``, and its rejected records go to
+    ``_quarantine/dataset.csv``, which readers of the tree skip. An id that is no number is null.
+    """
+    name = csv_file.rpartition("/")[2]
+    parsed = parse_csv_files(spark, csv_file, ("event_id", *EVENT_COLUMNS), pattern="*")
+    folders = f"{raw_root}/landed/{name}", f"{raw_root}/_quarantine/{name}"
+    return land_records(parsed, *folders, F.col("event_id").try_cast("bigint"))
+
+
 def land_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the uploaded CSV exports into raw Parquet events, setting bad input aside."""
     output = output or new_folder(spark, "landed-uploads")
-    uploads = read_table(spark, data_dir, "upload_files")
-    return land_uploads(uploads, f"{output}/raw", f"{output}/quarantine")
+    records = parse_uploads(read_table(spark, data_dir, "upload_files"))
+    return land_records(records, f"{output}/raw", f"{output}/quarantine", F.col("file_id"))
 
 
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

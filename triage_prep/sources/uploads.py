@@ -1,31 +1,21 @@
 """CSV event exports that sites upload, each read by its own header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage_prep.functions import csv_text
 from triage_prep.functions.columns import with_costly_column
+from triage_prep.operators.joins import join_lookup, measure
 from triage_prep.schemas import ESSENTIAL_COLUMNS, EVENT_COLUMNS, UNKNOWN
-
-
-def read_upload_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as rows of ``file_id`` (a hash of the path), name and content."""
-    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").cast("string"),
-    )
+from triage_prep.sources.csv_files import read_records
+from triage_prep.workspace import checkpoint
 
 
 def with_headers(uploads: DataFrame) -> DataFrame:
     """The ``*.csv`` uploads with ``header``, their lower-cased column names, and ``loadable``."""
-    fields = csv_text.raw_fields(csv_text.first_record(F.col("content")))
-    names = F.transform(fields, lambda field: F.lower(csv_text.unquote(field)))
-    files = uploads.where(F.col("file_name").endswith(".csv"))
-    files = with_costly_column(files, "header", F.coalesce(names, F.array().cast("array<string>")))
-    lacking = F.array_except(F.lit(list(ESSENTIAL_COLUMNS)), "header")
-    return files.withColumn("loadable", F.size(lacking) == 0)
+    return _with_header(uploads.where(F.col("file_name").endswith(".csv")))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -34,27 +24,66 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Accepted records have the sixteen event columns and a null ``reason``. The others have their
     ``reason`` and their original text as ``rejected``; ``record_no`` is null for a whole file.
     """
-    files = with_headers(uploads)
-    positions = [F.array_position("header", name).cast("int") for name in EVENT_COLUMNS]
-    file_problem = F.when(F.size("header") == 0, "empty_file").when(
-        ~F.col("loadable"), "missing_essential_column"
-    )
-    pieces = F.when(F.col("loadable"), csv_text.records(F.col("content")))
+    files = _layouts(with_headers(uploads), EVENT_COLUMNS)
+    pieces = F.when(F.col("file_problem").isNull(), csv_text.records(F.col("content")))
+    each_piece = F.posexplode(F.coalesce(pieces, F.array("content"))).alias("record_no", "record")
     records = (
-        files.select(
-            "file_id",
-            "file_name",
-            F.size("header").alias("width"),
-            F.array(*positions).alias("positions"),
-            file_problem.alias("file_problem"),
-            F.coalesce(pieces, F.array("content")).alias("pieces"),
-        )
-        .select("*", F.posexplode("pieces").alias("record_no", "record"))
+        files.select("*", each_piece)
         .where(F.col("file_problem").isNotNull() | (F.col("record_no") > 0))
-        .drop("pieces")
+        .drop("content")
         # One upload can hold most of the records; share out the work on its fields.
         .repartition("file_id", "record_no")
     )
+    return _parse_records(records, EVENT_COLUMNS)
+
+
+def parse_csv_files(
+    spark: SparkSession, root: str, columns: Sequence[str] = EVENT_COLUMNS, pattern: str = "*.csv"
+) -> DataFrame:
+    """The rows of ``parse_uploads`` for real files of any size, none of which is ever held whole.
+
+    ``file_id`` is a hash of a file's path, and a refused file has just its header as ``rejected``.
+    """
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    path = F.col("_metadata.file_path")
+    # Without the content column, this reader only lists the files.
+    listed = spark.read.format("binaryFile").load(root, **options)
+    names = listed.select(F.xxhash64(path).alias("file_id"), path.alias("file_name"))
+    records = read_records(spark, root, **options)
+    tops = names.join(records.headers.withColumnRenamed("record", "content"), "file_id", "left")
+    files = checkpoint(_layouts(_with_header(tops), columns))
+
+    loadable = files.where(F.col("file_problem").isNull()).drop("content")
+    refused = files.where(F.col("file_problem").isNotNull()).withColumnRenamed("content", "record")
+    body = join_lookup(records.body, loadable, ["file_id"], lookup_bytes=measure(loadable))
+    return _parse_records(body.unionByName(refused, allowMissingColumns=True), columns)
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    fields = csv_text.raw_fields(csv_text.first_record(F.col("content")))
+    names = F.transform(fields, lambda field: F.lower(csv_text.unquote(field)))
+    files = with_costly_column(files, "header", F.coalesce(names, F.array().cast("array<string>")))
+    lacking = F.array_except(F.lit(list(ESSENTIAL_COLUMNS)), "header")
+    return files.withColumn("loadable", F.size(lacking) == 0)
+
+
+def _layouts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a file's header: its ``width``, the ``positions`` of ``columns``, or its problem."""
+    file_problem = F.when(F.size("header") == 0, "empty_file").when(
+        ~F.col("loadable"), "missing_essential_column"
+    )
+    positions = [F.array_position("header", name).cast("int") for name in columns]
+    return files.select(
+        "file_id",
+        "file_name",
+        "content",
+        F.size("header").alias("width"),
+        F.array(*positions).alias("positions"),
+        file_problem.alias("file_problem"),
+    )
+
+
+def _parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_good_file = F.col("file_problem").isNull()
     fields = F.when(in_good_file, csv_text.raw_fields(F.col("record")))
     wrong_width = F.when(F.size("fields") != F.col("width"), "wrong_field_count")
@@ -64,14 +93,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     return checked.select(
         "file_id",
         "file_name",
-        F.when(in_good_file, F.col("record_no")).alias("record_no"),
+        F.when(in_good_file, F.col("record_no").cast("bigint")).alias("record_no"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("record")).alias("rejected"),
-        *[_event_value(index).alias(name) for index, name in enumerate(EVENT_COLUMNS)],
+        *[_value(index).alias(name) for index, name in enumerate(columns)],
     )
 
 
-def _event_value(index: int) -> Column:
+def _value(index: int) -> Column:
     position = F.col("positions")[index]
     field = F.get("fields", position - 1)
     return F.when(position == 0, UNKNOWN).when(~field.isin("", '""'), csv_text.unquote(field))
