@@ -2,16 +2,20 @@
 
 import itertools
 import json
+import random
 import re
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.odd_rows import FULL_EVENT
 from tests.support import event, frame
 from triage_prep.functions import answers, hashing, prompts, text, times
+from triage_prep.functions.columns import shown
 from triage_prep.operators.cleaning import clean
 from triage_prep.operators.examples import with_example
+from triage_prep.sources.events import as_text
 
 
 def applied(spark, function, values, kind="string"):
@@ -57,6 +61,42 @@ def test_null_fields_keep_their_caption(spark):
     )
 
 
+def test_the_three_answers_in_full(spark):
+    assert applied(spark, answers.answer_for, ["benign", "suspicious", "malicious"]) == [
+        "Classification: benign\nRisk level: low\nExplanation: The event does not show strong"
+        " indicators of compromise based on the available fields. No high-risk lifecycle stage or"
+        " confirmed malicious behavior is evident from this record alone.\nRecommended action: No"
+        " immediate escalation is required. Continue monitoring for repeated or correlated"
+        " activity.",
+        "Classification: suspicious\nRisk level: medium\nExplanation: The event contains indicators"
+        " that require analyst review, such as suspicious behavior, elevated severity, matched"
+        " detection logic, or possible attack lifecycle context.\nRecommended action: Correlate"
+        " this event with authentication, endpoint, and network activity. Escalate if related"
+        " events, privileged accounts, or repeated attempts are observed.",
+        "Classification: malicious\nRisk level: high\nExplanation: The event is associated with"
+        " high-confidence malicious behavior or attack activity. The available fields suggest"
+        " potential compromise, exploitation, lateral movement, or other incident-level behavior."
+        "\nRecommended action: Escalate to incident response, review affected hosts and accounts,"
+        " block related indicators, and preserve evidence.",
+    ]
+
+
+def test_doubles_are_shown_in_their_fewest_digits(spark):
+    spelled = {2e23: "2.0E23", -1e23: "-1.0E23", 2.0**-44: "5.684341886080802E-14", 1e7: "1.0E7"}
+    spelled |= {0.95: "0.95", 3.0: "3.0", 2.5e-4: "2.5E-4", float("inf"): "Infinity", None: None}
+    events = frame(spark, "security_events", [event(1, suspicion_score=x) for x in spelled])
+    assert [row.suspicion_score for row in as_text(events).collect()] == [*spelled.values()]
+    lines = events.select(prompts.event_text(["Suspicion score"])).collect()
+    assert [line for (line,) in lines] == [f"Suspicion score: {x or ''}" for x in spelled.values()]
+
+    draw = random.Random(0)
+    digits = [draw.randrange(1, 10 ** draw.randint(1, 17)) for _ in range(5000)]
+    values = [float(f"{number}e{draw.randint(-40, 40)}") for number in digits]
+    for value, got in zip(values, applied(spark, lambda _: shown("value"), values, "double")):
+        ours, fewest = (len(Decimal(x).normalize().as_tuple().digits) for x in (got, repr(value)))
+        assert float(got) == value and ours == fewest
+
+
 def test_answers_read_back_as_they_were_written(spark):
     def read_back(label):
         return F.struct(*answers.answer_fields(answers.answer_for(label)).values())

@@ -134,4 +134,4 @@ def test_negative_quota_is_refused(rows):
 @pytest.mark.parametrize("claimed_size", [10_000, 90_000])
 def test_wrong_sizes_fail_instead_of_giving_a_wrong_count(rows, claimed_size):
     with pytest.raises(SparkRuntimeException, match="did the rows change"):
-        sampling.draw_rows(rows, "key", "stratum", {"big": claimed_size}, 3000, seed=1)
+        sampling.draw_rows(rows, "key", "stratum", {"big": claimed_size}, 3000, seed=1).collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triage_prep.functions.answers import UNCLASSIFIED, answer_class
-from triage_prep.functions.prompts import example_prompt, training_text
+from triage_prep.functions.prompts import RESPONSE_HEADING, example_prompt, training_text
 from triage_prep.functions.text import word_count
 from triage_prep.operators.tokenizer import Vocabulary
 
@@ -33,9 +33,13 @@ def truncation_losses(
         "split",
         answer_class(F.col("output"), default=UNCLASSIFIED).alias("label"),
         vocabulary.token_count(training_text()).alias("tokens"),
-        vocabulary.token_count(example_prompt()).alias("prompt_tokens"),
+        example_prompt().alias("prompt"),
     )
     tokens = F.col("tokens")
+    # The answer changes only how the prompt's last word is cut, so a text well below the limit has
+    # a prompt below it, and needs no second count.
+    near_limit = F.when(tokens + len(RESPONSE_HEADING) >= limit, F.col("prompt"))
+    counted = counted.withColumn("prompt_tokens", vocabulary.token_count(near_limit))
     return counted.groupBy("split", "label").agg(
         F.count("*").alias("examples"),
         F.sum(tokens).alias("total_tokens"),

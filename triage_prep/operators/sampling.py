@@ -141,8 +141,9 @@ def fetch_rows(
 
     Rows with one ``key`` must be equal, keys must be short, and ``at_most`` bounds the tickets.
     """
-    tickets = checkpoint(tickets.select(key, COPY_NO, PRIORITY))
+    tickets = tickets.select(key, COPY_NO, PRIORITY)
     if at_most > MAX_BROADCAST_TICKETS:
+        tickets = checkpoint(tickets)
         return salted_join(tickets, prefilter(rows, tickets.select(key)).distinct(), [key], "inner")
     wanted = rows if unique else rows.join(F.broadcast(tickets), key, "left_semi").distinct()
     return wanted.join(F.broadcast(tickets), key)

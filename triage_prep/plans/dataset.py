@@ -10,7 +10,7 @@ that was stopped is repaired by running it again.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -38,11 +38,12 @@ from triage_prep.sources.events import (
     as_text,
     conform,
     read_event_files,
+    read_exports,
     require_columns,
 )
 from triage_prep.sources.examples import read_split_folders, split_folder, with_example_ids
 from triage_prep.sources.reports import read_report
-from triage_prep.sources.tables import table_path
+from triage_prep.sources.tables import local_table, read_json_lines, table_path
 from triage_prep.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
@@ -88,15 +89,18 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Dataset:
-    """The stored results of the scans: usable events per label and length, and the examples."""
+    """The results of the scans: the stored lengths and examples, and their counts per label."""
 
     length_counts: DataFrame
     examples: DataFrame
+    class_sizes: Mapping[str, int]
+    # By split and label.
+    example_counts: Mapping[tuple[str, str], int]
     recipe: Recipe
 
     def split_counts(self) -> DataFrame:
         """Examples per split and label."""
-        return self.examples.groupBy("split", LABEL).count()
+        return self._report("split_counts", [(*cell, n) for cell, n in self.example_counts.items()])
 
     def write_split(self, output_dir: str, split: str) -> None:
         """Write one split's folder, with the classes mixed in a repeatable random order."""
@@ -111,11 +115,10 @@ class Dataset:
 
     def write_reports(self, reports_dir: str) -> None:
         """Write the four CSV reports and the file of sample examples."""
-        counts = {
-            "label_distribution_before": _class_sizes(self.length_counts),
-            "label_distribution_after": self.examples.groupBy(LABEL).count(),
-            "split_counts": self.split_counts(),
-        }
+        drawn = wanted_counts(self.recipe.target_per_class, self.class_sizes)
+        sizes = {"label_distribution_before": self.class_sizes, "label_distribution_after": drawn}
+        counts = {name: self._report(name, by_label.items()) for name, by_label in sizes.items()}
+        counts["split_counts"] = self.split_counts()
         lengths = sample_lengths(self.length_counts).hint("rebalance")
         samples = examples.showcase(self.examples, _KEY, COPY_NO).select(*EXAMPLE_FIELDS, LABEL)
         files.run_together(
@@ -128,11 +131,15 @@ class Dataset:
             partial(files.write_json_lines, samples, f"{reports_dir}/{SAMPLES_FOLDER}"),
         )
 
+    def _report(self, name: str, rows: Iterable[Sequence]) -> DataFrame:
+        schema = ", ".join(map(" ".join, REPORT_SCHEMAS[name].items()))
+        return local_table(self.examples.sparkSession, rows, schema)
+
 
 def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dataset:
     """Clean, balance, split and render the events of one or more exports of any column types."""
     if recipe.id_column and len(exports) > 1:
-        raise ValueError("exports number their events independently; use id_column with only one")
+        raise UnreliableIds("several exports number their events independently")
     keyed = reduce(DataFrame.unionByName, [_keyed(export, recipe.id_column) for export in exports])
     usable = cleaning.usable_events(keyed)
 
@@ -146,9 +153,11 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
-    if stored.count() != sum(wanted_counts(recipe.target_per_class, sizes).values()):
+    counts = {row[:2]: row["count"] for row in stored.groupBy("split", LABEL).count().collect()}
+    per_class = {label: sum(counts.get((split, label), 0) for split in SPLITS) for label in sizes}
+    if per_class != wanted_counts(recipe.target_per_class, sizes):
         raise UnreliableIds("events changed during the build, lack an id or differ under one id")
-    return Dataset(length_counts, stored, recipe)
+    return Dataset(length_counts, stored, sizes, counts, recipe)
 
 
 def build_dataset(
@@ -160,8 +169,8 @@ def build_dataset(
 ) -> Dataset:
     """Build a data set from the Parquet trees ``inputs``, and write its splits and reports.
 
-    Files within one tree may differ in their columns; exports that differ in a column's type go
-    into separate trees. An export without labels or messages is refused before anything is written.
+    Files may differ in their columns and in those columns' types. An export without labels or
+    messages is refused before anything is written.
     """
     replaced = [f"{output_dir}/{split}" for split in SPLITS]
     replaced += [f"{reports_dir}/{report}" for report in (*REPORT_SCHEMAS, SAMPLES_FOLDER)]
@@ -169,8 +178,9 @@ def build_dataset(
     for root in [inputs] if isinstance(inputs, str) else inputs:
         if any(filesystem.overlap(spark, root, folder) for folder in replaced):
             raise UnusableExport(f"the build would overwrite folders of its input {root}")
-        exports.append(read_event_files(spark, root))
-        log.info("columns of %s: %s", root, exports[-1].dtypes)
+        for export in read_exports(spark, root):
+            log.info("columns in %s: %s", root, export.dtypes)
+            exports.append(export)
     dataset = draw_dataset(exports, recipe)
 
     set_status(spark, output_dir, WRITING)
@@ -197,7 +207,7 @@ def require_complete(spark: SparkSession, output_dir: str) -> None:
 
 def read_examples_file(spark: SparkSession, path: str, split: str) -> DataFrame:
     """A sound JSON-lines file or folder, with its split and the label that each output names."""
-    return spark.read.json(path, EXAMPLE_SCHEMA, mode="FAILFAST").select(
+    return read_json_lines(spark, path, EXAMPLE_SCHEMA).select(
         F.lit(split).alias("split"), answer_class(F.col("output")).alias(LABEL), *EXAMPLE_FIELDS
     )
 

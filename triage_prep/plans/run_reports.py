@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triage_prep.operators.distributions import histogram
 from triage_prep.operators.examples import TARGET_PER_CLASS
+from triage_prep.operators.joins import join_lookup, measure
 from triage_prep.plans.dataset import build_from_table
 from triage_prep.schemas import LABEL, REPORT_SCHEMAS
 from triage_prep.sinks.files import run_together, write_csv, write_table
@@ -67,8 +68,10 @@ def report_figure_data(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "figure-data")
     files = read_table(spark, data_dir, "report_files")
     missing = shard_counts(files).where(F.col("files") == 0)
-    errors = missing.select("run_id", F.col("report").alias("missing_report"))
-    bars = figure_bars(report_lines(files)).join(errors, "run_id", "left_anti")
+    errors = checkpoint(missing.select("run_id", F.col("report").alias("missing_report")))
+    failed_runs = errors.groupBy("run_id").agg(F.count("*").alias("missing"))
+    marked = join_lookup(files, failed_runs, ["run_id"], "left", measure(errors))
+    bars = figure_bars(report_lines(marked.where(F.col("missing").isNull())))
     written, _ = run_together(
         spark,
         lambda: write_table(bars, f"{output}/figures"),

@@ -3,15 +3,19 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triage_prep.functions.columns import as_rows
+from triage_prep import filesystem
+from triage_prep.functions.columns import as_rows, shown
 from triage_prep.functions.times import utc_wall_clock
 from triage_prep.schemas import ESSENTIAL_COLUMNS, EVENT_COLUMNS, UNKNOWN
 from triage_prep.sources.tables import read_table
 
+_TREE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+
 
 class UnusableExport(ValueError):
     """No sound data set can be built from this export, for example because it has no labels."""
@@ -19,8 +23,22 @@ class UnusableExport(ValueError):
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.parquet`` file at any depth below ``root``, with the columns of all of them."""
-    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    return reader.parquet(root, mergeSchema=True)
+    return spark.read.parquet(root, mergeSchema=True, **_TREE_OPTIONS)
+
+
+def read_exports(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The ``*.parquet`` files below ``root``, as one table if their columns' types agree.
+
+    Otherwise, as when landed text lies beside a typed export, each entry of the folder is read as a
+    tree of its own.
+    """
+    try:
+        return [read_event_files(spark, root)]
+    except Py4JJavaError as error:
+        entries = [p for p in filesystem.visible_entries(spark, root) if _has_data(spark, p)]
+        if "CANNOT_MERGE_" not in str(error) or not entries:
+            raise
+    return [export for entry in entries for export in read_exports(spark, entry)]
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +74,9 @@ def conform(export: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def as_text(events: DataFrame) -> DataFrame:
     """Conformed events with every event column as the text that a prompt shows."""
-    return events.withColumns({name: F.col(name).cast("string") for name in EVENT_COLUMNS})
+    doubles = [name for name, kind in events.dtypes if kind == "double"]
+    texts = {c: shown(c) if c in doubles else F.col(c).cast("string") for c in EVENT_COLUMNS}
+    return events.withColumns(texts)
 
 
 def union_exports(exports: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -93,6 +113,10 @@ def describe_columns(export: DataFrame) -> DataFrame:
     return counts.select(as_rows(map(description, dict.fromkeys([*EVENT_COLUMNS, *fields]))))
 
 
+def _has_data(spark: SparkSession, root: str) -> bool:
+    return bool(spark.read.format("binaryFile").load(root, **_TREE_OPTIONS).inputFiles())
+
+
 def _fields_by_name(export: DataFrame) -> dict[str, T.StructField]:
     return {field.name.lower(): field for field in export.schema}
 
