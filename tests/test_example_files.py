@@ -17,7 +17,10 @@ from tests.support import (
 )
 from triage_prep.plans import deliveries, prompting, training_data
 from triage_prep.plans.training_data import Subset
+from triage_prep.sinks.files import read_json_by_value
 from triage_prep.sources.examples import read_example_lines, read_examples
+from triage_prep.sources.requests import parse_requests
+from triage_prep.sources.tables import read_json_lines, read_table
 
 
 def fields_of(example):
@@ -128,3 +131,40 @@ def test_every_model_name_gets_a_folder_of_its_own(spark, tmp_path):
     prompting.export_inference_requests(spark, folder, f"{tmp_path}/out")
     written = [json_lines(path) for path in (tmp_path / "out").glob("model=*")]
     assert sorted(body["model"] for (body,) in written) == sorted(names)
+
+
+def test_any_split_name_can_be_read_back_from_the_hintless_files(spark, tmp_path):
+    names = ["train", "prüfung", "", "a/b=c", "007", "x" * 300]
+    lines = [example_line(n, split=name, text=str(n)) for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, example_lines=lines)
+    deliveries.drop_label_hints(spark, folder, f"{tmp_path}/out")
+    written = read_json_by_value(spark, f"{tmp_path}/out", "split", "input string")
+    assert rows_of(written) == [(str(n), name) for n, name in enumerate(names)]
+
+
+def test_huge_deep_and_many_digit_json_is_sound(spark, tmp_path):
+    huge = "x" * 21_000_000
+    extras = ['"extra":' + "[" * 1100 + "]" * 1100, '"extra":' + "7" * 1100]
+    members = [f'"input":"{huge}","prompt":"{huge}"']
+    members += [f'"input":"","prompt":"",{extra}' for extra in extras]
+    texts = [f'{{"instruction":"i","output":"o","model":"m",{own}}}' for own in members]
+    folder = write_tables(
+        tmp_path,
+        example_lines=[example_line(n, line=text) for n, text in enumerate(texts)],
+        inference_requests=[{"request_id": n, "body": text} for n, text in enumerate(texts)],
+    )
+    lengths = [(0, len(huge)), (1, 0), (2, 0)]
+    examples = read_examples(spark, folder)
+    assert rows_of(examples.selectExpr("example_id", "length(input)")) == lengths
+    requests = parse_requests(read_table(spark, folder, "inference_requests"))
+    assert rows_of(requests.selectExpr("request_id", "length(prompt)")) == lengths
+    (tmp_path / "lines.json").write_text("\n".join(texts))
+    assert read_json_lines(spark, f"{tmp_path}/lines.json", "input string").dropna().count() == 3
+
+
+def test_nesting_that_would_overflow_the_stack_is_reported(spark, tmp_path):
+    # Made-up hostile lines.
+    texts = ['{"input":' + "[" * depth + "]" * depth + "}" for depth in (1999, 2010, 200_000)]
+    lines = [example_line(n, line=text) for n, text in enumerate(texts)]
+    parsed = read_example_lines(spark, write_tables(tmp_path, example_lines=lines))
+    assert [row.status for row in sorted(parsed.collect())] == ["incomplete", *["malformed"] * 2]

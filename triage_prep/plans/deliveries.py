@@ -11,7 +11,7 @@ from triage_prep.functions.text import captioned_line_count, without_captioned_l
 from triage_prep.operators.distributions import count_each
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.schemas import EXAMPLE_FIELDS, LABELS, SPLITS
-from triage_prep.sinks.files import write_json_lines, write_summary, write_table
+from triage_prep.sinks.files import write_by_value, write_summary, write_table
 from triage_prep.sources.examples import VALID, read_example_lines, read_examples
 from triage_prep.workspace import new_folder
 
@@ -74,7 +74,7 @@ def write_without_hints(examples: DataFrame, output: str) -> DataFrame:
             "removed_lines": captioned_line_count(text, HINT_CAPTIONS),
         }
     )
-    write_json_lines(rewritten.select("split", *EXAMPLE_FIELDS), output, partition_by=["split"])
+    write_by_value(rewritten.select("split", *EXAMPLE_FIELDS), output, "split", "json")
     return rewritten.select("example_id", "split", "input", "removed_lines")
 
 

@@ -1,15 +1,19 @@
 """Prepare what is put to the models: test prompts, evaluation prompts and request bodies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triage_prep.functions.hashing import random_long
-from triage_prep.functions.prompts import example_prompt, request_body
+from triage_prep.functions.prompts import example_prompt, request_body, typed_prompt
+from triage_prep.operators.ordering import numbered
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.schemas import HELD_OUT_SPLITS
-from triage_prep.sinks.files import write_json_lines, write_text_lines
+from triage_prep.sinks.files import write_by_value, write_json_lines
 from triage_prep.sources.examples import read_examples
 from triage_prep.sources.models import for_each_model
+from triage_prep.sources.requests import with_prompts
 from triage_prep.sources.tables import read_table
 from triage_prep.workspace import checkpoint, new_folder
 
@@ -41,6 +45,26 @@ def prepare_prompt_test(spark: SparkSession, data_dir: str, output: str | None =
     return write_prompt_test(examples, output or new_folder(spark, "prompt-test"))
 
 
+def write_typed_prompt_test(
+    typed: DataFrame, order: Sequence[str], output: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Write and return every ``prompt`` formatted, with its number in ``order`` and ``keep``."""
+    prompt = typed_prompt(F.col("prompt")).alias("prompt")
+    prompts = numbered(typed, order, "prompt_no").select(*keep, "prompt_no", prompt)
+    write_json_lines(prompts, output)
+    return prompts
+
+
+def prepare_typed_prompt_test(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Number and format all prompts that analysts have typed, which have no expected answer."""
+    requests = read_table(spark, data_dir, "inference_requests")
+    typed = with_prompts(requests.select("request_id", "sent_at", "body")).distinct()
+    output = output or new_folder(spark, "typed-prompt-test")
+    return write_typed_prompt_test(typed, ["sent_at", "request_id"], output, ["request_id"])
+
+
 def render_eval_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every held-out example as a prompt in the training format, with its answer apart."""
     return read_examples(spark, data_dir, *HELD_OUT_SPLITS).select(
@@ -54,7 +78,7 @@ def write_requests(examples: DataFrame, served_models: DataFrame, output: str) -
     requests = for_each_model(prompts, served_models).select(
         "model", "example_id", request_body(F.col("model"), F.col("prompt")).alias("body")
     )
-    write_text_lines(requests.select("model", "body"), output, partition_by=["model"])
+    write_by_value(requests.select("model", "body"), output, "model", "text")
     return requests
 
 
@@ -80,3 +104,10 @@ WITH {sql.EXAMPLES}, pairs AS (
 )
 SELECT model, example_id, {sql.request_body("model")} AS body FROM pairs
 """
+
+TYPED_PROMPTS_SQL = f"""
+WITH {sql.TYPED_PROMPTS}
+SELECT request_id, row_number() OVER (ORDER BY sent_at, request_id) AS prompt_no,
+    '### Instruction:\n' || typed || '\n\n### Response:\n' AS prompt
+FROM typed_prompts
+"""

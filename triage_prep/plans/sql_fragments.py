@@ -105,3 +105,9 @@ SCORED = f"""{EXAMPLES}, scored AS (
         PARTITION BY model, example_id ORDER BY created_at DESC, response_id DESC
     ) = 1
 )"""
+
+TYPED_PROMPTS = """typed_prompts AS (
+    SELECT DISTINCT request_id, sent_at, doc ->> 'prompt' AS typed
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS doc FROM inference_requests)
+    WHERE json_type(doc, '$.prompt') = 'VARCHAR'
+)"""

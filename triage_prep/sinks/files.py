@@ -1,18 +1,23 @@
 """Write JSON lines, CSV reports and Parquet tables. Every write replaces its earlier output."""
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triage_prep import filesystem
+from triage_prep.sources.tables import read_json_lines
 
 MAX_CONCURRENT_ACTIONS = 8
 
 # Values of this form name their partition's folder on any store, even after Spark escapes them.
+# Any other value's folder is named by its SHA-256, and this file beside the folders has the value.
 _PLAIN_NAME = r"\A[ -~]{1,64}\z"
+FOLDER_NAMES_FILE = "_folder_names.json"
 
 # RFC 4180 quoting, with values written as they are.
 _CSV_OPTIONS = {
@@ -23,14 +28,28 @@ _CSV_OPTIONS = {
 }
 
 
-def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of JSON lines, with one subfolder per value of ``partition_by``."""
-    _overwriting(rows, partition_by).json(path)
+def write_json_lines(rows: DataFrame, path: str) -> None:
+    """Write a folder of JSON lines."""
+    _overwriting(rows).json(path)
 
 
-def write_text_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the one column that isn't in ``partition_by`` as it is, a value per line."""
-    _overwriting(rows, partition_by).text(path)
+def write_by_value(rows: DataFrame, path: str, column: str, file_format: str) -> None:
+    """Write the other columns as ``json`` or ``text`` lines, a folder per value of ``column``."""
+    value, seen = F.col(column), Observation()
+    is_plain = value.rlike(_PLAIN_NAME)
+    # One value per folder, and committing the write lists those anyway.
+    observed = rows.observe(seen, F.collect_set(F.when(~is_plain, value)).alias("values"))
+    named = observed.withColumn(column, F.when(is_plain, value).otherwise(F.sha2(value, 256)))
+    _overwriting(named).partitionBy(column).format(file_format).save(path)
+    names = {hashlib.sha256(text.encode()).hexdigest(): text for text in seen.get["values"]}
+    content = json.dumps(names, sort_keys=True).encode()
+    filesystem.write_bytes(rows.sparkSession, f"{path}/{FOLDER_NAMES_FILE}", content)
+
+
+def read_json_by_value(spark: SparkSession, path: str, column: str, schema: str) -> DataFrame:
+    """The JSON lines that ``write_by_value`` wrote, with their own values in ``column``."""
+    names = json.loads(filesystem.read_bytes(spark, f"{path}/{FOLDER_NAMES_FILE}"))
+    return read_json_lines(spark, path, f"{schema}, {column} string").replace(names, subset=column)
 
 
 def write_json_file(rows: DataFrame, folder: str, name: str, order_by: str) -> None:
@@ -69,12 +88,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _overwriting(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    named = rows.withColumns({name: _folder_name(F.col(name)) for name in partition_by})
-    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
-
-
-def _folder_name(value: Column) -> Column:
-    """The value itself, or its hash if it is empty, very long or not printable ASCII."""
-    return F.when(value.rlike(_PLAIN_NAME), value).otherwise(F.sha2(value, 256))
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,6 +1,6 @@
 """The logged bodies of calls to the model server."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage_prep.functions import strict_json
@@ -18,6 +18,21 @@ OPTION_READERS = {
 }
 
 
+def with_prompts(rows: DataFrame, body: str = "body") -> DataFrame:
+    """The rows whose ``body`` is one JSON object with a string ``prompt``, which replaces it."""
+    parsed = strict_json.with_json_object(rows, "call", F.col(body), "prompt variant")
+    member = F.col("call")["prompt"]
+    text = F.when(strict_json.is_string(member), member.cast("string"))
+    return with_costly_column(parsed, "prompt", text).dropna(subset="prompt").drop(body, "call")
+
+
+def read_typed_prompts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``prompt`` of each JSON line in a file or folder that has one, and its ``place``."""
+    row_no = F.monotonically_increasing_id()
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", row_no).alias("place")
+    return with_prompts(spark.read.text(path, lineSep="\n").select(place, "value"), "value")
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request with its model, prompt and the options that it sets validly.
 
