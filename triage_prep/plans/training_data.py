@@ -7,12 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triage_prep.functions.hashing import fingerprint
+from triage_prep.functions.hashing import fingerprint, random_long
 from triage_prep.functions.prompts import chat_turn, training_text
 from triage_prep.operators import lengths
+from triage_prep.operators.batching import padded_batches
 from triage_prep.operators.sampling import draw_rows, shortlist
 from triage_prep.operators.tickets import COPY_NO, PRIORITY
-from triage_prep.operators.tokenizer import read_vocabulary
+from triage_prep.operators.tokenizer import Vocabulary, read_vocabulary
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.plans.dataset import build_from_table, read_dataset, read_examples_file
 from triage_prep.schemas import EXAMPLE_FIELDS, LABEL, TRAINING_SPLITS
@@ -33,6 +34,12 @@ SMALL_RUN = (Subset("train_10k", "train", 10_000), Subset("validation_1k", "vali
 LARGE_RUN = (Subset("train_50k", "train", 50_000), Subset("validation_5k", "validation", 5_000))
 SUBSET_SEED = 42
 
+# How the trainer takes its examples.
+TRAIN_BATCH_SIZE = 4
+BATCHES_PER_STEP = 4
+VALIDATION_BATCH_SIZE = 2
+EPOCH_SEED = 42
+
 
 def write_subsets(
     examples: DataFrame,
@@ -139,6 +146,33 @@ def tokenize_training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.token_sequences(read_examples(spark, data_dir, *TRAINING_SPLITS), vocabulary)
 
 
+def write_batches(
+    lines: DataFrame, vocabulary: Vocabulary, output: str, seed: int = EPOCH_SEED
+) -> DataFrame:
+    """Write and return one epoch: ``train`` shuffled and in steps, ``validation`` in order."""
+
+    def write(split: str, *layout) -> DataFrame:
+        examples = examples_in(lines.where(F.col("split") == split))
+        return write_table(padded_batches(examples, vocabulary, *layout), f"{output}/{split}")
+
+    shuffled = [random_long("epoch", seed, "example_id"), "example_id"]
+    train, validation = run_together(
+        lines.sparkSession,
+        partial(write, "train", shuffled, TRAIN_BATCH_SIZE, BATCHES_PER_STEP),
+        partial(write, "validation", ["example_id"], VALIDATION_BATCH_SIZE),
+    )
+    return train.unionByName(validation)
+
+
+def prepare_training_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Deliver one epoch as the trainer takes it: padded token batches, grouped into steps."""
+    vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces"))
+    output = output or new_folder(spark, "training-batches")
+    return write_batches(read_lines(spark, data_dir), vocabulary, output)
+
+
 def token_truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the examples that each sequence limit would cut, and those left without any answer."""
     vocabulary = read_vocabulary(read_table(spark, data_dir, "token_pieces"))
