@@ -13,6 +13,7 @@ from triage_prep.plans import (
     responses,
     run_reports,
     serving,
+    threats,
     training_data,
 )
 
@@ -35,6 +36,7 @@ STATEMENTS = {
     profiling.label_distribution: profiling.LABEL_DISTRIBUTION_SQL,
     profiling.message_length_histogram: profiling.MESSAGE_LENGTH_HISTOGRAM_SQL,
     prompting.export_inference_requests: prompting.INFERENCE_REQUESTS_SQL,
+    prompting.prepare_typed_prompt_test: prompting.TYPED_PROMPTS_SQL,
     prompting.render_eval_prompts: prompting.EVAL_PROMPTS_SQL,
     rendering.clean_events: rendering.CLEAN_EVENTS_SQL,
     rendering.render_event_text: rendering.EVENT_TEXT_SQL,
@@ -45,11 +47,13 @@ STATEMENTS = {
     responses.parse_model_responses: responses.PARSED_RESPONSES_SQL,
     responses.pending_evaluation_pairs: responses.PENDING_PAIRS_SQL,
     responses.response_format_compliance: responses.FORMAT_COMPLIANCE_SQL,
+    responses.verify_response_indicators: responses.RESPONSE_INDICATORS_SQL,
     run_reports.read_report_folders: run_reports.REPORT_FOLDERS_SQL,
     run_reports.reconcile_run_reports: run_reports.RECONCILED_RUNS_SQL,
     run_reports.report_figure_data: run_reports.FIGURE_DATA_SQL,
     serving.render_chat_prompts: serving.CHAT_PROMPTS_SQL,
     serving.resolve_served_prompts: serving.SERVED_PROMPTS_SQL,
+    threats.correlate_suspicious_events: threats.RELATED_EVENTS_SQL,
     training_data.examples_as_chat_text: training_data.CHAT_TEXTS_SQL,
     training_data.length_budget_report: training_data.LENGTH_BUDGET_SQL,
     training_data.prepare_finetuning_text: training_data.TRAINING_TEXTS_SQL,

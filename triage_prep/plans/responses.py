@@ -1,8 +1,11 @@
 """Jobs on the log of model responses that don't need to know the right answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triage_prep.functions.answers import CAPTIONS
+from triage_prep.operators.indicators import check_indicators
+from triage_prep.operators.joins import join_lookup
 from triage_prep.operators.responses import (
     answer_stability,
     format_compliance,
@@ -10,9 +13,12 @@ from triage_prep.operators.responses import (
     unanswered,
 )
 from triage_prep.plans import sql_fragments as sql
+from triage_prep.sinks.files import write_json_lines
+from triage_prep.sources.events import read_events
 from triage_prep.sources.examples import read_examples
 from triage_prep.sources.models import for_each_model
 from triage_prep.sources.tables import read_table
+from triage_prep.workspace import checkpoint, new_folder
 
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,24 @@ def pending_evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanswered(pairs, read_table(spark, data_dir, "model_responses"))
 
 
+def verify_response_indicators(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Check what live responses name against their prompts and the log, for invented evidence.
+
+    The responses with an unsupported indicator are written for review.
+    """
+    responses = read_table(spark, data_dir, "model_responses")
+    requests = read_table(spark, data_dir, "inference_requests")
+    checked = checkpoint(check_indicators(responses, requests, read_events(spark, data_dir)))
+    doubts = F.sort_array(F.collect_list("indicator")).alias("unsupported_indicators")
+    doubted = checked.where("unsupported").groupBy("response_id").agg(doubts)
+    texts = responses.select("response_id", "request_id", "model", "response")
+    for_review = join_lookup(texts, doubted, ["response_id"]).distinct()
+    write_json_lines(for_review, output or new_folder(spark, "responses-for-review"))
+    return checked
+
+
 _FIELDS = ", ".join(
     f"{sql.answer_field('response', caption)} AS {name}"
     for name, caption in CAPTIONS._asdict().items()
@@ -79,3 +103,23 @@ SELECT model, example_id, count(DISTINCT response_id) AS failed_attempts,
 FROM pairs LEFT JOIN model_responses USING (model, example_id)
 GROUP BY model, example_id HAVING count(response) = 0
 """
+
+_WORDS = "unnest([lower(trim(w, '.-')) FOR w IN regexp_extract_all({}, '[A-Za-z0-9.-]+')]) AS word"
+
+RESPONSE_INDICATORS_SQL = rf"""
+WITH {sql.TYPED_PROMPTS}, named AS (
+    SELECT DISTINCT response_id, request_id, model, {_WORDS.format("response")}
+    FROM model_responses WHERE request_id IS NOT NULL
+), prompted AS (
+    SELECT DISTINCT request_id, true AS found, {_WORDS.format("typed")} FROM typed_prompts
+), sightings AS (
+    SELECT event_id, {_WORDS.format("concat_ws(' ', message_sanitized, src_ip, dst_ip)")}
+    FROM security_events
+), logged AS (
+    SELECT word, count(DISTINCT event_id) AS events FROM sightings GROUP BY word
+)
+SELECT response_id, word AS indicator, model, found IS NOT NULL AS in_prompt,
+    coalesce(events, 0) AS logged_events, NOT in_prompt AND logged_events = 0 AS unsupported
+FROM named LEFT JOIN prompted USING (request_id, word) LEFT JOIN logged USING (word)
+WHERE regexp_full_match(word, '(host|user)-\d+|\d+\.\d+\.\d+\.\d+|.*\.[a-z][a-z]+')
+"""

@@ -1,4 +1,4 @@
-"""What the malicious events say about the detectors' scores and about the hosts involved."""
+"""Follow up on threats: the detectors' scores, the hosts involved, and related activity."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from triage_prep.operators.calibration import fit_curves
 from triage_prep.operators.cleaning import usable_events
 from triage_prep.operators.components import connected_components
+from triage_prep.operators.correlation import correlate_suspicious
 from triage_prep.schemas import LABEL, UNKNOWN
 from triage_prep.sources.events import read_events
 
@@ -26,3 +27,23 @@ def affected_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     malicious = usable_events(read_events(spark, data_dir)).where(F.col(LABEL) == "malicious")
     groups = connected_components(malicious, "src_ip", "dst_ip")
     return groups.toDF("address", "group_id", "group_size")
+
+
+def correlate_suspicious_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each suspicious event the related events and repeated attempts of its source."""
+    return correlate_suspicious(read_events(spark, data_dir))
+
+
+RELATED_EVENTS_SQL = """
+WITH once AS (SELECT DISTINCT ON (event_id) * FROM security_events)
+SELECT own.event_id, count(other.event_id) AS related_events,
+    list_sort(list_distinct(list(other.message_type))) AS related_types,
+    count(*) FILTER (other.message_type = own.message_type AND other.action = own.action)
+        AS repeated_attempts,
+    count(*) FILTER (lower(other.label_binary) = 'malicious') AS related_malicious
+FROM once AS own LEFT JOIN once AS other
+    ON other.src_ip = own.src_ip AND other.event_id <> own.event_id
+    AND other.timestamp BETWEEN own.timestamp - INTERVAL 1 HOUR AND own.timestamp + INTERVAL 1 HOUR
+WHERE lower(own.label_binary) = 'suspicious' AND length(own.message_sanitized) >= 20
+GROUP BY own.event_id
+"""
