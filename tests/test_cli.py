@@ -1,5 +1,6 @@
 """The command line, from CSV uploads to the files of a training run."""
 
+import json
 from itertools import product
 
 import pytest
@@ -10,6 +11,7 @@ from tests.support import (
     class_of,
     csv_lines,
     decoded_examples,
+    event,
     json_lines,
     response,
     rows_of,
@@ -69,6 +71,32 @@ def test_a_written_response_log_is_scored_by_file_and_by_table(command, small_di
     assert (base["correct"], int(tuned["correct"])) == ("0", [*classes.values()].count("benign"))
 
 
+def test_typed_prompts_are_numbered_in_the_order_of_their_file(command, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "100")
+    # Made-up questions of an analyst.
+    typed = ["", "Is this bad?\nSeverity: 9", *(f"question {n}" for n in range(20, 0, -1))]
+    lines = [json.dumps({"prompt": text}) for text in typed]
+    (tmp_path / "typed.jsonl").write_text("\n\n".join(lines))
+    assert command("prompt-test --prompts @typed.jsonl --output @prompts") == 0
+    assert json_lines(tmp_path / "prompts") == [
+        {"prompt_no": number, "prompt": f"### Instruction:\n{text}\n\n### Response:\n"}
+        for number, text in enumerate(typed, 1)
+    ]
+
+
+def test_a_landed_export_and_a_typed_one_build_one_data_set(command, tmp_path):
+    records = [f"{n},benign,made-up record from a CSV file,80\n" for n in range(7)]
+    header = "event_id,label_binary,message_sanitized,src_port\n"
+    (tmp_path / "dataset.csv").write_text(header + "".join(records) + "too,short\n")
+    write_tables(tmp_path / "raw", security_events=[event(n, "malicious") for n in range(5)])
+    (tmp_path / "raw/notes.txt").write_text("not events")
+    for _ in range(2):
+        assert command("land-export --input @dataset.csv --raw @raw") == 0
+    assert command("build-dataset --input @raw --output @data --reports @reports") == 0
+    counts = csv_lines(tmp_path / "reports/label_distribution_after")
+    assert [tuple(line.values()) for line in counts] == [("benign", "7"), ("malicious", "5")]
+
+
 def test_table_job_stores_its_result(spark, command, odd_dir, tmp_path):
     assert command(f"run split_label_matrix --data-dir {odd_dir} --result @matrix") == 0
     assert ("test", 1, 0, 1, 2) in rows_of(spark.read.parquet(f"{tmp_path}/matrix"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from triage_prep import plans, schemas
+from triage_prep.operators.tokenizer import read_vocabulary
 from triage_prep.plans import (
     daily_examples,
     dataset,
@@ -26,7 +27,7 @@ from triage_prep.session import build_session
 from triage_prep.sinks.files import write_table
 from triage_prep.sources import examples
 from triage_prep.sources.events import UnusableExport, read_event_files
-from triage_prep.sources.uploads import read_upload_folder
+from triage_prep.sources.requests import read_typed_prompts
 from triage_prep.streaming import (
     balanced_sample,
     chat_transcripts,
@@ -63,6 +64,14 @@ STREAM_OPTIONS = {
     "examples": {"required": True, "help": "Parquet table of the example lines to score against"},
 }
 
+# Errors that say what is wrong with the input, and need no traceback.
+REFUSALS = (
+    UnusableExport,
+    dataset.IncompleteDataset,
+    balanced_sample.QuotaRaised,
+    FileNotFoundError,
+)
+
 
 def build_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the balanced train, validation and test files and their reports from raw events."""
@@ -90,7 +99,12 @@ def figure_data(spark: SparkSession, args: Namespace) -> None:
 
 def land_uploads(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder of CSV event exports into raw Parquet events."""
-    ingest.land_uploads(read_upload_folder(spark, args.input), args.output, args.quarantine)
+    ingest.land_upload_folder(spark, args.input, args.output, args.quarantine)
+
+
+def land_export(spark: SparkSession, args: Namespace) -> None:
+    """Add one CSV event export of any size to a tree of raw Parquet events."""
+    ingest.land_export(spark, args.input, args.raw)
 
 
 def verify_dataset(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +126,13 @@ def training_texts(spark: SparkSession, args: Namespace) -> None:
     training_data.write_training_texts(examples.parse_lines(lines), args.output)
 
 
+def training_batches(spark: SparkSession, args: Namespace) -> None:
+    """Turn a train and a validation file into the padded token batches of one epoch."""
+    lines = _numbered_lines(spark, train=args.train, validation=args.validation)
+    vocabulary = read_vocabulary(spark.read.parquet(args.vocabulary))
+    training_data.write_batches(lines, vocabulary, args.output, args.seed)
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score a log of responses against the test file whose examples they answer."""
     lines = examples.parse_lines(_numbered_lines(spark, test=args.test_file))
@@ -120,9 +141,13 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 
 
 def prompt_test(spark: SparkSession, args: Namespace) -> None:
-    """Write numbered prompts for a few random examples of a test file."""
-    lines = _numbered_lines(spark, test=args.test_file)
-    prompting.write_prompt_test(examples.examples_in(lines), args.output, args.num_examples)
+    """Write numbered prompts for a few random examples of a test file, or for typed prompts."""
+    if args.prompts:
+        typed = read_typed_prompts(spark, args.prompts)
+        prompting.write_typed_prompt_test(typed, ["place"], args.output)
+    else:
+        lines = _numbered_lines(spark, test=args.test_file)
+        prompting.write_prompt_test(examples.examples_in(lines), args.output, args.num_examples)
 
 
 def load_days(spark: SparkSession, args: Namespace) -> None:
@@ -198,11 +223,18 @@ def build_parser() -> argparse.ArgumentParser:
     command("index-dataset", index_dataset, "dataset", "data-dir")
     command("figure-data", figure_data, "reports", "output")
     command("land-uploads", land_uploads, "input", "output", "quarantine")
+    command("land-export", land_export, "input", "raw")
     command("verify-dataset", verify_dataset, "dataset", "output")
     command("subsets", subsets, "dataset", "output")
     command("training-texts", training_texts, "train", "validation", "output")
+    epoch_paths = "train", "validation", "vocabulary", "output"
+    epoch = command("training-batches", training_batches, *epoch_paths)
+    epoch.add_argument("--seed", type=int, default=training_data.EPOCH_SEED)
     command("evaluate", evaluate, "responses", "test-file", "output")
-    prompts = command("prompt-test", prompt_test, "test-file", "output")
+    prompts = command("prompt-test", prompt_test, "output")
+    source = prompts.add_mutually_exclusive_group(required=True)
+    source.add_argument("--test-file", metavar="PATH", help="examples to draw from")
+    source.add_argument("--prompts", metavar="PATH", help='JSON lines with a "prompt" each')
     prompts.add_argument("--num-examples", type=_positive, default=prompting.PROMPT_TEST_SIZE)
     command("load-days", load_days, "input", "table")
     command("merge-responses", merge_responses, "input", "table")
@@ -232,7 +264,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("triage_prep").setLevel(logging.INFO)
     try:
         args.action(build_session(f"triage-prep {args.command}", dict(args.conf or ())), args)
-    except (UnusableExport, dataset.IncompleteDataset, FileNotFoundError) as refusal:
+    except REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
     return 0
