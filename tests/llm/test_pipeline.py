@@ -13,6 +13,7 @@ PER_ROW_JOBS = [
     jobs.near_duplicate_report,
     jobs.page_texts,
     jobs.bpe_round_trip,
+    jobs.document_fingerprints,
     jobs.quality_verdicts,
     jobs.stored_tokens,
     jobs.language_predictions,

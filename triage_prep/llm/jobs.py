@@ -18,6 +18,7 @@ from triage_prep.llm import (
     page_differencing,
     quality,
     simhash,
+    sketches,
     token_store,
     toxicity,
 )
@@ -76,6 +77,11 @@ def bpe_round_trip(
     return encode_and_decode(_documents(spark, data_dir), vocabularies).drop("token_ids")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the sketch from which its overlap with any other text can be estimated."""
+    return sketches.with_fingerprints(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its importance weight against those labelled good, and whether it is drawn."""
     docs = _documents(spark, data_dir)
