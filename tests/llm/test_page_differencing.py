@@ -13,7 +13,7 @@ from triage_prep.llm import jobs, page_differencing
 from triage_prep.llm.html_lines import FURNITURE, read_lines
 from triage_prep.llm.page_differencing import common_subsequence, extract_main_text
 
-# Made-up templates. Only the first two say in their markup what their parts are.
+# Made-up templates. Only the first three say in their markup what their parts are.
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1></header><nav><a href=/>{other}</a></nav><main><article>
         <header><h1>{title}</h1></header><p>{first}</p><div>Read on below</div><p>{second}</p>
@@ -23,6 +23,8 @@ TEMPLATES = {
         <div class="left-sidebar layout"><div class=post><h1>{title}</h1><p>{first}
         <div class=ad-slot>{other}</div><p>{second}</div><div id=sidebar><p>{other}</p></div>
         <ol class=comments><li>{other}<li>{other}</ol></div></form>""",
+    "teasers": """<a name=top><main><header><h1>{title}</h1></header><div><p>{first}<p>{second}
+        </div></main><h2>More news</h2><article><p>{other}</p></article>""",
     "bare": """<div><p>Welcome to the site</p><p>{title}</p><p>{first}</p><p>Subscribe today</p>
         <p>{second}</p><p>All rights reserved</p></div>""",
     "obscure": """<div class=a><a href=/1>{other}</a> | <a href=/2>More</a></div>

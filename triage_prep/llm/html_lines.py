@@ -13,10 +13,10 @@ FURNITURE, LOOSE, PROSE, TITLE = range(4)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre caption figcaption td th".split())
 _DIVISIONS = frozenset("html body main article section div center form td".split())
-_FURNITURE = frozenset("nav menu footer aside dialog".split())
+_FURNITURE = frozenset("nav menu header footer aside dialog".split())
 _CONTROLS = frozenset("button select label svg noscript template object video audio canvas".split())
 _GROUPS = frozenset("ul ol dl table tr figure fieldset details summary address br hr".split())
-_BLOCKS = _PROSE | _DIVISIONS | _FURNITURE | _GROUPS | {"header", "hgroup"}
+_BLOCKS = _PROSE | _DIVISIONS | _FURNITURE | _GROUPS | {"hgroup"}
 _ENDED_BY_SIBLING = frozenset("li dt dd tr td th".split())
 _NEVER_FURNITURE = frozenset("html body main h1".split())
 
@@ -107,7 +107,7 @@ class _Reader:
             block = self.scopes[-1].block
             if block == "p" and tag != "br" or block == tag and tag in _ENDED_BY_SIBLING:
                 self.close(block)
-        if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
+        if tag in _VOID or _is_empty_inline(tag, attributes):
             return
         self.scopes.append(self.scope_inside(self.scopes[-1], tag, attributes))
         self.open_tags[tag] += 1
@@ -122,11 +122,12 @@ class _Reader:
         named = named and tag not in _NEVER_FURNITURE
         if block == "control" or tag in _CONTROLS or hidden or named and tag not in _BLOCKS:
             return _Scope(tag, "control")
-        if named or tag == "form" or tag == "header" and in_article:
+        heads_content = tag == "header" and (in_article or self.open_tags["main"] > 0)
+        if named or heads_content or tag == "form":
             self.suspects.append(suspect)
             suspect = len(self.suspects) - 1
-        # An article inside an article is a reader's comment on it.
-        furniture |= tag in _FURNITURE or tag == ("article" if in_article else "header")
+        is_comment = tag == "article" and in_article
+        furniture |= is_comment or (tag in _FURNITURE and not heads_content)
         if tag == "article" and not in_article:
             container, in_article = zlib.crc32(b"%d" % len(self.lines), container), True
         elif tag in _DIVISIONS and not in_article:
@@ -165,6 +166,13 @@ class _Reader:
         return PROSE if scope.block in _PROSE or scope.block == "article" else LOOSE
 
 
+def _is_empty_inline(tag: str, attributes: str) -> bool:
+    """Whether an element closes itself, or is an anchor that only marks a place."""
+    if tag == "a":
+        return "href" not in attributes.lower()
+    return tag not in _BLOCKS and attributes.endswith("/")
+
+
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """An element's classes, whether it is named as furniture, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}

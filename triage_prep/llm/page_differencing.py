@@ -32,8 +32,8 @@ PARTNERS = 2
 # Pages are paired in runs of this length, each with the few neighbours beyond its ends.
 RUN_PAGES = 128
 
-# How much more a line counts towards being the article if its container goes on from the headline.
-_HEADLINE_BONUS = 4
+# How many times a container's text counts if it goes on from the headline, or is marked as article.
+_ARTICLE_BONUS = 4
 
 _URL = r"(?s)^(?:(?:[^:/?#]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _OUTLINE = np.dtype(
@@ -173,14 +173,12 @@ def _article_lines(lines: np.ndarray, shares: np.ndarray) -> list[int]:
 
 
 def _main_container(own: np.ndarray) -> int:
-    """The container with most of the page's own text; a marked article, if there is one."""
-    if own["in_article"].any():
-        own = own[own["in_article"]]
+    """The container with most of the page's own text."""
     votes, headed = Counter(), set()
     after_title = False
-    for _, chars, role, container, _ in own.tolist():
-        votes[container] += chars
+    for _, chars, role, container, in_article in own.tolist():
+        votes[container] += chars * (_ARTICLE_BONUS if in_article else 1)
         if after_title:
             headed.add(container)
         after_title = role == TITLE
-    return max(votes, key=lambda key: votes[key] * (_HEADLINE_BONUS if key in headed else 1))
+    return max(votes, key=lambda key: votes[key] * (_ARTICLE_BONUS if key in headed else 1))
