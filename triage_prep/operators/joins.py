@@ -39,7 +39,10 @@ def measure(rows: DataFrame) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     """The largest keys with ``more_than`` rows and their ``key_rows``; few enough to broadcast."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    return _largest(rows.groupBy(*keys).agg(F.count("*").alias("key_rows")), keys, more_than)
+
+
+def _largest(sizes: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     large = sizes.where(F.col("key_rows") > more_than)
     return large.orderBy(F.desc("key_rows"), *keys).limit(MAX_HOT_KEYS)
 
@@ -50,18 +53,20 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     lookup_bytes: int | None = None,
+    row_counts: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with at most one row per key.
 
     The lookup is broadcast if it is small, and joined with salted keys otherwise. Unless the caller
-    knows its size, it is checkpointed and measured first. ``how`` is ``inner`` or ``left``.
+    knows its size, it is checkpointed and measured first. ``how`` is ``inner`` or ``left``. If a
+    column of the lookup has each key's number of rows, naming it as ``row_counts`` saves a pass.
     """
     if lookup_bytes is None:
         lookup = checkpoint(lookup)
         lookup_bytes = measure(lookup)
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, row_counts)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -81,18 +86,22 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bloom), may_match, "left_semi")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_counts: str | None = None
+) -> DataFrame:
     """A shuffle join that cuts each hot key into parts and repeats only those keys' lookup rows.
 
     A row's part follows from its values and the partition that it comes from. That spreads even
     equal rows, and a task that runs again sends each row the same way.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(rows, keys, ROWS_PER_SALT))
+    sizes = lookup.select(*keys, row_counts) if row_counts else rows.groupBy(*keys).count()
+    hot = F.broadcast(_largest(sizes.toDF(*keys, "key_rows"), keys, ROWS_PER_SALT))
     parts = F.coalesce(F.ceil(F.col("key_rows") / ROWS_PER_SALT), F.lit(1))
     # A row with a null key matches nothing, so it may go anywhere.
     has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     salt = F.when(has_key, F.pmod(row_hash, parts)).otherwise(row_hash)
     salted = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("salt"))
     repeated = lookup.join(hot, keys, "left").select(
