@@ -12,6 +12,7 @@ from tests.support import stored_rows
 from triage_prep.llm import jobs, page_differencing
 from triage_prep.llm.html_lines import FURNITURE, read_lines
 from triage_prep.llm.page_differencing import common_subsequence, extract_main_text
+from triage_prep.operators import joins
 
 # Made-up templates. Only the first three say in their markup what their parts are.
 TEMPLATES = {
@@ -86,7 +87,10 @@ def test_articles_come_out_of_every_template_across_run_borders(spark, monkeypat
     assert {at: row.text for at, row in result.items()} == expected
 
 
-def test_partners_are_the_nearest_other_pages_of_the_same_host(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_partners_are_the_nearest_other_pages_of_the_same_host(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     rows = [
         (0, "http://a.example/blog/1", "<p>blog frame<p>one"),
         (1, "https://A.example:8080/blog/1?print", "<p>blog frame<p>one<nav>printed</nav>"),

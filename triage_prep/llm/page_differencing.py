@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triage_prep.functions.columns import with_costly_column
 from triage_prep.llm.batches import per_text
 from triage_prep.llm.html_lines import FURNITURE, PROSE, TITLE, read_lines
 from triage_prep.operators.joins import join_lookup
@@ -39,7 +40,7 @@ _URL = r"(?s)^(?:(?:[^:/?#]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _OUTLINE = np.dtype(
     [("hash", "<u8"), ("chars", "<u4"), ("role", "u1"), ("container", "<u4"), ("in_article", "?")]
 )
-_PARSED = pa.struct({"lines": pa.list_(pa.string()), "outline": pa.binary()})
+_PARSED = pa.struct({"lines": pa.string(), "outline": pa.binary()})
 _VERDICT = pa.struct({"kept": pa.list_(pa.int32()), "n_shared": pa.int32()})
 
 
@@ -63,21 +64,24 @@ def extract_main_text(
         F.regexp_extract(address, _URL, 2).alias("path"),
         page["lines"].alias("lines"),
         page["outline"].alias("outline"),
-    ).withColumn("key", F.unhex(F.md5(F.concat(F.md5("host"), F.md5("outline")))))
+    )
+    key = F.unhex(F.md5(F.concat(F.md5("host"), F.md5("outline")))).alias("key")
 
-    outlines = parsed.groupBy("host", "key", "outline").agg(F.min("path").alias("path"))
+    equal_pages = parsed.groupBy("host", "outline")
+    outlines = equal_pages.agg(F.min("path").alias("path"), F.count("*").alias("copies"))
     judge = F.arrow_udf(_judge_pages, "kept array<int>, n_shared int")
     verdict = judge("page", "neighbours").alias("verdict")
-    verdicts = _with_neighbours(outlines).select("key", verdict)
+    verdicts = _with_neighbours(outlines).select(key, "copies", verdict)
 
     # Parsing twice is cheaper than storing every page's text in between.
-    judged = join_lookup(parsed.select("page_id", "url", "lines", "key"), verdicts, ["key"], "left")
+    texts = parsed.select("page_id", "url", "lines", key)
+    judged = join_lookup(texts, verdicts, ["key"], "left", row_counts="copies")
     kept = F.transform("verdict.kept", lambda number: F.col("lines")[number])
-    return judged.select(
+    return with_costly_column(judged, "lines", F.split("lines", "\n")).select(
         "page_id",
         "url",
         F.array_join(kept, "\n").alias("text"),
-        F.size("lines").alias("n_lines"),
+        (F.size("lines") - 1).alias("n_lines"),
         "verdict.n_shared",
     )
 
@@ -108,7 +112,7 @@ def _lengths(ours: Sequence[int], theirs: Sequence[int]) -> np.ndarray:
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Each ``page`` with its host's ``neighbours`` in URL order, the adjacent ones first."""
-    ranked = numbered(outlines, ["host", "path", "key"], "rank")
+    ranked = numbered(outlines, ["host", "path", "outline"], "rank")
     runs = [F.floor((F.col("rank") + step) / RUN_PAGES) for step in (0, -PARTNERS, PARTNERS)]
     in_runs = ranked.withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
     order = Window.partitionBy("run", "host").orderBy("rank")
@@ -123,7 +127,9 @@ def _parse(pages: pa.Array) -> pa.Array:
     parsed = []
     for lines in map(read_lines, pages.to_pylist()):
         facts = [(xxhash.xxh64_intdigest(text.encode()), len(text), *rest) for text, *rest in lines]
-        parsed.append(([line.text for line in lines], np.array(facts, _OUTLINE).tobytes()))
+        # Furniture is aligned by its hash, but its text is never wanted.
+        texts = "".join("\n" if line.role == FURNITURE else f"{line.text}\n" for line in lines)
+        parsed.append((texts, np.array(facts, _OUTLINE).tobytes()))
     return pa.array(parsed, _PARSED)
 
 
