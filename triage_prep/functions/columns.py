@@ -28,17 +28,17 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def shown(name: str) -> Column:
-    """A column of any type as text, a double in the fewest digits that read back as itself.
+    """A number or string column as text, a double in the fewest digits that read back as itself.
 
     Before Java 19 a cast gives some doubles in scientific notation too many digits, such as
     1.9999999999999998E23 for 2.0E23. For other types the optimiser reduces this to the cast.
     """
-    text = f"CAST(`{name}` AS STRING)"
-    number = f"try_cast({text} AS DOUBLE)"
+    text, number = f"CAST(`{name}` AS STRING)", f"CAST(`{name}` AS DOUBLE)"
     forms = [f"format_string('%.{decimals}E', {number})" for decimals in (14, 15, 16)]
     # A seventeenth digit of 5 may itself be rounded up, so sixteen are also tried without it.
     forms.insert(2, f"regexp_replace({text}, '([.][0-9]{{15}})[0-9]+', '$1')")
     cases = " ".join(f"WHEN CAST({form} AS DOUBLE) = {number} THEN {form}" for form in forms)
     tidy = f"regexp_replace(CASE {cases} ELSE {text} END, '(?<![.])0*E[+]?(-?)0*', 'E$1')"
-    is_long = f"typeof(`{name}`) = 'double' AND instr({text}, 'E') > 15"
+    is_plain = f"{number} = 0 OR (abs({number}) >= 1e-3 AND abs({number}) < 1e7)"
+    is_long = f"typeof(`{name}`) = 'double' AND NOT ({is_plain}) AND instr({text}, 'E') > 15"
     return F.expr(f"IF({is_long}, {tidy}, {text})")
