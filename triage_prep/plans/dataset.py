@@ -94,13 +94,13 @@ class Dataset:
     length_counts: DataFrame
     examples: DataFrame
     class_sizes: Mapping[str, int]
-    # By split and label.
-    example_counts: Mapping[tuple[str, str], int]
+    # Rows of split, label and count.
+    example_counts: Sequence[tuple[str, str, int]]
     recipe: Recipe
 
     def split_counts(self) -> DataFrame:
         """Examples per split and label."""
-        return self._report("split_counts", [(*cell, n) for cell, n in self.example_counts.items()])
+        return self._report("split_counts", self.example_counts)
 
     def write_split(self, output_dir: str, split: str) -> None:
         """Write one split's folder, with the classes mixed in a repeatable random order."""
@@ -115,20 +115,28 @@ class Dataset:
 
     def write_reports(self, reports_dir: str) -> None:
         """Write the four CSV reports and the file of sample examples."""
+
+        def write_counts(name: str, counts: Iterable[Sequence]) -> None:
+            rows = self._report(name, counts)
+            files.write_summary(rows, f"{reports_dir}/{name}", rows.columns[:-1])
+
+        def write_lengths() -> None:
+            lengths = sample_lengths(self.length_counts).hint("rebalance")
+            files.write_csv(lengths, f"{reports_dir}/message_lengths_sample")
+
+        def write_samples() -> None:
+            samples = examples.showcase(self.examples, _KEY, COPY_NO).select(*EXAMPLE_FIELDS, LABEL)
+            files.write_json_lines(samples, f"{reports_dir}/{SAMPLES_FOLDER}")
+
         drawn = wanted_counts(self.recipe.target_per_class, self.class_sizes)
-        sizes = {"label_distribution_before": self.class_sizes, "label_distribution_after": drawn}
-        counts = {name: self._report(name, by_label.items()) for name, by_label in sizes.items()}
-        counts["split_counts"] = self.split_counts()
-        lengths = sample_lengths(self.length_counts).hint("rebalance")
-        samples = examples.showcase(self.examples, _KEY, COPY_NO).select(*EXAMPLE_FIELDS, LABEL)
+        # Planning these small jobs takes as long as running them, so that too is done side by side.
         files.run_together(
             self.examples.sparkSession,
-            *[
-                partial(files.write_summary, rows, f"{reports_dir}/{name}", rows.columns[:-1])
-                for name, rows in counts.items()
-            ],
-            partial(files.write_csv, lengths, f"{reports_dir}/message_lengths_sample"),
-            partial(files.write_json_lines, samples, f"{reports_dir}/{SAMPLES_FOLDER}"),
+            write_lengths,
+            write_samples,
+            partial(write_counts, "label_distribution_before", self.class_sizes.items()),
+            partial(write_counts, "label_distribution_after", drawn.items()),
+            partial(write_counts, "split_counts", self.example_counts),
         )
 
     def _report(self, name: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -153,8 +161,8 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
     stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
-    counts = {row[:2]: row["count"] for row in stored.groupBy("split", LABEL).count().collect()}
-    per_class = {label: sum(counts.get((split, label), 0) for split in SPLITS) for label in sizes}
+    counts = stored.groupBy("split", LABEL).count().collect()
+    per_class = {label: sum(n for _, own, n in counts if own == label) for label in sizes}
     if per_class != wanted_counts(recipe.target_per_class, sizes):
         raise UnreliableIds("events changed during the build, lack an id or differ under one id")
     return Dataset(length_counts, stored, sizes, counts, recipe)
