@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from triage_prep import filesystem
 from triage_prep.functions.times import hour_start
 from triage_prep.operators.cleaning import usable_events
 from triage_prep.schemas import EVENT_SCHEMA, LABEL
 from triage_prep.sinks.files import run_together, write_table
 from triage_prep.sinks.keyed_table import KeyedTable
+from triage_prep.sources.tables import local_table
 from triage_prep.streaming.common import first_deliveries, for_each_batch
 from triage_prep.workspace import checkpoint
 
@@ -49,8 +51,10 @@ def read(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def read_set_aside(spark: SparkSession, job_dir: str) -> DataFrame:
     """The usable events that weren't counted, each with its ``reason``."""
-    reader = spark.read.schema(f"{EVENT_SCHEMA}, reason string")
-    return reader.parquet(f"{job_dir}/set_aside", recursiveFileLookup=True)
+    folder, schema = f"{job_dir}/set_aside", f"{EVENT_SCHEMA}, reason string"
+    if not filesystem.exists(spark, folder):
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _later_than(hours: int) -> Column:
