@@ -33,6 +33,14 @@ def test_unseen_misspellings_score_as_toxic(spark, corpus):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
 
 
+def test_the_harmless_words_of_rare_toxic_examples_are_not_learnt_by_heart(spark):
+    hosts, values = [prose(at, 40) for at in range(400)], [int(at % 20 == 0) for at in range(400)]
+    # The first example is labelled toxic by mistake, which must not spread to the others.
+    texts = [hosts[0], *(f"{hosts[at]} {INSULTS[0] * values[at]}" for at in range(1, 400))]
+    model = fit_toxicity(table(spark, texts), labels_of(spark, values))
+    assert score_toxicity(table(spark, hosts[1:]), model).where("predicted = 1").isEmpty()
+
+
 def test_a_bounded_fit_ignores_layout_and_repeats(corpus):
     (docs, labels), training = corpus, Training(max_documents=50, max_entries=1000)
     first = fit_toxicity(docs, labels, training)

@@ -29,9 +29,10 @@ from triage_prep.workspace import checkpoint
 NGRAM_SIZES = (3, 4, 5, 6)
 BUCKET_BITS = 20
 
-# An n-gram's odds between the labels are taken as if this many more documents had it evenly. It
-# gets an embedding if their log is this far from that of all n-grams.
-_PRIOR_DOCUMENTS = 5
+# An n-gram's odds between the labels are taken as if this many more documents of the rarer label
+# had it, and those of the other at the same rate. It gets an embedding if their log is this far
+# from that of all n-grams, which one document alone can't bring about however rare its label is.
+_PRIOR_DOCUMENTS = 2.5
 _MIN_LOG_ODDS = 0.5
 
 _BAG = pa.struct({"rows": pa.list_(pa.int32()), "shares": pa.list_(pa.float32())})
@@ -82,14 +83,14 @@ def fit_toxicity(
     distinct = drawn.groupBy("label", whole_text("text").alias("text"))
     sample = checkpoint(distinct.agg(F.min("priority").alias("priority")))
 
-    log_odds = _log_odds(sample)
-    buckets = np.flatnonzero(np.abs(log_odds) > _MIN_LOG_ODDS).astype(np.int32)
+    unevenness = np.abs(_log_odds(sample))
+    buckets = np.flatnonzero(unevenness > _MIN_LOG_ODDS).astype(np.int32)
     bags = with_fields(sample, partial(_bags, buckets), _BAG, "text").drop("text")
     in_drawn_order = Window.partitionBy("label").orderBy("priority", "rows")
     entries = F.sum(F.size("rows") + 1).over(in_drawn_order)
     bounded = bags.withColumn("entries", entries).where(F.col("entries") <= training.max_entries)
     examples = bounded.toArrow().sort_by([("label", "ascending"), ("entries", "ascending")])
-    return ToxicityModel(buckets, *_descend(examples, log_odds[buckets] ** 2, training))
+    return ToxicityModel(buckets, *_descend(examples, unevenness[buckets] ** 3, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -142,7 +143,7 @@ def _log_odds(sample: DataFrame) -> np.ndarray:
     totals = counts.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(2**BUCKET_BITS)
-    clean, toxic = np.log(counts * (totals.sum() / totals) + _PRIOR_DOCUMENTS)
+    clean, toxic = np.log(counts * (totals.min() / totals) + _PRIOR_DOCUMENTS)
     return toxic - clean
 
 
