@@ -1,9 +1,11 @@
 """Where intermediate data goes."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from triage_prep import workspace
 
@@ -27,6 +29,24 @@ def test_scratch_tables_go_with_their_block_and_leave_the_rest(spark):
     assert kept.count() == 5
 
 
+@pytest.mark.parametrize("size", [0, 1000])
+@pytest.mark.parametrize("as_table", [False, True])
+def test_totals_count_each_stored_row_once_although_a_sort_reads_twice(spark, size, as_table):
+    rows = spark.range(size).distinct().orderBy(F.desc("id"))
+    totals = [F.count_if(F.col("id") >= least) for least in range(12)]
+    with workspace.scratch_tables(spark) as write:
+        store = write if as_table else workspace.checkpoint
+        stored, counts = workspace.stored_with_totals(rows, *totals, store=store)
+        assert stored.count() == size
+    assert counts == [max(size - least, 0) for least in range(12)]
+
+
+def test_totals_that_are_never_reported_are_taken_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TOTALS_WAIT_SECONDS", 0.1)
+    monkeypatch.setattr(workspace.Observation, "get", property(lambda _: time.sleep(5) or {}))
+    assert workspace.stored_with_totals(spark.range(5), F.count("*"), F.max("id"))[1] == [5, 4]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

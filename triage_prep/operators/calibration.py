@@ -10,8 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triage_prep.operators.joins import join_lookup, measure
-from triage_prep.workspace import checkpoint
+from triage_prep.operators.joins import join_lookup, stored_with_size
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 # Bounds what the first guess of one group is computed from, however large the group is.
 SCORE_BINS = 8192
@@ -30,13 +30,13 @@ def fit_curves(rows: DataFrame, group: str, tolerance: float = 1e-6) -> DataFram
             F.count("*").alias("rows"), F.count_if("positive").alias("positives")
         )
     )
-    curves = checkpoint(_first_guess(points, group))
-    curve_bytes = measure(curves)
+    curves, curve_bytes = stored_with_size(_first_guess(points, group))
+    any_moved = F.bool_or(F.col("moved") > tolerance)
     for _ in range(MAX_PASSES):
         guess = curves.select(group, "intercept", "slope")
         weighed = join_lookup(points, guess, [group], lookup_bytes=curve_bytes)
-        curves = checkpoint(_newton_step(weighed, group))
-        if curves.where(F.col("moved") > tolerance).isEmpty():
+        curves, (unsettled,) = stored_with_totals(_newton_step(weighed, group), any_moved)
+        if not unsettled:
             return curves.drop("moved")
     raise RuntimeError(f"the calibration didn't converge in {MAX_PASSES} passes")
 

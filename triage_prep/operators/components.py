@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import as_rows
 from triage_prep.functions.hashing import random_long
-from triage_prep.operators.joins import join_lookup, measure
-from triage_prep.workspace import checkpoint, scratch_tables
+from triage_prep.operators.joins import join_lookup, stored_with_size
+from triage_prep.workspace import Store, checkpoint, scratch_tables, stored_with_totals
 
 # Contraction goes on until at most this many edges are left.
 MAX_REMAINING_EDGES = 50_000
@@ -33,8 +33,8 @@ class _Merges(NamedTuple):
     size_bytes: int
 
     @classmethod
-    def of(cls, stored: DataFrame) -> "_Merges":
-        return cls(stored.select("node", "target"), measure(stored))
+    def of(cls, rows: DataFrame, store: Store) -> "_Merges":
+        return cls(*stored_with_size(rows.select("node", "target"), store))
 
     def apply(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the nodes in ``column``; those whose component was already finished stay."""
@@ -48,17 +48,19 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     with scratch_tables(links.sparkSession) as store:
         edges = store(_undirected(links.select(left, right).toDF("a", "b").dropna()))
         passes: list[_Merges] = []
-        while not passes or edges.count() > MAX_REMAINING_EDGES:
-            merges = _Merges.of(store(_choose_merges(edges, seed=len(passes))))
-            contracted = merges.apply(merges.apply(edges, "a"), "b")
-            edges = store(_undirected(contracted.where(F.col("a") != F.col("b"))))
+        while True:
+            merges = _Merges.of(_choose_merges(edges, seed=len(passes)), store)
             passes.append(merges)
+            contracted = _undirected(merges.apply(merges.apply(edges, "a"), "b").where("a != b"))
+            edges, (remaining,) = stored_with_totals(contracted, F.count("*"), store=store)
+            if remaining <= MAX_REMAINING_EDGES:
+                break
 
         settled = edges.coalesce(1).mapInPandas(_union_find, edges.schema)
-        roots = _Merges.of(store(settled.toDF("node", "target")))
+        roots = _Merges.of(settled.toDF("node", "target"), store)
         # Going backwards, each join is only as large as its own pass was.
         for merges in reversed(passes):
-            roots = _Merges.of(store(roots.apply(merges.rows, "target")))
+            roots = _Merges.of(roots.apply(merges.rows, "target"), store)
 
         components = roots.rows.groupBy("target").agg(
             F.min("node").alias("component"), F.count("*").alias("size")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import Store, checkpoint, stored_with_totals
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -37,6 +37,12 @@ def measure(rows: DataFrame) -> int:
     return rows.agg(size_in_bytes(rows)).first()[0]
 
 
+def stored_with_size(rows: DataFrame, store: Store = checkpoint) -> tuple[DataFrame, int]:
+    """Store ``rows``, and learn their size in bytes on the way."""
+    stored, (size,) = stored_with_totals(rows, size_in_bytes(rows), store=store)
+    return stored, size
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     """The largest keys with ``more_than`` rows and their ``key_rows``; few enough to broadcast."""
     return _largest(rows.groupBy(*keys).agg(F.count("*").alias("key_rows")), keys, more_than)
@@ -62,8 +68,7 @@ def join_lookup(
     column of the lookup has each key's number of rows, naming it as ``row_counts`` saves a pass.
     """
     if lookup_bytes is None:
-        lookup = checkpoint(lookup)
-        lookup_bytes = measure(lookup)
+        lookup, lookup_bytes = stored_with_size(lookup)
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, row_counts)

@@ -12,8 +12,8 @@ from triage_prep.operators.examples import SAMPLE_SEED
 from triage_prep.operators.joins import join_lookup
 from triage_prep.operators.sampling import Strata, lowest_tickets
 from triage_prep.operators.tickets import COPIES, count_copies, tickets_from_counts
-from triage_prep.schemas import LABEL, MESSAGE_LENGTH
-from triage_prep.workspace import checkpoint
+from triage_prep.schemas import LABEL, LABELS, MESSAGE_LENGTH
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 FRACTION = 0.01
 
@@ -25,9 +25,11 @@ _SHORTLIST_SPARE = 64
 _CELL = [LABEL, MESSAGE_LENGTH]
 
 
-def count_lengths(cleaned: DataFrame) -> DataFrame:
-    """The stored number of cleaned events, as ``copies``, per label and message length."""
-    return checkpoint(count_copies(cleaned.select(*_CELL)))
+def count_lengths(cleaned: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stored ``copies`` per label and message length, and the total of each label with any."""
+    per_label = [F.sum(F.when(F.col(LABEL) == label, F.col(COPIES))) for label in LABELS]
+    counts, totals = stored_with_totals(count_copies(cleaned.select(*_CELL)), *per_label)
+    return counts, {label: total for label, total in zip(LABELS, totals) if total}
 
 
 def sample_lengths(counts: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:

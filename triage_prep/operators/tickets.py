@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triage_prep.functions.hashing import random_fraction
 from triage_prep.operators.joins import prefilter
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 COPIES = "copies"
 COPY_NO = "copy_no"
@@ -75,10 +75,11 @@ def issue_tickets(
     is_lucky, can_win = luck <= bound, _lowest_priority(key, seed) <= below
     sighted = count_copies(rows.where(F.rand(0) * luck <= bound))
     is_crowd = ~is_lucky & (F.col(COPIES) >= MIN_SIGHTINGS)
-    counted = checkpoint(sighted.where((is_lucky & can_win) | is_crowd))
+    candidates = sighted.where((is_lucky & can_win) | is_crowd)
+    counted, (has_crowds,) = stored_with_totals(candidates, F.bool_or(~is_lucky))
 
-    crowds = counted.where(~is_lucky).select(key)
-    if not crowds.isEmpty():
+    if has_crowds:
+        crowds = counted.where(~is_lucky).select(key)
         recounted = count_copies(prefilter(rows.where(~is_lucky), crowds)).where(can_win)
         counted = checkpoint(counted.where(is_lucky).unionByName(recounted))
     return checkpoint(tickets_from_counts(counted, key, seed, below))

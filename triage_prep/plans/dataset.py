@@ -13,6 +13,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,13 @@ from triage_prep.functions.hashing import fingerprint, random_long
 from triage_prep.operators import cleaning, examples
 from triage_prep.operators.length_sample import count_lengths, sample_lengths
 from triage_prep.operators.sampling import draw_rows, wanted_counts
-from triage_prep.operators.tickets import COPIES, COPY_NO
+from triage_prep.operators.tickets import COPY_NO
 from triage_prep.schemas import (
     EVENT_COLUMNS,
     EXAMPLE_FIELDS,
     EXAMPLE_SCHEMA,
     LABEL,
+    LABELS,
     REPORT_SCHEMAS,
     SPLITS,
 )
@@ -44,7 +46,7 @@ from triage_prep.sources.events import (
 from triage_prep.sources.examples import read_split_folders, split_folder, with_example_ids
 from triage_prep.sources.reports import read_report
 from triage_prep.sources.tables import local_table, read_json_lines, table_path
-from triage_prep.workspace import checkpoint, new_folder
+from triage_prep.workspace import new_folder, stored_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -151,8 +153,7 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     keyed = reduce(DataFrame.unionByName, [_keyed(export, recipe.id_column) for export in exports])
     usable = cleaning.usable_events(keyed)
 
-    length_counts = count_lengths(cleaning.with_clean_message(usable))
-    sizes = dict(_class_sizes(length_counts).collect())
+    length_counts, sizes = count_lengths(cleaning.with_clean_message(usable))
     log.info("usable events: %s", sizes)
 
     seed = examples.class_seed(recipe.class_seeds)
@@ -160,8 +161,7 @@ def draw_dataset(exports: Sequence[DataFrame], recipe: Recipe = Recipe()) -> Dat
     identity = [examples.content_key(drawn)] if recipe.split_by_content else [_KEY, COPY_NO]
     placed = drawn.withColumn("split", examples.split_of(*identity, seed=recipe.split_seed))
     rendered = examples.with_example(cleaning.with_clean_message(placed))
-    stored = checkpoint(rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS))
-    counts = stored.groupBy("split", LABEL).count().collect()
+    stored, counts = _store_examples(rendered)
     per_class = {label: sum(n for _, own, n in counts if own == label) for label in sizes}
     if per_class != wanted_counts(recipe.target_per_class, sizes):
         raise UnreliableIds("events changed during the build, lack an id or differ under one id")
@@ -252,8 +252,14 @@ def audit_dataset(spark: SparkSession, output_dir: str, reports_dir: str) -> Dat
     return reduce(DataFrame.unionByName, parts).groupBy(LABEL).agg(*totals)
 
 
-def _class_sizes(length_counts: DataFrame) -> DataFrame:
-    return length_counts.groupBy(LABEL).agg(F.sum(COPIES).alias("count"))
+def _store_examples(rendered: DataFrame) -> tuple[DataFrame, list[tuple[str, str, int]]]:
+    """The stored examples, and their number for each split and label that has any."""
+    cells = list(product(SPLITS, LABELS))
+    stored, counts = stored_with_totals(
+        rendered.select(_KEY, COPY_NO, "split", LABEL, *EXAMPLE_FIELDS),
+        *[F.count_if((F.col("split") == name) & (F.col(LABEL) == label)) for name, label in cells],
+    )
+    return stored, [(*cell, count) for cell, count in zip(cells, counts) if count]
 
 
 def _keyed(export: DataFrame, id_column: str | None) -> DataFrame:

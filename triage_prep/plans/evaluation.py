@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triage_prep.functions.answers import answer_class
 from triage_prep.operators import error_analysis, scoring
 from triage_prep.operators.error_analysis import SLICE_CAPTIONS
-from triage_prep.operators.joins import join_lookup, measure, prefilter
+from triage_prep.operators.joins import join_lookup, prefilter, stored_with_size
 from triage_prep.plans import sql_fragments as sql
 from triage_prep.schemas import LABELS
 from triage_prep.sinks.files import run_together, write_summary, write_table
@@ -23,7 +23,7 @@ from triage_prep.workspace import checkpoint, new_folder
 def evaluate(responses: DataFrame, parsed_lines: DataFrame, output: str) -> DataFrame:
     """Write the scored examples, the responses that can't be scored, and the scorecard."""
     actual = answer_class(F.col("output")).alias("actual")
-    lines = checkpoint(parsed_lines.select("example_id", "split", "status", actual))
+    lines, size = stored_with_size(parsed_lines.select("example_id", "split", "status", actual))
     scored = scoring.score(responses, lines.where(F.col("actual").isNotNull()).drop("status"))
 
     reason = (
@@ -33,7 +33,7 @@ def evaluate(responses: DataFrame, parsed_lines: DataFrame, output: str) -> Data
         .alias("reason")
     )
     calls = responses.select("response_id", "model", "example_id").dropna().distinct()
-    matched = join_lookup(calls, lines, ["example_id"], "left", measure(lines))
+    matched = join_lookup(calls, lines, ["example_id"], "left", size)
     set_aside = matched.where(F.col("actual").isNull()).select(*calls.columns, reason)
 
     written, _ = run_together(

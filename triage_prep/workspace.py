@@ -8,12 +8,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from triage_prep import filesystem
 from triage_prep.sinks.files import write_table
 
+# Computes rows once, keeps them in the shared folder and returns them as kept.
+Store = Callable[[DataFrame], DataFrame]
+
+# Observed totals come as an event, which an overloaded Spark may drop. They are awaited this long.
+TOTALS_WAIT_SECONDS = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured shared folder; only a single-machine session may go without one."""
@@ -41,8 +48,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_with_totals(
+    rows: DataFrame, *totals: Column, store: Store = checkpoint
+) -> tuple[DataFrame, list]:
+    """Store ``rows``, and take the aggregates ``totals`` on the way instead of in a second pass."""
+    seen, reported = Observation(), {}
+    stored = store(rows.observe(seen, *[total.alias(str(at)) for at, total in enumerate(totals)]))
+    waiting = Thread(target=lambda: reported.update(seen.get), daemon=True)
+    waiting.start()
+    waiting.join(TOTALS_WAIT_SECONDS)
+    return stored, list(reported.values() or stored.agg(*totals).first())
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows as a table in the shared folder until the block ends.
 
     Loops that join their own results need this instead of ``checkpoint``. A checkpoint inherits its
