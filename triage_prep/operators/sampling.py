@@ -17,7 +17,7 @@ from triage_prep.functions.columns import mapped
 from triage_prep.functions.hashing import random_fraction
 from triage_prep.operators.joins import prefilter, salted_join
 from triage_prep.operators.tickets import COPY_NO, PRIORITY, issue_tickets
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 # The last winner lies further than this many standard deviations from its expected place with a
 # chance below 1e-13. The draw then fails rather than return too few or too many rows.
@@ -72,12 +72,11 @@ def draw_rows(
     sizes = strata if isinstance(strata, Mapping) else _sizes(rows, stratum, strata)
     wanted = wanted_counts(quota, sizes)
     narrow, named = rows.select(key, stratum), Strata.named(stratum, sizes, wanted)
-    winners = issue_tickets(narrow, key, seed, named.high, unique)
-    if wanted != sizes:
-        winners = lowest_tickets(winners, named)
+    issued = issue_tickets(narrow, key, seed, named.high, unique)
+    winners = issued if wanted == sizes else lowest_tickets(issued, named)
     if len(rows.columns) == len(narrow.columns):
         return winners
-    return fetch_rows(rows, key, winners, sum(wanted.values()), unique)
+    return fetch_rows(rows, key, issued, winners, sum(wanted.values()), unique)
 
 
 def shortlist(
@@ -95,11 +94,12 @@ def shortlist(
     """
     sizes, chance = _sizes(rows, stratum, quotas), random_fraction("shortlist", seed, key)
     shares = {name: 2 * (quotas[name] + 1) / size for name, size in sizes.items()}
+    per_stratum = [F.count_if(F.col(stratum) == name) for name in quotas]
     while True:
-        listed = checkpoint(passing(rows.where(chance < mapped(F.col(stratum), shares))))
-        sampled = [name for name, share in shares.items() if share < 1]
-        found = _sizes(listed, stratum, sampled)
-        short = [name for name in sampled if found.get(name, 0) < quotas[name]]
+        candidates = passing(rows.where(chance < mapped(F.col(stratum), shares)))
+        listed, counts = stored_with_totals(candidates, *per_stratum)
+        found = dict(zip(quotas, counts))
+        short = [name for name, share in shares.items() if share < 1 and found[name] < quotas[name]]
         if not short:
             return listed
         shares |= {name: 8 * shares[name] for name in short}
@@ -135,17 +135,24 @@ def lowest_tickets(tickets: DataFrame, strata: Strata) -> DataFrame:
 
 
 def fetch_rows(
-    rows: DataFrame, key: str, tickets: DataFrame, at_most: int, unique: bool = False
+    rows: DataFrame,
+    key: str,
+    issued: DataFrame,
+    winners: DataFrame,
+    at_most: int,
+    unique: bool = False,
 ) -> DataFrame:
-    """One row of ``rows`` per ticket, with its ``copy_no`` and ``priority``.
+    """One row of ``rows`` per winning ticket, with its ``copy_no`` and ``priority``.
 
-    Rows with one ``key`` must be equal, keys must be short, and ``at_most`` bounds the tickets.
+    Rows with one ``key`` must be equal, keys must be short, and ``at_most`` bounds the winners.
+    The stored tickets that these were chosen from, ``issued``, are at most about twice as many.
+    They narrow the scan, which so neither waits for the ranking nor repeats it.
     """
-    tickets = tickets.select(key, COPY_NO, PRIORITY)
+    tickets = winners.select(key, COPY_NO, PRIORITY)
     if at_most > MAX_BROADCAST_TICKETS:
         tickets = checkpoint(tickets)
         return salted_join(tickets, prefilter(rows, tickets.select(key)).distinct(), [key], "inner")
-    wanted = rows if unique else rows.join(F.broadcast(tickets), key, "left_semi").distinct()
+    wanted = rows if unique else rows.join(F.broadcast(issued), key, "left_semi").distinct()
     return wanted.join(F.broadcast(tickets), key)
 
 

@@ -65,7 +65,8 @@ def _update(per_class: int, batch: DataFrame, batch_id: int, job_dir: str) -> No
     # The batch is part of the seed, so a copy that comes in a later batch has a chance of its own.
     seed = F.xxhash64(class_seed(), F.lit(batch_id))
     issued = issue_tickets(batch.select(_KEY, LABEL), _KEY, seed, strata.high)
-    winners = sampling.lowest_tickets(issued.unionByName(kept.select(*issued.columns)), strata)
+    tickets = issued.unionByName(kept.select(*issued.columns))
+    winners = sampling.lowest_tickets(tickets, strata)
     events = batch.unionByName(kept.select(*batch.columns))
-    sample = sampling.fetch_rows(events, _KEY, winners, sum(wanted.values()))
+    sample = sampling.fetch_rows(events, _KEY, tickets, winners, sum(wanted.values()))
     table.replace(sample.withColumn(_SEEN, strata.size), batch_id)
