@@ -29,7 +29,7 @@ from triage_prep.llm.batches import Ragged, offsets_of, per_text, whole_text
 from triage_prep.llm.words import Words, plain_words, scramble, shingles_of
 from triage_prep.operators.joins import join_lookup
 from triage_prep.operators.ordering import with_total_before
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 # Window sizes in words. They stay below 256, so that a bit's votes can be counted in a byte.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 24, 36, 54, 81, 122, 183)
@@ -159,8 +159,8 @@ class _Benchmark:
 
         rows = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
         sized = rows.where("text != ''").distinct().withColumn("bytes", F.octet_length("text"))
-        items = checkpoint(with_total_before(sized, ["item_id", "text"], "bytes", "start"))
-        n_items, last_start = items.agg(F.count("*"), F.max("start")).first()
+        placed = with_total_before(sized, ["item_id", "text"], "bytes", "start")
+        items, (n_items, last_start) = stored_with_totals(placed, F.count("*"), F.max("start"))
 
         listed = per_text(list_shingles, pa.list_(pa.binary()), "text")
         shingles = items.select("start", F.posexplode(listed).alias("place", "shingle"))

@@ -23,7 +23,7 @@ from triage_prep.functions.hashing import random_fraction
 from triage_prep.llm.batches import Ragged, as_struct, per_text, slices, whole_text
 from triage_prep.llm.words import bucket_of, chained, words_and_signs
 from triage_prep.operators.ordering import numbered
-from triage_prep.workspace import checkpoint
+from triage_prep.workspace import stored_with_totals
 
 BUCKET_BITS = 16
 
@@ -79,8 +79,12 @@ def resample(
     key = F.when(weight["n_features"] > 0, weight["log_weight"] - F.log(-F.log(uniform)))
 
     fields = [weight[field.name].alias(field.name) for field in _WEIGHT]
-    keys = checkpoint(docs.select(F.col(doc_id).alias("doc_id"), *fields, key.alias("gumbel_key")))
-    cutoff = _kth_largest_key(keys.where(F.col("n_features") > 0), k)
+    has_key = F.col("n_features") > 0
+    keys, (alike,) = stored_with_totals(
+        docs.select(F.col(doc_id).alias("doc_id"), *fields, key.alias("gumbel_key")),
+        F.count_if(has_key & (F.col("log_weight") >= 0)),
+    )
+    cutoff = _kth_largest_key(keys.where(has_key), alike if k is None else k)
     verdicts = keys.withColumn("selected", F.coalesce(F.col("gumbel_key") >= cutoff, F.lit(False)))
     # Weighing the texts again is cheaper than shuffling them to their verdicts.
     return Resampling(verdicts, docs.where(key >= cutoff))
@@ -117,9 +121,7 @@ def features(texts: pa.Array) -> Ragged:
     return Ragged(bucket_of(ngrams, BUCKET_BITS), 2 * tokens.offsets)
 
 
-def _kth_largest_key(keys: DataFrame, k: int | None) -> float:
-    if k is None:
-        k = keys.where(F.col("log_weight") >= 0).count()
+def _kth_largest_key(keys: DataFrame, k: int) -> float:
     # The partition that a row was stored in spreads a flood of equal keys over several ranges.
     spread = keys.select("gumbel_key", F.spark_partition_id().alias("origin"))
     ranked = numbered(spread, [F.desc("gumbel_key"), "origin"], "rank")

@@ -18,8 +18,8 @@ from triage_prep.llm import golay
 from triage_prep.llm.batches import per_text
 from triage_prep.llm.words import shingles_of
 from triage_prep.operators.components import connected_components
-from triage_prep.operators.joins import join_lookup
-from triage_prep.workspace import checkpoint
+from triage_prep.operators.joins import join_lookup, size_in_bytes
+from triage_prep.workspace import checkpoint, stored_with_totals
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     prints = checkpoint(docs.select(F.col(doc_id).alias("doc_id"), fingerprint))
     leaders = _group_leaders(prints, "doc_id", max_distance)
-    return join_lookup(prints, leaders, ["fingerprint"], "left").select(
+    return join_lookup(prints, leaders, ["fingerprint"], "left", row_counts="rows").select(
         "doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id")
     )
 
@@ -78,19 +78,23 @@ def drop_near_duplicates(
         own_id.isNull().alias("unnamed"), own_id.alias("id"), F.xxhash64(text).alias("digest")
     ).alias("identity")
     prints = checkpoint(docs.select(identity, simhash(text, shingle_words).alias("fingerprint")))
-    members = join_lookup(prints, _group_leaders(prints, "identity", max_distance), ["fingerprint"])
+    leaders = _group_leaders(prints, "identity", max_distance)
+    members = join_lookup(prints, leaders, ["fingerprint"], row_counts="rows")
     counted = members.groupBy("identity").agg(
         F.bool_or(F.col("identity") == F.col("leader")).alias("leads"), F.count("*").alias("rows")
     )
-    surplus = checkpoint(counted.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
+    surplus = counted.where(~F.col("leads") | (F.col("rows") > 1))
+    surplus, (size, leaders_repeat) = stored_with_totals(
+        surplus, size_in_bytes(surplus), F.bool_or("leads")
+    )
 
     rows = docs.select(identity, F.struct("*").alias("row"))
-    kept = join_lookup(rows, surplus, ["identity"], "left").where("leads IS NULL").select("row.*")
-    repeated_leaders = surplus.where("leads")
-    if repeated_leaders.isEmpty():
+    judged = join_lookup(rows, surplus, ["identity"], "left", size, row_counts="rows")
+    kept = judged.where("leads IS NULL").select("row.*")
+    if not leaders_repeat:
         return kept
-    repeats = join_lookup(rows, repeated_leaders, ["identity"]).groupBy("identity")
-    once = repeats.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    repeats = join_lookup(rows, surplus.where("leads"), ["identity"], row_counts="rows")
+    once = repeats.groupBy("identity").agg(F.min_by("row", F.expr("string(row)")).alias("row"))
     return kept.union(once.select("row.*"))
 
 
@@ -128,7 +132,10 @@ def _links_through_midpoints(fingerprints: DataFrame) -> DataFrame:
 
 
 def _group_leaders(prints: DataFrame, identity: str, max_distance: int) -> DataFrame:
-    """For each ``fingerprint`` in a group of several rows, the smallest identity as ``leader``."""
+    """For each ``fingerprint`` in a group of several rows, its ``rows`` and the group's ``leader``.
+
+    The leader is the group's smallest identity.
+    """
     equal = prints.groupBy("fingerprint")
     distinct = checkpoint(equal.agg(F.min(identity).alias("first"), F.count("*").alias("rows")))
     components = connected_components(link_fingerprints(distinct, max_distance), "a", "b")
@@ -139,7 +146,7 @@ def _group_leaders(prints: DataFrame, identity: str, max_distance: int) -> DataF
         .withColumn("component", F.coalesce("component", "fingerprint"))
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    return join_lookup(grouped, leaders, ["component"]).select("fingerprint", "leader")
+    return join_lookup(grouped, leaders, ["component"]).select("fingerprint", "rows", "leader")
 
 
 def _fuzzy_keys(fingerprints: pa.Array) -> pa.Array:
