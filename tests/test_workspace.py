@@ -1,6 +1,7 @@
 """Where intermediate data goes."""
 
 import time
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,7 +48,20 @@ def test_totals_that_are_never_reported_are_taken_from_the_stored_rows(spark, mo
     assert workspace.stored_with_totals(spark.range(5), F.count("*"), F.max("id"))[1] == [5, 4]
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_temporary_folder_of_a_local_session_goes_when_the_program_ends(monkeypatch):
+    folders, at_exit = [None], ExitStack()
+    monkeypatch.setattr(workspace.atexit, "register", at_exit.callback)
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    with at_exit:
+        folder = Path(workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+        (folder / "checkpoint").touch()
+    assert not folder.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

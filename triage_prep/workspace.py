@@ -4,6 +4,8 @@ Whatever a job stores between two of its steps has to outlive any one executor,
 folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,14 +25,20 @@ TOTALS_WAIT_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The configured shared folder; only a single-machine session may go without one."""
+    """The configured shared folder.
+
+    Only a session without separate executors may go without one. It gets a temporary folder that
+    lasts as long as the program.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="triage-prep-"))
+    own_folder = tempfile.mkdtemp(prefix="triage-prep-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
