@@ -54,12 +54,22 @@ def test_terms_follow_from_all_mentions(spark):
         "<!-- SPDX-License-Identifier: ISC -->\nAND more": ("permissive", ["isc"], ["isc"]),
         "SPDX-License-Identifier: (MIT OR": ("unknown", [], []),
         "SPDX-License-Identifier": ("unknown", [], []),
+        "SPDX-License-Identifier: MIT. Use it and enjoy": ("permissive", ["mit"], ["mit"]),
+        "SPDX-License-Identifier: (GPL-3.0) import this": ("copyleft", ["gpl"], ["gpl"]),
+        "SPDX-License-Identifier: Apache 2.0 AND GPL-3.0": ("unknown", [], []),
     }
     scanned = {row.text: row for row in scan_licenses(table(spark, cases)).collect()}
     assert {text: (r.terms, r.must_follow, r.labels) for text, r in scanned.items()} == cases
     assert [text for text, row in scanned.items() if row.score == 0] == ["Nothing here."]
 
 
+def test_each_of_many_tags_on_one_line_has_its_own_expression(spark):
+    text = "SPDX-License-Identifier: MIT OR ISC SPDX-License-Identifier:GPL-2.0+ " * 10_000
+    row = scan_licenses(table(spark, [text])).first()
+    assert [mention.phrase for mention in row.mentions] == ["MIT OR ISC", "GPL-2.0+"] * 10_000
+    assert (row.terms, row.must_follow) == ("copyleft", ["gpl", "isc"])
+
+
 def test_with_binds_tighter_than_and_and_that_tighter_than_or():
     assert to_postfix("a OR b AND c WITH d") == "a b c d with and or".split()
     assert to_postfix("(a or b) AND c AND d") == "a b or c and d and".split()

@@ -59,6 +59,23 @@ def family_of(identifier: str) -> str:
     return max((f for f in _TERMS if name.startswith(f + "-")), key=len, default="other")
 
 
+def leading_expression(line: str) -> str:
+    """The expression that a line starts with, without the prose or code that follows it.
+
+    A line whose rest names a licence stays whole, and so malformed: leaving that licence out could
+    understate the terms.
+    """
+    after_operand = False
+    for token in _TOKEN.finditer(line):
+        is_operand = token[0].lower() not in (*_PRECEDENCE, "(", ")")
+        if is_operand and after_operand:
+            rest = _TOKEN.findall(line, token.start())
+            names_licence = any(family_of(word.strip(".:")) != "other" for word in rest)
+            return line if names_licence else line[: token.start()].rstrip(".: \t")
+        after_operand = is_operand or token[0] == ")"
+    return line
+
+
 def to_postfix(expression: str) -> list[str]:
     """Reorder an expression by the shunting-yard algorithm; ``ValueError`` if it is malformed."""
     output, waiting, wants_operand = [], [], True

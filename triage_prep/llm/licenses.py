@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from triage_prep.llm.batches import with_fields
-from triage_prep.llm.license_expressions import Grant, Terms, evaluate
+from triage_prep.llm.license_expressions import Grant, Terms, evaluate, leading_expression
 
 # Wordings of licence notices, and the licence family that each one stands for.
 NOTICE_PHRASES = {
@@ -53,7 +53,7 @@ EVIDENCE = {"tag": 0.99, "notice": 0.8, "malformed_tag": 0.5, "nested": 0.0}
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOLD = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
-# An expression ends with its line, or where the comment around it closes.
+# An expression ends with its line at the latest, or where the comment around it closes.
 _EXPRESSION = re.compile(rb"[ \t]*:?[ \t]*([\w.:+() \t-]*[\w+)])?")
 
 _MENTION = pa.struct(
@@ -117,13 +117,13 @@ def _scan_texts(automaton: ahocorasick.Automaton, texts: pa.Array) -> pa.StructA
 def _scan(automaton: ahocorasick.Automaton, raw: bytes) -> tuple:
     words = raw.translate(_FOLD).split()
     places = sorted(_places(automaton, _spaced(words)), key=lambda place: (place[0], -place[1]))
-    tagged = any(phrase == TAG_PHRASE for _, _, phrase, _ in places)
-    word_ends = [word.end() for word in _WORD.finditer(raw)] if tagged else []
+    tags = [(first, stop) for first, stop, phrase, _ in places if phrase == TAG_PHRASE]
+    expressions = _expressions(raw, tags)
 
     mentions, grants, labels, covered = [], [], set(), 0
     for first, stop, phrase, label in places:
         if phrase == TAG_PHRASE:
-            phrase = (_EXPRESSION.match(raw, word_ends[stop - 1])[1] or b"").decode()
+            phrase = next(expressions)
             kind, grant, named = _read_tag(phrase)
         else:
             kind, grant, named = "nested" if stop <= covered else "notice", Grant.of(label), {label}
@@ -146,6 +146,15 @@ def _places(automaton: ahocorasick.Automaton, spaced: str) -> Iterator[tuple[int
         yield stop - length, stop, phrase, label
 
 
+def _expressions(raw: bytes, tags: list[tuple[int, int]]) -> Iterator[str]:
+    """The expression after each tag. None reaches into the next tag, so no byte is read twice."""
+    spans = [word.span() for word in _WORD.finditer(raw)]
+    starts = [spans[stop - 1][1] for _, stop in tags]
+    limits = [spans[first][0] for first, _ in tags[1:]] + [len(raw)]
+    for start, limit in zip(starts, limits):
+        yield leading_expression((_EXPRESSION.match(raw, start, limit)[1] or b"").decode())
+
+
 def _read_tag(expression: str) -> tuple[str, Grant, set[str]]:
     try:
         return "tag", *evaluate(expression)
