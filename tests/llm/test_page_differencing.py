@@ -45,6 +45,11 @@ def content_of(markup):
     return [line.text for line in read_lines(markup) if line.role != FURNITURE]
 
 
+def test_character_references_of_any_length_are_decoded():
+    references = f"&#{'0' * 5000}65; &#{'1' * 5000}; &#x{'f' * 5000}; &#128512; &#0; &#66C &#;"
+    assert content_of(f"<p>{references}</p>") == ["A \ufffd \ufffd 😀 \ufffd BC &#;"]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(*[st.lists(st.integers(0, 4), max_size=14)] * 2)
 def test_alignment_is_a_common_subsequence_of_the_greatest_length(ours, theirs):

@@ -33,6 +33,9 @@ _FURNITURE_NAMES = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to read a number of thousands of digits. Eight already lie beyond Unicode.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Text, a comment, an element whose content isn't text, a tag, or a declaration. Whatever is left
 # unclosed runs to the end of the page, as in a browser, so no input makes the search quadratic.
 _TOKEN = re.compile(
@@ -95,7 +98,7 @@ class _Reader:
         scope = self.scopes[-1]
         if scope.block == "control":
             return
-        self.pieces.append(unescape(text))
+        self.pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "#" in text else text))
         if not text.isspace():
             self.text_scope = scope
             if not self.unlinked and not self.open_tags["a"]:
