@@ -1,7 +1,8 @@
 """Sources, deduplication and triggers that the streaming jobs share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,10 @@ def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = Non
     the row, so forgetting keys never drops a late row.
 
     Streaming deduplication doesn't combine rows before its shuffle, so a flood of copies would go
-    to a single task. Each task therefore thins out its own rows first, which needs no state.
+    to a single task. Each task therefore thins out its own rows first, which needs no state. Only
+    the keys leave the JVM for that.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    rows = stream.mapInArrow(thin_out, stream.schema)
+    rows = stream.where(F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()(key))
     if not forget_after:
         return rows.dropDuplicates([key])
     timed = rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", forget_after)
@@ -54,6 +51,12 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, batch_id: update(batch, batch_id, job_dir)).start()
 
 
+def _first_in_batch(keys: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(keys), bool)
+    is_first[pc.index_in(pc.unique(keys), keys).to_numpy()] = True
+    return pa.array(is_first)
+
+
 def _writer(rows: DataFrame, job_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that runs a batch ``every`` interval, or else works off what is there and stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
