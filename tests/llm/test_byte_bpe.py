@@ -50,6 +50,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks):
         assert rows[at].back == (text or "").encode()
 
 
+def test_the_size_of_a_replay_changes_no_id(spark, ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REPLAY_BYTES", 200)
+    texts = [*ODD_TEXTS, *(prose(words % 3, words) for words in range(60))]
+    rows, library = by_id(byte_bpe.encode(table(spark, texts), ranks)), library_encoding(ranks)
+    for at, text in enumerate(texts):
+        assert rows[at].token_ids == library.encode_ordinary(text or "")
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark):
     ranks = byte_bpe.Ranks.of({bytes([byte]): byte for byte in range(256)})
     lists = [[104, 105], None, [], [104, 256], [-1], [None], [255]]

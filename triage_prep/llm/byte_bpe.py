@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from triage_prep.llm import spans
 from triage_prep.llm.batches import Ragged, as_binary, as_struct, bytes_of, offsets_of, with_fields
 
-# Every replay visits thousands of merges, so it should serve as much text as memory allows.
-REPLAY_BYTES = 6 * 2**20
+# Every replay visits thousands of merges, so it should serve as much text as memory allows. A
+# worker needs about 35 times this much. No id depends on it.
+REPLAY_BYTES = 3 * 2**20
 
 _NO_MERGE = -1
 _ENCODED = pa.struct({"token_ids": pa.list_(pa.int32())})
