@@ -31,7 +31,15 @@ def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = Non
     to a single task. Each task therefore thins out its own rows first, which needs no state. Only
     the keys leave the JVM for that.
     """
-    rows = stream.where(F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()(key))
+
+    # A nested function travels with the tasks, so executors needn't have the package.
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[pc.index_in(pc.unique(keys), keys).to_numpy()] = True
+        return pa.array(is_first)
+
+    rows = stream.where(first_in_batch.asNondeterministic()(key))
     if not forget_after:
         return rows.dropDuplicates([key])
     timed = rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", forget_after)
@@ -51,12 +59,6 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, batch_id: update(batch, batch_id, job_dir)).start()
 
 
-def _first_in_batch(keys: pa.Array) -> pa.Array:
-    is_first = np.zeros(len(keys), bool)
-    is_first[pc.index_in(pc.unique(keys), keys).to_numpy()] = True
-    return pa.array(is_first)
-
-
 def _writer(rows: DataFrame, job_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that runs a batch ``every`` interval, or else works off what is there and stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
