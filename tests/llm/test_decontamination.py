@@ -1,6 +1,7 @@
 """Benchmark decontamination against an exhaustive search."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, prose, stored_texts, table
 from tests.support import stored_rows
 from triage_prep.llm import decontamination, jobs
-from triage_prep.llm.decontamination import HammingIndex, drop_contaminated, find_contamination
+from triage_prep.llm.decontamination import HashIndex, drop_contaminated, find_contamination
 
 
 def items(spark, texts):
@@ -26,25 +27,30 @@ def best_containment(item, text):
     return max(sum(hits[at : at + len(shingles)]) for at in range(len(hits))) / len(shingles)
 
 
-@pytest.mark.parametrize("radius", [0, 2, 5, 7])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
-    draw = random.Random(radius)
-    stored = [draw.getrandbits(64) for _ in range(100)] * 2
+@pytest.mark.parametrize("copies", [0, 1, 2, 7])
+def test_the_index_finds_exactly_the_equal_hashes(copies):
+    draw = random.Random(copies)
+    values = [draw.getrandbits(64) for _ in range(100)]
     bits = [1 << bit for bit in range(64)]
-    queries = [value ^ sum(draw.sample(bits, flips)) for value in stored for flips in range(10)]
-    stored, queries = np.array(stored, np.uint64), np.array(queries, np.uint64)
-    within = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(HammingIndex(stored, radius).search(queries)) == set(map(tuple, within.tolist()))
+    queries = [value ^ sum(draw.sample(bits, flips)) for value in values * 2 for flips in range(10)]
+    stored, queries = np.array(values * copies, np.uint64), np.array(queries, np.uint64)
+    equal = np.argwhere(queries[:, None] == stored)
+    assert sorted(HashIndex(stored).search(queries)) == list(map(tuple, equal.tolist()))
 
 
-@pytest.mark.parametrize("size", [1, 8, 183])
-def test_sliding_fingerprints_are_the_majorities_of_their_windows(size):
-    hashes = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64)
-    bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    votes = np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2)
-    majorities = np.packbits(2 * votes > size, axis=1, bitorder="little").view(np.uint64).ravel()
-    (prints,) = decontamination.window_fingerprints(hashes, [size])
-    assert len(set(prints ^ majorities)) == 1
+@pytest.mark.parametrize("size", [1, 5, 183, 1000])
+def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(size):
+    draw = np.random.default_rng(0)
+    hashes = draw.choice(draw.integers(0, 2**64, 3, np.uint64), 900)
+    shingles = [tuple(hashes[at : at + size]) for at in range(len(hashes) - size + 1)]
+    hashed = decontamination.shingle_hashes(hashes, size)
+    assert len(set(zip(shingles, hashed, strict=True))) == len(set(shingles)) == len(set(hashed))
+
+
+def test_a_similarity_that_every_text_has_is_refused(spark):
+    criteria = decontamination.Criteria(min_similarity=0)
+    with pytest.raises(ValueError, match="min_similarity"):
+        find_contamination(table(spark, []), items(spark, []), criteria)
 
 
 def test_verbatim_items_of_every_length_are_found_anywhere(spark):
@@ -73,10 +79,34 @@ def test_edited_items_are_found_as_an_exhaustive_search_would(spark):
     due = {at for at, share in exact.items() if share >= 0.8}
     found = by_id(find_contamination(table(spark, texts), items(spark, benchmark)))
     assert 200 < len(due) < 380
-    assert found.keys() <= due and len(found) >= 0.95 * len(due)
+    assert found.keys() == due
     assert all(row.similarity == pytest.approx(exact[at]) for at, row in found.items())
 
 
+def test_items_with_several_words_replaced_in_the_middle_are_all_found(spark):
+    benchmark, texts = [], []
+    # Made-up edits, in items just long enough to stay at a similarity of 0.8.
+    for replaced, spare in product(range(3, 7), range(15)):
+        benchmark.append(prose(len(benchmark), 5 * (replaced + 4) + 4 + spare))
+        words = benchmark[-1].split()
+        middle = (len(words) - replaced) // 2
+        words[middle : middle + replaced] = prose(spare, replaced, "wxyz").split()
+        texts.append(" ".join([prose("before", 9), *words, prose("after", 9)]))
+    found = by_id(find_contamination(table(spark, texts), items(spark, benchmark)))
+    assert sorted(found) == list(range(len(texts)))
+    for at, row in found.items():
+        assert (row.item_id, row.first_word) == (at, 9)
+        assert row.similarity == pytest.approx(best_containment(benchmark[at], texts[at]))
+    assert drop_contaminated(table(spark, texts), items(spark, benchmark)).isEmpty()
+
+
+def test_an_item_is_found_without_the_wording_that_all_items_share(spark):
+    questions = [prose(at, 40) for at in range(60)]
+    benchmark = [f"{prose('preamble', 25)} {question}" for question in questions]
+    found = find_contamination(table(spark, questions), items(spark, benchmark))
+    assert pairs_of(found) == [(at, at) for at in range(60)]
+
+
 def test_wording_that_all_items_share_makes_no_match(spark):
     preamble = prose("preamble", 50)
     benchmark = [f"{preamble} {prose(at, 8)}" for at in range(40)]

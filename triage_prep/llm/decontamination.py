@@ -1,23 +1,20 @@
 """Find the documents that contain items of a benchmark.
 
-Windows of an item's size slide over every document word by word, and each gets the SimHash of its
-words. A multi-index of the items' own fingerprints returns every one within a Hamming radius
-(Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Only
-those candidates are verified, on the words themselves, by weighted shingle containment.
+A passage matches an item if it has enough of the item's shingles, by weight. Each item's rarest
+shingles are its anchors: so many that the others together weigh too little for a match. Every match
+therefore has an anchor, however it was edited (the prefix filter of Chaudhuri, Ganti and Kaushik,
+"A primitive operator for similarity joins in data cleaning", 2006).
 
-A window covers the share of an item that a match has to contain, rounded down to a short ladder of
-sizes; a pass for every distinct item length would cost ten times as much. All windows of that size
-in an item are indexed, so a verbatim copy is certain to be found. An edited one is found if any of
-its windows stays within the radius.
+Every shingle of a document is looked up among the anchors by its hash. Only the passages around
+the hits are verified, on the words themselves, and the result is that of an exhaustive search.
 
 Documents are searched where they are read. A benchmark too large for one index is taken in blocks.
 """
 
-import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property, reduce
-from itertools import combinations, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,68 +22,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triage_prep.llm.batches import Ragged, offsets_of, per_text, whole_text
-from triage_prep.llm.words import Words, plain_words, scramble, shingles_of
+from triage_prep.llm.batches import per_text, whole_text
+from triage_prep.llm.words import Words, bucket_of, chained, plain_words, shingles_of
 from triage_prep.operators.joins import join_lookup
 from triage_prep.operators.ordering import with_total_before
 from triage_prep.workspace import checkpoint, stored_with_totals
 
-# Window sizes in words. They stay below 256, so that a bit's votes can be counted in a byte.
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 24, 36, 54, 81, 122, 183)
-
 # One index holds the items that start within this many bytes of benchmark text.
 BLOCK_BYTES = 2**20
 
-# The lowest bit and the width of the fingerprint blocks that the multi-index is keyed by.
-_BIT_BLOCKS = ((0, 21), (21, 21), (42, 21))
-
+_BUCKET_BITS = 22
 _SEARCHED_BYTES = 2**18
-_PROBED_WINDOWS = 2**15
 _MATCHES = pa.list_(
     pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 )
 
 
 class Criteria(NamedTuple):
-    """When a passage counts as an item, and how far a candidate's fingerprint may be off."""
+    """When a passage counts as an item. ``min_similarity`` must be above 0."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 5
 
 
-class HammingIndex:
-    """Finds all stored 64-bit fingerprints within ``radius`` bits of each query.
+class HashIndex:
+    """Finds all stored 64-bit hashes that equal each query."""
 
-    One of three blocks has at most a third of the differing bits. Each block's table therefore
-    lists a fingerprint under every value that near to its own, and a query needs one look per
-    table.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        for low, width in _BIT_BLOCKS:
-            bits, errors = [1 << bit for bit in range(width)], radius // len(_BIT_BLOCKS)
-            flips = [sum(some) for count in range(errors + 1) for some in combinations(bits, count)]
-            keys = (_bit_block(fingerprints, low, width)[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=1 << width)
-            entries = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, Ragged(entries, offsets_of(counts).astype(np.int32))))
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        # Nearly all queries fall into an empty bucket, which spares them the binary search.
+        self._occupied = np.zeros(1 << _BUCKET_BITS, bool)
+        self._occupied[bucket_of(hashes, _BUCKET_BITS)] = True
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The numbers of a query and of a stored fingerprint near it. Pairs may repeat."""
-        for (low, width), (occupied, table) in zip(_BIT_BLOCKS, self._tables):
-            keys = _bit_block(queries, low, width)
-            asking = np.flatnonzero(occupied.take(keys))
-            entry, stop = table.offsets[keys[asking]], table.offsets[keys[asking] + 1]
-            # One entry of every bucket at a time, so that a full bucket costs no memory.
-            while len(asking):
-                stored = table.values[entry]
-                differences = queries[asking] ^ self._fingerprints[stored]
-                near = np.bitwise_count(differences) <= self._radius
-                yield from zip(asking[near].tolist(), stored[near].tolist())
-                more = entry + 1 < stop
-                asking, entry, stop = asking[more], entry[more] + 1, stop[more]
+        """The numbers of a query and of a stored hash equal to it."""
+        asking = np.flatnonzero(self._occupied.take(bucket_of(queries, _BUCKET_BITS)))
+        entry = np.searchsorted(self._sorted, queries[asking], "left")
+        stop = np.searchsorted(self._sorted, queries[asking], "right")
+        # One entry per query at a time, so that a hash stored many times costs no memory.
+        while (more := entry < stop).any():
+            asking, entry, stop = asking[more], entry[more], stop[more]
+            yield from zip(asking.tolist(), self._order[entry].tolist())
+            entry += 1
 
 
 def find_contamination(
@@ -125,20 +103,18 @@ def drop_contaminated(
     return rows.where(F.col("count").isNull()).select("row.*")
 
 
-def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
-    """For each size, the SimHash of every window of that many consecutive ``hashes``."""
-    # Eight one-byte counters share a 64-bit sum. Their carries cancel out in the differences.
-    totals = np.zeros((len(hashes) + 1, 8), np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    np.cumsum(bits, axis=0, out=totals[1:])
-    # Each size has its own mask, which keeps distances and lets all sizes share one index.
-    for size, mask in zip(sizes, scramble(np.array(sizes, np.uint64))):
-        votes = (totals[size:] - totals[:-size]).view(np.uint8)
-        yield np.packbits(votes > size // 2).view(np.uint64) ^ mask
+def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` consecutive word ``hashes``."""
+    count = max(len(hashes) - size + 1, 0)
+    return reduce(chained, (hashes[at : at + count] for at in range(size)))
 
 
-def _bit_block(fingerprints: np.ndarray, low: int, width: int) -> np.ndarray:
-    return fingerprints.view(np.int64) >> low & (1 << width) - 1
+def _anchors(weights: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The places of an item's heaviest shingles, so many that no passage matches without one."""
+    lightest_first = np.argsort(weights, kind="stable")
+    shares = np.cumsum(weights[lightest_first]) / weights.sum()
+    # The margin covers a similarity that reaches the minimum only by rounding.
+    return lightest_first[shares >= min_similarity - 1e-8]
 
 
 def _matches(docs: DataFrame, key: Column, text: str, items: "_Benchmark") -> DataFrame:
@@ -151,6 +127,9 @@ class _Benchmark:
     """The items with their shingles' weights, stored in blocks of bounded size."""
 
     def __init__(self, benchmark: DataFrame, criteria: Criteria):
+        if criteria.min_similarity <= 0:
+            raise ValueError("min_similarity must be above 0, or every text would match every item")
+
         def list_shingles(texts: pa.Array) -> pa.Array:
             words = plain_words(texts)
             each = (words.between(first, stop) for first, stop in pairwise(words.offsets))
@@ -186,21 +165,21 @@ class _Searcher:
         self._items, self._criteria = items.select(["item_id", "weights"]), criteria
         self._words = plain_words(items["text"].combine_chunks())
         self._tiny_items: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
-        hashes, sizes, prints, owners = self._words.hashes(), set(), [np.zeros(0, np.uint64)], []
+        hashes = shingle_hashes(self._words.hashes(), criteria.shingle_words)
+        places, self._owners = [], []
         for item, (first, stop) in enumerate(pairwise(self._words.offsets)):
             if stop - first < criteria.shingle_words:
                 self._tiny_items[tuple(self._words.between(first, stop))].append(item)
                 continue
-            needed = math.ceil((stop - first) * criteria.min_similarity)
-            size = max(size for size in WINDOW_SIZES if size <= max(needed, 1))
-            prints += window_fingerprints(hashes[first:stop], [size])
-            owners += [item] * len(prints[-1])
-            sizes.add(size)
-        self._sizes, self._prints, self._owners = sorted(sizes), np.concatenate(prints), owners
+            anchors = _anchors(items["weights"][item].values.to_numpy(), criteria.min_similarity)
+            _, distinct = np.unique(hashes[first + anchors], return_index=True)
+            places += (first + anchors[distinct]).tolist()
+            self._owners += [item] * len(distinct)
+        self._anchor_hashes = hashes[places]
 
     @cached_property
-    def _index(self) -> HammingIndex:
-        return HammingIndex(self._prints, self._criteria.radius)
+    def _index(self) -> HashIndex:
+        return HashIndex(self._anchor_hashes)
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, matches = plain_words(texts), [[] for _ in range(len(texts))]
@@ -212,15 +191,12 @@ class _Searcher:
         return pa.array(matches, _MATCHES)
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For a text and an item, the words at which a window near one of the item's starts."""
-        hashes, found = words.hashes(), defaultdict(set)
-        lengths = np.diff(words.offsets)
+        """For a text and an item, the words at which one of the item's anchors starts."""
+        hashes = shingle_hashes(words.hashes(), self._criteria.shingle_words)
+        lengths, found = np.diff(words.offsets), defaultdict(set)
         row_of_word = np.repeat(np.arange(len(lengths)), lengths)
-        for first in range(0, len(hashes), _PROBED_WINDOWS):
-            stretch = hashes[first : first + _PROBED_WINDOWS + WINDOW_SIZES[-1]]
-            for prints in window_fingerprints(stretch, self._sizes):
-                for window, stored in self._index.search(prints[:_PROBED_WINDOWS]):
-                    found[row_of_word[first + window], self._owners[stored]].add(first + window)
+        for place, stored in self._index.search(hashes):
+            found[row_of_word[place], self._owners[stored]].add(place)
         for row in np.flatnonzero(lengths < self._criteria.shingle_words):
             all_words = tuple(words.between(*words.offsets[row : row + 2]))
             for item in self._tiny_items.get(all_words, ()):
