@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# A gzip file is read by a single task, so a large batch is spread over files of this many lines.
+LINES_PER_FILE = 100_000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None
@@ -47,8 +50,14 @@ def first_deliveries(stream: DataFrame, key: str, forget_after: str | None = Non
 
 
 def append_json(rows: DataFrame, job_dir: str, name: str, every: str | None) -> StreamingQuery:
-    """Start appending JSON lines to ``job_dir/name``. Spark's readers see each row exactly once."""
-    return _writer(rows, job_dir, every).format("json").start(f"{job_dir}/{name}")
+    """Start appending JSON lines to ``job_dir/name``. Spark's readers see each row exactly once.
+
+    The files are gzipped, since rendered lines repeat most of their wording. Plain files that the
+    folder already has stay readable beside them.
+    """
+    return _writer(rows, job_dir, every).start(
+        f"{job_dir}/{name}", format="json", compression="gzip", maxRecordsPerFile=LINES_PER_FILE
+    )
 
 
 def for_each_batch(
