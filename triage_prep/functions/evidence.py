@@ -1,10 +1,18 @@
 """Turn an event's text into the terms that the baseline classifier weighs."""
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from triage_prep.functions.prompts import EVENT_CAPTIONS
-from triage_prep.functions.text import captioned_lines, captioned_value, without_captioned_lines
+from triage_prep.functions.terms import Terms, hashed_vectors, word_pairs, words
+from triage_prep.functions.text import captioned_value
 
 # Time and source port are left out, as they say nothing that carries over to other events.
 CATEGORIES = (
@@ -19,33 +27,69 @@ CATEGORIES = (
     "Lifecycle stage",
 )
 ADDRESSES = ("Source IP", "Destination IP")
+FIELDS = tuple(caption for caption in EVENT_CAPTIONS if caption != "Message")
 
 # Numeric lines and the top of their scale. Each scale is cut into this many steps.
 SCALES = {"Severity": 10, "Label confidence": 1, "Suspicion score": 1}
 SCALE_STEPS = 20
 
+# A task works on about this much text at a time, however long the texts of its batch are.
+BYTES_AT_A_TIME = 2**21
+
+
+def hashed_evidence(text: Column, size: int) -> Column:
+    """A sparse vector of ``size`` features, with a one at the hash of each of the text's terms.
+
+    The terms are the values, networks, rules and score levels of its captioned lines, and the words
+    and word pairs of the message and of any uncaptioned lines. Numbers keep only their length.
+    """
+
+    # Nested functions travel with the tasks, so executors needn't have the package.
+    def line_terms(texts: pa.Array, lowered: pa.Array, blanked: pa.Array) -> Iterator[Terms]:
+        lines, lower_lines, plain_lines = (
+            Terms.of(pc.split_pattern(form, "\n"))
+            for form in (texts, lowered, pc.coalesce(blanked, lowered))
+        )
+        halves = pc.split_pattern(lines.texts, ": ", max_splits=1)
+        heads = pc.index_in(halves.values.take(halves.offsets[:-1]), pa.array(FIELDS))
+        field = np.where(np.diff(halves.offsets) == 2, heads.fill_null(-1), -1)
+
+        def is_one_of(captions: Sequence[str]) -> np.ndarray:
+            return np.isin(field, [FIELDS.index(caption) for caption in captions])
 
-def field_terms(text: Column) -> Column:
-    """The terms of a text's captioned lines: their values, networks, rules and score levels."""
-    values = F.transform(captioned_lines(text, CATEGORIES), F.lower)
-    networks = F.transform(
-        captioned_lines(text, ADDRESSES), lambda line: F.substring_index(line, ".", 2)
-    )
-    rule_names = F.regexp_extract_all(captioned_value(text, "Matched rules"), F.lit(r"\w+"), 0)
-    rules = F.transform(rule_names, lambda name: F.concat(F.lit("Rule="), name))
-    return F.concat(values, networks, rules, *[_levels_reached(text, name) for name in SCALES])
+        addresses = lines.where(is_one_of(ADDRESSES))
+        octets = pc.list_slice(pc.split_pattern(addresses.texts, ".", max_splits=2), 0, 2)
+        networks = Terms(addresses.rows, pc.binary_join(octets, "."))
+        for rows, values in (lower_lines.where(is_one_of(CATEGORIES)), networks):
+            yield Terms(rows, pc.binary_join_element_wise("", values, "\n"))
+        prose = words(plain_lines.where(field < 0))
+        yield prose
+        yield word_pairs(prose)
+        wordless = np.flatnonzero(np.bincount(prose.rows, minlength=len(texts)) == 0)
+        yield Terms(wordless, pa.repeat("", len(wordless)))
 
+    @F.arrow_udf(VectorUDT())
+    def vectors(texts: pa.Array, lowered: pa.Array, blanked: pa.Array, rest: pa.Array) -> pa.Array:
+        turns = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_A_TIME
+        pieces = []
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(turns)) + 1, len(texts)]):
+            forms = [form[start:end].cast("string") for form in (texts, lowered, blanked)]
+            others = Terms.of(rest[start:end].cast(pa.list_(pa.string())))
+            pieces.append(hashed_vectors([*line_terms(*forms), others], end - start, size))
+        return pa.concat_arrays(pieces)
 
-def message_words(text: Column) -> Column:
-    """The words of the message and of any uncaptioned lines; numbers keep only their length."""
-    prose = without_captioned_lines(text, [name for name in EVENT_CAPTIONS if name != "Message"])
-    plain = F.regexp_replace(F.lower(prose), "[1-9]", "0")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}_]+|0+"), 0)
+    # Case, letters and numbers are read by Spark, as everywhere else in the package.
+    lowered = F.lower(text)
+    is_ascii = F.octet_length(text) == F.length(text)
+    blanked = F.when(~is_ascii, F.regexp_replace(lowered, r"[^\p{ASCII}\p{L}]", " "))
+    levels = [_levels_reached(text, caption) for caption in SCALES]
+    return vectors(text, lowered, blanked, F.concat(_rules(text), *levels))
 
 
-def word_pairs(words: Column) -> Column:
-    """Each word together with the one before it."""
-    return F.zip_with(F.array_prepend(words, ""), words, lambda a, b: F.concat_ws(" ", a, b))
+def _rules(text: Column) -> Column:
+    """A term for every matched rule."""
+    names = F.regexp_extract_all(captioned_value(text, "Matched rules"), F.lit(r"\w+"), 0)
+    return F.transform(names, lambda name: F.concat(F.lit("Rule="), name))
 
 
 def _levels_reached(text: Column, caption: str) -> Column:

@@ -7,13 +7,12 @@ Classes weigh the same however rare they are, so no event has to be dropped to b
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triage_prep.functions.columns import mapped
-from triage_prep.functions.evidence import field_terms, message_words, word_pairs
+from triage_prep.functions.evidence import hashed_evidence
 from triage_prep.operators.distributions import count_each
 from triage_prep.schemas import LABELS
 
@@ -27,6 +26,12 @@ TOLERANCE = 1e-2
 # Every task sends a whole gradient in every iteration, which only pays with enough examples.
 MIN_EXAMPLES_PER_TASK = 5_000
 
+# A task's examples are cached or spilled together, at some 600 bytes each.
+MAX_EXAMPLES_PER_TASK = 500_000
+
+# MLlib allocates and adds up a whole gradient for every block of examples, by default for each MB.
+BLOCK_MB = 8.0
+
 # The L2 penalty in units of one example's loss, so it matters less the more examples there are.
 PENALTY = 5.0
 
@@ -62,6 +67,7 @@ class TriageClassifier:
             standardization=False,
             tol=TOLERANCE,
             maxIter=2**31 - 1,
+            maxBlockSizeInMB=BLOCK_MB,
         )
         tasks = sum(sizes.values()) // MIN_EXAMPLES_PER_TASK + 1
         return cls(regression.fit(weighted.unionByName(with_features(prior)).coalesce(tasks)))
@@ -87,10 +93,10 @@ class TriageClassifier:
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Replace the event text ``input``, which may be empty or in free form, by its ``features``."""
-    hashing = HashingTF(
-        inputCol="terms", outputCol=FEATURES, numFeatures=HASHED_FEATURES, binary=True
-    )
-    text, words = F.col("input"), F.col("words")
-    terms = F.concat(field_terms(text), words, word_pairs(words))
-    with_terms = rows.withColumn("words", message_words(text)).withColumn("terms", terms)
-    return hashing.transform(with_terms).drop("input", "words", "terms")
+    return rows.withColumn(FEATURES, hashed_evidence(F.col("input"), HASHED_FEATURES)).drop("input")
+
+
+def task_count(examples: int, cores: int) -> int:
+    """Into how many equal parts to cut examples, so that no core idles in each pass of a fit."""
+    waves = examples // (cores * MAX_EXAMPLES_PER_TASK) + 1
+    return min(examples // MIN_EXAMPLES_PER_TASK + 1, waves * cores)

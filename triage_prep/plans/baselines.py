@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from triage_prep.functions.prompts import EVENT_CAPTIONS, HINT_CAPTIONS, event_text
 from triage_prep.functions.text import without_captioned_lines
 from triage_prep.operators import cleaning
-from triage_prep.operators.classifier import TriageClassifier, with_features
+from triage_prep.operators.classifier import TriageClassifier, task_count, with_features
 from triage_prep.operators.sampling import draw_rows, shortlist
 from triage_prep.operators.tickets import PRIORITY
 from triage_prep.schemas import HELD_OUT_SPLITS, SPLITS
@@ -82,7 +82,8 @@ def classify_new_events(events: DataFrame, output: str, days: int = NEW_EVENT_DA
         event_text(LIVE_CAPTIONS).alias("input"),
     )
     needed = texts.where(F.col("is_new") | F.col("actual").isNotNull())
-    featurised = checkpoint(with_features(needed.distinct()))
+    tasks = task_count(events.count(), events.sparkSession.sparkContext.defaultParallelism)
+    featurised = checkpoint(with_features(needed.distinct().repartition(tasks, "event_id")))
 
     classifier = TriageClassifier.fit(featurised.where(~F.col("is_new")))
     classifier.save(f"{output}/model")
