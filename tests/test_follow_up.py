@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import (
     CLASSES,
+    NOON,
     assert_matches_sql,
     event,
     json_lines,
@@ -15,13 +16,28 @@ from tests.support import (
     rows_of,
     write_tables,
 )
-from triage_prep.operators import joins
+from triage_prep.operators import correlation, joins
 from triage_prep.plans import responses, threats
 
 
+def shuffled_rows(plan):
+    """The rows that a physical plan has written to its shuffles."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+
+
+@pytest.mark.parametrize("busy_above", [joins.ROWS_PER_SALT, 100, 0])
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
-def test_related_events_at_the_very_ends_of_the_hour(spark, monkeypatch, tmp_path, broadcast_bytes):
+def test_related_events_at_the_very_ends_of_the_hour(
+    spark, monkeypatch, tmp_path, broadcast_bytes, busy_above
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(correlation, "ROWS_PER_SALT", busy_above)
     draw = random.Random(0)
     # Around the start of 1970, and an hour that the session's time zone skips.
     times = [
@@ -47,6 +63,56 @@ def test_related_events_at_the_very_ends_of_the_hour(spark, monkeypatch, tmp_pat
     assert_matches_sql(result, threats.RELATED_EVENTS_SQL, folder)
 
 
+@pytest.mark.parametrize("busy_above", [joins.ROWS_PER_SALT, 0])
+def test_related_events_with_null_keys_copies_and_a_reused_id(
+    spark, monkeypatch, tmp_path, busy_above
+):
+    monkeypatch.setattr(correlation, "ROWS_PER_SALT", busy_above)
+    denied = {"message_type": "dns", "action": "deny"}
+    events = [
+        *[event(1, "suspicious", src_ip="a", **denied)] * 3,
+        event(1, "malicious", src_ip="a", **denied),
+        event(2, "suspicious", src_ip="a", message_type="auth"),
+        event(3, None, src_ip="a", message_type="auth"),
+        event(4, "suspicious", src_ip="a", timestamp=NOON + timedelta(hours=1)),
+        *[event(5, "suspicious", src_ip="a", timestamp=None, **denied)] * 2,
+        *[event(6, "suspicious", **denied)] * 2,
+        event(7, "malicious", **denied),
+        event(8, "suspicious", src_ip="", **denied),
+    ]
+    folder = write_tables(tmp_path, security_events=events)
+    assert rows_of(threats.correlate_suspicious_events(spark, folder)) == [
+        (1, 4, ["auth", "dns"], 1, 1),
+        (2, 4, ["auth", "dns"], 0, 1),
+        (4, 4, ["auth", "dns"], 0, 1),
+        (5, 0, [], 0, 0),
+        (6, 0, [], 0, 0),
+        (8, 0, [], 0, 0),
+    ]
+
+
+def test_events_of_quiet_sources_are_shuffled_about_once(spark, monkeypatch, tmp_path):
+    events = [
+        event(
+            number,
+            "benign" if number % 11 else "suspicious",
+            src_ip=str(number % 20),
+            timestamp=NOON + timedelta(minutes=2 * number),
+            message_type="dns",
+            action="deny",
+        )
+        for number in range(2000)
+    ]
+    folder, ran = write_tables(tmp_path, security_events=events), []
+    frames = type(spark.range(0))
+    store = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: ran.append(rows) or store(rows))
+    result = threats.correlate_suspicious_events(spark, folder)
+    assert_matches_sql(result, threats.RELATED_EVENTS_SQL, folder)
+    plans = [rows._jdf.queryExecution().executedPlan() for rows in [*ran, result]]
+    assert len(events) <= sum(map(shuffled_rows, plans)) < 2 * len(events)
+
+
 def test_only_whole_words_of_the_own_prompt_or_the_log_support_an_indicator(spark, tmp_path):
     # Made-up model output.
     said = "See HOST-7, user-12. and -10.0.0.1-; a.exe_b.COM, not host-7x, 1.2.3 or e.g. host-7"

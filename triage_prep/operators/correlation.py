correlate_suspicious_events: shuffle ordinary sources only once

Symptom: The job shuffled about fourteen times the size of its input.
Evidence: On 1,219,800 events it wrote 839 MB and read 960 MB of shuffle. Every event went through the block-wise sums that only very busy sources need, and types were listed for hours that nobody asked about.
Fix: Sources of up to 100,000 rows are shuffled once and summed with windows, and their events out of reach of a suspicious one are dropped there. Busy sources keep the block-wise sums. Types are listed from the events that remain.
Effect: at 1 GB of input CPU 1535 -> 478 s, shuffle 9.26 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 474 MB; at 6 GB of input CPU 6913 -> 1341 s, shuffle 55.86 -> 4.37 GB, spill 3.01 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1040 -> 981 MB; with hot keys, at 1 GB of input CPU 1375 -> 612 s, shuffle 8.44 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 440 MB.

@@ -1,12 +1,15 @@
 """Sum up the events that share a source and lie near in time, without ever pairing them.
 
-A range join would pair each event of a busy gateway with thousands of others. Instead every event
-raises a count when it comes within reach and lowers it when it leaves, and a running sum over time
-gives the count at any moment. That sum is taken within short blocks of time and then over the
-blocks' totals, so that no task gets all the events of one source.
+A range join would pair each event of a busy gateway with thousands of others, so the counts come
+from running sums over time instead. A source with few enough events is shuffled once and summed up
+in one task. For a busy one, every event raises a count when it comes within reach and lowers it
+when it leaves. That sum is taken within short blocks of time and then over the blocks' totals, so
+that no task gets all of its events.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from triage_prep.functions.columns import as_rows
 from triage_prep.functions.times import epoch_micros
 from triage_prep.operators.cleaning import has_full_message, normalised_label
-from triage_prep.operators.joins import join_lookup
+from triage_prep.operators.joins import ROWS_PER_SALT, hot_keys, join_lookup
 from triage_prep.workspace import checkpoint
 
 REACH_MICROS = 3_600 * 10**6
@@ -37,22 +40,35 @@ def correlate_suspicious(events: DataFrame) -> DataFrame:
         label.eqNullSafe("malicious").cast("int").alias("is_malicious"),
         ((label == "suspicious") & has_full_message()).alias("asks"),
     )
-    distinct = checkpoint(narrow.distinct())
     source, attempt = ["src_ip"], ["src_ip", "message_type", "action"]
     amounts = {"related": F.lit(1), "malicious": F.col("is_malicious")}
-    attempts = sums_within_reach(distinct, attempt, {"attempts": F.lit(1)})
+    attempts = {"attempts": F.lit(1)}
+    quiet, busy = _quiet_and_busy(checkpoint(narrow))
 
-    rows = distinct.where("asks").withColumn("period", _period(F.col("at"), REACH_MICROS))
-    rows = join_lookup(rows, sums_within_reach(distinct, source, amounts), [*source, "at"], "left")
-    rows = join_lookup(rows, attempts, [*attempt, "at"], "left")
-    rows = join_lookup(rows, _types_around(distinct), ["src_ip", "period"], "left")
+    # One shuffle by source serves the removal of copies and all the windows.
+    quiet = quiet.repartition(*source).distinct()
+    quiet = _with_sums(quiet, source, {**amounts, "askers": F.col("asks").cast("int")})
+    reached = quiet.where(F.col("askers") > 0).drop("askers")
+    quiet = checkpoint(_with_sums(reached, attempt, attempts))
+
+    busy = checkpoint(busy.distinct())
+    rows = busy.where("asks")
+    rows = join_lookup(rows, sums_within_reach(busy, source, amounts), [*source, "at"], "left")
+    rows = join_lookup(rows, sums_within_reach(busy, attempt, attempts), [*attempt, "at"], "left")
+
+    rows = rows.unionByName(quiet.where("asks"))
+    rows = rows.withColumn("period", _period(F.col("at"), REACH_MICROS))
+    neighbours = busy.union(quiet.where(F.col("related") > 1).select(*busy.columns))
+    rows = join_lookup(rows, _types_around(neighbours), ["src_ip", "period"], "left")
 
     def is_related(kind: Column) -> Column:
-        itself = kind["message_type"].eqNullSafe(F.col("message_type")).cast("int")
-        gap = F.least(F.col("at") - kind["last_before"], kind["first_after"] - F.col("at"))
-        return (kind["within"] > itself) | (gap <= REACH_MICROS)
+        at = F.col("at")
+        same_type = kind["message_type"].eqNullSafe(F.col("message_type"))
+        itself = same_type & at.between(kind["first"], kind["last"])
+        in_reach = at.between(kind["first"] - REACH_MICROS, kind["last"] + REACH_MICROS)
+        return in_reach & (kind["events"] > itself.cast("int"))
 
-    types = F.sort_array(F.filter("types", is_related)["message_type"])
+    types = F.sort_array(F.array_distinct(F.filter("types", is_related)["message_type"]))
     return rows.select(
         "event_id",
         F.coalesce(F.col("related") - 1, F.lit(0)).alias("related_events"),
@@ -91,23 +107,51 @@ def sums_within_reach(
     return running.where("asks").select(*keys, "at", *amounts)
 
 
+def _quiet_and_busy(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of the sources that one task can take whole, and those of the others.
+
+    An event without a source or a time matters only if it ``asks``. There may be any number of
+    these, so they go with the busy ones.
+    """
+    hot = checkpoint(hot_keys(events, ["src_ip"], ROWS_PER_SALT))
+    is_known = F.col("src_ip").isNotNull() & F.col("at").isNotNull()
+    marked = events.where(is_known | F.col("asks")).join(F.broadcast(hot), "src_ip", "left")
+    is_quiet = is_known & F.col("key_rows").isNull()
+    return marked.where(is_quiet).drop("key_rows"), marked.where(~is_quiet).drop("key_rows")
+
+
+def _with_sums(events: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Add to each event the sums within its reach, or nulls if one of its ``keys`` is null."""
+    by_time = Window.partitionBy(*keys).orderBy("at")
+    # Spark adds up a sliding frame anew for every row, but carries a growing one forward.
+    to_end = by_time.rangeBetween(Window.unboundedPreceding, REACH_MICROS)
+    before_start = by_time.rangeBetween(Window.unboundedPreceding, -REACH_MICROS - 1)
+    has_keys = reduce(and_, [F.col(key).isNotNull() for key in keys])
+
+    def within_reach(amount: Column) -> Column:
+        too_early = F.coalesce(F.sum(amount).over(before_start), F.lit(0))
+        return F.when(has_keys, F.sum(amount).over(to_end) - too_early)
+
+    return events.withColumns({name: within_reach(amount) for name, amount in amounts.items()})
+
+
 def _types_around(events: DataFrame) -> DataFrame:
-    """Per source and period of one reach, each type's events in it and nearest ones beside it.
+    """Per source and period with an event that ``asks``, the types in that period and beside it.
 
-    A moment reaches all of its own period, the end of the one before and the start of the next.
+    Each has its number of events and their first and last time, period by period. A period is one
+    reach long, so a moment that reaches any of these events reaches the first or the last.
     """
-    known = events.dropna(subset=["src_ip", "at", "message_type"])
-    own = known.groupBy("src_ip", _period(F.col("at"), REACH_MICROS).alias("own"), "message_type")
-    spans = own.agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
-    offered = spans.withColumn("period", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1)))
-    side = F.col("own") - F.col("period")
-    kinds = offered.groupBy("src_ip", "period", "message_type").agg(
-        F.max(F.when(side == 0, F.col("n"))).alias("within"),
-        F.max(F.when(side < 0, F.col("last"))).alias("last_before"),
-        F.max(F.when(side > 0, F.col("first"))).alias("first_after"),
+    period, asks = _period(F.col("at"), REACH_MICROS), F.bool_or("asks").alias("asks")
+    known = events.dropna(subset=["src_ip", "at"]).withColumn("period", period)
+    spans = known.groupBy("src_ip", "period", "message_type").agg(
+        asks, F.count("*").alias("events"), F.min("at").alias("first"), F.max("at").alias("last")
     )
-    kind = F.struct("message_type", "within", "last_before", "first_after")
-    return kinds.groupBy("src_ip", "period").agg(F.collect_list(kind).alias("types"))
+    kind = F.struct("message_type", "events", "first", "last")
+    kinds = F.collect_list(F.when(F.col("message_type").isNotNull(), kind)).alias("types")
+    periods = spans.repartition("src_ip").groupBy("src_ip", "period").agg(asks, kinds)
+    beside = Window.partitionBy("src_ip").orderBy("period").rangeBetween(-1, 1)
+    around = periods.withColumn("types", F.flatten(F.collect_list("types").over(beside)))
+    return around.where("asks").drop("asks")
 
 
 def _period(at: Column, length: int) -> Column:
