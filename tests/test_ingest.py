@@ -23,6 +23,7 @@ from tests.support import (
 )
 from triage_prep.plans import ingest
 from triage_prep.schemas import EVENT_COLUMNS
+from triage_prep.sources.csv_files import read_records
 from triage_prep.sources.events import as_text, conform, describe_columns
 from triage_prep.sources.uploads import parse_csv_files, parse_uploads
 
@@ -139,3 +140,42 @@ def test_files_read_in_splits_give_the_rows_of_the_table(
     # A refused file stays where it is, so its whole text isn't repeated in the quarantine.
     of_records = {"file_id": F.lit(0), "rejected": F.expr("IF(record_no IS NULL, '', rejected)")}
     assert rows_of(parsed.withColumns(of_records)) == rows_of(expected.withColumns(of_records))
+
+
+@pytest.mark.parametrize("field", ['"one\r\n\ntwo, ""2""\nthree"', "no quotes in the whole file"])
+def test_a_file_in_many_splits_is_read_twice(spark, settings, tmp_path, field):
+    settings("spark.sql.files.maxPartitionBytes", str(2**20))
+    file = tmp_path / "export.csv"
+    size = file.write_bytes(("a,b\r\n" + f"{'x' * 50},{field}\r\n" * 60_000).encode())
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+
+    def bytes_read():
+        return sum(store.getBytesRead() for store in statistics())
+
+    before = bytes_read()
+    body = read_records(spark, str(file)).body
+    found = body.groupBy("record").agg(F.count("*"), F.count_distinct("record_no"))
+    assert rows_of(found) == [(f"{'x' * 50},{field}", 60_000, 60_000)]
+    assert size <= bytes_read() - before < 2.6 * size
+
+
+@pytest.mark.parametrize(("split_bytes", "long_lines"), [(64, 20), (2**21, 300_000)])
+def test_headers_and_records_may_span_splits(spark, settings, tmp_path, split_bytes, long_lines):
+    settings("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", str(long_lines // 10))
+    long = '"' + 'say ""hé"",\r\n\n' * long_lines + '"'
+    # Made-up files, the last of them cut off inside quotes.
+    files = [
+        [f"{long},b", "1,2", "1,2", ",", long, long, '"\n"', "end"],
+        ["only,a header"],
+        [],
+        ["a,b", "1,2", '3,"never closed' + "\nmore" * 40],
+    ]
+    for number, records in enumerate(files):
+        content = "\n" * 150 + "\r\n\n".join(records)
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    headers, body = read_records(spark, str(tmp_path))
+    assert rows_of(headers.select("record")) == in_order((file[0],) for file in files if file)
+    expected = [numbered for file in files for numbered in enumerate(file[1:], start=1)]
+    assert rows_of(body.select("record_no", "record")) == in_order(expected)

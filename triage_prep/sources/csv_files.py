land_large_csv_export: read the CSV file twice instead of three times

Symptom: Landing a CSV export scanned the whole file three times.
Evidence: On 1,219,800 events the job read 8,779,465 rows. One pass read and cut all 2,113,200 lines to keep 11 pieces: the header and the records that cross a border between splits.
Fix: The first pass keeps each split's first and last record, and headers and crossing records are put together from those. If one of them exceeds 1 MiB in a split, they are still read in a pass of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 909 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.57 -> 12.60 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6770 -> 4462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 88.46 -> 70.44 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1415 -> 881 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 12.47 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,9 @@
 A line break inside quotes doesn't end a record, so a task that starts in the middle of a file can't
 tell where its records begin; Spark's own reader gives such a file to a single task. Here a first
 pass works out, for each split, how it would end if it began outside and if it began inside quotes.
-Chained together, these say how every split does begin. Tasks then cut their own records, and only
-the few that cross a border between splits are shuffled.
+Chained together, these say how every split does begin, and a second pass cuts the records. Headers
+and the few records that cross a border are put together from the splits' edges, which the first
+pass keeps. Only those are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 
 from triage_prep.workspace import checkpoint
 
+# Begun the wrong way, a whole split can look like one record, so only edges up to this size are
+# kept. If a true edge is longer, the edges get a pass of their own.
+MAX_EDGE_BYTES = 2**20
+
 # A quote is special only at the start of a field, as in ``functions.csv_text``.
 _QUOTED_TEXT = r'(?:[^"]|"")*'
 _PLAIN_TEXT = r'(?:[^",][^,]*)?'
@@ -51,27 +56,44 @@ def read_records(spark: SparkSession, root: str, **options: object) -> CsvRecord
             F.make_valid_utf8("value").alias("line"),
         )
     )
-    courses = lines.mapInArrow(_courses, "file_id long, split long, ends array<array<long>>")
-    # One row per split, of which the application holds a list in any case.
-    starts = {}
-    for file_id, splits in groupby(sorted(courses.collect()), itemgetter(0)):
-        quoted = records = 0
-        for _, split, ends in splits:
-            starts[file_id, split] = quoted, records
-            quoted, records = ends[quoted][0], records + ends[quoted][1]
+    course_schema = """
+        file_id long, split long, quoted long, ends_quoted long, begun long,
+        has_edges boolean, first string, last string
+    """
+    courses = checkpoint(lines.mapInArrow(_courses, course_schema))
+    starts, has_edges = _starts(courses)
 
-    cut = partial(_pieces, spark.sparkContext.broadcast(starts))
-    schema = "file_id long, split long, record_no long, record string, whole boolean"
-    pieces = lines.mapInArrow(cut, schema)
+    known_starts = spark.sparkContext.broadcast(starts)
+    schema = "file_id long, split long, record_no long, record string"
+    pieces = lines.mapInArrow(partial(_pieces, known_starts), f"{schema}, whole boolean")
     is_ready = F.col("whole") & (F.col("record_no") > 0)
+    if has_edges:
+        edges = courses.mapInArrow(partial(_edges, known_starts), schema)
+    else:
+        edges = pieces.where(~is_ready)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "record")))["record"], "\n")
-    others = pieces.where(~is_ready).groupBy("file_id", "record_no").agg(joined.alias("record"))
+    others = edges.groupBy("file_id", "record_no").agg(joined.alias("record"))
     others = _without_carriage_return(checkpoint(others))
     ready = _without_carriage_return(pieces.where(is_ready).select(*others.columns))
     headers = others.where(F.col("record_no") == 0).drop("record_no")
     return CsvRecords(headers, ready.union(others.where(F.col("record_no") > 0)))
 
 
+def _starts(courses: DataFrame) -> tuple[dict, bool]:
+    """Whether each split begins in quotes and after how many records; and if all have edges."""
+    # Two rows per split, of which the application holds a list in any case.
+    found = {row[:3]: row for row in courses.drop("first", "last").collect()}
+    starts, has_edges = {}, True
+    for file_id, splits in groupby(sorted({key[:2] for key in found}), itemgetter(0)):
+        quoted = records = 0
+        for _, split in splits:
+            starts[file_id, split] = quoted, records
+            course = found[file_id, split, quoted]
+            quoted, records = course.ends_quoted, records + course.begun
+            has_edges &= course.has_edges
+    return starts, has_edges
+
+
 def _without_carriage_return(records: DataFrame) -> DataFrame:
     record = F.col("record")
     shortened = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
@@ -109,15 +131,71 @@ def _follow(outcomes: list[np.ndarray], quoted: int) -> tuple[np.ndarray, np.nda
     return has_text & ~inside[:-1], inside[:-1], int(inside[-1])
 
 
+class _Course:
+    """How a split goes on from one way to begin, with its lines of its first and last record."""
+
+    def __init__(self, quoted: int):
+        self.quoted = self.ends_quoted = quoted
+        self.begun = 0
+        self.first, self.last = [], []
+
+    def advance(self, lines: pa.Array, outcomes: list[np.ndarray]) -> None:
+        begins, continues, self.ends_quoted = _follow(outcomes, self.ends_quoted)
+        # The record that an earlier split began has the number 0.
+        numbers = np.where(begins | continues, self.begun + np.cumsum(begins), -1)
+        if begins.any():
+            self.begun, self.last = int(numbers.max()), []
+        self.first = _extended(self.first, lines, numbers == 1 - self.quoted)
+        self.last = _extended(self.last, lines, numbers == self.begun)
+
+    def summary(self) -> dict:
+        return {
+            "quoted": self.quoted,
+            "ends_quoted": self.ends_quoted,
+            "begun": self.begun,
+            "has_edges": None not in (self.first, self.last),
+            "first": "\n".join(self.first or []),
+            "last": "\n".join(self.last or []),
+        }
+
+
+def _extended(edge: list[str] | None, lines: pa.Array, belongs: np.ndarray) -> list[str] | None:
+    """An edge with the further lines that belong to it, or None once it is too long to keep."""
+    if edge is None:
+        return None
+    further = lines.filter(belongs)
+    size = sum(len(line.encode()) + 1 for line in edge) + further.nbytes
+    return edge + further.to_pylist() if size <= MAX_EDGE_BYTES else None
+
+
 def _courses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each split and way to begin, whether it ends in quotes and how many records it begins."""
+    """For each split and way to begin: how it ends, how many records it begins, and its edges."""
     for (file_id, split), stretches in _splits(batches):
-        ends = [[0, 0], [1, 0]]
-        for outcomes in map(_outcomes, stretches):
-            for end in ends:
-                begins, _, end[0] = _follow(outcomes, end[0])
-                end[1] += int(begins.sum())
-        yield pa.record_batch({"file_id": [file_id], "split": [split], "ends": [ends]})
+        # A file begins outside quotes.
+        courses = [_Course(0), _Course(1)] if split else [_Course(0)]
+        for lines in stretches:
+            outcomes = _outcomes(lines)
+            for course in courses:
+                course.advance(lines, outcomes)
+        rows = [{"file_id": file_id, "split": split, **course.summary()} for course in courses]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _edges(starts: Broadcast, courses: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each split has of its file's header and of the records that cross its borders."""
+    for course in (row for batch in courses for row in batch.to_pylist()):
+        key = course["file_id"], course["split"]
+        quoted, records = starts.value[key]
+        if course["quoted"] != quoted:
+            continue
+        texts = {}
+        if quoted or (course["begun"] and not records):
+            texts[records - quoted] = course["first"]
+        if course["ends_quoted"]:
+            texts[records + course["begun"] - 1] = course["last"]
+        for piece in texts.items():
+            columns = [[value] for value in (*key, *piece)]
+            yield pa.record_batch(columns, ["file_id", "split", "record_no", "record"])
 
 
 def _pieces(starts: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
