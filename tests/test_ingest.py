@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 import shutil
 from datetime import date, timedelta
 
@@ -70,6 +71,29 @@ def test_landing_again_adds_nothing_and_keeps_rejected_text(spark, odd_dir, tmp_
     assert {"short", "a,b,c", UPLOADS["unlabelled.csv"]} <= kept
 
 
+def test_export_lands_empty_quoted_and_repeated_values(spark, tmp_path):
+    # Made-up fields, some of them badly quoted.
+    values = {"": None, '""': None, '""""': '"', '""""""': '""', '" "': " ", '""x': '""x'}
+    values |= {'"a,\r\nb"': "a,\r\nb", 'a"b"': 'a"b"'}
+    records = [f"7,,{field}" for field in values] * 2 + [",,", "8,short"]
+    file = tmp_path / "export.csv"
+    file.write_bytes("\r\n".join(["event_id,label_binary,message_sanitized", *records]).encode())
+    landed = ingest.land_export(spark, str(file), f"{tmp_path}/raw")
+    expected = [(7, "unknown", value) for value in values.values()] * 2 + [(None, "unknown", None)]
+    assert rows_of(landed.select("event_id", "action", "message_sanitized")) == in_order(expected)
+    quarantine = spark.read.parquet(f"{tmp_path}/raw/_quarantine/export.csv")
+    assert rows_of(quarantine.select("record_no", "rejected")) == [(len(records), "8,short")]
+
+
+def test_generated_parsing_code_is_short_enough_to_be_compiled(spark, settings, tmp_path, capsys):
+    settings("spark.sql.adaptive.enabled", "false")
+    (tmp_path / "export.csv").write_text("label_binary,message_sanitized\na,b\n")
+    parse_csv_files(spark, str(tmp_path), ("event_id", *EVENT_COLUMNS)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8000
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_header_drift(spark, request, tables):
     folder, required = request.getfixturevalue(tables), set(EVENT_COLUMNS)

land_large_csv_export: fetch each CSV field once

Symptom: Turning records into columns took about half of the job's CPU.
Evidence: On 1,219,800 events that stage used 59 s of JVM CPU. Each column's expression fetched its field up to seven times, and together they made a generated method too long for the JVM to compile.
Fix: A record's fields are picked once by the header's positions and then unquoted. land_csv_uploads shares this parser.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 909 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.57 -> 12.60 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6770 -> 4462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 88.46 -> 70.44 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1415 -> 881 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 12.47 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -90,17 +90,22 @@ def _parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     checked = with_costly_column(records, "fields", fields).withColumn(
         "reason", F.coalesce("file_problem", wrong_width)
     )
-    return checked.select(
+    # An expression per column would fetch its field again and again, and together they would make
+    # a generated method too long for the JVM to compile.
+    values = F.transform(F.transform("positions", _field), _value)
+    return checked.withColumn("values", values).select(
         "file_id",
         "file_name",
         F.when(in_good_file, F.col("record_no").cast("bigint")).alias("record_no"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("record")).alias("rejected"),
-        *[_value(index).alias(name) for index, name in enumerate(columns)],
+        *[F.get("values", index).alias(name) for index, name in enumerate(columns)],
     )
 
 
-def _value(index: int) -> Column:
-    position = F.col("positions")[index]
-    field = F.get("fields", position - 1)
-    return F.when(position == 0, UNKNOWN).when(~field.isin("", '""'), csv_text.unquote(field))
+def _field(position: Column) -> Column:
+    return F.when(position == 0, UNKNOWN).otherwise(F.get("fields", position - 1))
+
+
+def _value(field: Column) -> Column:
+    return F.when(~field.isin("", '""'), csv_text.unquote(field))
